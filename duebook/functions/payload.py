@@ -30,6 +30,11 @@ def feature_token(feature: str) -> Column:
     return F.regexp_extract("payload", _label(feature) + _TOKEN, 1)
 
 
+def token_number(token: Column) -> Column:
+    """A token of digits, with or without a minus, as a double; null for any other."""
+    return F.when(token.rlike("^-?[0-9]+$"), token.cast("double"))
+
+
 def feature_count(feature: str) -> Column:
     """The feature's first value that is a whole number. Sentinels, decimals and quoted values give null."""
     return F.regexp_extract("payload", _label(feature) + _COUNT, 1).try_cast("int")

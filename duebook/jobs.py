@@ -16,6 +16,74 @@ from duebook.plans.customers.breakdowns import credit_utilisation_risk, org_risk
 from duebook.plans.customers.profile import customer_risk_profile
 from duebook.plans.customers.retention import repeat_borrowing_cohorts
 from duebook.plans.customers.totals import repayments_by_order, repayments_by_user
+from duebook.plans.extracts.applications import (
+    applicants_by_product,
+    application_completeness,
+    application_stages,
+    applications_per_customer,
+    approvals_by_channel,
+    product_applications,
+    product_lifetimes,
+    product_reclassifications,
+    segment_approvals,
+)
+from duebook.plans.extracts.book import (
+    active_borrowers,
+    book_totals,
+    customer_exposure_export,
+    large_exposures_by_order_type,
+    loans_on_day,
+    maturity_by_first_loan_month,
+    month_end_book,
+    overdue_amounts_by_order_type,
+    overdue_customers_by_order_type,
+    principal_by_loan_kind,
+    write_off_candidates,
+)
+from duebook.plans.extracts.customers import (
+    available_credit,
+    credit_by_organization,
+    credit_line_activity,
+    credits_booked_late,
+    customer_contacts,
+    customers_over_limit,
+    grant_delays,
+    organization_chart,
+    real_customers,
+    recent_grants,
+    sales_customer_feed,
+    segmented_customers,
+)
+from duebook.plans.extracts.decisions import (
+    decision_devices,
+    decision_tokens,
+    hit_bands_by_scene,
+    logged_decisions,
+    token_vocabulary,
+    understated_hit_counts,
+)
+from duebook.plans.extracts.instalments import (
+    arrears_by_due_month,
+    customers_in_default,
+    early_arrears,
+    paid_instalments,
+    upcoming_reminders,
+)
+from duebook.plans.extracts.orders import (
+    average_loan_size,
+    contract_numbers,
+    disbursement_entries,
+    irregular_orders,
+    lending_by_hour,
+    lending_by_month,
+    loans_with_district,
+    order_approval_rates,
+    order_journal,
+    overdue_loan_owners,
+    overdue_rate_by_product_line,
+    product_order_ledger,
+)
+from duebook.plans.extracts.sources import source_freshness, source_table
 from duebook.plans.fraud.devices import approx_frequent_devices, default_proximity, shared_device_rings
 from duebook.plans.fraud.manager_anomalies import manager_anomaly_scores
 from duebook.plans.loads.decisions import decision_features, decision_log_ingest
@@ -162,6 +230,65 @@ SUBJECTS = {
         source_key_audit,
         source_link_audit,
     ),
+    "extracts": (
+        active_borrowers,
+        applicants_by_product,
+        application_completeness,
+        application_stages,
+        applications_per_customer,
+        approvals_by_channel,
+        arrears_by_due_month,
+        available_credit,
+        average_loan_size,
+        book_totals,
+        contract_numbers,
+        credit_by_organization,
+        credit_line_activity,
+        credits_booked_late,
+        customer_contacts,
+        customer_exposure_export,
+        customers_in_default,
+        customers_over_limit,
+        decision_devices,
+        decision_tokens,
+        disbursement_entries,
+        early_arrears,
+        grant_delays,
+        hit_bands_by_scene,
+        irregular_orders,
+        large_exposures_by_order_type,
+        lending_by_hour,
+        lending_by_month,
+        loans_on_day,
+        loans_with_district,
+        logged_decisions,
+        maturity_by_first_loan_month,
+        month_end_book,
+        order_approval_rates,
+        order_journal,
+        organization_chart,
+        overdue_amounts_by_order_type,
+        overdue_customers_by_order_type,
+        overdue_loan_owners,
+        overdue_rate_by_product_line,
+        paid_instalments,
+        principal_by_loan_kind,
+        product_applications,
+        product_lifetimes,
+        product_order_ledger,
+        product_reclassifications,
+        real_customers,
+        recent_grants,
+        sales_customer_feed,
+        segment_approvals,
+        segmented_customers,
+        source_freshness,
+        source_table,
+        token_vocabulary,
+        understated_hit_counts,
+        upcoming_reminders,
+        write_off_candidates,
+    ),
     "streaming": (
         stream_application_bursts,
         stream_application_decisions,

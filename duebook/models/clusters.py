@@ -14,12 +14,12 @@ FEATURES = ("log_orders", "log_principal", "open_share", "late_share")
 
 
 def borrower_clusters(
-    spark: SparkSession, source: Source, *, clusters: int = 5, starts: int = 2, seed: int = 0
+    spark: SparkSession, source: Source, *, clusters: int = 5, starts: int = 1, seed: int = 0
 ) -> DataFrame:
     """Group borrowers by how often and how much they borrow and how they repay.
 
-    It runs k-means on the standardized features from several ``starts`` and keeps the tightest result, since a single
-    start can settle on a poor grouping. Clusters are numbered from the most punctual to the most often late.
+    It runs k-means on the standardized features; with several ``starts`` it keeps the tightest result. Clusters are
+    numbered from the most punctual to the most often late.
     """
     behaviour = (
         Warehouse(spark, source)["repayments"]

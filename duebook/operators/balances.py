@@ -36,11 +36,12 @@ def repayment_totals(
 
 
 def snapshot_totals(snapshots: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Worst ``dpd``, earliest ``next_due_on`` and summed amounts, with the principal also split by order type."""
+    """Worst ``dpd``, first dates and summed amounts, with the principal also split by order type."""
     is_special = F.col("order_type") == codes.SPECIAL_ORDER_TYPE
     return snapshots.groupBy(*keys).agg(
         F.count("*").alias("loan_rows"),
         F.max("dpd").alias("dpd"),
+        F.min("booked_on").alias("first_booked_on"),
         F.min("next_due_on").alias("next_due_on"),
         F.sum("principal_cents").alias("principal_cents"),
         sum_where(~is_special, "principal_cents").alias("principal_standard_cents"),

@@ -4,18 +4,18 @@ They are written for DuckDB over the source tables, in the most direct form and
 exact documentation, and as an independent answer that the tests compare each job with.
 """
 
-import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
 
 def plain_sql(job: Callable) -> str | None:
-    """The text of ``<job>.sql`` beside the job's module, or ``None`` if SQL cannot state the job's result.
+    """The statement in the file ``<job>.sql`` beside the job's module, or ``None`` if the job has none."""
+    return _statement(job.__name__) if job.__name__ in _FILES else None
+
 
-    ``${other_job}`` in a statement stands for the statement of that job in the same folder.
-    """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return re.sub(r"\$\{(\w+)\}", lambda other: path.with_stem(other[1]).read_text("utf-8"), path.read_text("utf-8"))
+def _statement(name: str) -> str:
+    """A file's text, with each ``${other_job}`` in it replaced by that job's statement."""
+    return re.sub(r"\$\{(\w+)\}", lambda other: _statement(other[1]), _FILES[name].read_text(encoding="utf-8"))

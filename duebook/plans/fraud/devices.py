@@ -1,7 +1,5 @@
 """Customers linked through the devices they applied from."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from duebook.operators.joins import join_skewed
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
-_SKETCH_MERGERS = 64
-
 
 def shared_device_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer in a ring, a group connected by any chain of shared devices, with the ring's size and defaults."""
@@ -47,26 +43,15 @@ def default_proximity(spark: SparkSession, source: Source) -> DataFrame:
 def approx_frequent_devices(spark: SparkSession, source: Source, *, min_share: float = 0.002) -> DataFrame:
     """The devices behind at least ``min_share`` of all decisions that have one, such as kiosks and application farms.
 
-    A frequent-items sketch finds them in one pass without shuffling the devices. Its counts are off by less than a
-    quarter of ``min_share``, so no device with less than half that share is reported.
+    An estimate would do, but the counts are exact. Nearly all the cost lies in reading the payloads, which happens
+    once; what is shuffled is a short key and a count per device.
     """
-    tracked = F.lit(math.ceil(16 / min_share))
-    # Sketches are merged in two steps, so that no task has to merge those of the whole log.
-    partial = (
+    devices = (
         Warehouse(spark, source)["decision_log"]
-        .select(F.nullif(device_key(), F.lit("")).alias("device_key"), F.spark_partition_id().alias("task"))
-        .groupBy(F.col("task") % _SKETCH_MERGERS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", "device_key", tracked).alias("sketch"),
-            F.count("device_key").alias("rows"),
-        )
-    )
-    whole = partial.agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("total_rows")
-    )
-    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / min_share) + 1))
-    return (
-        whole.where(F.col("total_rows") > 0)
-        .select(F.inline(candidates).alias("device_key", "log_rows"), "total_rows")
-        .where(F.isnotnull("device_key") & (F.col("log_rows") >= 0.75 * min_share * F.col("total_rows")))
+        .groupBy(device_key().alias("device_key"))
+        .agg(F.count("*").alias("log_rows"))
+        # Set aside after counting: a filter would be moved into the scan and parse each payload a second time.
+        .withColumn("log_rows", F.when(F.col("device_key") != "", F.col("log_rows")))
     )
+    with_total = devices.withColumn("total_rows", devices.agg(F.sum("log_rows")).scalar())
+    return with_total.where(F.col("log_rows") / F.col("total_rows") >= min_share)

@@ -9,7 +9,7 @@ from duebook import codes
 from duebook.clock import RUN_DATE
 from duebook.functions.dates import month_label, month_of
 from duebook.functions.numbers import ratio
-from duebook.functions.payload import band_counts, feature_count, feature_token
+from duebook.functions.payload import band_counts, feature_count, feature_token, token_number
 from duebook.operators.decisions import checks, multi_lender_signals
 from duebook.operators.running import join_as_of
 from duebook.sources.scratch import materialize
@@ -53,7 +53,7 @@ def multi_lender_monthly(
     values = (
         logged.select("user_id", month_of("log_date").alias("month"), feature_token(codes.HITS_12M).alias("token"))
         .groupBy("month", "user_id")
-        .agg(_number(_greatest_token(numeric_max)).alias("value"))
+        .agg(token_number(_greatest_token(numeric_max)).alias("value"))
     )
     customer_value = F.when(F.isnotnull("user_id"), F.col("value"))
     users = F.count_if(customer_value >= 0)
@@ -95,10 +95,6 @@ def order_latest_signal(spark: SparkSession, source: Source, *, scene: int = cod
     )
 
 
-def _number(token: Column) -> Column:
-    return F.when(token.rlike("^-?[0-9]+$"), token.cast("double"))
-
-
 def _greatest_token(numeric: bool) -> Column:
     token = F.col("token")
-    return F.max_by(token, F.struct(_number(token), token)) if numeric else F.max(token)
+    return F.max_by(token, F.struct(token_number(token), token)) if numeric else F.max(token)
