@@ -14,6 +14,14 @@ from duebook.sources.schemas import SCHEMAS
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# Names that differ only in padding are different names, so CSV must not trim them as it does by default.
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
@@ -29,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _keywords(job)}
     result = job(build_session(arguments.master), source, **options)
     if arguments.result:
-        result.write.save(arguments.result, format=arguments.format, header=True, escape='"')
+        result.write.options(**_WRITE_OPTIONS[arguments.format]).save(arguments.result, format=arguments.format)
     else:
         result.show(arguments.show, truncate=False)
 
@@ -46,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--source", help="folder that holds <table>.parquet")
         source.add_argument("--source-database", help="catalog database that holds the source tables")
         command.add_argument("--result", help="new folder to write the result to; without it the first rows are shown")
-        command.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
+        command.add_argument("--format", choices=_WRITE_OPTIONS, default="parquet")
         command.add_argument("--show", type=int, default=20, help="number of rows to show")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         own = command.add_argument_group("job parameters")

@@ -68,3 +68,7 @@ def epoch_micros(column: str) -> Column:
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
+
+
+def interval(span: timedelta) -> Column:
+    return F.make_dt_interval(secs=F.lit(span.total_seconds()))

@@ -4,10 +4,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 TRAIN, TEST, SCORE = "train", "test", "score"
 
-# Precision of the Gaussian prior on each standardized coefficient. Its pull fades as the examples grow in number.
+# Precision of the Gaussian prior on each coefficient. Its pull fades as the examples grow in number.
 _PRIOR_PRECISION = 10.0
 
 
@@ -31,8 +30,8 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit a regularized logistic regression of the boolean ``label``; examples without one are left out.
 
-    Features are never null and have 0 as their neutral value. Half a neutral example of each class is added as a
-    prior, so the fit exists even if there are no examples, or only those of one class.
+    Features are never null, vary by about 1, and have 0 as their neutral value. Half a neutral example of each class
+    is added, so the fit exists even if there are no examples, or only those of one class.
     """
     rows = examples.where(F.isnotnull(label)).select(
         *[F.col(name).cast("double") for name in features],
@@ -46,13 +45,16 @@ def fit_classifier(
     )
     training = rows.unionByName(prior)
     total_weight = training.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_PRECISION / total_weight, tol=1e-5)
+    # Reweighted least squares needs a handful of passes over the examples, where gradient methods need dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / total_weight, tol=1e-3
+    )
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(training)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
     """Add the model's probability that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def save_model(model: PipelineModel, tested: DataFrame, label: str, folder: str, name: str) -> None:

@@ -42,7 +42,9 @@ def borrower_clusters(
         return (F.col(name) - mean) / (deviation or 1.0)
 
     points = borrowers.withColumn("features", array_to_vector(F.array(*map(standardized, FEATURES))))
-    fits = [KMeans(k=clusters, seed=seed + start, maxIter=100, tol=1e-2).fit(points) for start in range(starts)]
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, maxIter=100, tol=1e-2, solver="row")
+    fits = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = best.clusterCenters()

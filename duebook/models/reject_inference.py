@@ -1,11 +1,11 @@
 """A scorecard for everyone who applies, not only for those who were approved."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import wall_clock
+from duebook.functions.dates import interval, wall_clock
 from duebook.functions.rules import asks_for_credit, is_approved, is_real_customer
 from duebook.models.applicant_features import applicant_features, early_outcomes, with_applicant_features
 from duebook.models.classifier import SCORE, TEST, TRAIN, fit_classifier, fold_by_time, save_model, with_probability
@@ -16,8 +16,8 @@ from duebook.sources.warehouse import Source, Warehouse
 
 BORROWER, APPROVED, REFUSED = "borrower", "approved", "refused"
 
-# The risk engine answers an application within this many minutes.
-_DECISION_MINUTES = 60
+# The risk engine answers an application within this time.
+_ANSWER_TIME = timedelta(hours=1)
 
 
 def reject_inference_model(
@@ -80,7 +80,7 @@ def _applicants(tables: Warehouse) -> DataFrame:
         .agg(F.min("created_at").alias("applied_at"), F.max("state").alias("state"))
     )
     population = F.when(F.isnotnull("start"), BORROWER).when(is_approved(), APPROVED).otherwise(REFUSED)
-    answered_at = F.col("applied_at") + F.make_dt_interval(mins=F.lit(_DECISION_MINUTES))
+    answered_at = F.col("applied_at") + interval(_ANSWER_TIME)
     return people.join(early_outcomes(tables["repayments"]), "user_id", "left").select(
         "user_id", population.alias("population"), F.coalesce("start", answered_at).alias("known_at"), "is_bad"
     )

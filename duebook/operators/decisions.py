@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook import codes
@@ -21,7 +21,7 @@ def dated_checks(decisions: DataFrame, scene: int = codes.MULTI_LENDER_SCENE) ->
 
 def multi_lender_signals(decisions: DataFrame, scene: int = codes.MULTI_LENDER_SCENE) -> DataFrame:
     """Dated checks that carry a usable twelve-month count, ``hits_12m``. Redelivered copies stay."""
-    hits = feature_count(codes.HITS_12M).alias("hits_12m")
+    hits = _parsed_once(feature_count(codes.HITS_12M)).alias("hits_12m")
     signals = dated_checks(decisions, scene).select("user_id", "decided_at", "decision_id", hits)
     return signals.where(F.isnotnull("hits_12m"))
 
@@ -38,5 +38,10 @@ def first_check_features(
 
 def device_links(decisions: DataFrame) -> DataFrame:
     """The distinct pairs of a customer and a ``device_key`` they have used."""
-    used = decisions.select("user_id", device_key().alias("device_key"))
+    used = decisions.select("user_id", _parsed_once(device_key()).alias("device_key"))
     return used.where(F.isnotnull("user_id") & (F.col("device_key") != "")).distinct()
+
+
+def _parsed_once(value: Column) -> Column:
+    """Spark pushes a filter below a plain projection, which would parse each payload twice. It stops at a generator."""
+    return F.explode(F.array(value))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import epoch_micros, micros
 from duebook.functions.numbers import floor_div
-from duebook.operators.joins import hot_keys, stack
+from duebook.operators.joins import any_null, hot_keys, stack
+from duebook.sources.scratch import materialize
 
 TIME_BLOCK = micros(timedelta(minutes=10))
 
@@ -57,12 +58,10 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, row_time: str, his
     History rows of one instant are ranked by their other columns in order, and the greatest wins.
     """
     details = [history_time, *[column for column in history.columns if column not in (key, history_time)]]
-    can_match = F.isnotnull(key) & F.isnotnull(row_time)
     # One microsecond later makes "strictly before" include the row's own instant.
-    probes = rows.where(can_match).withColumn("_at", epoch_micros(row_time) + 1)
-    facts = history.where(F.isnotnull(key) & F.isnotnull(history_time)).select(
-        key, epoch_micros(history_time).alias("_at"), F.struct(*details).alias("_fact")
-    )
-    timeline = running_before(stack([probes, facts]), [key], "_at", {"_fact": F.max}, TIME_BLOCK)
-    matched = timeline.where(F.isnull("_fact")).select(*rows.columns, "_fact_before.*")
-    return stack([matched, rows.where(~can_match)])
+    probes = rows.withColumn("_at", epoch_micros(row_time) + 1)
+    facts = history.select(key, epoch_micros(history_time).alias("_at"), F.struct(*details).alias("_fact"))
+    timeline = materialize(stack([probes, facts]))
+    unplaced = any_null([key, "_at"])
+    placed = running_before(timeline.where(~unplaced), [key], "_at", {"_fact": F.max}, TIME_BLOCK)
+    return stack([placed, timeline.where(unplaced)]).where(F.isnull("_fact")).select(*rows.columns, "_fact_before.*")

@@ -1,4 +1,4 @@
-"""Tables that are kept from the raw decision log. A load replaces the log days that it brings."""
+"""Tables that are kept from the raw decision log. Any range of log days can be loaded again safely."""
 
 from datetime import date
 
@@ -9,7 +9,7 @@ from duebook.functions.dates import day_of
 from duebook.functions.payload import feature_names, feature_tokens
 from duebook.operators.joins import count_copies
 from duebook.sources.scratch import materialize
-from duebook.sources.tables import DailyTable, output_folder
+from duebook.sources.tables import DailyTable, MergedTable, output_folder
 from duebook.sources.warehouse import Source, Warehouse
 
 ACCEPTED = "accepted"
@@ -37,18 +37,14 @@ def decision_log_ingest(
             F.sum(F.col("copies") - 1).alias("copies_dropped"),
             F.count_if(day_of("decided_at") < F.col("log_date")).alias("late_decisions"),
         )
-        report = materialize(counts)
         is_accepted = F.col("verdict") == ACCEPTED
-        filled = report.select("log_date", is_accepted).distinct().collect()
-        parts = {True: ("decision_log", raw.columns), False: ("decision_quarantine", [*raw.columns, "verdict"])}
-        for accepted, (name, columns) in parts.items():
-            rows = decisions.where(is_accepted == accepted).select(*columns)
-            table = DailyTable(spark, folder, name, "log_date")
-            table.replace_days(rows)
-            table.empty_days({day for day, _ in filled} - {day for day, part in filled if part == accepted}, like=rows)
+        accepted = _by_day(decisions.where(is_accepted).select(*raw.columns))
+        DailyTable(spark, folder, "decision_log", "log_date").replace_days(accepted)
+        quarantine = MergedTable.by_month(spark, folder, "decision_quarantine", "log_date")
+        quarantine.upsert(decisions.where(~is_accepted).drop("copies"), ["decision_id"])
+        return materialize(counts)
     finally:
         decisions.unpersist()
-    return report
 
 
 def decision_features(
@@ -63,7 +59,7 @@ def decision_features(
 
     A feature that a payload gives twice keeps its first value. Returns the whole saved table.
     """
-    decisions = Warehouse(spark, source).decisions(start, end).drop("decided_at").distinct()
+    decisions = _by_day(Warehouse(spark, source).decisions(start, end).drop("decided_at").distinct())
     token = F.element_at("tokens", F.array_position("names", F.col("feature")).cast("int"))
     features = (
         decisions.withColumns({"names": feature_names(), "tokens": feature_tokens()})
@@ -76,6 +72,11 @@ def decision_features(
     return table.read(features.schema)
 
 
+def _by_day(decisions: DataFrame) -> DataFrame:
+    """Arrange rows for a write by day: a large day is split over many tasks, and a small one stays in one file."""
+    return decisions.hint("rebalance", "log_date").sortWithinPartitions("log_date")
+
+
 def _verdict() -> Column:
     payload = F.col("payload")
     return (

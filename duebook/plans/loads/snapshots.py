@@ -1,6 +1,5 @@
 """Tables that are kept from deliveries of loan snapshots."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -43,13 +42,10 @@ def snapshot_daily_load(
     history = [day < run_date] if with_history else []
     loads = [*history, day >= run_date, day == run_date - timedelta(days=1)]
     saved = load_snapshot_days(spark, [snapshots.where(days) for days in loads], output_folder(spark, output))
-    return saved.groupBy(day).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("loans"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum("principal_cents").alias("principal_cents"),
-        F.sum("outstanding_cents").alias("outstanding_cents"),
-    )
+    # Two distinct counts in one aggregation would send every row through it three times.
+    loans = saved.groupBy(day).agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("loans"))
+    sums = [F.sum(name).alias(name) for name in ("principal_cents", "outstanding_cents")]
+    return loans.join(saved.groupBy(day).agg(F.count_distinct("user_id").alias("users"), *sums), "snapshot_date")
 
 
 def merge_loan_states(delivery: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -60,7 +56,7 @@ def merge_loan_states(delivery: DataFrame, folder: str, buckets: int = DEFAULT_B
     seen = delivery.withColumns({"first_seen_on": F.col("snapshot_date"), "last_seen_on": F.col("snapshot_date")})
     changes = _latest_states(seen)
     table = MergedTable.by_hash(delivery.sparkSession, folder, "loan_state", "order_id", buckets)
-    table.merge(changes, uuid.uuid4().hex, lambda saved, new: _latest_states(saved.unionByName(new)))
+    table.merge(changes, lambda saved, new: _latest_states(saved.unionByName(new)))
     return table.read(changes.schema)
 
 

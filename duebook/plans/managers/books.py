@@ -15,10 +15,12 @@ from duebook.functions.delinquency import reached
 from duebook.functions.numbers import in_units
 from duebook.operators.balances import repayment_totals
 from duebook.operators.customers import with_managers
-from duebook.operators.joins import join_skewed
+from duebook.operators.joins import fits_broadcast, join_skewed
+from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
 _DETAILS = ("manager_name", "manager_district", "manager_center", "employed")
+_AMOUNTS = ("principal", "outstanding")
 
 
 def manager_overdue_orders(
@@ -51,8 +53,8 @@ def manager_customer_book(
     tables = Warehouse(spark, source)
     chosen = (F.col("manager_id") == manager_id) & in_period("base_auth_at", credited_since)
     book = tables["users"].where(chosen).select("user_id", "manager_id")
-    totals = repayment_totals(_instalments_of(book, tables), ["user_id"], loans_since)
-    return _listing(totals, book, tables, _DETAILS, ["user_id", "first_created_at", "dpd", "settled_dpd"])
+    accounts = _with_totals(book, tables, ["user_id"], loans_since, _DETAILS)
+    return accounts.select("manager_id", *_DETAILS, "user_id", "first_created_at", "dpd", "settled_dpd", *_AMOUNTS)
 
 
 def manager_recent_approvals(
@@ -75,18 +77,23 @@ def _overdue(
 ) -> DataFrame:
     assigned = tables["user_managers"].where(F.col("manager_id").isin(list(manager_ids)))
     grants = tables["credit_grants"].where(in_period("auth_at", since)).select("user_id")
-    totals = repayment_totals(_instalments_of(assigned, tables), keys, since).where(reached(1))
-    granted = join_skewed(totals, grants, ["user_id"])
-    return _listing(granted, assigned, tables, details, [*keys, "first_created_at", "dpd"])
+    accounts = _with_totals(join_skewed(grants, assigned, ["user_id"]), tables, keys, since, details)
+    return accounts.where(reached(1)).select("manager_id", *details, *keys, "first_created_at", "dpd", *_AMOUNTS)
 
 
-def _instalments_of(book: DataFrame, tables: Warehouse) -> DataFrame:
-    """A book is a small part of all customers, so the instalments are narrowed to it before they are added up."""
-    return join_skewed(tables["repayments"], book.select("user_id"), ["user_id"], "left_semi")
-
-
-def _listing(
-    totals: DataFrame, book: DataFrame, tables: Warehouse, details: Sequence[str], columns: Sequence[str]
+def _with_totals(
+    book: DataFrame, tables: Warehouse, keys: Sequence[str], since: date, details: Sequence[str]
 ) -> DataFrame:
-    listed = with_managers(join_skewed(totals, book, ["user_id"]), tables["managers"], details)
-    return listed.select("manager_id", *details, *columns, *in_units("principal", "outstanding"))
+    """Pair each row of a book with its manager's ``details`` and its customer's repayment totals per ``keys``.
+
+    A book is usually a tiny part of all customers. It is written out to learn its true size, and if that allows, the
+    instalments are narrowed to it as they are read.
+    """
+    book = materialize(with_managers(book, tables["managers"], details))
+    instalments = tables["repayments"]
+    if fits_broadcast(book.select("user_id")):
+        instalments = instalments.join(F.broadcast(book.select("user_id")), "user_id", "left_semi")
+    totals = repayment_totals(instalments, keys, since)
+    return join_skewed(
+        totals.select(*keys, "first_created_at", "dpd", "settled_dpd", *in_units(*_AMOUNTS)), book, ["user_id"]
+    )

@@ -12,7 +12,6 @@ from duebook.functions.numbers import ratio
 from duebook.functions.payload import band_counts, feature_count, feature_token, token_number
 from duebook.operators.decisions import checks, multi_lender_signals
 from duebook.operators.running import join_as_of
-from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
 
@@ -90,7 +89,7 @@ def order_latest_signal(spark: SparkSession, source: Source, *, scene: int = cod
     tables = Warehouse(spark, source)
     orders = tables["loan_orders"].select("order_id", "user_id", "created_at").distinct()
     signals = multi_lender_signals(tables["decision_log"], scene).distinct()
-    return join_as_of(orders, materialize(signals), "user_id", "created_at", "decided_at").select(
+    return join_as_of(orders, signals, "user_id", "created_at", "decided_at").select(
         *orders.columns, "decision_id", "decided_at", "hits_12m"
     )
 

@@ -3,6 +3,7 @@
 Every write can be repeated after a stop and leaves one copy of the data. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -47,6 +48,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_saved(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The given columns of a partitioned table, or no rows if nothing has been written to it yet."""
+    if not Location(spark, path).exists():
+        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
@@ -62,9 +70,9 @@ class DailyTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` brings and leave the rest.
 
-        Rebalancing splits a large day over many tasks and keeps a small day in one file.
+        Every task writes a file for each day it holds, so rows whose days are all mixed up should be rebalanced first.
         """
-        _overwrite_partitions(rows.hint("rebalance", self._day_column), self._path, self._day_column)
+        _overwrite_partitions(rows, self._path, self._day_column)
 
     def empty_days(self, days: Iterable[date], like: DataFrame) -> None:
         """Replace ``days`` by no rows, for a load that covers them but has nothing for them any more."""
@@ -73,7 +81,7 @@ class DailyTable:
             like.drop(self._day_column).limit(0).write.mode("overwrite").parquet(f"{self._path}/{partition}")
 
     def read(self, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path).select(*schema.names)
+        return read_if_saved(self._spark, self._path, schema)
 
 
 class MergedTable:
@@ -103,18 +111,17 @@ class MergedTable:
         return cls(spark, folder, name, "month", F.trunc(day_column, "month"))
 
     def read(self, schema: StructType) -> DataFrame:
-        if not Location(self._spark, self._path).exists():
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(self._path).select(*schema.names)
+        return read_if_saved(self._spark, self._path, schema)
 
     def merge(
-        self, changes: DataFrame, change_id: int | str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their saved rows, changes)``.
 
         ``changes`` has the table's columns, and ``combine`` must leave a row in every partition that had one.
-        A ``change_id`` that was merged before is skipped.
+        A numbered ``batch`` that was merged before is skipped.
         """
+        change_id = uuid.uuid4().hex if batch is None else str(batch)
         # Written first, so that the changes are computed once and in full, as a stateful stream requires.
         located = changes.withColumn(self._partition_name, self._partition)
         located.write.mode("overwrite").parquet(self._incoming)
@@ -129,14 +136,14 @@ class MergedTable:
         Location(self._spark, f"{self._staged}/_ready/{change_id}").touch()
         self._finish_staged_merge(incoming.schema)
 
-    def upsert(self, changes: DataFrame, change_id: int | str, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert ``changes``, each replacing the saved row with its ``keys``. Null keys equal each other."""
 
         def combine(saved: DataFrame, new: DataFrame) -> DataFrame:
             same_key = [F.col(f"saved.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
             return saved.alias("saved").join(new.alias("new"), same_key, "left_anti").unionByName(new)
 
-        self.merge(changes, change_id, combine)
+        self.merge(changes, combine, batch)
 
     def _saved_rows(self, incoming: DataFrame, touched: list) -> DataFrame:
         layouts = {child.split("=")[0] for child in Location(self._spark, self._path).children() if "=" in child}
@@ -145,7 +152,7 @@ class MergedTable:
         saved = self.read(incoming.schema) if layouts else incoming.limit(0)
         return saved.where(F.col(self._partition_name).isin(touched)).drop(self._partition_name)
 
-    def _marker(self, change_id: int | str) -> Location:
+    def _marker(self, change_id: str) -> Location:
         return Location(self._spark, f"{self._applied}/{change_id}")
 
     def _finish_staged_merge(self, schema: StructType) -> None:

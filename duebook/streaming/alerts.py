@@ -33,7 +33,7 @@ def keep_multi_lender_alerts(
     spark = decisions.sparkSession
     table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
     writer = watch_list.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch: table.upsert(rows, batch, ["user_id"])
+        lambda rows, batch: table.upsert(rows, ["user_id"], batch)
     )
     return LiveTable(start(spark, writer, folder, TABLE, every), lambda: table.read(watch_list.schema))
 

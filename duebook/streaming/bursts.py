@@ -10,13 +10,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import epoch_micros, micros, wall_clock
+from duebook.functions.dates import epoch_micros, micros
 from duebook.functions.numbers import floor_div
 from duebook.functions.rules import is_approved
 from duebook.operators.joins import stack
 from duebook.sources.tables import DEFAULT_BUCKETS, MergedTable, output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
+from duebook.streaming.history import BatchHistory
 from duebook.streaming.runner import LiveTable, start, state_folder
 
 TABLE = "application_bursts"
@@ -38,25 +39,18 @@ def keep_application_bursts(
     dated = dated.select("user_id", "created_at", "state")
     schema = _pieces(dated, gap).schema
     table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
-    pieces_path = f"{state_folder(folder, TABLE)}/pieces"
+    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/pieces", schema)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        batch_path = f"{pieces_path}/batch={batch}"
-        _pieces(rows, gap).write.mode("overwrite").parquet(batch_path)
-        pieces = spark.read.schema(schema).parquet(batch_path)
-        earliest = pieces.agg(F.min("started_at")).first()[0]
-        if earliest is None:
-            return
-        # A session that is not yet a burst is short, so it can only be joined by a row that comes soon after its start.
-        horizon = wall_clock(earliest - (min_applications - 1) * gap)
-        stored = spark.read.schema(schema).parquet(pieces_path)
-        earlier = stored.where((F.col("batch") < batch) & (F.col("ended_at") >= horizon)).drop("batch")
+        pieces = history.append(_pieces(rows, gap), batch)
+        # A session that is not yet a burst is short, so all of it lies near any new piece that joins it.
+        earlier = history.around(pieces, batch, "started_at", min_applications * gap)
 
         def combine(bursts: DataFrame, new: DataFrame) -> DataFrame:
             nearby = earlier.join(new, "user_id", "left_semi")
             return _sessions(bursts, nearby, new, gap).where(F.col("applications") >= min_applications)
 
-        table.merge(pieces, batch, combine)
+        table.merge(pieces, combine, batch)
 
     query = start(spark, dated.writeStream.foreachBatch(merge), folder, TABLE, every)
     return LiveTable(query, lambda: table.read(schema))

@@ -29,7 +29,7 @@ def keep_customer_exposure(
     table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        table.merge(_latest_exposure(rows), batch, lambda saved, new: _latest_exposure(saved.unionByName(new)))
+        table.merge(_latest_exposure(rows), lambda saved, new: _latest_exposure(saved.unionByName(new)), batch)
 
     query = start(spark, loans.writeStream.foreachBatch(merge), folder, TABLE, every)
     return LiveTable(query, lambda: table.read(loans.schema))

@@ -36,7 +36,7 @@ def keep_application_funnel(applications: DataFrame, folder: str, every: str | N
     )
     spark = applications.sparkSession
     table = MergedTable.by_month(spark, folder, TABLE, "apply_date")
-    writer = funnel.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, batch, _KEY))
+    writer = funnel.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, _KEY, batch))
     return LiveTable(start(spark, writer, folder, TABLE, every), lambda: table.read(funnel.schema))
 
 

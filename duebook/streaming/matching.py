@@ -1,16 +1,23 @@
-"""Applications matched with the multi-lender checks that followed them."""
+"""Applications matched with the multi-lender checks that followed them.
+
+Either side may come late by any amount, so a stream-stream join would have to keep every row in its state for ever.
+Here the two streams are written to a narrow history instead, and each batch is joined with the part of that history
+that is near it in time.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import epoch_micros, micros
+from duebook.functions.dates import epoch_micros, interval, micros
 from duebook.functions.numbers import floor_div
-from duebook.operators.decisions import dated_checks
+from duebook.operators.decisions import checks
+from duebook.operators.joins import stack
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source, table_path
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
+from duebook.streaming.history import BatchHistory
 from duebook.streaming.runner import LiveTable, start, state_folder
 
 TABLE = "application_decisions"
@@ -19,32 +26,24 @@ TABLE = "application_decisions"
 def keep_application_decisions(
     applications: DataFrame, decisions: DataFrame, folder: str, every: str | None = None, within_minutes: int = 10
 ) -> LiveTable:
-    """Append each new pair from the two streams to ``application_decisions``.
+    """Append to ``application_decisions`` each pair from the two streams, in the batch that brings its later half."""
+    spark, within = applications.sparkSession, timedelta(minutes=within_minutes)
+    sides = [
+        applications.select("user_id", F.col("created_at").alias("at"), "application_id"),
+        checks(decisions).select("user_id", F.col("decided_at").alias("at"), "decision_id"),
+    ]
+    events = stack(sides).where(F.isnotnull("user_id") & F.isnotnull("at")).withColumn("micros", epoch_micros("at"))
+    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/events", events.schema)
+    table = BatchHistory(spark, table_path(folder, TABLE), _pairs(events, events, within).schema)
 
-    The join key is the customer and a time slot as long as the allowed delay, so a row meets only its neighbours in
-    time, not the customer's whole history. A matching decision lies in the application's slot or in the next.
-    """
-    slot_length = micros(timedelta(minutes=within_minutes))
-    slot = floor_div(epoch_micros("created_at"), slot_length)
-    waiting = applications.where(F.isnotnull("user_id") & F.isnotnull("created_at")).select(
-        "application_id", "user_id", "created_at", F.explode(F.array(slot, slot + 1)).alias("slot")
-    )
-    answers = (
-        dated_checks(decisions)
-        .select("decision_id", "user_id", "decided_at")
-        .dropDuplicates(["decision_id"])
-        .withColumn("slot", floor_div(epoch_micros("decided_at"), slot_length))
-    )
-    delay = epoch_micros("decided_at") - epoch_micros("created_at")
-    pairs = (
-        waiting.join(answers, ["user_id", "slot"])
-        .where(delay.between(0, slot_length))
-        .select("application_id", "decision_id", "user_id", "created_at", "decided_at")
-        .withColumn("delay_seconds", floor_div(delay, micros(timedelta(seconds=1))))
-    )
-    spark, path = applications.sparkSession, table_path(folder, TABLE)
-    query = start(spark, pairs.writeStream.format("parquet").option("path", path), folder, TABLE, every)
-    return LiveTable(query, lambda: spark.read.schema(pairs.schema).parquet(path))
+    def match(rows: DataFrame, batch: int) -> None:
+        new = history.append(rows, batch)
+        earlier = history.around(new, batch, "at", within)
+        known = new.unionByName(earlier)
+        unseen = _decisions(new).join(_decisions(earlier), "decision_id", "left_anti")
+        table.append(_pairs(new, _decisions(known), within).unionByName(_pairs(earlier, unseen, within)), batch)
+
+    return LiveTable(start(spark, events.writeStream.foreachBatch(match), folder, TABLE, every), table.read)
 
 
 def stream_application_decisions(
@@ -62,3 +61,26 @@ def stream_application_decisions(
         for table in ("credit_applications", "decision_log")
     ]
     return keep_application_decisions(applications, decisions, folder, within_minutes=within_minutes).caught_up()
+
+
+def _decisions(events: DataFrame) -> DataFrame:
+    return events.where(F.isnotnull("decision_id")).distinct()
+
+
+def _pairs(applications: DataFrame, decisions: DataFrame, within: timedelta) -> DataFrame:
+    """Join on the customer and a time slot as long as ``within``, so that a row never meets a whole busy account.
+
+    A matching decision lies in the application's slot or in the next.
+    """
+    slot = floor_div("micros", micros(within))
+    waiting = applications.where(F.isnotnull("application_id")).select(
+        "application_id", "user_id", F.col("at").alias("created_at"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
+    answers = decisions.select("decision_id", "user_id", F.col("at").alias("decided_at"), slot.alias("slot"))
+    deadline = F.col("created_at") + interval(within)
+    return (
+        waiting.join(answers, ["user_id", "slot"])
+        .where(F.col("decided_at").between(F.col("created_at"), deadline))
+        .select("application_id", "decision_id", "user_id", "created_at", "decided_at")
+        .withColumn("delay_seconds", (F.col("decided_at") - F.col("created_at")).cast("long"))
+    )

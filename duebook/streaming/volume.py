@@ -43,7 +43,7 @@ def keep_order_volume(
         return _add_up(districts.join(_add_up(rows, "user_id", "order_date"), "user_id"), *_KEY)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        table.merge(volume(rows), batch, lambda saved, new: _add_up(saved.unionByName(new), *_KEY))
+        table.merge(volume(rows), lambda saved, new: _add_up(saved.unionByName(new), *_KEY), batch)
 
     query = start(spark, new_orders.writeStream.foreachBatch(merge), folder, TABLE, every)
     return LiveTable(query, lambda: table.read(volume(new_orders).schema))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -93,3 +94,9 @@ def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> None:
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_same_rows(records(actual), records(expected))
+
+
+def auc(labels: Sequence[bool], scores: Sequence[float]) -> float:
+    """The share of (positive, negative) pairs in which the positive scores higher, ties counting half."""
+    labels, scores = np.asarray(labels, bool), np.asarray(scores, float)
+    return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2
