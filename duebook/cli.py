@@ -11,6 +11,7 @@ from datetime import date, datetime
 from duebook.jobs import JOBS, SUBJECTS
 from duebook.session import build_session
 from duebook.sources.schemas import SCHEMAS
+from duebook.sources.scratch import scratch_scope
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -35,11 +36,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[arguments.command]
     source = arguments.source or {table: f"{arguments.source_database}.{table}" for table in SCHEMAS}
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _keywords(job)}
-    result = job(build_session(arguments.master), source, **options)
-    if arguments.result:
-        result.write.options(**_WRITE_OPTIONS[arguments.format]).save(arguments.result, format=arguments.format)
-    else:
-        result.show(arguments.show, truncate=False)
+    with scratch_scope():
+        result = job(build_session(arguments.master), source, **options)
+        if arguments.result:
+            result.write.options(**_WRITE_OPTIONS[arguments.format]).save(arguments.result, format=arguments.format)
+        else:
+            result.show(arguments.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

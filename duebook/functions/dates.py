@@ -62,8 +62,7 @@ def next_month_end(column: str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """Microseconds from 1970 to a wall-clock time, with every day 24 hours long."""
-    seconds = (F.col(column) - wall_clock(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", F.col(column) - wall_clock(_EPOCH), interval(timedelta(microseconds=1)))
 
 
 def micros(span: timedelta) -> int:

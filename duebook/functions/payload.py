@@ -37,7 +37,8 @@ def token_number(token: Column) -> Column:
 
 def feature_count(feature: str) -> Column:
     """The feature's first value that is a whole number. Sentinels, decimals and quoted values give null."""
-    return F.regexp_extract("payload", _label(feature) + _COUNT, 1).try_cast("int")
+    # ``try_cast`` would raise and catch an exception for every payload without a match, which doubles the cost.
+    return F.nullif(F.regexp_extract("payload", _label(feature) + _COUNT, 1), F.lit("")).cast("int")
 
 
 def device_key() -> Column:

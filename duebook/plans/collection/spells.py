@@ -10,12 +10,13 @@ from duebook.functions.dates import day_of
 from duebook.functions.rules import is_loan
 from duebook.operators.arrears import arrears_on, late_periods, numbered_starts, spells
 from duebook.operators.joins import join_skewed, stack
+from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
 
 def customer_overdue_spells(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each customer's unbroken spells of being overdue on any loan, with the orders involved and the gaps between."""
-    periods = late_periods(Warehouse(spark, source)["repayments"], run_date)
+    periods = materialize(late_periods(Warehouse(spark, source)["repayments"], run_date))
     starts = numbered_starts(periods)
     start_key, spell_key = ["user_id", "first_day"], ["user_id", "spell_no"]
     orders = (
@@ -59,7 +60,7 @@ def orders_while_overdue(spark: SparkSession, source: Source) -> DataFrame:
         .where(is_loan() & F.isnotnull("user_id") & F.isnotnull("created_at"))
         .select("order_id", "user_id", day_of("created_at").alias("day"))
     )
-    arrears = arrears_on(late_periods(tables["repayments"].distinct()), loans)
+    arrears = arrears_on(materialize(late_periods(tables["repayments"].distinct())), loans)
     return (
         join_skewed(loans, arrears, ["user_id", "day"])
         .withColumnsRenamed({"day": "order_date", "dpd": "dpd_at_order"})

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not cover, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def modified(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
         if not self.exists():
@@ -23,5 +29,13 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
 
+
+class NewFolder(Location):
+    """A folder under ``parent`` with a name of its own making: the only kind of location that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

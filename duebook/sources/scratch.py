@@ -5,11 +5,15 @@ true size of the result, which a plan with joins in it only guesses.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.sources.files import Location
+from duebook.sources.files import NewFolder
+
+_scope: ContextVar[list["ScratchTable"]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,9 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/duebook/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """A place in the shared folder that nothing has used before."""
+    return NewFolder(spark, f"{shared_folder(spark)}/duebook/{spark.sparkContext.applicationId}", purpose)
 
 
 class ScratchTable:
@@ -34,16 +38,32 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        path = new_folder(spark, "scratch")
-        rows.write.parquet(path)
-        self._location = Location(spark, path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self._folder = new_folder(spark, "scratch")
+        _scope.get([]).append(self)
+        rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def discard(self) -> None:
         """Remove the files that this object wrote, once nothing reads them any more."""
-        self._location.remove()
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for plans that read them several times."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables written within a block when it ends.
+
+    A job's result may read such tables, so only its caller knows when they can go: use the result inside the block.
+    """
+    written = []
+    token = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in written:
+            table.discard()

@@ -23,7 +23,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder a job saves its tables in: ``output``, or a new one in the shared folder for a trial run."""
-    return output or new_folder(spark, "output")
+    return output or new_folder(spark, "output").path
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, database: str | None = None) -> DataFrame:

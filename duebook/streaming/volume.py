@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook import codes
 from duebook.operators.orders import customer_regions, product_orders
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source, Warehouse
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
@@ -39,11 +40,14 @@ def keep_order_volume(
     spark = orders.sparkSession
     table = MergedTable.by_month(spark, folder, TABLE, "order_date")
 
-    def volume(rows: DataFrame) -> DataFrame:
-        return _add_up(districts.join(_add_up(rows, "user_id", "order_date"), "user_id"), *_KEY)
+    def volume(customer_days: DataFrame) -> DataFrame:
+        return _add_up(districts.join(customer_days, "user_id"), *_KEY)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        table.merge(volume(rows), lambda saved, new: _add_up(saved.unionByName(new), *_KEY), batch)
+        with scratch_scope():
+            # A join may skip an input or read it twice, but a stateful batch must be read exactly once.
+            customer_days = materialize(_add_up(rows, "user_id", "order_date"))
+            table.merge(volume(customer_days), lambda saved, new: _add_up(saved.unionByName(new), *_KEY), batch)
 
     query = start(spark, new_orders.writeStream.foreachBatch(merge), folder, TABLE, every)
     return LiveTable(query, lambda: table.read(volume(new_orders).schema))

@@ -13,7 +13,7 @@ from tests.support import LARGE_SCALE_SETTINGS, write_source
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

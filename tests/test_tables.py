@@ -13,11 +13,12 @@ from duebook import jobs
 from duebook.plans.loads.snapshots import load_snapshot_days, merge_loan_states
 from duebook.plans.managers import weekly
 from duebook.sources import tables
+from duebook.sources.files import Location
 from duebook.sources.schemas import SCHEMAS, SchemaError
-from duebook.sources.scratch import materialize, shared_folder
+from duebook.sources.scratch import materialize, scratch_scope, shared_folder
 from duebook.sources.tables import MergedTable, read_table
 from duebook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, write_rows
 
 
 class Stop(Exception):
@@ -50,6 +51,23 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope():
+        (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert kept.count() == 3
+
+
+def test_a_table_is_checked_again_after_it_changes(spark, source_of):
+    source = source_of()
+    assert jobs.recent_grants(spark, source).isEmpty()
+    write_rows(Path(source, "credit_grants.parquet"), "user_managers", [])
+    with pytest.raises(SchemaError, match="auth_at is missing"):
+        jobs.recent_grants(spark, source)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
