@@ -71,7 +71,6 @@ from duebook.plans.extracts.instalments import (
 )
 from duebook.plans.extracts.orders import (
     average_loan_size,
-    contract_numbers,
     disbursement_entries,
     irregular_orders,
     lending_by_hour,
@@ -79,6 +78,7 @@ from duebook.plans.extracts.orders import (
     loans_with_district,
     order_approval_rates,
     order_journal,
+    order_labels,
     overdue_loan_owners,
     overdue_rate_by_product_line,
     product_order_ledger,
@@ -241,7 +241,6 @@ SUBJECTS = {
         available_credit,
         average_loan_size,
         book_totals,
-        contract_numbers,
         credit_by_organization,
         credit_line_activity,
         credits_booked_late,
@@ -266,6 +265,7 @@ SUBJECTS = {
         month_end_book,
         order_approval_rates,
         order_journal,
+        order_labels,
         organization_chart,
         overdue_amounts_by_order_type,
         overdue_customers_by_order_type,

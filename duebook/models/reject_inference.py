@@ -72,7 +72,7 @@ def reject_inference_model(
 
 
 def _applicants(tables: Warehouse) -> DataFrame:
-    """One row per applicant. Features are read as ``known_at`` the first loan, or else the first application's answer."""
+    """One row per applicant. ``known_at`` is their first loan, or else the answer to their first application."""
     people = (
         tables["credit_applications"]
         .where(asks_for_credit() & is_real_customer() & F.isnotnull("created_at"))

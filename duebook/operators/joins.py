@@ -50,8 +50,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """``rows.join(lookup, keys, how)`` for an inner, left or semi join in which ``rows`` may have hot keys.
 
     A lookup that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over slices and only
-    that key's lookup rows are copied to each slice. The slice comes from a hash of the row, not from a random number,
-    so a task that is run again after a failure deals its rows the same way.
+    that key's lookup rows are copied to each slice. The slice is a hash of the row and of the task that holds it. That
+    separates even exact copies, and unlike a random number it comes out the same when a lost task is run again.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -59,7 +59,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot = hot_keys(rows, keys)
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so such rows can go to any slice.
-    own_slice = F.pmod(F.xxhash64(*rows.columns), F.when(any_null(keys), _MAX_SLICES).otherwise(slices))
+    choices = F.when(any_null(keys), _MAX_SLICES).otherwise(slices)
+    own_slice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), choices)
     dealt = rows.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     copied = lookup.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices")

@@ -19,7 +19,8 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     are written out because the slice boundaries come from a sample and would differ if they were computed again.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    numbered = ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    sliced = materialize(numbered)
 
     group = Window.partitionBy(*keys)
     sizes = sliced.groupBy(*keys, "_range").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
@@ -35,7 +36,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of each group in ``order``: first within shards of the group, then among their winners."""
+    """The first ``count`` rows of each group in ``order``, found per shard and then among the shards' winners."""
 
     def keep_first(candidates: DataFrame, *partition: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))

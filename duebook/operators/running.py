@@ -1,10 +1,11 @@
 """Running aggregates and as-of joins over keys of any size.
 
-A window partitioned by a key sorts all the key's rows in one task. Here a hot key is cut into blocks along the sort
-order instead, and each block starts from one extra row that carries the aggregate of all earlier blocks.
+A window partitioned by a key sorts all the key's rows in one task, which suits all but the hot keys. Those are reduced
+to one row per position and cut into blocks of positions, and each block starts from one extra row that carries the
+aggregate of all earlier blocks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,26 +31,29 @@ def running_before(
     ``position`` is a whole number and is never null. ``measures`` maps a column to an aggregate that can be applied
     to its own results, such as ``sum``, ``min`` or ``max``. A result is null where no earlier row has a value.
     """
-    block = F.when(F.isnotnull("_slices"), floor_div(position, block_size))
-    blocked = rows.join(hot_keys(rows, keys), list(keys), "left").withColumn("_block", block).drop("_slices")
+    keys, results = list(keys), [f"{column}_before" for column in measures]
+    totals = [aggregate(column).alias(column) for column, aggregate in measures.items()]
 
-    block_totals = (
-        blocked.where(F.isnotnull("_block"))
-        .groupBy(*keys, "_block")
-        .agg(*[aggregate(column).alias(column) for column, aggregate in measures.items()])
-    )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_totals.select(
-        *keys,
-        "_block",
-        (F.col("_block") * block_size - 1).alias(position),
-        F.lit(True).alias("_carried"),
-        *[aggregate(column).over(earlier_blocks).alias(column) for column, aggregate in measures.items()],
-    )
+    def earlier(partition: Sequence[str], order: str, names: Iterable[str]) -> list[Column]:
+        window = Window.partitionBy(*partition).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return [measures[column](column).over(window).alias(name) for column, name in zip(measures, names)]
 
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    results = {f"{column}_before": aggregate(column).over(earlier_rows) for column, aggregate in measures.items()}
-    return stack([blocked, carried]).withColumns(results).where(F.isnull("_carried")).drop("_block", "_carried")
+    hot = hot_keys(rows, keys)
+    cold_rows, hot_rows = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+
+    block = [*keys, "_block"]
+    points = hot_rows.groupBy(*keys, position).agg(*totals).withColumn("_block", floor_div(position, block_size))
+    before_block = (F.col("_block") * block_size - 1).alias(position)
+    carried = points.groupBy(*block).agg(*totals).select(*block, before_block, *earlier(keys, "_block", measures))
+    at_points = (
+        stack([points.withColumn("_is_point", F.lit(True)), carried])
+        .select(*keys, position, "_is_point", *earlier(block, position, results))
+        .where("_is_point")
+        .drop("_is_point")
+    )
+    # Both sides are shuffled for this join alone, so adaptive execution can split a position with very many rows.
+    hot_results = hot_rows.join(at_points, [*keys, position])
+    return cold_rows.select("*", *earlier(keys, position, results)).unionByName(hot_results)
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, row_time: str, history_time: str) -> DataFrame:

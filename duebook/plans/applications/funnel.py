@@ -100,7 +100,7 @@ def _requests(tables: Warehouse, product: int, channel: int) -> DataFrame:
 
 
 def _borrower_attempts(tables: Warehouse, run_date: date, days: int, product: int, channel: int) -> DataFrame:
-    """Per borrower and day, their attempts and today's totals. Rows of one instant are one attempt at its best state."""
+    """Attempts per borrower and day, with today's totals. Rows of one instant are one attempt at its best state."""
     attempts = (
         _requests(tables, product, channel)
         .where(in_trailing_days("created_at", run_date, days, include_today=False))

@@ -41,7 +41,9 @@ def collection_worklists(
     return replace_table(lists, output_folder(spark, output), "collection_worklists", database)
 
 
-def overdue_weekly_changes(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, days: int = 7) -> DataFrame:
+def overdue_weekly_changes(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, days: int = 7
+) -> DataFrame:
     """Customers overdue now or ``days`` ago, each marked as vanished, cured, new, paying or stuck."""
     moments = {"before": run_date - timedelta(days=days), "now": run_date}
 

@@ -31,7 +31,9 @@ def product_reclassifications(spark: SparkSession, source: Source, *, cutoff: da
 def application_stages(spark: SparkSession, source: Source) -> DataFrame:
     """Applications per product and stage; the stage is null where the state is unknown."""
     stage = (
-        F.when(is_newly_approved(), "approved").when(is_approved(), "past_approval").when(~is_approved(), "not_approved")
+        F.when(is_newly_approved(), "approved")
+        .when(is_approved(), "past_approval")
+        .when(~is_approved(), "not_approved")
     )
     applications = Warehouse(spark, source)["credit_applications"]
     return applications.groupBy("product_code", stage.alias("stage")).agg(F.count("*").alias("applications"))

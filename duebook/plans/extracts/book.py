@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook import codes
 from duebook.clock import CUTOFF, RUN_DATE, RUN_TIME
 from duebook.functions.dates import is_month_end, month_of
-from duebook.functions.delinquency import is_active, is_matured, maturity_counts, reached, tier_amounts, tier_counts
+from duebook.functions.delinquency import is_active, is_matured, maturity_counts, tier_amounts, tier_counts
 from duebook.functions.numbers import in_units, sum_where, to_units
 from duebook.operators.balances import loan_days, snapshot_totals
 from duebook.operators.export import export_envelope

@@ -39,8 +39,8 @@ def available_credit(spark: SparkSession, source: Source) -> DataFrame:
 
 def customers_over_limit(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who use more credit than their limit allows."""
-    credit = Warehouse(spark, source)["users"].select("user_id", "manager_id", "used_credit_cents", "credit_limit_cents")
-    return credit.where(F.col("used_credit_cents") > F.col("credit_limit_cents"))
+    over = Warehouse(spark, source)["users"].where(F.col("used_credit_cents") > F.col("credit_limit_cents"))
+    return over.select("user_id", "manager_id", "used_credit_cents", "credit_limit_cents")
 
 
 def credit_by_organization(spark: SparkSession, source: Source) -> DataFrame:

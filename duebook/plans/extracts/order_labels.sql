@@ -1 +1 @@
-SELECT order_id, product_line || '/' || year(created_at) || '/' || order_id AS contract_number FROM loan_orders
+SELECT order_id, product_line || '/' || year(created_at) || '/' || order_id AS order_label FROM loan_orders

@@ -29,7 +29,8 @@ def product_order_ledger(
     tables = Warehouse(spark, source)
     orders = product_orders(tables["loan_orders"], product_line, since)
     facts = order_facts(orders, tables["repayments"], tables["user_orgs"], since)
-    return facts.select("order_id", "user_id", "order_date", *REGION_LEVELS, "dpd", *in_units("principal", "outstanding"))
+    amounts = in_units("principal", "outstanding")
+    return facts.select("order_id", "user_id", "order_date", *REGION_LEVELS, "dpd", *amounts)
 
 
 def overdue_rate_by_product_line(spark: SparkSession, source: Source, *, tier: int = 1) -> DataFrame:
@@ -80,10 +81,11 @@ def disbursement_entries(spark: SparkSession, source: Source, *, account: str =
     return loans.select("order_id", day_of("created_at").alias("posted_on"), *entry, "amount_cents").distinct()
 
 
-def contract_numbers(spark: SparkSession, source: Source) -> DataFrame:
+def order_labels(spark: SparkSession, source: Source) -> DataFrame:
     """A label for each order's paperwork, ``<product line>/<year>/<order>``; null if a part is unknown."""
-    line, year, order = [part.cast("string") for part in (F.col("product_line"), F.year("created_at"), F.col("order_id"))]
-    number = F.concat(line, F.lit("/"), year, F.lit("/"), order).alias("contract_number")
+    parts = (F.col("product_line"), F.year("created_at"), F.col("order_id"))
+    line, year, order = [part.cast("string") for part in parts]
+    number = F.concat(line, F.lit("/"), year, F.lit("/"), order).alias("order_label")
     return Warehouse(spark, source)["loan_orders"].select("order_id", number)
 
 

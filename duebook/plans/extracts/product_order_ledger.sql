@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT order_id, max(dpd) AS dpd, sum(principal_cents) / 100 AS principal, sum(outstanding_cents) / 100 AS outstanding
+    SELECT order_id, max(dpd) AS dpd,
+           sum(principal_cents) / 100 AS principal, sum(outstanding_cents) / 100 AS outstanding
     FROM repayments
     WHERE created_at >= TIMESTAMP '2017-12-09'
     GROUP BY user_id, order_id

@@ -52,7 +52,8 @@ def manager_anomaly_scores(
     compared = counts.withColumns({f"{sign}_peer_rate": _peer_rate(sign) for sign in SIGNS})
     figures = []
     for sign, base in SIGNS.items():
-        figures += [base, ratio(sign, base).alias(f"{sign}_rate"), f"{sign}_peer_rate", _surprise(sign).alias(f"{sign}_z")]
+        rate = ratio(sign, base).alias(f"{sign}_rate")
+        figures += [base, rate, f"{sign}_peer_rate", _surprise(sign).alias(f"{sign}_z")]
     excess = {sign: F.greatest(F.col(f"{sign}_z"), F.lit(0.0)) for sign in SIGNS}
     strongest = F.greatest(*[F.struct(z.alias("z"), F.lit(sign).alias("sign")) for sign, z in excess.items()])
     return (

@@ -12,7 +12,8 @@ WITH RECURSIVE links AS (
     SELECT user_id, min(origin) AS ring_id FROM reached GROUP BY user_id
 ), rings AS (
     SELECT ring_id, count(DISTINCT user_id) AS ring_users, count(DISTINCT device) AS ring_devices,
-           count(DISTINCT user_id) FILTER (user_id IN (SELECT user_id FROM repayments WHERE dpd >= 30)) AS ring_dpd30_users
+           count(DISTINCT user_id) FILTER (user_id IN (SELECT user_id FROM repayments WHERE dpd >= 30))
+               AS ring_dpd30_users
     FROM members JOIN links USING (user_id)
     GROUP BY ring_id
 )

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY order_id, snapshot_date
 ), ended AS (
     SELECT *, (SELECT min(snapshot_date) FROM days later
-               WHERE later.order_id = days.order_id AND later.snapshot_date > days.snapshot_date AND later.tier <> days.tier
+               WHERE later.order_id = days.order_id AND later.snapshot_date > days.snapshot_date
+                 AND later.tier <> days.tier
               ) AS valid_to
     FROM days
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.clock import RUN_DATE
 from duebook.operators.balances import loan_days
 from duebook.sources.schemas import SCHEMAS
-from duebook.sources.tables import DEFAULT_BUCKETS, DailyTable, MergedTable, output_folder, replace_table
+from duebook.sources.tables import DailyTable, MergedTable, output_folder, replace_table
 from duebook.sources.warehouse import Source, Warehouse
 
 # A loan's rows are ranked by these columns in turn, nulls lowest, and the highest is its state.
@@ -32,30 +32,33 @@ def snapshot_daily_load(
     run_date: date = RUN_DATE,
     with_history: bool = True,
 ) -> DataFrame:
-    """Publish the snapshots as a day-partitioned table, and return control totals per day of the saved table.
+    """Publish the snapshots as a day-partitioned table, and return the loaded days' control totals, read from it.
 
     The daily routine loads the days from ``run_date`` on and then the day before once more, to pick up its late
     corrections. ``with_history`` loads all earlier days first, as a new table needs.
     """
     snapshots = Warehouse(spark, source)["loan_snapshots"]
     day = F.col("snapshot_date")
+    yesterday = run_date - timedelta(days=1)
     history = [day < run_date] if with_history else []
-    loads = [*history, day >= run_date, day == run_date - timedelta(days=1)]
+    loads = [*history, day >= run_date, day == yesterday]
     saved = load_snapshot_days(spark, [snapshots.where(days) for days in loads], output_folder(spark, output))
+    if not with_history:
+        saved = saved.where(day >= yesterday)
     # Two distinct counts in one aggregation would send every row through it three times.
     loans = saved.groupBy(day).agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("loans"))
     sums = [F.sum(name).alias(name) for name in ("principal_cents", "outstanding_cents")]
     return loans.join(saved.groupBy(day).agg(F.count_distinct("user_id").alias("users"), *sums), "snapshot_date")
 
 
-def merge_loan_states(delivery: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_loan_states(delivery: DataFrame, folder: str) -> DataFrame:
     """Merge any snapshot rows into the ``loan_state`` table of ``folder``; return the table.
 
     The newest row of a loan wins wherever it comes from, so deliveries may be late, repeated or in any order.
     """
     seen = delivery.withColumns({"first_seen_on": F.col("snapshot_date"), "last_seen_on": F.col("snapshot_date")})
     changes = _latest_states(seen)
-    table = MergedTable.by_hash(delivery.sparkSession, folder, "loan_state", "order_id", buckets)
+    table = MergedTable.by_hash(delivery.sparkSession, folder, "loan_state", "order_id")
     table.merge(changes, lambda saved, new: _latest_states(saved.unionByName(new)))
     return table.read(changes.schema)
 
@@ -68,7 +71,6 @@ def loan_state_upsert(
     run_date: date = RUN_DATE,
     late_days: int = 7,
     with_history: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring ``loan_state``, each loan's latest known state, up to date and return it.
 
@@ -80,9 +82,9 @@ def loan_state_upsert(
     yesterday, oldest_late = run_date - timedelta(days=1), run_date - timedelta(days=late_days)
     folder = output_folder(spark, output)
     if with_history:
-        merge_loan_states(snapshots.where(day < oldest_late), folder, buckets)
-    merge_loan_states(snapshots.where(day >= yesterday), folder, buckets)
-    return merge_loan_states(snapshots.where((day >= oldest_late) & (day < yesterday)), folder, buckets)
+        merge_loan_states(snapshots.where(day < oldest_late), folder)
+    merge_loan_states(snapshots.where(day >= yesterday), folder)
+    return merge_loan_states(snapshots.where((day >= oldest_late) & (day < yesterday)), folder)
 
 
 def loan_status_history(

@@ -1,7 +1,8 @@
 WITH totals AS (
     SELECT user_id, max(dpd) AS dpd, sum(outstanding_cents) AS owed FROM repayments GROUP BY user_id
 ), books AS (
-    SELECT manager_id, (SELECT max(manager_district) FROM managers m WHERE m.manager_id = b.manager_id) AS manager_district,
+    SELECT manager_id,
+           (SELECT max(manager_district) FROM managers m WHERE m.manager_id = b.manager_id) AS manager_district,
            count(*) AS active_users, sum(owed)::BIGINT AS outstanding_cents,
            sum(if(dpd >= 30, owed, 0))::BIGINT AS dpd30_cents, dpd30_cents / outstanding_cents AS dpd30_rate
     FROM (SELECT DISTINCT * FROM user_managers) b JOIN totals USING (user_id)

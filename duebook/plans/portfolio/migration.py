@@ -80,8 +80,8 @@ def lifetime_loss_projection(spark: SparkSession, source: Source, *, run_date: d
     tables = Warehouse(spark, source)
     moves = month_end_moves(tables["loan_snapshots"]).where(F.isnotnull("next_tier"))
     # Only one count per pair of tiers leaves the cluster.
-    counts = {(tier, next_tier): loans for tier, next_tier, loans in moves.groupBy("tier", "next_tier").count().collect()}
-    chances = loss_probabilities(counts)
+    counts = moves.groupBy("tier", "next_tier").count().collect()
+    chances = loss_probabilities({(tier, next_tier): loans for tier, next_tier, loans in counts})
 
     tiers = [
         F.struct(

@@ -15,7 +15,8 @@ WITH cohort AS (
     GROUP BY user_id
 )
 SELECT '' AS row_index, TIMESTAMP '2018-08-01 10:00:00' AS modified_at, 1 AS version,
-       if(applied_product = 4043 AND applied_at::DATE - base_auth_at::DATE <= 14, 4041, applied_product) AS product_code,
+       if(applied_product = 4043 AND applied_at::DATE - base_auth_at::DATE <= 14, 4041, applied_product)
+           AS product_code,
        count(DISTINCT user_id) AS approved_users,
        count(DISTINCT user_id) FILTER (has_loans) AS transacting_users,
        count(DISTINCT user_id) FILTER (owed > 0) AS active_users,

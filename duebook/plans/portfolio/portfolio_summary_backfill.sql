@@ -14,7 +14,8 @@ WITH cutoffs AS (
     GROUP BY ALL
 )
 SELECT cutoff_date,
-       if(applied_product = 4043 AND applied_at::DATE - base_auth_at::DATE <= 14, 4041, applied_product) AS product_code,
+       if(applied_product = 4043 AND applied_at::DATE - base_auth_at::DATE <= 14, 4041, applied_product)
+           AS product_code,
        count(DISTINCT user_id) AS approved_users,
        count(DISTINCT user_id) FILTER (owed > 0) AS active_users,
        count(DISTINCT user_id) FILTER (dpd >= 1) AS dpd1_users,

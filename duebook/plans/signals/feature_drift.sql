@@ -6,7 +6,8 @@ WITH labelled AS (
 ), binned AS (
     SELECT feature, log_month,
            try_cast(regexp_extract(payload, '"' || feature || '","value":([0-9]{1,9})[,}]', 1) AS INT) AS n,
-           coalesce((n >= cuts[1])::INT + (n >= cuts[2])::INT + (n >= cuts[3])::INT + (n >= cuts[4])::INT, 5) AS own_bin,
+           coalesce((n >= cuts[1])::INT + (n >= cuts[2])::INT + (n >= cuts[3])::INT + (n >= cuts[4])::INT, 5)
+               AS own_bin,
            unnest(range(6)) AS bin
     FROM labelled
 ), shares AS (

@@ -48,11 +48,9 @@ def feature_drift(
     Missing values form a bin of their own, and every bin gets half a decision extra so that none is empty. By the
     usual rule of thumb, an index above 0.1 deserves a look and one above 0.25 is a real shift.
     """
-    decisions = (
-        checks(Warehouse(spark, source)["decision_log"], scene)
-        .select("decision_id", month_of("log_date").alias("log_month"), *[feature_count(f).alias(f) for f in DRIFT_BANDS])
-        .distinct()
-    )
+    logged = checks(Warehouse(spark, source)["decision_log"], scene)
+    values = [feature_count(name).alias(name) for name in DRIFT_BANDS]
+    decisions = logged.select("decision_id", month_of("log_date").alias("log_month"), *values).distinct()
     histograms = decisions.groupBy("log_month").agg(
         F.count("*").alias("decisions"), *[_histogram(name, bands).alias(name) for name, bands in DRIFT_BANDS.items()]
     )

@@ -3,7 +3,10 @@ WITH counts AS (
     FROM decision_log
     WHERE scene = 231050 AND user_id IS NOT NULL
 ), customers AS (
-    SELECT strftime(log_date, '%Y-%m') AS month, user_id, max(digits::INT) AS n FROM counts WHERE digits <> '' GROUP BY ALL
+    SELECT strftime(log_date, '%Y-%m') AS month, user_id, max(digits::INT) AS n
+    FROM counts
+    WHERE digits <> ''
+    GROUP BY ALL
 )
 SELECT month, count(*) AS users, sum(n)::BIGINT AS hits, avg(n) AS avg_hits,
        count(*) FILTER (n = 0) AS users_0,

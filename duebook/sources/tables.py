@@ -15,7 +15,8 @@ from duebook.sources.files import Location
 from duebook.sources.scratch import new_folder
 from duebook.sources.warehouse import table_path
 
-DEFAULT_BUCKETS = 8
+BUCKETS = "spark.duebook.buckets"
+"""Session setting: the number of hash buckets of a new merged table. The default is one per core."""
 
 # Write option that leaves a ``_SUCCESS`` file in a finished folder even where the cluster has turned that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -101,9 +102,14 @@ class MergedTable:
         self._partition = partition
 
     @classmethod
-    def by_hash(cls, spark: SparkSession, folder: str, name: str, key: str, buckets: int) -> "MergedTable":
-        """Partitioned by a hash of ``key``. The number of buckets is fixed for the life of the table."""
-        return cls(spark, folder, name, f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    def by_hash(cls, spark: SparkSession, folder: str, name: str, key: str) -> "MergedTable":
+        """Partitioned by a hash of ``key``. A table keeps the number of ``BUCKETS`` that it was created with."""
+        record = f"{folder}/_merges/{name}/buckets"
+        if not Location(spark, record).children():
+            wanted = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
+            Location(spark, f"{record}/{wanted}").touch()
+        (buckets,) = Location(spark, record).children()
+        return cls(spark, folder, name, "bucket", F.pmod(F.xxhash64(key), F.lit(int(buckets))))
 
     @classmethod
     def by_month(cls, spark: SparkSession, folder: str, name: str, day_column: str) -> "MergedTable":
@@ -130,7 +136,8 @@ class MergedTable:
         touched = [row[0] for row in incoming.select(self._partition_name).distinct().collect()]
         if not touched or self._marker(change_id).exists():
             return
-        merged = combine(self._saved_rows(incoming, touched), incoming.drop(self._partition_name))
+        saved = self.read(incoming.schema).where(F.col(self._partition_name).isin(touched))
+        merged = combine(saved.drop(self._partition_name), incoming.drop(self._partition_name))
         staged = merged.withColumn(self._partition_name, self._partition).hint("rebalance", self._partition_name)
         staged.write.mode("overwrite").parquet(self._staged)
         Location(self._spark, f"{self._staged}/_ready/{change_id}").touch()
@@ -145,13 +152,6 @@ class MergedTable:
 
         self.merge(changes, combine, batch)
 
-    def _saved_rows(self, incoming: DataFrame, touched: list) -> DataFrame:
-        layouts = {child.split("=")[0] for child in Location(self._spark, self._path).children() if "=" in child}
-        if layouts - {self._partition_name}:
-            raise ValueError(f"{self._path} is partitioned by {', '.join(layouts)}, not by {self._partition_name}")
-        saved = self.read(incoming.schema) if layouts else incoming.limit(0)
-        return saved.where(F.col(self._partition_name).isin(touched)).drop(self._partition_name)
-
     def _marker(self, change_id: str) -> Location:
         return Location(self._spark, f"{self._applied}/{change_id}")
 

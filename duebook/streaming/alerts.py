@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook import codes
 from duebook.operators.decisions import multi_lender_signals
-from duebook.sources.tables import DEFAULT_BUCKETS, MergedTable, output_folder
+from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder
@@ -15,11 +15,7 @@ TOP_BAND = codes.HIT_BANDS[-1]
 
 
 def keep_multi_lender_alerts(
-    decisions: DataFrame,
-    folder: str,
-    every: str | None = None,
-    min_hits: int = TOP_BAND,
-    buckets: int = DEFAULT_BUCKETS,
+    decisions: DataFrame, folder: str, every: str | None = None, min_hits: int = TOP_BAND
 ) -> LiveTable:
     """Keep ``multi_lender_watch_list`` up to date from a stream of decisions. Only alerts are remembered in state."""
     alerts = multi_lender_signals(decisions).where(F.col("hits_12m") >= min_hits).dropDuplicates(["decision_id"])
@@ -31,7 +27,7 @@ def keep_multi_lender_alerts(
         F.max(F.struct("decided_at", "decision_id", "hits_12m"))["hits_12m"].alias("latest_hits"),
     )
     spark = decisions.sparkSession
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
+    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
     writer = watch_list.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch: table.upsert(rows, ["user_id"], batch)
     )
@@ -45,9 +41,8 @@ def stream_multi_lender_alerts(
     output: str | None = None,
     batches: int = DEFAULT_BATCHES,
     min_hits: int = TOP_BAND,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Customers whose twelve-month multi-lender count has reached ``min_hits``, with their alerts, kept live."""
     folder = output_folder(spark, output)
     decisions = open_feed(spark, source, "decision_log", state_folder(folder, TABLE), batches)
-    return keep_multi_lender_alerts(decisions, folder, min_hits=min_hits, buckets=buckets).caught_up()
+    return keep_multi_lender_alerts(decisions, folder, min_hits=min_hits).caught_up()

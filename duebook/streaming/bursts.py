@@ -14,7 +14,7 @@ from duebook.functions.dates import epoch_micros, micros
 from duebook.functions.numbers import floor_div
 from duebook.functions.rules import is_approved
 from duebook.operators.joins import stack
-from duebook.sources.tables import DEFAULT_BUCKETS, MergedTable, output_folder
+from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.history import BatchHistory
@@ -31,14 +31,13 @@ def keep_application_bursts(
     every: str | None = None,
     gap_minutes: int = 30,
     min_applications: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> LiveTable:
     """Keep ``application_bursts`` up to date from a stream of applications."""
     spark, gap = applications.sparkSession, timedelta(minutes=gap_minutes)
     dated = applications.where(F.isnotnull("user_id") & F.isnotnull("created_at"))
     dated = dated.select("user_id", "created_at", "state")
     schema = _pieces(dated, gap).schema
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
+    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
     history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/pieces", schema)
 
     def merge(rows: DataFrame, batch: int) -> None:
@@ -64,12 +63,11 @@ def stream_application_bursts(
     batches: int = DEFAULT_BATCHES,
     gap_minutes: int = 30,
     min_applications: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Runs of at least ``min_applications`` by one customer, each within the gap of the one before, kept live."""
     folder = output_folder(spark, output)
     applications = open_feed(spark, source, "credit_applications", state_folder(folder, TABLE), batches)
-    return keep_application_bursts(applications, folder, None, gap_minutes, min_applications, buckets).caught_up()
+    return keep_application_bursts(applications, folder, None, gap_minutes, min_applications).caught_up()
 
 
 def _pieces(applications: DataFrame, gap: timedelta) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.tables import DEFAULT_BUCKETS, MergedTable, output_folder
+from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder
@@ -13,9 +13,7 @@ TABLE = "customer_exposure"
 _LATEST = ("snapshot_date", "loan_rows", "dpd", "outstanding_cents")
 
 
-def keep_customer_exposure(
-    snapshots: DataFrame, folder: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> LiveTable:
+def keep_customer_exposure(snapshots: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep ``customer_exposure`` up to date from a stream of snapshot rows.
 
     The table is the only state: a streaming aggregation would have to remember every customer's every day.
@@ -26,7 +24,7 @@ def keep_customer_exposure(
         .select("user_id", *_LATEST, "worst_dpd")
     )
     spark = snapshots.sparkSession
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id", buckets)
+    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
 
     def merge(rows: DataFrame, batch: int) -> None:
         table.merge(_latest_exposure(rows), lambda saved, new: _latest_exposure(saved.unionByName(new)), batch)
@@ -36,17 +34,12 @@ def keep_customer_exposure(
 
 
 def stream_customer_exposure(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    batches: int = DEFAULT_BATCHES,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Each customer's balance and overdue days on their latest snapshot day, and their worst ever, kept live."""
     folder = output_folder(spark, output)
     snapshots = open_feed(spark, source, "loan_snapshots", state_folder(folder, TABLE), batches)
-    return keep_customer_exposure(snapshots, folder, buckets=buckets).caught_up()
+    return keep_customer_exposure(snapshots, folder).caught_up()
 
 
 def _latest_exposure(parts: DataFrame) -> DataFrame:

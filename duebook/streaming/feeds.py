@@ -29,12 +29,12 @@ def open_feed(spark: SparkSession, source: Source, table: str, folder: str, batc
     if not batches:
         return read_feed(spark, table, table_path(source, table))
     stored = Warehouse(spark, source)[table]
-    if isinstance(source, str) and len(stored.inputFiles()) >= batches:
-        path = table_path(source, table)
-    else:
-        path = f"{folder}/replay/{table}"
-        stored = _split_into_files(stored, path, batches)
-    return read_feed(spark, table, path, max(len(stored.inputFiles()) // batches, 1))
+    files = len(stored.inputFiles()) if isinstance(source, str) else 0
+    if files >= batches:
+        return read_feed(spark, table, table_path(source, table), files // batches)
+    path = f"{folder}/replay/{table}"
+    files = len(_split_into_files(stored, path, batches).inputFiles())
+    return read_feed(spark, table, path, max(files // batches, 1))
 
 
 def _split_into_files(stored: DataFrame, path: str, files: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.session import session_settings
 
-# Used unless the session says otherwise. State outgrows the heap, so it lives on disk and only its changes are uploaded.
+# Used unless the session says otherwise. State outgrows the heap, so it lives on disk and is uploaded as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -66,7 +66,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         entries = [payload(**{name: rng.choice(VALUES)})[1:-1] for name in names]
         device = rng.choice(['"unknown"', '"ABC"', "null", f'"{rng.randrange(250):x}"'])
         whole = "[" + ",".join([*entries, payload(device_key=device)[1:-1]]) + "]"
-        damaged = ["", "[]", whole[: rng.randrange(len(whole))], f" {whole}", whole.replace(',"value"', ',\n"value"', 2)]
+        cut_off, wrapped = whole[: rng.randrange(len(whole))], whole.replace(',"value"', ',\n"value"', 2)
+        damaged = ["", "[]", cut_off, f" {whole}", wrapped]
         return rng.choice(damaged) if rng.random() < 0.15 else whole
 
     def table(size: int, required: Sequence[str], copies: float = 0.1, **columns: Callable[[], object]) -> list[dict]:

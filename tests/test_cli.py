@@ -18,7 +18,8 @@ def test_every_job_is_listed_with_a_summary(capsys):
 def test_options_are_read_with_the_types_of_the_parameters():
     parse = build_parser().parse_args
     backfill = parse("portfolio_summary_backfill --source in --cutoffs 2018-05-31 2018-06-30 --products 4040".split())
-    assert (backfill.cutoffs, backfill.products, backfill.output) == ([date(2018, 5, 31), date(2018, 6, 30)], [4040], None)
+    assert backfill.cutoffs == [date(2018, 5, 31), date(2018, 6, 30)]
+    assert (backfill.products, backfill.output) == ([4040], None)
     assert parse("manager_scorecard_export --source in --no-refresh".split()).refresh is False
 
 

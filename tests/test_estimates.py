@@ -48,7 +48,7 @@ def test_borrower_estimates_are_within_five_percent(spark, source):
 
 def test_balance_quantiles_are_within_half_a_percent_in_rank(spark, source):
     balances = """
-        SELECT snapshot_date, coalesce(if(order_type = 250, 'special', if(order_type <> 250, 'standard', NULL)), 'unknown'),
+        SELECT snapshot_date, if(order_type IS NULL, 'unknown', if(order_type = 250, 'special', 'standard')),
                list(outstanding_cents)
         FROM loan_snapshots WHERE outstanding_cents > 0 GROUP BY ALL
     """
@@ -112,5 +112,6 @@ def test_projected_losses_equal_rolling_the_book_forward_for_ever(spark, source)
 
 
 def test_tiers_that_only_lead_to_each_other_are_never_lost():
-    moves = {(0, 1): 5, (1, 0): 5, (7, 0): 1, (7, 7): 2, (7, 30): 1, (30, 180): 1, (30, -1): 1, (180, 0): 9, (-1, 180): 9}
-    assert loss_probabilities(moves) == pytest.approx({180: 1, 30: 0.5, 7: 0.25})
+    moves = {(0, 1): 5, (1, 0): 5, (7, 0): 1, (7, 7): 2, (7, 30): 1, (30, 180): 1, (30, -1): 1}
+    out_of_final_tiers = {(180, 0): 9, (-1, 180): 9}
+    assert loss_probabilities(moves | out_of_final_tiers) == pytest.approx({180: 1, 30: 0.5, 7: 0.25})

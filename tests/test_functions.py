@@ -105,7 +105,8 @@ def test_payload_values(evaluate):
 
 
 def test_a_feature_name_is_not_a_pattern(evaluate):
-    assert evaluate(payload.feature_count("a.c"), "payload string", ['"abc","value":1}', '"a.c","value":2}']) == [None, 2]
+    payloads = ['"abc","value":1}', '"a.c","value":2}']
+    assert evaluate(payload.feature_count("a.c"), "payload string", payloads) == [None, 2]
 
 
 def test_only_digits_are_a_number(evaluate):

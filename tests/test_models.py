@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, auc, only_row, payload, query, recor
 BORROWER_LABELS = """
     WITH dated AS (SELECT *, min(created_at) OVER (PARTITION BY user_id) AS start FROM repayments)
     SELECT user_id, CASE WHEN start < '2017-12-01' THEN 'train' WHEN start < '2018-03-01' THEN 'test' ELSE 'score' END,
-           if(start < '2018-03-01', count(*) FILTER (due_on - start::DATE <= 120 AND (dpd >= 30 OR settled_dpd >= 30)) > 0,
-              NULL)
+           if(start < '2018-03-01',
+              count(*) FILTER (due_on - start::DATE <= 120 AND (dpd >= 30 OR settled_dpd >= 30)) > 0, NULL)
     FROM dated WHERE user_id IS NOT NULL AND start IS NOT NULL GROUP BY user_id, start
 """
 BUREAU_SCORES = """
@@ -27,7 +27,8 @@ BUREAU_SCORES = """
         FROM decision_log
     )
     SELECT user_id, last(score ORDER BY decided_at, decision_id) FROM scores
-    WHERE score IS NOT NULL AND decided_at <= (SELECT min(created_at) FROM repayments r WHERE r.user_id = scores.user_id)
+    WHERE score IS NOT NULL
+      AND decided_at <= (SELECT min(created_at) FROM repayments r WHERE r.user_id = scores.user_id)
     GROUP BY user_id
 """
 CURE_LABELS = """
@@ -114,8 +115,8 @@ def test_cure_model_beats_overdue_days_and_the_base_rate_on_later_months(spark,
 def test_cure_model_scores_do_not_depend_on_later_snapshots(spark, sample_source):
     known = F.col("snapshot_date") <= date(2018, 4, 30)
     early = {"loan_snapshots": Warehouse(spark, sample_source)["loan_snapshots"].where(known)}
-    then, now = [jobs.cure_propensity_model(spark, source).where(known).drop("cured") for source in (early, sample_source)]
-    assert_same_rows(rows_of(then), rows_of(now))
+    then, now = [jobs.cure_propensity_model(spark, source).drop("cured") for source in (early, sample_source)]
+    assert_same_rows(rows_of(then), rows_of(now.where(known)))
 
 
 def test_clusters_are_tight_and_all_used(spark, large_source):
@@ -143,15 +144,19 @@ def test_reject_inference_comes_closer_to_the_hidden_risk_of_refused_applicants(
             for n, score in enumerate(seen)
         ],
         credit_applications=[
-            {"application_id": n, "user_id": n, "state": 350 if yes else 200, **applied} for n, yes in enumerate(approved)
+            {"application_id": n, "user_id": n, "state": 350 if yes else 200, **applied}
+            for n, yes in enumerate(approved)
+        ],
+        repayments=[
+            {"order_id": n, "user_id": n, "dpd": 30 * would_default[n], **lent} for n in np.flatnonzero(approved)
         ],
-        repayments=[{"order_id": n, "user_id": n, "dpd": 30 * would_default[n], **lent} for n in np.flatnonzero(approved)],
     )
     scored = jobs.reject_inference_model(spark, source).orderBy("user_id").toArrow().to_pandas()
     assert list(scored.population) == list(np.where(approved, "borrower", "refused"))
     assert auc(would_default[~approved], scored.probability[~approved]) > 0.6
     for estimate, population in [("inferred_probability", ~approved), ("probability", approved | ~approved)]:
-        error = (scored[["borrowers_only_probability", estimate]][population].mean() - would_default[population].mean()).abs()
+        means = scored.loc[population, ["borrowers_only_probability", estimate]].mean()
+        error = (means - would_default[population].mean()).abs()
         assert error[estimate] < 0.6 * error["borrowers_only_probability"]
 
 

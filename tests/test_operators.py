@@ -25,7 +25,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_plain_join(spark, large_scale, skewed, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "a"), (0, "b"), (4, "c"), (5, "d"), (None, "e")], "key long, v string")
+    entries = [(0, "a"), (0, "a"), (0, "b"), (4, "c"), (5, "d"), (None, "e")]
+    lookup = spark.createDataFrame(entries, "key long, v string")
     assert rows_of(join_skewed(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
 
@@ -36,6 +37,13 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, large_scale
     assert max(tasks.values()) < 450
 
 
+def test_salted_join_separates_exact_copies(spark, large_scale):
+    copies = spark.range(3_000, numPartitions=30).select((F.col("id") * 0).alias("key"))
+    joined = join_skewed(copies, spark.range(5).withColumnRenamed("id", "key"), ["key"])
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert (len(tasks), tasks.total()) == (3, 3_000)
+
+
 def test_only_keys_beyond_the_slice_size_are_hot(large_scale, skewed):
     assert rows_of(hot_keys(skewed, ["key"])) == [(None, 200), (0, 200)]
 
@@ -48,7 +56,9 @@ def test_broadcast_needs_a_small_size_estimate(spark):
 def test_blocked_running_aggregates_equal_one_window(large_scale, skewed):
     rows = skewed.withColumn("amount", F.when(F.col("id") % 5 > 0, F.col("id")))
     earlier = Window.partitionBy("key").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
-    expected = rows.withColumns({"amount_before": F.sum("amount").over(earlier), "id_before": F.max("id").over(earlier)})
+    expected = rows.withColumns(
+        {"amount_before": F.sum("amount").over(earlier), "id_before": F.max("id").over(earlier)}
+    )
     blocked = running_before(rows, ["key"], "position", {"amount": F.sum, "id": F.max}, block_size=7)
     assert rows_of(blocked, *expected.columns) == rows_of(expected)
 
@@ -56,12 +66,12 @@ def test_blocked_running_aggregates_equal_one_window(large_scale, skewed):
 def test_as_of_join_takes_the_same_instant_but_nothing_later(spark, large_scale):
     noon = datetime(2018, 1, 1, 12)
     just_after, next_year = noon.replace(microsecond=1), noon.replace(year=2019)
-    history = spark.createDataFrame(
-        [(1, noon, 1), (1, noon, 2), (1, just_after, 3), (1, None, 4), (None, noon, 5)], "k int, at timestamp_ntz, v int"
-    )
+    facts = [(1, noon, 1), (1, noon, 2), (1, just_after, 3), (1, None, 4), (None, noon, 5)]
+    history = spark.createDataFrame(facts, "k int, at timestamp_ntz, v int")
     probes = [(1, noon.replace(hour=11)), (1, noon), (1, next_year), (1, None), (None, next_year), (2, next_year)]
     rows = spark.createDataFrame([(n, *probe) for n, probe in enumerate(probes)], "n int, k int, t timestamp_ntz")
-    assert [v for _, v in rows_of(join_as_of(rows, history, "k", "t", "at"), "n", "v")] == [None, 2, 3, None, None, None]
+    joined = join_as_of(rows, history, "k", "t", "at")
+    assert [v for _, v in rows_of(joined, "n", "v")] == [None, 2, 3, None, None, None]
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -108,7 +118,8 @@ def tangled_links(chain_length):
 def test_connected_groups_equal_a_search_from_every_member(spark):
     links, _ = tangled_links(chain_length=300)
     neighbours = neighbours_of(links)
-    expected = [(member, min(distances_from(member, neighbours))) for member in sorted(neighbours) if neighbours[member]]
+    linked = sorted(member for member, others in neighbours.items() if others)
+    expected = [(member, min(distances_from(member, neighbours))) for member in linked]
     assert rows_of(connected_groups(spark.createDataFrame(links, "m long, h string"), "m", "h")) == expected
 
 

@@ -33,14 +33,13 @@ def test_job_matches_its_plain_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_searches_and_models_lack_plain_sql():
+def test_only_estimates_and_models_lack_plain_sql():
     assert JOBS.keys() - set(STATED) == {
         "approx_active_borrowers",
         "approx_balance_quantiles",
         "approx_frequent_devices",
         "loan_review_sample",
         "lifetime_loss_projection",
-        "default_proximity",
         "manager_anomaly_scores",
         "borrower_clusters",
         "cure_propensity_model",

@@ -41,7 +41,11 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample_source, large_
 def test_reports_prune_the_day_partitions_that_the_loads_write(spark, awkward_source, tmp_path, plan_of):
     jobs.snapshot_daily_load(spark, awkward_source, output=str(tmp_path))
     jobs.decision_log_ingest(spark, awkward_source, output=str(tmp_path))
-    pruned_by = {jobs.snapshot_exposure: "2018-08-01", jobs.vintage_curves: "last_day", jobs.multi_lender_hits: "2017-11-30"}
+    pruned_by = {
+        jobs.snapshot_exposure: "2018-08-01",
+        jobs.vintage_curves: "last_day",
+        jobs.multi_lender_hits: "2017-11-30",
+    }
     for job, condition in pruned_by.items():
         assert re.search(f"PartitionFilters: .*{condition}", plan_of(job(spark, str(tmp_path))))
 

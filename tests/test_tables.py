@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duebook import jobs
 from duebook.plans.loads.snapshots import load_snapshot_days, merge_loan_states
 from duebook.plans.managers import weekly
+from duebook.session import session_settings
 from duebook.sources import tables
 from duebook.sources.files import Location
 from duebook.sources.schemas import SCHEMAS, SchemaError
@@ -41,8 +42,8 @@ def test_missing_and_mistyped_columns_are_refused(spark, sample_source, tmp_path
 
 def test_catalog_tables_may_have_extra_columns_other_case_and_zoned_times(spark, sample_source):
     grants = Warehouse(spark, sample_source)["credit_grants"]
-    stored = grants.select(F.col("auth_at").cast("timestamp"), F.col("user_id").alias("User_ID"), F.lit(1).alias("extra"))
-    stored.write.saveAsTable("stored_grants")
+    stored = grants.select(F.col("auth_at").cast("timestamp"), F.col("user_id").alias("User_ID"))
+    stored.withColumn("extra", F.lit(1)).write.saveAsTable("stored_grants")
     assert_matches_sql(jobs.recent_grants(spark, {"credit_grants": "stored_grants"}), jobs.recent_grants, sample_source)
 
 
@@ -97,8 +98,9 @@ def test_weekly_refresh_finishes_after_a_stop_and_can_be_repeated(spark, awkward
 def test_weekly_refresh_replaces_nothing_if_a_source_is_broken(spark, awkward_source, tmp_path):
     before = rows_of(jobs.manager_scorecard(spark, awkward_source, output=str(tmp_path)))
     source = frames_of(spark, awkward_source)
+    source["managers"] = source["managers"].drop("hired_on")
     with pytest.raises(SchemaError):
-        jobs.weekly_risk_refresh(spark, source | {"managers": source["managers"].drop("hired_on")}, output=str(tmp_path))
+        jobs.weekly_risk_refresh(spark, source, output=str(tmp_path))
     assert rows_of(read_table(spark, str(tmp_path), "manager_risk")) == before
 
 
@@ -122,7 +124,8 @@ def test_a_snapshot_load_replaces_only_its_own_days(spark, source_of, tmp_path):
 def test_a_backfill_replaces_its_cutoffs_even_with_nothing(spark, awkward_source, tmp_path):
     history = rows_of(jobs.portfolio_summary_backfill(spark, awkward_source, output=str(tmp_path)))
     june = date(2018, 6, 30)
-    assert rows_of(jobs.portfolio_summary_backfill(spark, awkward_source, output=str(tmp_path), cutoffs=[june])) == history
+    again = jobs.portfolio_summary_backfill(spark, awkward_source, output=str(tmp_path), cutoffs=[june])
+    assert rows_of(again) == history
 
     source = frames_of(spark, awkward_source)
     source["credit_limits"] = source["credit_limits"].limit(0)
@@ -156,17 +159,18 @@ def add_up(saved, new):
 
 @pytest.fixture
 def ones(spark):
-    return spark.range(40).withColumn("n", F.lit(1).cast("long"))
+    with session_settings(spark, {tables.BUCKETS: "4"}):
+        yield spark.range(40).withColumn("n", F.lit(1).cast("long"))
 
 
 def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(spark, ones, tmp_path, monkeypatch):
-    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id", 4)
+    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
     table.merge(ones, add_up, batch=0)
     overwrite = tables._overwrite_partitions
 
     def stop_with_a_partition_gone(rows, path, column):
         overwrite(rows.where(F.col(column) == 0), path, column)
-        shutil.rmtree(tmp_path / "counts.parquet" / "bucket_of_4=1")
+        shutil.rmtree(tmp_path / "counts.parquet" / "bucket=1")
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -178,7 +182,7 @@ def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(s
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, ones, tmp_path):
-    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id", 4)
+    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
     table.upsert(ones, ["id"])
     before = set(table.read(ones.schema).inputFiles())
     table.upsert(ones.where(F.col("id") == 7), ["id"])
@@ -186,7 +190,10 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, ones, tmp_path):
     assert table.read(ones.schema).count() == 40
 
 
-def test_a_changed_number_of_buckets_is_refused(spark, ones, tmp_path):
-    MergedTable.by_hash(spark, str(tmp_path), "counts", "id", 4).upsert(ones, ["id"])
-    with pytest.raises(ValueError, match="partitioned by bucket_of_4"):
-        MergedTable.by_hash(spark, str(tmp_path), "counts", "id", 8).upsert(ones, ["id"])
+def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, ones, tmp_path):
+    MergedTable.by_hash(spark, str(tmp_path), "counts", "id").upsert(ones, ["id"])
+    with session_settings(spark, {tables.BUCKETS: "7"}):
+        table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
+        table.upsert(ones, ["id"])
+    assert rows_of(table.read(ones.schema)) == rows_of(ones)
+    assert len(list(tmp_path.glob("counts.parquet/bucket=*"))) == 4
