@@ -27,6 +27,14 @@ def any_null(columns: Sequence[str]) -> Column:
     return reduce(lambda left, right: left | right, [F.isnull(column) for column in columns])
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A hash of the row and of the task that holds it.
+
+    It separates even exact copies, and unlike a random number it comes out the same when a lost task is run again.
+    """
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -50,8 +58,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """``rows.join(lookup, keys, how)`` for an inner, left or semi join in which ``rows`` may have hot keys.
 
     A lookup that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over slices and only
-    that key's lookup rows are copied to each slice. The slice is a hash of the row and of the task that holds it. That
-    separates even exact copies, and unlike a random number it comes out the same when a lost task is run again.
+    that key's lookup rows are copied to each slice.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -60,7 +67,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so such rows can go to any slice.
     choices = F.when(any_null(keys), _MAX_SLICES).otherwise(slices)
-    own_slice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), choices)
+    own_slice = F.pmod(row_salt(rows), choices)
     dealt = rows.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     copied = lookup.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices")

@@ -1,11 +1,11 @@
-"""Exact ranks in groups of any size, without sorting a group in one task."""
+"""Sorting and exact ranks in groups of any size, without sorting a group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import join_skewed
+from duebook.operators.joins import join_skewed, row_salt
 from duebook.sources.scratch import materialize
 
 _SHARDS = 1_024
@@ -44,3 +44,8 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], co
 
     shard = F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARDS))
     return keep_first(keep_first(rows, *keys, shard), *keys)
+
+
+def sort_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort by ``keys``, with ties in no set order, so that a value with very many rows is spread over many tasks."""
+    return rows.orderBy(*keys, row_salt(rows))

@@ -16,7 +16,7 @@ from duebook.sources.warehouse import Source, Warehouse
 
 def customer_overdue_spells(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each customer's unbroken spells of being overdue on any loan, with the orders involved and the gaps between."""
-    periods = materialize(late_periods(Warehouse(spark, source)["repayments"], run_date))
+    periods = materialize(late_periods(Warehouse(spark, source)["repayments"], run_date).distinct())
     starts = numbered_starts(periods)
     start_key, spell_key = ["user_id", "first_day"], ["user_id", "spell_no"]
     orders = (

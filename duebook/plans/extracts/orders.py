@@ -14,6 +14,7 @@ from duebook.operators.balances import standings
 from duebook.operators.customers import manager_books, with_managers
 from duebook.operators.joins import join_skewed
 from duebook.operators.orders import customer_regions, order_facts, product_orders, with_product_line
+from duebook.operators.ranking import sort_evenly
 from duebook.sources.schemas import REGION_LEVELS
 from duebook.sources.warehouse import Source, Warehouse
 
@@ -71,7 +72,7 @@ def overdue_loan_owners(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_journal(spark: SparkSession, source: Source) -> DataFrame:
     """The order book in the order in which it was written; orders without a time come first."""
-    return Warehouse(spark, source)["loan_orders"].orderBy("created_at", "order_id")
+    return sort_evenly(Warehouse(spark, source)["loan_orders"], "created_at", "order_id")
 
 
 def disbursement_entries(spark: SparkSession, source: Source, *, account: str = "loans_receivable") -> DataFrame:

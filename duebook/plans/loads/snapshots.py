@@ -57,10 +57,9 @@ def merge_loan_states(delivery: DataFrame, folder: str) -> DataFrame:
     The newest row of a loan wins wherever it comes from, so deliveries may be late, repeated or in any order.
     """
     seen = delivery.withColumns({"first_seen_on": F.col("snapshot_date"), "last_seen_on": F.col("snapshot_date")})
-    changes = _latest_states(seen)
     table = MergedTable.by_hash(delivery.sparkSession, folder, "loan_state", "order_id")
-    table.merge(changes, lambda saved, new: _latest_states(saved.unionByName(new)))
-    return table.read(changes.schema)
+    table.accumulate(seen, _latest_states)
+    return table.read(_latest_states(seen).schema)
 
 
 def loan_state_upsert(

@@ -22,6 +22,7 @@ from duebook.operators.orders import (
     order_facts,
     product_orders,
 )
+from duebook.operators.ranking import sort_evenly
 from duebook.sources.schemas import REGION_LEVELS
 from duebook.sources.warehouse import Source, Warehouse
 
@@ -79,12 +80,10 @@ def product_orders_by_region(
     """
     tables = Warehouse(spark, source)
     orders = product_orders(tables["loan_orders"], product_line, start, end)
-    return (
-        order_facts(orders, tables["repayments"], tables["user_orgs"], start, end)
-        .select("order_date", *REGION_LEVELS, "user_id", "order_id", "dpd", *in_units("principal", "outstanding"))
-        # The second sort key lets a busy day spread over many tasks.
-        .orderBy("order_date", "order_id")
+    facts = order_facts(orders, tables["repayments"], tables["user_orgs"], start, end).select(
+        "order_date", *REGION_LEVELS, "user_id", "order_id", "dpd", *in_units("principal", "outstanding")
     )
+    return sort_evenly(facts, "order_date")
 
 
 def product_monthly_volume(

@@ -143,14 +143,18 @@ class MergedTable:
         Location(self._spark, f"{self._staged}/_ready/{change_id}").touch()
         self._finish_staged_merge(incoming.schema)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
+        """Merge ``rows`` in by ``fold``, an aggregation to one row per key that can be applied to its own results."""
+        self.merge(fold(rows), lambda saved, new: fold(saved.unionByName(new)), batch)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, each replacing the saved row with its ``keys``. Null keys equal each other."""
 
         def combine(saved: DataFrame, new: DataFrame) -> DataFrame:
             same_key = [F.col(f"saved.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
             return saved.alias("saved").join(new.alias("new"), same_key, "left_anti").unionByName(new)
 
-        self.merge(changes, combine, batch)
+        self.merge(changes, combine)
 
     def _marker(self, change_id: str) -> Location:
         return Location(self._spark, f"{self._applied}/{change_id}")

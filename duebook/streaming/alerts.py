@@ -7,6 +7,7 @@ from duebook import codes
 from duebook.operators.decisions import multi_lender_signals
 from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source
+from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder
 
@@ -18,20 +19,19 @@ def keep_multi_lender_alerts(
     decisions: DataFrame, folder: str, every: str | None = None, min_hits: int = TOP_BAND
 ) -> LiveTable:
     """Keep ``multi_lender_watch_list`` up to date from a stream of decisions. Only alerts are remembered in state."""
-    alerts = multi_lender_signals(decisions).where(F.col("hits_12m") >= min_hits).dropDuplicates(["decision_id"])
-    watch_list = alerts.groupBy("user_id").agg(
-        F.count("*").alias("alerts"),
-        F.min("decided_at").alias("first_alert_at"),
-        F.max("decided_at").alias("last_alert_at"),
-        F.max("hits_12m").alias("peak_hits"),
-        F.max(F.struct("decided_at", "decision_id", "hits_12m"))["hits_12m"].alias("latest_hits"),
+    alerts = first_arrivals(multi_lender_signals(decisions).where(F.col("hits_12m") >= min_hits))
+    entries = alerts.select(
+        "user_id",
+        F.lit(1).cast("long").alias("alerts"),
+        F.col("decided_at").alias("first_alert_at"),
+        F.col("decided_at").alias("last_alert_at"),
+        F.col("hits_12m").alias("peak_hits"),
+        F.col("hits_12m").alias("latest_hits"),
+        F.col("decision_id").alias("latest_decision_id"),
     )
-    spark = decisions.sparkSession
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
-    writer = watch_list.writeStream.outputMode("update").foreachBatch(
-        lambda rows, batch: table.upsert(rows, ["user_id"], batch)
-    )
-    return LiveTable(start(spark, writer, folder, TABLE, every), lambda: table.read(watch_list.schema))
+    table = MergedTable.by_hash(decisions.sparkSession, folder, TABLE, "user_id")
+    query = start(entries, lambda rows, batch: table.accumulate(rows, _one_per_customer, batch), folder, TABLE, every)
+    return LiveTable(query, lambda: table.read(entries.schema).drop("latest_decision_id"))
 
 
 def stream_multi_lender_alerts(
@@ -46,3 +46,14 @@ def stream_multi_lender_alerts(
     folder = output_folder(spark, output)
     decisions = open_feed(spark, source, "decision_log", state_folder(folder, TABLE), batches)
     return keep_multi_lender_alerts(decisions, folder, min_hits=min_hits).caught_up()
+
+
+def _one_per_customer(entries: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_alert_at", "latest_decision_id", "latest_hits"))
+    customers = entries.groupBy("user_id").agg(
+        F.sum("alerts").alias("alerts"),
+        F.min("first_alert_at").alias("first_alert_at"),
+        F.max("peak_hits").alias("peak_hits"),
+        latest.alias("latest"),
+    )
+    return customers.select("*", "latest.*").select(*entries.columns)

@@ -51,7 +51,7 @@ def keep_application_bursts(
 
         table.merge(pieces, combine, batch)
 
-    query = start(spark, dated.writeStream.foreachBatch(merge), folder, TABLE, every)
+    query = start(dated, merge, folder, TABLE, every)
     return LiveTable(query, lambda: table.read(schema))
 
 

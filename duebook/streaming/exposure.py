@@ -23,13 +23,8 @@ def keep_customer_exposure(snapshots: DataFrame, folder: str, every: str | None
         .withColumns({"loan_rows": F.lit(1).cast("long"), "worst_dpd": F.col("dpd")})
         .select("user_id", *_LATEST, "worst_dpd")
     )
-    spark = snapshots.sparkSession
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
-
-    def merge(rows: DataFrame, batch: int) -> None:
-        table.merge(_latest_exposure(rows), lambda saved, new: _latest_exposure(saved.unionByName(new)), batch)
-
-    query = start(spark, loans.writeStream.foreachBatch(merge), folder, TABLE, every)
+    table = MergedTable.by_hash(snapshots.sparkSession, folder, TABLE, "user_id")
+    query = start(loans, lambda rows, batch: table.accumulate(rows, _latest_exposure, batch), folder, TABLE, every)
     return LiveTable(query, lambda: table.read(loans.schema))
 
 

@@ -8,6 +8,7 @@ from duebook.functions.rules import asks_for_credit, is_approved, is_newly_appro
 from duebook.operators.joins import stack
 from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source
+from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder
 
@@ -23,21 +24,22 @@ def keep_application_funnel(applications: DataFrame, folder: str, every: str | N
     """
     requests = applications.where(asks_for_credit() & F.isnotnull("created_at"))
     requests = requests.withColumn("apply_date", day_of("created_at"))
-    first_sightings = requests.select(*_KEY, "user_id").where(F.isnotnull("user_id")).dropDuplicates()
-    funnel = (
-        stack([requests.select(*_KEY, "application_id", "state"), first_sightings])
-        .groupBy(*_KEY)
-        .agg(
-            F.count("application_id").alias("applications"),
-            F.count_if(is_newly_approved()).alias("approvals"),
-            F.count_if(is_approved()).alias("credited"),
-            F.count("user_id").alias("applicants"),
-        )
-    )
-    spark = applications.sparkSession
-    table = MergedTable.by_month(spark, folder, TABLE, "apply_date")
-    writer = funnel.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(rows, _KEY, batch))
-    return LiveTable(start(spark, writer, folder, TABLE, every), lambda: table.read(funnel.schema))
+    first_sightings = first_arrivals(requests.select(*_KEY, "user_id").where(F.isnotnull("user_id")))
+    events = stack([requests.select(*_KEY, "application_id", "state"), first_sightings])
+    counted = {
+        "applications": F.isnotnull("application_id"),
+        "approvals": is_newly_approved(),
+        "credited": is_approved(),
+        "applicants": F.isnotnull("user_id"),
+    }
+    parts = events.select(*_KEY, *[test.eqNullSafe(True).cast("long").alias(name) for name, test in counted.items()])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_KEY).agg(*[F.sum(name).alias(name) for name in counted])
+
+    table = MergedTable.by_month(applications.sparkSession, folder, TABLE, "apply_date")
+    query = start(parts, lambda rows, batch: table.accumulate(rows, add_up, batch), folder, TABLE, every)
+    return LiveTable(query, lambda: table.read(parts.schema))
 
 
 def stream_application_funnel(

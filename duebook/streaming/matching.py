@@ -43,7 +43,7 @@ def keep_application_decisions(
         unseen = _decisions(new).join(_decisions(earlier), "decision_id", "left_anti")
         table.append(_pairs(new, _decisions(known), within).unionByName(_pairs(earlier, unseen, within)), batch)
 
-    return LiveTable(start(spark, events.writeStream.foreachBatch(match), folder, TABLE, every), table.read)
+    return LiveTable(start(events, match, folder, TABLE, every), table.read)
 
 
 def stream_application_decisions(

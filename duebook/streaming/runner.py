@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from duebook.session import session_settings
 
@@ -36,8 +36,12 @@ def state_folder(folder: str, name: str) -> str:
     return f"{folder}/_streams/{name}"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs a batch at intervals of ``every`` or, without one, ends when it has caught up."""
+def start(
+    stream: DataFrame, save: Callable[[DataFrame, int], None], folder: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Hand each numbered batch to ``save``, at intervals of ``every`` or, without one, until it has caught up."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").foreachBatch(save)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     defaults = dict(_STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):

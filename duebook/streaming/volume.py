@@ -10,6 +10,7 @@ from duebook.operators.orders import customer_regions, product_orders
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import MergedTable, output_folder
 from duebook.sources.warehouse import Source, Warehouse
+from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder
 
@@ -31,14 +32,11 @@ def keep_order_volume(
     Each batch's new orders are added up per customer and day before their districts are looked up, so a merchant
     account with a flood of orders brings one row a day to the join.
     """
-    new_orders = (
-        product_orders(orders, product_line, since)
-        .dropDuplicates(["order_id", "user_id", "created_at", "amount_cents"])
-        .select("user_id", "order_date", F.lit(1).alias("orders"), "amount_cents")
-    )
+    identity = ("order_id", "user_id", "created_at", "order_date", "amount_cents")
+    placed = product_orders(orders, product_line, since).select(*identity)
+    new_orders = first_arrivals(placed).withColumn("orders", F.lit(1))
     districts = customer_regions(user_orgs).select("user_id", "district").distinct()
-    spark = orders.sparkSession
-    table = MergedTable.by_month(spark, folder, TABLE, "order_date")
+    table = MergedTable.by_month(orders.sparkSession, folder, TABLE, "order_date")
 
     def volume(customer_days: DataFrame) -> DataFrame:
         return _add_up(districts.join(customer_days, "user_id"), *_KEY)
@@ -49,7 +47,7 @@ def keep_order_volume(
             customer_days = materialize(_add_up(rows, "user_id", "order_date"))
             table.merge(volume(customer_days), lambda saved, new: _add_up(saved.unionByName(new), *_KEY), batch)
 
-    query = start(spark, new_orders.writeStream.foreachBatch(merge), folder, TABLE, every)
+    query = start(new_orders, merge, folder, TABLE, every)
     return LiveTable(query, lambda: table.read(volume(new_orders).schema))
 
 
