@@ -52,16 +52,13 @@ def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int) -> Column:
     """The ratio of two whole numbers as a decimal with ``digits`` places, rounded half away from zero.
 
-    The rounding is done on whole numbers: as a double, 201/200 lies just below 1.005 and would round down.
+    The division is done in decimals: as a double, 201/200 lies just below 1.005.
     """
-    top = _column(numerator).cast("decimal(28,0)") * 10**digits
-    bottom = F.nullifzero(_column(denominator).cast("decimal(28,0)"))
-    size = floor_div(2 * F.abs(top) + F.abs(bottom), 2 * F.abs(bottom))
-    scaled = F.when((top < 0) != (bottom < 0), -size).otherwise(size)
-    return (scaled.cast("decimal(19,0)") / 10**digits).cast(f"decimal(19,{digits})")
+    top, bottom = [_column(value).cast("decimal(24,0)") for value in (numerator, denominator)]
+    return F.round(F.try_divide(top, bottom), digits)
 
 
 def percent_text(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A ratio of whole numbers as text with one or two decimals, like ``1.01%``, ``12.5%`` or ``100.0%``."""
-    percent = rounded_ratio(_column(numerator).cast("decimal(26,0)") * 100, denominator, 2)
+    percent = rounded_ratio(_column(numerator).cast("decimal(22,0)") * 100, denominator, 2)
     return F.concat(F.regexp_replace(percent.cast("string"), "0$", ""), F.lit("%"))

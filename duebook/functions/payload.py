@@ -46,14 +46,9 @@ def device_key() -> Column:
     return F.regexp_extract("payload", _label("device_key") + _DEVICE, 1)
 
 
-def feature_names() -> Column:
-    """The names of all features that have a token, in payload order and with repeats."""
-    return F.regexp_extract_all("payload", F.lit(_ANY_FEATURE), 1)
-
-
-def feature_tokens() -> Column:
-    """The tokens that belong to ``feature_names``, position by position."""
-    return F.regexp_extract_all("payload", F.lit(_ANY_FEATURE), 2)
+def all_features() -> Column:
+    """The text of every feature that has a token, from ``"name"`` to the token, in payload order and with repeats."""
+    return F.regexp_extract_all("payload", F.lit(_ANY_FEATURE), 0)
 
 
 def feature_entry(feature: str) -> Column:

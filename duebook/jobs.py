@@ -2,13 +2,15 @@
 
 from duebook.models.clusters import borrower_clusters
 from duebook.models.cure_propensity import cure_propensity_model
-from duebook.models.default_risk import default_risk_model
+from duebook.models.default_risk import default_risk_model, default_score_gains
 from duebook.models.reject_inference import reject_inference_model
 from duebook.plans.applications.conversion import approval_to_first_loan
 from duebook.plans.applications.funnel import daily_funnel, daily_funnel_by_person, daily_funnel_outcomes
 from duebook.plans.applications.velocity import application_velocity
 from duebook.plans.audits.agreement import loan_balance_reconciliation, manager_assignment_conflicts
+from duebook.plans.audits.gaps import snapshot_gaps
 from duebook.plans.audits.keys import source_key_audit, source_link_audit
+from duebook.plans.audits.names import organization_name_variants
 from duebook.plans.collection.recovery import instalment_recovery
 from duebook.plans.collection.spells import customer_overdue_spells, daily_overdue_history, orders_while_overdue
 from duebook.plans.collection.worklists import collection_worklists, overdue_weekly_changes
@@ -227,6 +229,8 @@ SUBJECTS = {
     "audits": (
         loan_balance_reconciliation,
         manager_assignment_conflicts,
+        organization_name_variants,
+        snapshot_gaps,
         source_key_audit,
         source_link_audit,
     ),
@@ -301,6 +305,7 @@ SUBJECTS = {
         borrower_clusters,
         cure_propensity_model,
         default_risk_model,
+        default_score_gains,
         reject_inference_model,
     ),
 }

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import wall_clock
 from duebook.models.applicant_features import applicant_features, early_outcomes, with_applicant_features
 from duebook.models.classifier import SCORE, TEST, TRAIN, fit_classifier, fold_by_time, save_model, with_probability
+from duebook.operators.cutoffs import with_refusal_shares
+from duebook.operators.ranking import equal_bands
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source, Warehouse
@@ -40,3 +42,32 @@ def default_risk_model(
     scored = with_probability(examples, model).select("user_id", "fold", "is_bad", "probability")
     save_model(model, scored.where(F.col("fold") == TEST), "is_bad", output_folder(spark, output), "default_risk_model")
     return scored
+
+
+def default_score_gains(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    test_from: date = TEST_FROM,
+    score_from: date = SCORE_FROM,
+    bands: int = 10,
+) -> DataFrame:
+    """Fit the default model and show, on its test months, what each cutoff would have refused and caught.
+
+    Borrowers are split into equal ``bands``, riskiest first. ``predicted_rate`` against ``bad_rate`` shows whether the
+    scores can be taken at face value, and the two shares are those of this band and all riskier ones.
+    """
+    scored = default_risk_model(spark, source, output=output, test_from=test_from, score_from=score_from)
+    tested = scored.where(F.col("fold") == TEST)
+    table = (
+        equal_bands(tested, [F.desc("probability"), F.asc("user_id")], bands)
+        .groupBy("band")
+        .agg(
+            F.min("probability").alias("cutoff"),
+            F.count("*").alias("borrowers"),
+            F.count_if("is_bad").alias("bad_borrowers"),
+            F.avg("probability").alias("predicted_rate"),
+        )
+    )
+    return with_refusal_shares(table, F.asc("band"))

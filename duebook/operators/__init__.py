@@ -1,5 +1,5 @@
 """DataFrame-to-DataFrame steps that the jobs are composed of.
 
-``customers``, ``balances``, ``orders``, ``decisions`` and ``arrears`` hold the lending logic. ``joins``,
-``running``, ``ranking`` and ``graph`` are general, and keep work spread out when one key holds much of the data.
+``joins``, ``running``, ``ranking`` and ``graph`` are general, and keep work spread out when one key holds much of the
+data. The other modules hold the lending logic.
 """

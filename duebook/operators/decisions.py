@@ -1,4 +1,4 @@
-"""Facts taken from the decision log. Features are extracted in the scan, so payloads are not shuffled."""
+"""Facts taken from the decision log. Features are extracted before any aggregation, so payloads are not shuffled."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook import codes
-from duebook.functions.payload import device_key, feature_count
+from duebook.functions.payload import all_features, device_key, feature_count
 
 
 def checks(decisions: DataFrame, scene: int = codes.MULTI_LENDER_SCENE) -> DataFrame:
@@ -36,6 +36,19 @@ def first_check_features(
     return first.select("user_id", *[F.col("check")[name].alias(name) for name in features])
 
 
+def unpack_features(decisions: DataFrame) -> DataFrame:
+    """Replace ``payload`` by one row per distinct ``feature`` in it, with the ``token`` of its first occurrence."""
+    names = F.transform("_entries", lambda entry: F.substring_index(F.substring_index(entry, '"', 4), '"', -1))
+    first_entry = F.element_at("_entries", F.array_position("_names", F.col("feature")).cast("int"))
+    return (
+        decisions.withColumn("_entries", all_features())
+        .withColumn("_names", names)
+        .withColumn("feature", F.explode(F.array_distinct("_names")))
+        .withColumn("token", F.substring_index(first_entry, ":", -1))
+        .drop("payload", "_entries", "_names")
+    )
+
+
 def device_links(decisions: DataFrame) -> DataFrame:
     """The distinct pairs of a customer and a ``device_key`` they have used."""
     used = decisions.select("user_id", _parsed_once(device_key()).alias("device_key"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.numbers import floor_div
 from duebook.operators.joins import join_skewed, row_salt
 from duebook.sources.scratch import materialize
 
@@ -35,6 +36,12 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return placed.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("rank"), "group_rows")
 
 
+def equal_bands(rows: DataFrame, order: Sequence[Column], bands: int) -> DataFrame:
+    """Add ``band``, from 1 to ``bands``: the row's rank in ``order`` as a share of all rows, rounded up."""
+    band = floor_div(bands * F.col("rank") - 1, F.col("group_rows")) + 1
+    return rank_within(rows, [], order).select(*rows.columns, band.cast("int").alias("band"))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, found per shard and then among the shards' winners."""
 

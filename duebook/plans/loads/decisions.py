@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import day_of
-from duebook.functions.payload import feature_names, feature_tokens
+from duebook.operators.decisions import unpack_features
 from duebook.operators.joins import count_copies
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import DailyTable, MergedTable, output_folder
@@ -60,11 +60,9 @@ def decision_features(
     A feature that a payload gives twice keeps its first value. Returns the whole saved table.
     """
     decisions = _by_day(Warehouse(spark, source).decisions(start, end).drop("decided_at").distinct())
-    token = F.element_at("tokens", F.array_position("names", F.col("feature")).cast("int"))
     features = (
-        decisions.withColumns({"names": feature_names(), "tokens": feature_tokens()})
-        .withColumn("feature", F.explode(F.array_distinct("names")))
-        .select("decision_id", "feature", "user_id", "log_date", "scene", token.alias("token"))
+        unpack_features(decisions)
+        .select("decision_id", "feature", "user_id", "log_date", "scene", "token")
         .withColumn("int_value", F.when(F.col("token").rlike("^-?[0-9]{1,9}$"), F.col("token").cast("int")))
     )
     table = DailyTable(spark, output_folder(spark, output), "decision_features", "log_date")
@@ -74,7 +72,7 @@ def decision_features(
 
 def _by_day(decisions: DataFrame) -> DataFrame:
     """Arrange rows for a write by day: a large day is split over many tasks, and a small one stays in one file."""
-    return decisions.hint("rebalance", "log_date").sortWithinPartitions("log_date")
+    return decisions.hint("rebalance", "log_date")
 
 
 def _verdict() -> Column:

@@ -9,10 +9,10 @@ from duebook import codes
 from duebook.clock import RUN_DATE
 from duebook.functions.dates import month_of
 from duebook.functions.delinquency import is_active, tier_cents, tier_counts
-from duebook.functions.numbers import floor_div, ratio, sum_where
+from duebook.functions.numbers import ratio, sum_where
 from duebook.functions.rules import is_real_customer
 from duebook.operators.balances import defaulters, standings
-from duebook.operators.ranking import rank_within
+from duebook.operators.ranking import equal_bands
 from duebook.sources.warehouse import Source, Warehouse
 
 
@@ -41,9 +41,8 @@ def exposure_concentration(spark: SparkSession, source: Source, *, run_date: dat
     """The share of today's outstanding principal held by the largest percent, two percent and so on of customers."""
     loans = Warehouse(spark, source).snapshot(run_date).where(F.isnotnull("user_id"))
     debtors = standings(loans).where(is_active()).select("user_id", "outstanding_cents")
-    ranked = rank_within(debtors, [], [F.desc("outstanding_cents"), F.asc("user_id")])
-    rounded_up = floor_div(100 * F.col("rank") - 1, F.col("group_rows")) + 1
-    percents = ranked.groupBy(rounded_up.cast("int").alias("top_percent")).agg(
+    ranked = equal_bands(debtors, [F.desc("outstanding_cents"), F.asc("user_id")], 100)
+    percents = ranked.groupBy(F.col("band").alias("top_percent")).agg(
         F.count("*").alias("users"),
         F.sum("outstanding_cents").alias("outstanding_cents"),
         F.min("outstanding_cents").alias("smallest_cents"),

@@ -15,6 +15,7 @@ from duebook.clock import RUN_DATE
 from duebook.functions.numbers import floor_div, ratio, times
 from duebook.functions.payload import band_of
 from duebook.operators.balances import borrower_outcomes
+from duebook.operators.cutoffs import with_refusal_shares
 from duebook.operators.decisions import first_check_features
 from duebook.operators.joins import stack
 from duebook.operators.running import running_before
@@ -37,15 +38,7 @@ def multi_lender_band_risk(spark: SparkSession, source: Source, *, run_date: dat
         .groupBy(band.alias("band"))
         .agg(F.count("*").alias("borrowers"), F.count_if("is_bad").alias("bad_borrowers"))
     )
-    # One row per band is left, so the windows need no partition.
-    from_here_up, everyone = Window.orderBy(F.desc("band")), Window.partitionBy()
-    return bands.withColumns(
-        {
-            "bad_rate": ratio("bad_borrowers", "borrowers"),
-            "refused_share": ratio(F.sum("borrowers").over(from_here_up), F.sum("borrowers").over(everyone)),
-            "caught_share": ratio(F.sum("bad_borrowers").over(from_here_up), F.sum("bad_borrowers").over(everyone)),
-        }
-    )
+    return with_refusal_shares(bands, F.desc("band"))
 
 
 def feature_information_value(

@@ -15,6 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def modified(self) -> int:
         """The time of the last change, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()

@@ -30,15 +30,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def replace_table(rows: DataFrame, folder: str, name: str, database: str | None = None) -> DataFrame:
     """Save ``rows`` in place of any earlier table and return the saved rows.
 
-    With a ``database`` the table is also entered in the catalog there, under ``name``.
+    With a ``database``, which must exist, the table is also entered in the catalog there, under ``name``.
     """
-    path = table_path(folder, name)
+    spark, path = rows.sparkSession, table_path(folder, name)
     writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-    if database:
-        writer.saveAsTable(f"{database}.{name}", format="parquet", path=path)
-    else:
+    if not database:
         writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    elif spark.catalog.databaseExists(database):
+        writer.saveAsTable(f"{database}.{name}", format="parquet", path=Location(spark, path).qualified())
+    else:
+        raise ValueError(f"the catalog has no database {database}")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -14,7 +14,8 @@ DEFAULT_BATCHES = 3
 
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

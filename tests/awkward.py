@@ -14,7 +14,7 @@ from tests.support import payload
 HOT_USER = 18_800_066
 USERS = [*range(1, 90), 2_999_999, 3_000_000, 5_000_000, 5_000_001, 32_258_119, 6_109_894_031]
 MANAGERS = [-4, 0, 0, 9, 10, 22357, 22357, 22414, 22647, 22647, 22691, 22978, 25242, 25242]
-NAMES = ["North", "North", "North", "NORTH", "North　", "", "José", "José", '华东/"A",B']
+NAMES = ["North", "North", "North", "NORTH", "North\u3000", "", "Jos\u00e9", "Jose\u0301", '华东/"A",B']
 SNAPSHOT_DAYS = [
     date.fromisoformat(day)
     for day in (

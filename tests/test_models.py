@@ -1,6 +1,7 @@
 """Models on held-out months, without knowledge of the future, and on tables that give them nothing to learn from."""
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +9,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from duebook import jobs
-from duebook.jobs import SUBJECTS
 from duebook.models.clusters import FEATURES
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
@@ -64,7 +64,9 @@ def test_rows_and_labels_are_exact_and_every_row_is_scored(spark, awkward_source
     assert all(0 <= row[-1] <= (4 if job is jobs.borrower_clusters else 1) for row in rows)
 
 
-@pytest.mark.parametrize("job", SUBJECTS["models"])
+@pytest.mark.parametrize(
+    "job", [jobs.default_risk_model, jobs.reject_inference_model, jobs.cure_propensity_model, jobs.borrower_clusters]
+)
 def test_models_cope_with_no_rows_and_with_one(spark, empty_source, source_of, job):
     assert job(spark, empty_source).isEmpty()
     one = source_of(
@@ -101,6 +103,22 @@ def test_default_model_sees_neither_later_decisions_nor_test_outcomes(spark, sam
     assert_same_rows(rows_of(rescored, "user_id", "probability"), rows_of(scored, "user_id", "probability"))
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_gains_equal_sorting_the_test_scores(spark, request, tables):
+    source = request.getfixturevalue(f"{tables}_source")
+    periods = {"test_from": date(2017, 6, 15), "score_from": date(2018, 3, 1)}
+    tested = jobs.default_risk_model(spark, source, **periods).where("fold = 'test'").collect()
+    tested.sort(key=lambda row: (-row.probability, row.user_id))
+    ends = [len(tested) * band // 4 for band in range(5)] if tested else []
+    expected = []
+    for band, (start, end) in enumerate(pairwise(ends), start=1):
+        scores, bad = zip(*[(row.probability, row.is_bad) for row in tested[start:end]])
+        caught = sum(row.is_bad for row in tested[:end]) / sum(row.is_bad for row in tested)
+        figures = (min(scores), len(bad), sum(bad), np.mean(scores), np.mean(bad), end / len(tested), caught)
+        expected.append((band, *figures))
+    assert_same_rows(rows_of(jobs.default_score_gains(spark, source, bands=4, **periods)), expected)
+
+
 def test_cure_model_beats_overdue_days_and_the_base_rate_on_later_months(spark, large_source, tmp_path):
     scored = rows_of(jobs.cure_propensity_model(spark, large_source, output=str(tmp_path)))
     rows = [(*row, truth[-1]) for row, truth in zip(scored, records(query(large_source, CURE_LABELS)), strict=True)]

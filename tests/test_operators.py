@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import islice
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.graph import connected_groups, nearest_origins
 from duebook.operators.joins import fits_broadcast, hot_keys, join_skewed
-from duebook.operators.ranking import first_rows, rank_within
+from duebook.operators.ranking import first_rows, rank_within, sort_evenly
 from duebook.operators.running import join_as_of, running_before
 from duebook.session import session_settings
 from tests.support import rows_of
@@ -44,6 +45,23 @@ def test_salted_join_separates_exact_copies(spark, large_scale):
     assert (len(tasks), tasks.total()) == (3, 3_000)
 
 
+def lose_the_executor(spark):
+    """Forget its shuffle output, as the scheduler does, so that unfinished work has to compute it again."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("operator", ["join", "sort"])
+def test_salted_rows_are_neither_lost_nor_doubled_when_an_executor_is_lost(spark, large_scale, skewed, operator):
+    rows = skewed.repartition(4, "id").select("key", "position")
+    lookup = spark.range(3_000).select(F.col("id").alias("key"))
+    result = join_skewed(rows, lookup, ["key"], "left") if operator == "join" else sort_evenly(rows, "key")
+    one_partition_at_a_time = result.toLocalIterator()
+    before_the_loss = list(islice(one_partition_at_a_time, 10))
+    lose_the_executor(spark)
+    assert Counter([*before_the_loss, *one_partition_at_a_time]) == Counter(rows.collect())
+
+
 def test_only_keys_beyond_the_slice_size_are_hot(large_scale, skewed):
     assert rows_of(hot_keys(skewed, ["key"])) == [(None, 200), (0, 200)]
 

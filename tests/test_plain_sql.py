@@ -44,5 +44,6 @@ def test_only_estimates_and_models_lack_plain_sql():
         "borrower_clusters",
         "cure_propensity_model",
         "default_risk_model",
+        "default_score_gains",
         "reject_inference_model",
     }

@@ -1,6 +1,8 @@
 """Live tables end up equal to a batch computation, whatever the arrival order and wherever they are stopped."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +12,7 @@ from duebook import jobs
 from duebook.streaming.feeds import open_feed, read_feed
 from duebook.streaming.funnel import keep_application_funnel
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_rows, write_source
+from tests.support import assert_matches_sql, only_row, rows_of, write_rows, write_source
 
 FEEDS = {
     jobs.stream_application_funnel: ["credit_applications"],
@@ -79,6 +81,30 @@ def test_bursts_are_right_when_applications_arrive_one_by_one_in_any_order(spark
     assert rows_of(bursts, "started_at", "applications") == [(after(29), 3), (after(600), 3)]
 
 
+def test_a_file_that_was_held_up_for_a_year_is_still_read(spark, tmp_path, deliver):
+    def applications():
+        funnel = jobs.stream_application_funnel(spark, str(tmp_path), output=f"{tmp_path}/output", batches=0)
+        return only_row(funnel)["applications"]
+
+    deliver(1)
+    assert applications() == 1
+    deliver(2)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "credit_applications.parquet" / "2.parquet", (a_year_ago, a_year_ago))
+    assert applications() == 2
+
+
+def test_a_day_partitioned_table_is_replayed_in_place(spark, awkward_source, tmp_path):
+    jobs.snapshot_daily_load(spark, awkward_source, output=str(tmp_path))
+    exposure = jobs.stream_customer_exposure(spark, str(tmp_path), output=str(tmp_path))
+    assert_matches_sql(exposure, jobs.stream_customer_exposure, awkward_source)
+    assert not list(tmp_path.glob("_streams/*/replay"))
+
+
+def test_orders_of_customers_without_an_organization_give_no_volume(spark, source_of):
+    assert jobs.stream_order_volume(spark, source_of(loan_orders=awkward_tables(seed=2)["loan_orders"])).isEmpty()
+
+
 def test_history_is_replayed_in_several_batches_and_only_once(spark, awkward_source, tmp_path):
     def replay():
         applications = open_feed(spark, awkward_source, "credit_applications", str(tmp_path), batches=4)

@@ -104,6 +104,13 @@ def test_weekly_refresh_replaces_nothing_if_a_source_is_broken(spark, awkward_so
     assert rows_of(read_table(spark, str(tmp_path), "manager_risk")) == before
 
 
+def test_a_table_is_left_alone_if_its_database_does_not_exist(spark, tmp_path):
+    tables.replace_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(ValueError, match="no database nowhere"):
+        tables.replace_table(spark.range(5), str(tmp_path), "numbers", "nowhere")
+    assert read_table(spark, str(tmp_path), "numbers").count() == 3
+
+
 def test_the_scorecard_export_needs_only_the_saved_table(spark, awkward_source, tmp_path):
     saved = jobs.manager_scorecard(spark, awkward_source, output=str(tmp_path))
     noon = datetime(2019, 1, 1, 12)
