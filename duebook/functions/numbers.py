@@ -34,6 +34,11 @@ def times(cents: ColumnOrName, copies: ColumnOrName) -> Column:
     return _column(cents).cast("decimal(20,0)") * _column(copies)
 
 
+def sum_of_products(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The exact sum of ``left * right`` as a long: 0 for no rows, and null, not a wrong number, if it does not fit."""
+    return F.zeroifnull(F.sum(times(left, right))).try_cast("long")
+
+
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; null if there are none."""
     return F.sum(F.when(condition, _column(value)))

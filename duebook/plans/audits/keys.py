@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.numbers import sum_where
+from duebook.functions.numbers import sum_of_products, sum_where
 from duebook.operators.joins import any_null, stack
 from duebook.sources.schemas import ASSUMED_KEYS
 from duebook.sources.warehouse import Source, Warehouse
@@ -88,7 +88,7 @@ def _audit_link(link: Link, tables: Warehouse) -> DataFrame:
         _rows(F.isnull("id")).alias("null_key_rows"),
         _rows(F.isnotnull("id") & (F.col("parents") == 0)).alias("orphan_rows"),
         _rows(F.col("parents") > 1).alias("multiplied_rows"),
-        F.zeroifnull(F.sum(F.col("rows") * F.col("parents"))).alias("joined_rows"),
+        sum_of_products("rows", "parents").alias("joined_rows"),
     )
 
 

@@ -21,6 +21,9 @@ SIGNS = {"approval": "applicants", "shared_device": "device_users", "early_defau
 # A district's rate is pulled towards the company's as if this many average customers were added to it.
 _PRIOR_CUSTOMERS = 50
 
+# The variance that a standard normal keeps when its highest and lowest tenth are pulled in.
+_CLIPPED_VARIANCE = 0.68
+
 
 def manager_anomaly_scores(
     spark: SparkSession,
@@ -32,10 +35,10 @@ def manager_anomaly_scores(
 ) -> DataFrame:
     """Score every manager's book on approvals, shared devices and early defaults, as leads for a fraud inquiry.
 
-    For each sign the manager's rate is compared with that of the other managers in the district. ``<sign>_z`` is the
-    signed root of the binomial likelihood ratio: it reads like a z-score, but does not overrate one odd customer in a
-    small book. ``anomaly_score`` combines the signs that are above their peers', and ``flagged`` marks scores from
-    ``threshold`` up. An early default is one within the first ``early_instalments`` of any loan.
+    For each sign the manager's rate is compared with that of the other managers in the district. ``<sign>_z`` says
+    how many standard deviations they are apart, allowing both for chance in a small book and for the ordinary
+    differences between managers. ``anomaly_score`` combines the signs that are above the peers', and ``flagged`` marks
+    scores from ``threshold`` up. An early default is one within the first ``early_instalments`` of any loan.
     """
     tables = Warehouse(spark, source)
     counts = (
@@ -49,11 +52,14 @@ def manager_anomaly_scores(
         )
         .join(manager_districts(tables["managers"]), "manager_id", "left")
     )
-    compared = counts.withColumns({f"{sign}_peer_rate": _peer_rate(sign) for sign in SIGNS})
-    figures = []
-    for sign, base in SIGNS.items():
-        rate = ratio(sign, base).alias(f"{sign}_rate")
-        figures += [base, rate, f"{sign}_peer_rate", _surprise(sign).alias(f"{sign}_z")]
+    compared = (
+        counts.withColumns({f"{sign}_rate": ratio(sign, base) for sign, base in SIGNS.items()})
+        .withColumns({f"{sign}_peer_rate": _peer_rate(sign) for sign in SIGNS})
+        .withColumns({f"{sign}_z": _surprise(sign) for sign in SIGNS})
+        .withColumns({f"{sign}_clipped_z": _without_extremes(f"{sign}_z") for sign in SIGNS})
+        .withColumns({f"{sign}_z": F.col(f"{sign}_z") / F.sqrt(_overdispersion(sign)) for sign in SIGNS})
+    )
+    figures = [*SIGNS.values(), *[f"{sign}_{figure}" for sign in SIGNS for figure in ("rate", "peer_rate", "z")]]
     excess = {sign: F.greatest(F.col(f"{sign}_z"), F.lit(0.0)) for sign in SIGNS}
     strongest = F.greatest(*[F.struct(z.alias("z"), F.lit(sign).alias("sign")) for sign, z in excess.items()])
     return (
@@ -91,6 +97,7 @@ def _peer_rate(sign: str) -> Column:
 
 
 def _surprise(sign: str) -> Column:
+    """The signed root of the binomial likelihood ratio: a z-score that does not overrate one case in a small book."""
     hits, base, rate = F.col(sign), F.col(SIGNS[sign]), F.col(f"{sign}_peer_rate")
 
     def term(observed: Column, expected: Column) -> Column:
@@ -98,3 +105,27 @@ def _surprise(sign: str) -> Column:
 
     deviance = 2 * (term(hits, base * rate) + term(base - hits, base * (1 - rate)))
     return F.signum(hits - base * rate) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+
+
+def _without_extremes(column: str) -> Column:
+    """The values, with the highest and lowest tenth pulled in, so that outliers do not set the norm."""
+    limits = F.percentile(column, [0.1, 0.9]).over(Window.partitionBy())
+    return F.least(F.greatest(column, limits[0]), limits[1])
+
+
+def _overdispersion(sign: str) -> Column:
+    """How many times the binomial variance a book of this size shows, given how much managers differ anyway.
+
+    Without it every large book would be flagged for some trifling difference. This is the additive random-effects
+    estimate of Spiegelhalter, "Funnel plots for comparing institutional performance" (2005).
+    """
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy())
+
+    rate = F.col(f"{sign}_peer_rate")
+    precision = F.col(SIGNS[sign]) / (rate * (1 - rate))
+    spread = total(F.col(f"{sign}_clipped_z") ** 2) / _CLIPPED_VARIANCE
+    beyond_chance = spread - (total(F.signum(precision)) - 1)
+    between_managers = ratio(beyond_chance, total(precision) - ratio(total(precision**2), total(precision)))
+    return 1 + precision * F.greatest(between_managers, F.lit(0.0))

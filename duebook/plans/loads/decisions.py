@@ -9,7 +9,7 @@ from duebook.functions.dates import day_of
 from duebook.operators.decisions import unpack_features
 from duebook.operators.joins import count_copies
 from duebook.sources.scratch import materialize
-from duebook.sources.tables import DailyTable, MergedTable, output_folder
+from duebook.sources.tables import DailyTable, MergedTable, load_folder, output_folder
 from duebook.sources.warehouse import Source, Warehouse
 
 ACCEPTED = "accepted"
@@ -29,7 +29,7 @@ def decision_log_ingest(
     logged on a later day than they were made.
     """
     raw = Warehouse(spark, source).decisions(start, end)
-    folder = output_folder(spark, output)
+    folder = load_folder(spark, output, source)
     decisions = count_copies(raw).withColumn("verdict", _verdict()).persist()
     try:
         counts = decisions.groupBy("log_date", "verdict").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.clock import RUN_DATE
 from duebook.operators.balances import loan_days
 from duebook.sources.schemas import SCHEMAS
-from duebook.sources.tables import DailyTable, MergedTable, output_folder, replace_table
+from duebook.sources.tables import DailyTable, MergedTable, load_folder, output_folder, replace_table
 from duebook.sources.warehouse import Source, Warehouse
 
 # A loan's rows are ranked by these columns in turn, nulls lowest, and the highest is its state.
@@ -42,7 +42,7 @@ def snapshot_daily_load(
     yesterday = run_date - timedelta(days=1)
     history = [day < run_date] if with_history else []
     loads = [*history, day >= run_date, day == yesterday]
-    saved = load_snapshot_days(spark, [snapshots.where(days) for days in loads], output_folder(spark, output))
+    saved = load_snapshot_days(spark, [snapshots.where(days) for days in loads], load_folder(spark, output, source))
     if not with_history:
         saved = saved.where(day >= yesterday)
     # Two distinct counts in one aggregation would send every row through it three times.

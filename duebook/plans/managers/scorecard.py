@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook import codes
 from duebook.clock import RUN_TIME
 from duebook.functions.delinquency import is_active, reached, tier_cents, tier_counts
-from duebook.functions.numbers import sum_where, times, to_units
+from duebook.functions.numbers import sum_of_products, sum_where, times, to_units
 from duebook.operators.balances import repayment_totals
 from duebook.operators.customers import base_approvals, credited_profiles, with_managers
 from duebook.operators.export import export_envelope
@@ -111,7 +111,7 @@ def manager_scorecard_counted_once(spark: SparkSession, source: Source, *, since
     """Manager totals with every customer counted once, beside the balance that repeated approvals inflate."""
     tables = Warehouse(spark, source)
     customers = count_copies(credited_profiles(tables["users"], since).select("user_id", "manager_id"), "profiles")
-    inflated = F.col("outstanding_cents") * F.col("profiles") * F.col("approvals")
+    inflated = sum_of_products("outstanding_cents", F.col("profiles") * F.col("approvals"))
     return (
         _with_approvals_and_balances(customers, tables, since)
         .fillna(0, ["principal_cents", "outstanding_cents"])
@@ -123,7 +123,7 @@ def manager_scorecard_counted_once(spark: SparkSession, source: Source, *, since
             F.sum("principal_cents").alias("principal_cents"),
             F.sum("outstanding_cents").alias("outstanding_cents"),
             *tier_cents([codes.DEFAULT_DPD]),
-            F.sum(inflated).alias("inflated_outstanding_cents"),
+            inflated.alias("inflated_outstanding_cents"),
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from duebook.sources.files import Location
 from duebook.sources.scratch import new_folder
-from duebook.sources.warehouse import table_path
+from duebook.sources.warehouse import Source, table_path
 
 BUCKETS = "spark.duebook.buckets"
 """Session setting: the number of hash buckets of a new merged table. The default is one per core."""
@@ -27,6 +27,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output").path
 
 
+def load_folder(spark: SparkSession, output: str | None, source: Source) -> str:
+    """The ``output_folder`` of a job that saves a table under a source's name, and so must not write beside it."""
+    folder = output_folder(spark, output)
+    if isinstance(source, str) and Location(spark, source).qualified() == Location(spark, folder).qualified():
+        raise ValueError(f"loading into {folder} would overwrite the source")
+    return folder
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, database: str | None = None) -> DataFrame:
     """Save ``rows`` in place of any earlier table and return the saved rows.
 
@@ -58,8 +66,9 @@ def read_if_saved(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions for which ``rows`` has any, and leave the others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 class DailyTable:
@@ -75,7 +84,7 @@ class DailyTable:
 
         Every task writes a file for each day it holds, so rows whose days are all mixed up should be rebalanced first.
         """
-        _overwrite_partitions(rows, self._path, self._day_column)
+        overwrite_partitions(rows, self._path, self._day_column)
 
     def empty_days(self, days: Iterable[date], like: DataFrame) -> None:
         """Replace ``days`` by no rows, for a load that covers them but has nothing for them any more."""
@@ -166,5 +175,5 @@ class MergedTable:
             marker = self._marker(change_id)
             if not marker.exists():
                 staged = self._spark.read.schema(schema).parquet(self._staged)
-                _overwrite_partitions(staged, self._path, self._partition_name)
+                overwrite_partitions(staged, self._path, self._partition_name)
                 marker.touch()

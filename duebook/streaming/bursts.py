@@ -36,14 +36,12 @@ def keep_application_bursts(
     spark, gap = applications.sparkSession, timedelta(minutes=gap_minutes)
     dated = applications.where(F.isnotnull("user_id") & F.isnotnull("created_at"))
     dated = dated.select("user_id", "created_at", "state")
-    schema = _pieces(dated, gap).schema
     table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
-    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/pieces", schema)
+    # A session that is not yet a burst is short, so all of it lies near any new piece that joins it.
+    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/pieces", "started_at", reach=min_applications * gap)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        pieces = history.append(_pieces(rows, gap), batch)
-        # A session that is not yet a burst is short, so all of it lies near any new piece that joins it.
-        earlier = history.around(pieces, batch, "started_at", min_applications * gap)
+        pieces, earlier = history.add(_pieces(rows, gap), batch)
 
         def combine(bursts: DataFrame, new: DataFrame) -> DataFrame:
             nearby = earlier.join(new, "user_id", "left_semi")
@@ -52,7 +50,7 @@ def keep_application_bursts(
         table.merge(pieces, combine, batch)
 
     query = start(dated, merge, folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(schema))
+    return LiveTable(query, lambda: table.read(_pieces(dated, gap).schema))
 
 
 def stream_application_bursts(

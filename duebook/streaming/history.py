@@ -4,36 +4,41 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from duebook.functions.dates import in_period
-from duebook.sources.tables import read_if_saved
+from duebook.functions.dates import in_period, month_of
+from duebook.sources.files import Location
+from duebook.sources.tables import overwrite_partitions
 
 
 class BatchHistory:
-    """An append-only table with one partition per batch. A batch that is run again replaces its own partition."""
+    """Every row of a stream, partitioned by the month of its ``time`` and by the batch that brought it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    A batch lists and reads only the months around its own rows, so its cost does not grow with the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, reach: timedelta):
         self._spark = spark
         self._path = path
-        self._schema = schema
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Save a batch's rows and return them as saved."""
-        partition = f"{self._path}/batch={batch}"
-        rows.write.mode("overwrite").parquet(partition)
-        return self._spark.read.schema(self._schema).parquet(partition)
-
-    def read(self) -> DataFrame:
-        return read_if_saved(self._spark, self._path, self._schema)
+        self._time = time
+        self._reach = reach
 
-    def around(self, new: DataFrame, batch: int, time: str, reach: timedelta) -> DataFrame:
-        """The rows of earlier batches whose ``time`` is within ``reach`` of the period that ``new`` covers.
+    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Save a batch, in place of any earlier attempt at it.
 
-        A live batch covers a short period, so Parquet's statistics let the scan skip nearly all of the history.
+        Returns its rows, and the rows of earlier batches that lie within ``reach`` of the period that it covers.
         """
-        first, last = new.agg(F.min(time), F.max(time)).first()
-        if first is None:
-            return new
-        stored = self._spark.read.schema(self._schema).parquet(self._path)
-        return stored.where((F.col("batch") < batch) & in_period(time, first - reach, last + reach)).drop("batch")
+        placed = rows.withColumns({"month": month_of(self._time), "batch": F.lit(batch)})
+        overwrite_partitions(placed, self._path, "month", "batch")
+        months = [name for name in Location(self._spark, self._path).children() if name.startswith("month=")]
+        candidates = [f"{self._path}/{month}/batch={batch}" for month in months]
+        written = [path for path in candidates if Location(self._spark, path).exists()]
+        if not written:
+            return rows, rows
+
+        reader = self._spark.read.schema(rows.schema).option("basePath", self._path)
+        new = reader.parquet(*written).select(*rows.columns)
+        first, last = new.agg(F.min(self._time), F.max(self._time)).first()
+        since, until = first - self._reach, last + self._reach
+        near = [month for month in months if f"month={since:%Y-%m}-01" <= month <= f"month={until:%Y-%m}-01"]
+        stored = reader.parquet(*[f"{self._path}/{month}" for month in near])
+        return new, stored.where((F.col("batch") < batch) & in_period(self._time, since, until)).select(*rows.columns)

@@ -14,7 +14,7 @@ from duebook.functions.dates import epoch_micros, interval, micros
 from duebook.functions.numbers import floor_div
 from duebook.operators.decisions import checks
 from duebook.operators.joins import stack
-from duebook.sources.tables import output_folder
+from duebook.sources.tables import output_folder, overwrite_partitions, read_if_saved
 from duebook.sources.warehouse import Source, table_path
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.history import BatchHistory
@@ -33,17 +33,18 @@ def keep_application_decisions(
         checks(decisions).select("user_id", F.col("decided_at").alias("at"), "decision_id"),
     ]
     events = stack(sides).where(F.isnotnull("user_id") & F.isnotnull("at")).withColumn("micros", epoch_micros("at"))
-    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/events", events.schema)
-    table = BatchHistory(spark, table_path(folder, TABLE), _pairs(events, events, within).schema)
+    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/events", "at", reach=within)
+    path = table_path(folder, TABLE)
 
     def match(rows: DataFrame, batch: int) -> None:
-        new = history.append(rows, batch)
-        earlier = history.around(new, batch, "at", within)
-        known = new.unionByName(earlier)
+        new, earlier = history.add(rows, batch)
+        known = _decisions(new.unionByName(earlier))
         unseen = _decisions(new).join(_decisions(earlier), "decision_id", "left_anti")
-        table.append(_pairs(new, _decisions(known), within).unionByName(_pairs(earlier, unseen, within)), batch)
+        pairs = _pairs(new, known, within).unionByName(_pairs(earlier, unseen, within))
+        overwrite_partitions(pairs.withColumn("batch", F.lit(batch)), path, "batch")
 
-    return LiveTable(start(events, match, folder, TABLE, every), table.read)
+    schema = _pairs(events, events, within).schema
+    return LiveTable(start(events, match, folder, TABLE, every), lambda: read_if_saved(spark, path, schema))
 
 
 def stream_application_decisions(

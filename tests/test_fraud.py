@@ -56,6 +56,19 @@ def test_planted_managers_are_flagged_for_the_right_sign_and_nobody_else_is(spar
     assert rows_of(flagged, "manager_id", "customers", "main_sign") == expected
 
 
+def test_large_books_are_not_flagged_for_ordinary_differences(spark, source_of):
+    approval_rates = {manager: 0.45 + manager / 150 for manager in range(1, 31)} | {31: 0.95}
+    customers = [(manager * 10_000 + n, manager, n / 2_000) for manager in approval_rates for n in range(2_000)]
+    source = source_of(
+        user_managers=[{"user_id": user, "manager_id": manager} for user, manager, _ in customers],
+        credit_applications=[
+            {"application_id": user, "user_id": user, "credit_type": 10, "state": 350 * (at < approval_rates[manager])}
+            for user, manager, at in customers
+        ],
+    )
+    assert rows_of(jobs.manager_anomaly_scores(spark, source).where("flagged"), "manager_id") == [(31,)]
+
+
 def test_every_manager_with_customers_gets_one_finite_score(spark, awkward_source, empty_source):
     scores = rows_of(jobs.manager_anomaly_scores(spark, awkward_source), "manager_id", "anomaly_score")
     assert [manager for manager, _ in scores] == [9, 10, 22357, 22414, 22647, 22691, 22978, 25242]

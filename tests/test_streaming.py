@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import uuid
 from datetime import datetime, timedelta
 
 import pytest
@@ -81,6 +82,22 @@ def test_bursts_are_right_when_applications_arrive_one_by_one_in_any_order(spark
     assert rows_of(bursts, "started_at", "applications") == [(after(29), 3), (after(600), 3)]
 
 
+def test_a_late_application_finds_its_decision_in_the_next_month(spark, tmp_path):
+    def pairs_after(table, *rows):
+        write_rows(tmp_path / f"{table}.parquet" / f"{uuid.uuid4()}.parquet", table, rows)
+        pairs = jobs.stream_application_decisions(spark, str(tmp_path), output=f"{tmp_path}/output", batches=0)
+        return rows_of(pairs, "application_id", "decision_id", "delay_seconds")
+
+    (tmp_path / "credit_applications.parquet").mkdir()
+    decided = {"log_date": "2018-02-01", "decided_at": "2018-02-01 00:05"}
+    check = {"decision_id": 9, "user_id": 1, "scene": 231050, **decided}
+    in_time = {"application_id": 1, "user_id": 1, "created_at": "2018-01-31 23:55"}
+    too_early = {"application_id": 2, "user_id": 1, "created_at": "2018-01-31 23:54:59.999999"}
+    assert pairs_after("decision_log", check) == []
+    assert pairs_after("credit_applications", in_time, too_early) == [(1, 9, 600)]
+    assert pairs_after("decision_log", check) == [(1, 9, 600)]
+
+
 def test_a_file_that_was_held_up_for_a_year_is_still_read(spark, tmp_path, deliver):
     def applications():
         funnel = jobs.stream_application_funnel(spark, str(tmp_path), output=f"{tmp_path}/output", batches=0)

@@ -128,6 +128,13 @@ def test_a_snapshot_load_replaces_only_its_own_days(spark, source_of, tmp_path):
     assert rows_of(saved.select("order_id", F.day("snapshot_date"))) == [(1, 1), (3, 2), (3, 2)]
 
 
+@pytest.mark.parametrize("job", [jobs.snapshot_daily_load, jobs.decision_log_ingest])
+def test_a_load_refuses_to_overwrite_its_own_source(spark, source_of, job):
+    source = source_of()
+    with pytest.raises(ValueError, match="overwrite the source"):
+        job(spark, source, output=f"file:{source}/")
+
+
 def test_a_backfill_replaces_its_cutoffs_even_with_nothing(spark, awkward_source, tmp_path):
     history = rows_of(jobs.portfolio_summary_backfill(spark, awkward_source, output=str(tmp_path)))
     june = date(2018, 6, 30)
@@ -173,7 +180,7 @@ def ones(spark):
 def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(spark, ones, tmp_path, monkeypatch):
     table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
     table.merge(ones, add_up, batch=0)
-    overwrite = tables._overwrite_partitions
+    overwrite = tables.overwrite_partitions
 
     def stop_with_a_partition_gone(rows, path, column):
         overwrite(rows.where(F.col(column) == 0), path, column)
@@ -181,7 +188,7 @@ def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(s
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(tables, "_overwrite_partitions", stop_with_a_partition_gone)
+        patch.setattr(tables, "overwrite_partitions", stop_with_a_partition_gone)
         table.merge(ones, add_up, batch=1)
     for batch in (2, 1, 0):
         table.merge(ones, add_up, batch)
