@@ -74,20 +74,16 @@ def nearest_origins(links: DataFrame, origins: DataFrame, member: str, hub: str)
     """
     paths = ScratchTable(shared_links(links, hub))
 
-    def advance(frontier: DataFrame, start: str, end: str, behind: DataFrame | None) -> ScratchTable:
-        reached = join_skewed(paths.rows, frontier, [start]).groupBy(end).agg(F.min("origin").alias("origin"))
+    def advance(frontier: ScratchTable, start: str, end: str, behind: ScratchTable | None) -> ScratchTable:
+        reached = join_skewed(paths.rows, frontier.rows, [start]).groupBy(end).agg(F.min("origin").alias("origin"))
         # Links run both ways, so whatever was reached before lies exactly one step behind the frontier.
-        fresh = reached if behind is None else reached.join(behind, end, "left_anti")
-        return ScratchTable(fresh)
-
-    members = ScratchTable(origins.select(member, F.col(member).alias("origin")))
-    levels, hubs = [members.rows], None
-    while not members.rows.isEmpty():
-        next_hubs = advance(members.rows, member, hub, hubs and hubs.rows)
-        if hubs:
-            hubs.discard()
-        hubs = next_hubs
-        members = advance(hubs.rows, hub, member, members.rows)
-        levels.append(members.rows)
-    paths.discard()
-    return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        return ScratchTable(reached if behind is None else reached.join(behind.rows, end, "left_anti"))
+
+    levels = [ScratchTable(origins.select(member, F.col(member).alias("origin")))]
+    crossed = []
+    while not levels[-1].rows.isEmpty():
+        crossed.append(advance(levels[-1], member, hub, behind=crossed[-1] if crossed else None))
+        levels.append(advance(crossed[-1], hub, member, behind=levels[-1]))
+    for table in (paths, *crossed):
+        table.discard()
+    return stack(level.rows.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))

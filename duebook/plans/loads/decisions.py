@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import day_of
 from duebook.operators.decisions import unpack_features
 from duebook.operators.joins import count_copies
+from duebook.sources.merged import MergedTable
 from duebook.sources.scratch import materialize
-from duebook.sources.tables import DailyTable, MergedTable, load_folder, output_folder
+from duebook.sources.tables import DailyTable, load_folder, output_folder
 from duebook.sources.warehouse import Source, Warehouse
 
 ACCEPTED = "accepted"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from duebook.clock import RUN_DATE
 from duebook.operators.balances import loan_days
+from duebook.sources.merged import MergedTable
 from duebook.sources.schemas import SCHEMAS
-from duebook.sources.tables import DailyTable, MergedTable, load_folder, output_folder, replace_table
+from duebook.sources.tables import DailyTable, load_folder, output_folder, replace_table
 from duebook.sources.warehouse import Source, Warehouse
 
 # A loan's rows are ranked by these columns in turn, nulls lowest, and the highest is its state.

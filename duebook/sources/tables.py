@@ -1,13 +1,12 @@
-"""Saved tables: plain Parquet folders that jobs replace whole, replace by partition, or merge into.
+"""Saved tables: plain Parquet folders that jobs replace whole or by partition.
 
 Every write can be repeated after a stop and leaves one copy of the data. A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +14,6 @@ from duebook.sources.files import Location
 from duebook.sources.scratch import new_folder
 from duebook.sources.warehouse import Source, table_path
 
-BUCKETS = "spark.duebook.buckets"
-"""Session setting: the number of hash buckets of a new merged table. The default is one per core."""
-
 # Write option that leaves a ``_SUCCESS`` file in a finished folder even where the cluster has turned that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -94,86 +90,3 @@ class DailyTable:
 
     def read(self, schema: StructType) -> DataFrame:
         return read_if_saved(self._spark, self._path, schema)
-
-
-class MergedTable:
-    """A table that changes are merged into, each exactly once, rewriting only the partitions they touch.
-
-    The merged partitions are first written beside the table and then copied in. A stop before they are complete
-    leaves the table untouched; after that, the next merge finishes the copy before it does anything else.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, partition_name: str, partition: Column):
-        self._spark = spark
-        self._path = table_path(folder, name)
-        self._incoming = f"{folder}/_merges/{name}/incoming"
-        self._staged = f"{folder}/_merges/{name}/staged"
-        self._applied = f"{folder}/_merges/{name}/applied"
-        self._partition_name = partition_name
-        self._partition = partition
-
-    @classmethod
-    def by_hash(cls, spark: SparkSession, folder: str, name: str, key: str) -> "MergedTable":
-        """Partitioned by a hash of ``key``. A table keeps the number of ``BUCKETS`` that it was created with."""
-        record = f"{folder}/_merges/{name}/buckets"
-        if not Location(spark, record).children():
-            wanted = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
-            Location(spark, f"{record}/{wanted}").touch()
-        (buckets,) = Location(spark, record).children()
-        return cls(spark, folder, name, "bucket", F.pmod(F.xxhash64(key), F.lit(int(buckets))))
-
-    @classmethod
-    def by_month(cls, spark: SparkSession, folder: str, name: str, day_column: str) -> "MergedTable":
-        """Partitioned by the month of a date that is never null, so that recent changes leave old months alone."""
-        return cls(spark, folder, name, "month", F.trunc(day_column, "month"))
-
-    def read(self, schema: StructType) -> DataFrame:
-        return read_if_saved(self._spark, self._path, schema)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their saved rows, changes)``.
-
-        ``changes`` has the table's columns, and ``combine`` must leave a row in every partition that had one.
-        A numbered ``batch`` that was merged before is skipped.
-        """
-        change_id = uuid.uuid4().hex if batch is None else str(batch)
-        # Written first, so that the changes are computed once and in full, as a stateful stream requires.
-        located = changes.withColumn(self._partition_name, self._partition)
-        located.write.mode("overwrite").parquet(self._incoming)
-        incoming = self._spark.read.schema(located.schema).parquet(self._incoming)
-        self._finish_staged_merge(incoming.schema)
-        touched = [row[0] for row in incoming.select(self._partition_name).distinct().collect()]
-        if not touched or self._marker(change_id).exists():
-            return
-        saved = self.read(incoming.schema).where(F.col(self._partition_name).isin(touched))
-        merged = combine(saved.drop(self._partition_name), incoming.drop(self._partition_name))
-        staged = merged.withColumn(self._partition_name, self._partition).hint("rebalance", self._partition_name)
-        staged.write.mode("overwrite").parquet(self._staged)
-        Location(self._spark, f"{self._staged}/_ready/{change_id}").touch()
-        self._finish_staged_merge(incoming.schema)
-
-    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Merge ``rows`` in by ``fold``, an aggregation to one row per key that can be applied to its own results."""
-        self.merge(fold(rows), lambda saved, new: fold(saved.unionByName(new)), batch)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, each replacing the saved row with its ``keys``. Null keys equal each other."""
-
-        def combine(saved: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.col(f"saved.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            return saved.alias("saved").join(new.alias("new"), same_key, "left_anti").unionByName(new)
-
-        self.merge(changes, combine)
-
-    def _marker(self, change_id: str) -> Location:
-        return Location(self._spark, f"{self._applied}/{change_id}")
-
-    def _finish_staged_merge(self, schema: StructType) -> None:
-        for change_id in Location(self._spark, f"{self._staged}/_ready").children():
-            marker = self._marker(change_id)
-            if not marker.exists():
-                staged = self._spark.read.schema(schema).parquet(self._staged)
-                overwrite_partitions(staged, self._path, self._partition_name)
-                marker.touch()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook import codes
 from duebook.operators.decisions import multi_lender_signals
-from duebook.sources.tables import MergedTable, output_folder
+from duebook.sources.merged import MergedTable
+from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed

@@ -14,7 +14,8 @@ from duebook.functions.dates import epoch_micros, micros
 from duebook.functions.numbers import floor_div
 from duebook.functions.rules import is_approved
 from duebook.operators.joins import stack
-from duebook.sources.tables import MergedTable, output_folder
+from duebook.sources.merged import MergedTable
+from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.history import BatchHistory

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.tables import MergedTable, output_folder
+from duebook.sources.merged import MergedTable
+from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
 from duebook.streaming.runner import LiveTable, start, state_folder

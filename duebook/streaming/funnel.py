@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import day_of
 from duebook.functions.rules import asks_for_credit, is_approved, is_newly_approved
 from duebook.operators.joins import stack
-from duebook.sources.tables import MergedTable, output_folder
+from duebook.sources.merged import MergedTable
+from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
@@ -20,7 +21,7 @@ _KEY = ("apply_date", "product_code", "channel")
 def keep_application_funnel(applications: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep ``application_funnel`` up to date from a stream of applications.
 
-    A stream cannot count distinct values, so each customer's first application per row is counted instead.
+    A stream cannot count distinct values, so a customer counts when first seen for a day, product and channel.
     """
     requests = applications.where(asks_for_credit() & F.isnotnull("created_at"))
     requests = requests.withColumn("apply_date", day_of("created_at"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from duebook import codes
 from duebook.operators.orders import customer_regions, product_orders
+from duebook.sources.merged import MergedTable
 from duebook.sources.scratch import materialize, scratch_scope
-from duebook.sources.tables import MergedTable, output_folder
+from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source, Warehouse
 from duebook.streaming.dedupe import first_arrivals
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed

@@ -13,11 +13,12 @@ from duebook import jobs
 from duebook.plans.loads.snapshots import load_snapshot_days, merge_loan_states
 from duebook.plans.managers import weekly
 from duebook.session import session_settings
-from duebook.sources import tables
+from duebook.sources import merged, tables
 from duebook.sources.files import Location
+from duebook.sources.merged import MergedTable
 from duebook.sources.schemas import SCHEMAS, SchemaError
 from duebook.sources.scratch import materialize, scratch_scope, shared_folder
-from duebook.sources.tables import MergedTable, read_table
+from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of, write_rows
 
@@ -173,7 +174,7 @@ def add_up(saved, new):
 
 @pytest.fixture
 def ones(spark):
-    with session_settings(spark, {tables.BUCKETS: "4"}):
+    with session_settings(spark, {merged.BUCKETS: "4"}):
         yield spark.range(40).withColumn("n", F.lit(1).cast("long"))
 
 
@@ -188,7 +189,7 @@ def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(s
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(tables, "overwrite_partitions", stop_with_a_partition_gone)
+        patch.setattr(merged, "overwrite_partitions", stop_with_a_partition_gone)
         table.merge(ones, add_up, batch=1)
     for batch in (2, 1, 0):
         table.merge(ones, add_up, batch)
@@ -206,7 +207,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, ones, tmp_path):
 
 def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, ones, tmp_path):
     MergedTable.by_hash(spark, str(tmp_path), "counts", "id").upsert(ones, ["id"])
-    with session_settings(spark, {tables.BUCKETS: "7"}):
+    with session_settings(spark, {merged.BUCKETS: "7"}):
         table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
         table.upsert(ones, ["id"])
     assert rows_of(table.read(ones.schema)) == rows_of(ones)
