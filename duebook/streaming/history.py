@@ -1,6 +1,8 @@
 """What earlier batches brought, for streams that must combine a row with its neighbours in time."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +27,34 @@ class BatchHistory:
     def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Save a batch, in place of any earlier attempt at it.
 
-        Returns its rows, and the rows of earlier batches that lie within ``reach`` of the period that it covers.
+        Returns its rows, and rows of earlier batches that include all those within ``reach`` of any of its own.
         """
         placed = rows.withColumns({"month": month_of(self._time), "batch": F.lit(batch)})
         overwrite_partitions(placed, self._path, "month", "batch")
-        months = [name for name in Location(self._spark, self._path).children() if name.startswith("month=")]
-        candidates = [f"{self._path}/{month}/batch={batch}" for month in months]
+        months = self._month_folders()
+        candidates = [f"{folder}/batch={batch}" for folder in months.values()]
         written = [path for path in candidates if Location(self._spark, path).exists()]
         if not written:
             return rows, rows
 
         reader = self._spark.read.schema(rows.schema).option("basePath", self._path)
-        new = reader.parquet(*written).select(*rows.columns)
-        first, last = new.agg(F.min(self._time), F.max(self._time)).first()
-        since, until = first - self._reach, last + self._reach
-        near = [month for month in months if f"month={since:%Y-%m}-01" <= month <= f"month={until:%Y-%m}-01"]
-        stored = reader.parquet(*[f"{self._path}/{month}" for month in near])
-        return new, stored.where((F.col("batch") < batch) & in_period(self._time, since, until)).select(*rows.columns)
+        new = reader.parquet(*written)
+        # One period per month, so that a single stray time does not pull in everything between it and the rest.
+        spans = new.groupBy("month").agg(F.min(self._time), F.max(self._time)).collect()
+        periods = [self._widened(first, last) for _, first, last in spans]
+        near = [
+            folder
+            for month, folder in months.items()
+            if any(since.date().replace(day=1) <= month <= until.date() for since, until in periods)
+        ]
+        in_reach = reduce(or_, [in_period(self._time, *period) for period in periods])
+        earlier = reader.parquet(*near).where((F.col("batch") < batch) & in_reach)
+        return new.select(*rows.columns), earlier.select(*rows.columns)
+
+    def _month_folders(self) -> dict[date, str]:
+        names = [name for name in Location(self._spark, self._path).children() if name.startswith("month=")]
+        return {date.fromisoformat(name.removeprefix("month=")): f"{self._path}/{name}" for name in names}
+
+    def _widened(self, first: datetime, last: datetime) -> tuple[datetime, datetime]:
+        """A period with ``reach`` added at both ends, as far as the calendar goes."""
+        return first - min(self._reach, first - datetime.min), last + min(self._reach, datetime.max - last)

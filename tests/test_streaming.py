@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duebook import jobs
 from duebook.streaming.feeds import open_feed, read_feed
 from duebook.streaming.funnel import keep_application_funnel
+from duebook.streaming.history import BatchHistory
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, only_row, rows_of, write_rows, write_source
 
@@ -98,6 +99,16 @@ def test_a_late_application_finds_its_decision_in_the_next_month(spark, tmp_path
     assert pairs_after("decision_log", check) == [(1, 9, 600)]
 
 
+def test_a_batch_reads_only_the_months_near_its_rows_even_if_one_has_a_stray_time(spark, tmp_path):
+    history = BatchHistory(spark, str(tmp_path), "at", reach=timedelta(hours=1))
+    month_starts = [datetime(2018, month, 1) for month in range(1, 13)]
+    history.add(spark.createDataFrame(zip(month_starts), "at timestamp_ntz"), batch=0)
+    times = [datetime(2018, 2, 28, 23), datetime(9999, 12, 31, 23, 59, 59)]
+    new, earlier = history.add(spark.createDataFrame(zip(times), "at timestamp_ntz"), batch=1)
+    assert (rows_of(new), rows_of(earlier)) == (list(zip(times)), [(datetime(2018, 3, 1),)])
+    assert {file.split("month=")[1][:7] for file in earlier.inputFiles()} == {"2018-02", "2018-03", "9999-12"}
+
+
 def test_a_file_that_was_held_up_for_a_year_is_still_read(spark, tmp_path, deliver):
     def applications():
         funnel = jobs.stream_application_funnel(spark, str(tmp_path), output=f"{tmp_path}/output", batches=0)
