@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import day_of
 from duebook.operators.decisions import unpack_features
-from duebook.operators.joins import count_copies
+from duebook.operators.joins import count_copies, fits_broadcast
 from duebook.sources.merged import MergedTable
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import DailyTable, load_folder, output_folder
@@ -73,6 +73,9 @@ def decision_features(
 
 def _by_day(decisions: DataFrame) -> DataFrame:
     """Arrange rows for a write by day: a large day is split over many tasks, and a small one stays in one file."""
+    if fits_broadcast(decisions):
+        # Opening the files is then the whole cost, and rebalancing by size would leave all of it to one task.
+        return decisions.repartition(decisions.sparkSession.sparkContext.defaultParallelism, "log_date")
     return decisions.hint("rebalance", "log_date")
 
 
