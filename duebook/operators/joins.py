@@ -7,7 +7,7 @@ everywhere else.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.duebook.hotKeyRows"
@@ -41,29 +41,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys worth splitting, with their number of ``_slices``, as a broadcast of bounded size.
+    """The keys of ``rows`` that are worth splitting, with their number of ``_slices``."""
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+
+def hot_among(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``hot_keys`` from one row per key with its ``size``, as a broadcast of bounded size.
 
     Only the largest ``_MAX_HOT_KEYS`` are listed. Any other key holds too small a share of the rows to hold a stage
     up, and is processed whole, with the same result.
     """
-    slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > slice_rows)
-    largest = sizes.orderBy(F.desc("_rows"), *keys).limit(_MAX_HOT_KEYS)
-    slices = F.least(F.ceil(F.col("_rows") / slice_rows), F.lit(_MAX_SLICES))
+    slice_rows = hot_key_rows(sizes.sparkSession)
+    largest = sizes.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(_MAX_HOT_KEYS)
+    slices = F.least(F.ceil(F.col(size) / slice_rows), F.lit(_MAX_SLICES))
     return F.broadcast(largest.select(*keys, slices.alias("_slices")))
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for an inner, left or semi join in which ``rows`` may have hot keys.
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join in which ``rows`` may have hot keys.
 
     A lookup that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over slices and only
     that key's lookup rows are copied to each slice.
+
+    Finding the hot keys reads ``rows`` again. Where that is costly, pass ``hot``: the ``hot_keys`` of a cheaper table
+    with the same skew. They affect the balance of the tasks and never the result.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so such rows can go to any slice.
     choices = F.when(any_null(keys), _MAX_SLICES).otherwise(slices)
