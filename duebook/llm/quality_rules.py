@@ -95,7 +95,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     )
     measurements = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": count_of(text, r"[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
@@ -164,22 +164,38 @@ def _total(measure: str, condition: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    def repeated_starts(ordered: Column) -> Column:
-        def has_equal_neighbour(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    """Hashes single out the windows that may repeat, which are few in most texts. Only those are compared as text."""
 
-        return F.sort_array(F.filter(ordered, has_equal_neighbour)["start"])
+    def window_hash(start: Column) -> Column:
+        return F.hash(*[F.get(words, start + offset) for offset in range(_WINDOW_WORDS)])
+
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered_words(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        # Most texts repeat no window, which a hash set shows without the sort.
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, bind(bind(F.sort_array(placed), repeated_starts), covered_words)).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    all_windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS)))
-    return F.when(F.size(words) > _WINDOW_WORDS, bind(all_windows, count)).otherwise(0)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW_WORDS)))
+
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed.cast("long"), 32) + start)
+        suspects = F.transform(_repeated(keys, lambda key: F.shiftright(key, 32)), spelt_out)
+        starts = F.sort_array(_repeated(suspects, lambda suspect: suspect["window"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bind(starts, covered_words)).otherwise(0)
+
+    all_hashes = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_hash)
+    return F.when(F.size(words) > _WINDOW_WORDS, bind(all_hashes, count)).otherwise(0)
+
+
+def _repeated(entries: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The entries whose value another one has as well. Entries must sort by their values."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def is_repeated(entry: Column, place: Column) -> Column:
+            before, after = (value_of(F.get(ordered, place + step)) for step in (-1, 1))
+            return (value_of(entry) == before) | (value_of(entry) == after)
+
+        return F.filter(ordered, is_repeated)
+
+    return bind(F.sort_array(entries), with_equal_neighbour)

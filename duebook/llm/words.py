@@ -1,5 +1,6 @@
 """Words of many texts at once, as NumPy arrays over Arrow's buffers. These helpers run inside tasks."""
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -19,8 +20,8 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Byte tables that lower-case A-Z and turn whatever separates words into a space.
 _BY_WHITE_SPACE = bytes(_SPACE if 9 <= byte <= 13 else byte for byte in range(256)).lower()
 _BY_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
-# A character of a script without spaces, which is a word by itself, or a separator beyond ASCII.
-_WIDE_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pN\pM\x00-\x7f]"
+# Scripts without spaces, in which each character counts as a word.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -46,11 +47,8 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 class Words:
     """The words of several texts, end to end. Text ``i`` owns words ``bounds[i]:bounds[i + 1]``; a null has none."""
 
-    def __init__(self, texts: pa.Array, table: bytes):
-        empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-        closed = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(empty), empty, space)
-        offsets = np.frombuffer(closed.buffers()[1], np.int64, len(closed) + 1)
-        self._bytes = closed.buffers()[2][: offsets[-1]].to_pybytes().translate(table) + b" " * 8
+    def __init__(self, spaced: bytes, offsets: np.ndarray):
+        self._bytes = spaced + b" " * 8
         edges = np.flatnonzero(np.diff(np.frombuffer(self._bytes, np.uint8) != _SPACE, prepend=False))
         self._starts = edges[::2].copy()
         self.lengths = edges[1::2] - self._starts
@@ -60,13 +58,13 @@ class Words:
     @classmethod
     def spaced(cls, texts: pa.Array) -> "Words":
         """Whatever stands between ASCII white space, with A-Z in lower case."""
-        return cls(texts, _BY_WHITE_SPACE)
+        return cls(*_joined(texts, _BY_WHITE_SPACE))
 
     @classmethod
     def plain(cls, texts: pa.Array) -> "Words":
         """Runs of letters and digits of any script, without regard to case or punctuation."""
         folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-        return cls(pc.replace_substring_regex(folded, _WIDE_BREAK, r" \1 "), _BY_PUNCTUATION)
+        return cls(*_space_wide_characters(*_joined(folded, _BY_PUNCTUATION)))
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -86,7 +84,8 @@ class Words:
             hashes[longer] = absorb(hashes[longer], self._starts[longer] + done, lengths[longer] - done)
             longer = longer[lengths[longer] > done + 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self._bytes[self._starts[word] : self._starts[word] + lengths[word]])
+            start = self._starts[word]
+            hashes[word] = xxhash.xxh3_64_intdigest(self._bytes[start : start + lengths[word]])
         return hashes
 
     def shingle_sets(self, width: int) -> list[np.ndarray]:
@@ -106,6 +105,32 @@ class Words:
         return sets
 
 
+def _joined(texts: pa.Array, table: bytes) -> tuple[bytes, np.ndarray]:
+    """The texts' bytes through ``table``, with a space after each text, and the offsets between the texts."""
+    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    closed = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(empty), empty, space)
+    offsets = np.frombuffer(closed.buffers()[1], np.int64, len(closed) + 1)
+    return closed.buffers()[2][: offsets[-1]].to_pybytes().translate(table), offsets
+
+
+def _space_wide_characters(content: bytes, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Beyond ASCII, blank what is no letter, digit or mark, and set characters of unspaced scripts apart."""
+    data = np.frombuffer(content + b"   ", np.uint8).copy()
+    leads = np.flatnonzero(data >= 0xC2)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    fours = np.ndarray(len(content), "<u4", data, strides=(1,))
+    distinct, which = np.unique(fours[leads] & _LOW_BYTES[widths], return_inverse=True)
+    characters = [code.to_bytes(4, "little").decode(errors="replace")[0] for code in distinct.tolist()]
+    blank = np.array([unicodedata.category(one)[0] not in "LNM" for one in characters], bool)[which]
+    apart = np.array([unicodedata.name(one, "").startswith(_UNSPACED_SCRIPTS) for one in characters], bool)[which]
+    for byte in range(4):
+        data[leads[blank & (widths > byte)] + byte] = _SPACE
+    if not apart.any():
+        return data.tobytes(), offsets
+    gaps = np.union1d(leads[apart], leads[apart] + widths[apart])
+    return np.insert(data, gaps, _SPACE).tobytes(), offsets + np.searchsorted(gaps, offsets)
+
+
 class HashIndex:
     """Finds values among a fixed list of 64-bit hashes, quickly when most of them are absent."""
 
