@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -15,13 +15,17 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def qualified(self) -> str:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
-    def modified(self) -> int:
-        """The time of the last change, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def version(self) -> tuple[int, int]:
+        """A file's size and the time of its last change."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
 
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
@@ -29,6 +33,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def names_matching(self, pattern: str) -> list[str]:
+        """Names of the entries that a glob finds, starting from this folder."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._path.suffix(f"/{pattern}")) or []]
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._files.createNewFile(self._path)
@@ -42,4 +50,14 @@ class NewFolder(Location):
         super().__init__(spark, self.path)
 
     def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind a table, without fetching their names."""
+    return len(rows._jdf.inputFiles())

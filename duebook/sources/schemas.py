@@ -1,4 +1,4 @@
-"""Declared columns and assumed keys of the eleven source tables.
+"""Declared columns and assumed keys of the lender's eleven source tables, and the columns of the bureau's.
 
 Money is in cents and times are wall-clock times without a zone. The keys are what the business intends, not what
 the data guarantees: any of them may repeat, and jobs must not rely on them.
@@ -105,6 +105,7 @@ SCHEMAS = {
         scene=_INT,
         payload=_TEXT,
     ),
+    "bureau_outcomes": _columns(user_id=_ID, reported_on=_DAY, other_loans=_INT, worst_dpd=_INT),
 }
 
 ASSUMED_KEYS = {

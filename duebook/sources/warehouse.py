@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.files import Location
+from duebook.sources.footers import check_stored_table
 from duebook.sources.schemas import SCHEMAS, require_schema
 
 Source = str | Mapping[str, str | DataFrame]
@@ -54,15 +53,6 @@ class Warehouse:
             return rows.to(declared)
         path = table_path(self._source, table)
         rows = self._spark.read.schema(declared).parquet(path)
-        _check_stored_schema(self._spark, table, path, Location(self._spark, path).modified())
+        check_stored_table(self._spark, table, path)
         # A partition column comes last, wherever it was declared.
         return rows if rows.columns == declared.names else rows.select(*declared.names)
-
-
-@lru_cache(maxsize=256)
-def _check_stored_schema(spark: SparkSession, table: str, path: str, modified: int) -> None:
-    """Check what the files hold, since a read with the declared schema would fill a missing column with nulls.
-
-    That takes a listing and a Spark job, so a table that has passed is checked again only once it is ``modified``.
-    """
-    require_schema(table, spark.read.parquet(path).schema)

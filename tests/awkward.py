@@ -175,4 +175,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             scene=one_of([231010, 231050, 231050, 231050]),
             payload=text,
         ),
+        "bureau_outcomes": table(
+            80, ["user_id"], user_id=user, reported_on=day, other_loans=one_of([0, 1, 3]), worst_dpd=dpd
+        ),
     }
