@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Jobs use a plain join where both sides have been reduced to a bounded number of rows per key, and ``join_skewed``
-everywhere else.
+Jobs use a plain join where both sides have been reduced to a bounded number of rows per key, ``join_skewed``
+where one side has, and ``join_many_to_many`` where neither has.
 """
 
 from collections.abc import Iterable, Sequence
@@ -35,33 +35,42 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the ``broadcast_limit``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of ``rows`` that are worth splitting, with their number of ``_slices``."""
-    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> DataFrame:
+    """The keys with more than ``slice_rows``, by default ``HOT_KEY_ROWS``, and their number of ``_slices``."""
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows", slice_rows)
 
 
-def hot_among(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def hot_among(sizes: DataFrame, keys: Sequence[str], size: str, slice_rows: int | None = None) -> DataFrame:
     """``hot_keys`` from one row per key with its ``size``, as a broadcast of bounded size.
 
     Only the largest ``_MAX_HOT_KEYS`` are listed. Any other key holds too small a share of the rows to hold a stage
     up, and is processed whole, with the same result.
     """
-    slice_rows = hot_key_rows(sizes.sparkSession)
+    slice_rows = slice_rows or int(sizes.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     largest = sizes.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(_MAX_HOT_KEYS)
-    slices = F.least(F.ceil(F.col(size) / slice_rows), F.lit(_MAX_SLICES))
+    slices = F.ceil(F.least(F.col(size) / slice_rows, F.lit(_MAX_SLICES)))
     return F.broadcast(largest.select(*keys, slices.alias("_slices")))
 
 
+def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``hot_keys`` of a join, by the pairs that they make or the rows that they bring, and their larger side."""
+    sides = [side.select(*keys, F.lit(side is left).alias("_is_left")) for side in (left, right)]
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    work = F.greatest(lefts.cast("double") * rights, lefts + rights)
+    sizes = stack(sides).dropna().groupBy(*keys).agg(work.alias("_work"), (lefts >= rights).alias("_left_is_larger"))
+    return hot_among(sizes, [*keys, "_left_is_larger"], "_work")
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
@@ -87,6 +96,30 @@ def join_skewed(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which either side may have hot keys: a broadcast of ``right`` if it fits, or ``join_spread``."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    return join_spread(left, right, keys, hot)
+
+
+def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
+    """An inner join that deals out the larger side of each of the ``hot_pairs`` and copies its smaller side."""
+    keys = list(keys)
+    hot = hot_pairs(left, right, keys) if hot is None else hot
+
+    def sliced(side: DataFrame, is_larger: Column) -> DataFrame:
+        slices = F.coalesce("_slices", F.lit(1))
+        own = F.when(is_larger, F.array(F.pmod(row_salt(side), slices))).otherwise(F.sequence(F.lit(0), slices - 1))
+        matchable = side.dropna(subset=keys).join(hot, keys, "left")
+        return matchable.select(*side.columns, own.alias("_slice")).withColumn("_slice", F.explode("_slice"))
+
+    left_is_larger = F.col("_left_is_larger")
+    return sliced(left, left_is_larger).join(sliced(right, ~left_is_larger), [*keys, "_slice"]).drop("_slice")
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with its number of copies.
 

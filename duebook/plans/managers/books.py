@@ -15,7 +15,7 @@ from duebook.functions.delinquency import reached
 from duebook.functions.numbers import in_units
 from duebook.operators.balances import repayment_totals
 from duebook.operators.customers import with_managers
-from duebook.operators.joins import fits_broadcast, join_skewed
+from duebook.operators.joins import fits_broadcast, join_many_to_many, join_skewed
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
@@ -77,7 +77,7 @@ def _overdue(
 ) -> DataFrame:
     assigned = tables["user_managers"].where(F.col("manager_id").isin(list(manager_ids)))
     grants = tables["credit_grants"].where(in_period("auth_at", since)).select("user_id")
-    accounts = _with_totals(join_skewed(grants, assigned, ["user_id"]), tables, keys, since, details)
+    accounts = _with_totals(join_many_to_many(grants, assigned, ["user_id"]), tables, keys, since, details)
     return accounts.where(reached(1)).select("manager_id", *details, *keys, "first_created_at", "dpd", *_AMOUNTS)
 
 
@@ -94,6 +94,6 @@ def _with_totals(
     if fits_broadcast(book.select("user_id")):
         instalments = instalments.join(F.broadcast(book.select("user_id")), "user_id", "left_semi")
     totals = repayment_totals(instalments, keys, since)
-    return join_skewed(
+    return join_many_to_many(
         totals.select(*keys, "first_created_at", "dpd", "settled_dpd", *in_units(*_AMOUNTS)), book, ["user_id"]
     )

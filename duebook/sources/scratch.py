@@ -34,14 +34,26 @@ def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 
 class ScratchTable:
-    """Rows written to a new shared folder, and read back from it as ``rows``."""
+    """Rows written to a new shared folder, and read back from it as ``rows``. It lasts until the application ends."""
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        self._folder = new_folder(spark, "scratch")
+        self._folder = new_folder(rows.sparkSession, "scratch")
+        self._reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        self._parts = 0
         _scope.get([]).append(self)
-        rows.write.parquet(self._folder.path)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.rows = self.append(rows)
+        self._folder.remove_on_exit()
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write further rows with the same columns, and read just those back."""
+        part = f"{self._folder.path}/{self._parts}"
+        self._parts += 1
+        rows.write.parquet(part)
+        return self._reader.parquet(part)
+
+    def with_appended(self) -> DataFrame:
+        """The first ``rows`` and all that were appended, as one scan."""
+        return self._reader.parquet(self._folder.path)
 
     def discard(self) -> None:
         """Remove the files that this object wrote, once nothing reads them any more."""

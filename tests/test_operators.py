@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from duebook.operators.graph import connected_groups, nearest_origins
-from duebook.operators.joins import fits_broadcast, hot_keys, join_skewed
+from duebook.operators.joins import fits_broadcast, hot_keys, join_many_to_many, join_skewed
 from duebook.operators.ranking import first_rows, rank_within, sort_evenly
 from duebook.operators.running import join_as_of, running_before
 from duebook.session import session_settings
@@ -24,7 +24,7 @@ def skewed(spark):
     return spark.range(3_000).select(key.alias("key"), "id", (F.col("id") * 7_919 % 400 - 200).alias("position"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, large_scale, skewed, how):
     entries = [(0, "a"), (0, "a"), (0, "b"), (4, "c"), (5, "d"), (None, "e")]
     lookup = spark.createDataFrame(entries, "key long, v string")
@@ -38,6 +38,15 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, large_scale
     assert max(tasks.values()) < 450
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_many_to_many_join_spreads_a_key_that_is_hot_on_either_side(spark, large_scale, skewed, hot_side):
+    few = spark.createDataFrame([(0, "a"), (0, "a"), (4, "c"), (5, "d"), (None, "e")], "key long, v string")
+    left, right = (few, skewed) if hot_side else (skewed, few)
+    joined = join_many_to_many(left, right, ["key"])
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 900
+
+
 def test_salted_join_separates_exact_copies(spark, large_scale):
     copies = spark.range(3_000, numPartitions=30).select((F.col("id") * 0).alias("key"))
     joined = join_skewed(copies, spark.range(5).withColumnRenamed("id", "key"), ["key"])
