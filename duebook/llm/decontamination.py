@@ -30,7 +30,7 @@ def benchmark_passages(
     index_bytes: int = 8 << 20,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` found in it: the ``edits``, ``first_word`` and ``end_word`` of the best fit.
+    """Per ``doc_id`` and ``item_id`` found in it: the ``edits``, ``first_word`` and ``end_word`` of the best fit.
 
     A passage counts if inserting, deleting or replacing at most ``edit_rate`` of the item's words gives it; case and
     punctuation are ignored. Every reported passage is verified exactly, and verbatim ones are never missed. Embeddings

@@ -97,7 +97,8 @@ class EditIndex:
                 around = origins[:, None] + np.arange(-slack, length + slack)
                 ends = counts[texts, None]
                 region = symbols[starts[texts, None] + np.where((around < 0) | (around > ends), ends, around)]
-                edits, first, last = closest_passages(self._symbols[self._starts[items, None] + np.arange(length)], region)
+                wanted = self._symbols[self._starts[items, None] + np.arange(length)]
+                edits, first, last = closest_passages(wanted, region)
                 span = np.clip((origins - slack)[:, None] + np.c_[first, last], 0, ends)
                 yield from np.c_[texts, items, edits, span][edits <= slack].tolist()
 
@@ -113,7 +114,7 @@ class _Walk:
         self._steps = draws % stride + stride * np.arange(_KEY_STEPS)
 
     def keys(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Walk from the ascending ``places``. Gives each walker's key, the sampled steps, and its place at each step."""
+        """Walk from the ascending ``places``. Gives the walkers' keys, the sampled steps and every step's places."""
         for coins, sampled_steps, factors in zip(self._coins, self._steps, self._factors):
             places = places[run_starts(places)]
             trail = np.empty((_BLOCK_STEPS + 1, len(places)), np.int64)

@@ -43,19 +43,26 @@ _CLUTTER_TAGS = frozenset(
 )
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad adbox ads adsbygoogle adsense adslot alert alertdialog aside complementary contentinfo copyright dialog
+    disclaimer discussion disqus foot gdpr login masthead modal pager pagination recommended replies reply respond
+    responses search share sharing side signup skip teaser toolbar topbar""".split()
+)
+# These also count inside a word, as in "mainmenu".
+_CLUTTER_STEMS = re.compile(
+    r"""advert | banner | breadcrumb | comment(?!ary) | consent | cookie | footer | menu | \bnav(?![ay]) | nav\b
+      | newsletter | notice | popup | promo | related | sidebar | social | sponsor | subscribe | widget""",
+    re.VERBOSE,
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 _TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ol": -3, "ul": -3}
 _CONTENT_POINTS = 25
+# A title with paragraphs right beside it is preferred to far more text without one, such as an unnamed thread.
+_WHOLE_ARTICLE_FACTOR = 10
 # A paragraph's points are divided by these for its parent, its grandparent and so on.
 _LEVEL_DIVISORS = (1, 2, 6, 9, 12)
 _FULL_PARAGRAPH_CHARS = 25
+_LONG_PARAGRAPH_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -107,10 +114,11 @@ class _Element:
         self.in_link = parent is not None and (parent.in_link or (tag == "a" and "href" in values))
         site_header = (tag == "header" or "header" in words) and not self.in_article and tag not in _HEADINGS
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        self.clutter = tag in _CLUTTER_TAGS or site_header or hidden or not words.isdisjoint(_CLUTTER_WORDS)
+        named_clutter = any(word in _CLUTTER_WORDS or _CLUTTER_STEMS.search(word) for word in words)
+        self.clutter = tag in _CLUTTER_TAGS or site_header or hidden or named_clutter
         self.muted = self.block is not self and (self.clutter or parent.muted)
         self.links = int(tag == "a")
-        self.chars = self.link_chars = self.points = 0
+        self.chars = self.link_chars = self.points = self.titles = self.long_paragraphs = 0
 
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -118,9 +126,13 @@ class _Element:
     def is_link_list(self) -> bool:
         return self.block is self and self.tag not in _PARAGRAPHS and self.links > 1 and self.link_density() > 0.6
 
+    def is_whole_article(self) -> bool:
+        return self.titles > 0 and self.long_paragraphs > 1
+
     def score(self) -> float:
         bonus = _TAG_POINTS.get(self.tag, 0) + _CONTENT_POINTS * self.named_content
-        return (self.points + bonus) * (1 - self.link_density())
+        factor = _WHOLE_ARTICLE_FACTOR if self.is_whole_article() else 1
+        return (self.points * factor + bonus) * (1 - self.link_density())
 
 
 class _Page:
@@ -167,6 +179,9 @@ class _Page:
             commas = text.count(",") + text.count("，")
             points = (1 + commas + min(len(text) / 100, 3)) * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
             ancestor = block.parent.block if block.tag in _PARAGRAPHS else block
+            if block.tag == "h1":
+                (ancestor.parent.block if ancestor.tag == "header" else ancestor).titles += 1
+            ancestor.long_paragraphs += block.tag == "p" and len(text) >= _LONG_PARAGRAPH_CHARS
             for divisor in _LEVEL_DIVISORS:
                 ancestor.points += points / divisor
                 if ancestor.parent is None:
@@ -223,7 +238,7 @@ class _Page:
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
     """The best container, widened to the article that it is a part of, and the siblings that continue it."""
-    needed = max(10, best.score() / 5)
+    needed, whole = max(10, best.score() / 5), best.is_whole_article()
     ancestor = best
     while ancestor is not None and ancestor.tag != "article":
         ancestor = ancestor.parent
@@ -236,8 +251,10 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
         alike = sibling.tag == best.tag and sibling.style_class == best.style_class
         if marked_as_article:
             return alike and sibling.points * (1 - sibling.link_density()) >= needed
+        if whole:
+            return sibling.link_density() < 0.35 and (sibling.named_content or (alike and bool(best.style_class)))
         if sibling.tag in _PROSE or (alike and best.style_class):
             return sibling.link_density() < 0.35
-        return sibling.score() >= needed
+        return sibling.score() >= needed or (sibling.titles > 0 and sibling.long_paragraphs > 0)
 
     return [best, *(other for other in elements if other.parent is best.parent and other.chars and continues(other))]

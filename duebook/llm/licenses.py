@@ -53,8 +53,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     """Per row: ``doc_id``, ``n_words``, the resolved ``detections``, all ``base_mentions``, ``labels`` and a ``score``.
 
     A detection has its ``first_word``, counted from 0, its ``end_word`` after the last, and the number, ``label`` and
-    ``confidence`` of its ``rule``. ``labels`` are the sorted distinct labels of both lists, and ``score`` is the highest
-    confidence in them, or 0.
+    ``confidence`` of its ``rule``. ``labels`` are the sorted distinct labels of both lists, and ``score`` is the
+    highest confidence in them, or 0.
 
     A null or empty text has no words and no detections. Rows are scanned one by one, repeated or not, in time linear in
     their length; other columns are ignored.

@@ -9,13 +9,15 @@ WITH RECURSIVE texts AS (
     SELECT DISTINCT doc_id,
            string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
                AS shingle
-    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM texts)
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT one.doc_id AS one_id, other.doc_id AS other_id
-    FROM (FROM shingles JOIN sizes USING (doc_id)) one JOIN (FROM shingles JOIN sizes USING (doc_id)) other USING (shingle)
+    FROM (FROM shingles JOIN sizes USING (doc_id)) one
+         JOIN (FROM shingles JOIN sizes USING (doc_id)) other USING (shingle)
     GROUP BY one_id, other_id, one.n_shingles, other.n_shingles
     HAVING 100 * count(*) >= 85 * (one.n_shingles + other.n_shingles - count(*))
 ), reachable(doc_id, other_id) AS (

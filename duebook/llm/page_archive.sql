@@ -1,5 +1,6 @@
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex, min(page_id) OVER (PARTITION BY payload) AS first_id
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+           min(page_id) OVER (PARTITION BY payload) AS first_id
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole of its table in a folder of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+"""Each operator applied to a whole table, in a folder of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

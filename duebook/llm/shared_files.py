@@ -32,8 +32,13 @@ def whole_file(path: str) -> Iterator[pa.NativeFile]:
     folder, _, name = inner.rpartition("/")
     attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = files.open_output_stream(attempt, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(attempt)
+        raise
     files.move(attempt, inner)
 
 

@@ -58,7 +58,7 @@ def url_section(url: Column) -> Column:
 def score_quality(
     documents: DataFrame, labels: DataFrame, host: Column, path: Column, max_labelled: int = 50_000
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``score``, the probability that it is good, the ``text_score`` and the ``site_prior`` behind it.
+    """Per row: ``doc_id``, ``score`` (the probability that it is good), ``text_score`` and ``site_prior``.
 
     The classifier learns from at most ``max_labelled`` documents that ``labels.quality`` marks 0 or 1. Site shares
     come from all documents. For web pages, ``url_host`` and ``url_section`` give ``host`` and ``path``.

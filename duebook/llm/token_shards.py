@@ -9,7 +9,6 @@ each slot holds; and ``manifest.json``, which is written last.
 """
 
 import json
-import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby

@@ -72,7 +72,8 @@ def _from_json(content: bytes) -> Encoder:
     end_id = tokenizer.token_to_id(_END_OF_TEXT)
     if end_id is None:
         raise ValueError(f"the vocabulary has no {_END_OF_TEXT} token")
-    return Encoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, end_id, tokenizer.get_vocab_size())
+    size = tokenizer.get_vocab_size()
+    return Encoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, end_id, size)
 
 
 def _from_pieces(content: bytes) -> Encoder:

@@ -1,14 +1,14 @@
 """Toxic passages as the maximal-scoring segments of a text.
 
 Each word scores its log-odds of standing in a toxic rather than a clean document. A few words score high and all others
-slightly below zero, so the segments whose sums are maximal (Ruzzo and Tompa, 1999) are where toxic words cluster, however
-long the text around them is. The best score in a clean text of ``n`` words follows an extreme-value law (Karlin and
-Altschul, 1990): for log-odds, segments of score ``s`` or more are expected ``K * n * exp(-s)`` times. That E-value says
-which passages are significant, and their combined evidence is calibrated into a probability.
+slightly below zero, so the segments whose sums are maximal (Ruzzo and Tompa, 1999) are where toxic words cluster,
+however long the text around them is. The best score in a clean text of ``n`` words follows an extreme-value law (Karlin
+and Altschul, 1990): for log-odds, segments of score ``s`` or more are expected ``K * n * exp(-s)`` times. That E-value
+says which passages are significant, and their combined evidence is calibrated into a probability.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from duebook.llm.words import HashIndex, Words, per_text, pieces, run_starts
 
 THRESHOLD = 0.3
 
+Counts = np.ndarray | Column
+
 # A word is looked up by its stems of so many bytes, then whole. The last form that the lexicon knows gives its score.
 _FORMS = (5, 7, None)
 # The G statistic at which a form's link with the label has a p-value of 0.0001.
@@ -64,7 +66,8 @@ class Lexicon:
         share = toxic_total / (toxic_total + clean_total)
         # Scores without one clean document, without one toxic document, and from all documents.
         variants = [(toxic, np.maximum(clean - 1, 0)), (toxic - 1, clean), (toxic, clean)]
-        self._scores = np.array([_log_odds(*v, share, prior, np.log) * _tells(*v, share, prior, np.log) for v in variants])
+        counts = (*np.swapaxes(variants, 0, 1), share, prior, np.log)
+        self._scores = _log_odds(*counts) * _tells(*counts)
         other_words = math.log((1 - toxic.sum() / toxic_total) / (1 - clean.sum() / clean_total))
         self.drift = min(other_words, -1e-3)
 
@@ -84,7 +87,7 @@ class Lexicon:
 
 
 class ToxicityModel:
-    """A lexicon, the ``rate`` K of its extreme-value law, and the calibration of the evidence of significant passages."""
+    """A lexicon, the ``rate`` K of its extreme-value law, and the calibration of its evidence."""
 
     def __init__(self, lexicon: Lexicon, rate: float, max_e_value: float, calibration: Logistic):
         self.lexicon = lexicon
@@ -168,17 +171,17 @@ def _word_forms(words: Words) -> Iterator[np.ndarray]:
     return (words.hashes(stem_bytes) + np.uint64(kind) for kind, stem_bytes in enumerate(_FORMS))
 
 
-def _log_odds(toxic, clean, share: float, prior: float, log):
+def _log_odds(toxic: Counts, clean: Counts, share: float, prior: float, log: Callable) -> Counts:
     """Posterior log-odds of counts, as arrays or columns. ``share`` is the toxic part of all counts."""
     return log((toxic / share + prior) / (clean / (1 - share) + prior))
 
 
-def _significance(toxic, clean, share: float, log):
+def _significance(toxic: Counts, clean: Counts, share: float, log: Callable) -> Counts:
     total = toxic + clean + 1e-9
     return 2 * (toxic * log(toxic / total / share + 1e-9) + clean * log(clean / total / (1 - share) + 1e-9))
 
 
-def _tells(toxic, clean, share: float, prior: float, log):
+def _tells(toxic: Counts, clean: Counts, share: float, prior: float, log: Callable) -> Counts:
     strong = _log_odds(toxic, clean, share, prior, log) >= _MIN_LOG_ODDS
     return strong & (_significance(toxic, clean, share, log) >= _MIN_SIGNIFICANCE)
 
@@ -210,7 +213,8 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen[label].append(ordered[run_starts(ordered)])
         for label in (True, False):
             forms, counts = np.unique(np.concatenate(seen.pop(label)), return_counts=True)
-            yield pa.record_batch({"form": forms.view(np.int64), "toxic": counts * label, "clean": counts * (not label)})
+            toxic = counts * label
+            yield pa.record_batch({"form": forms.view(np.int64), "toxic": toxic, "clean": counts - toxic})
 
 
 def _fit_lexicon(examples: DataFrame, max_forms: int, prior: float) -> Lexicon:

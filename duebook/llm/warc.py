@@ -57,10 +57,10 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = read_table(spark, folder, "payloads")
     damaged = F.raise_error(F.concat(F.lit("the archive has a damaged payload at "), F.hex("address")))
-    contents = stored.select(
-        "address", F.when(_address(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(damaged).alias("content")
-    ).withColumns(
-        {"content_bytes": F.octet_length("content").cast("long"), "content_sha1": _sha1_base32(F.col("content"))}
+    payload, content = F.col("payload"), F.col("content")
+    verified = F.when(_address(payload) == F.col("address"), payload).otherwise(damaged)
+    contents = stored.select("address", verified.alias("content")).withColumns(
+        {"content_bytes": F.octet_length(content).cast("long"), "content_sha1": _sha1_base32(content)}
     )
     joined = join_skewed(read_table(spark, folder, "heads"), contents, ["address"], "left")
     missing = F.raise_error(F.concat(F.lit("the archive has no payload at "), F.hex("address")))
@@ -87,8 +87,9 @@ def page_named_by(field: str) -> Column:
 
 def _write_archive(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Payloads are told apart by their bytes, so two that shared a digest would be noticed. The heads come last."""
+    addressed = payloads.distinct().withColumn("address", _address(F.col("payload")))
     with compact_writes(heads.sparkSession):
-        stored = replace_table(payloads.distinct().withColumn("address", _address(F.col("payload"))), folder, "payloads")
+        stored = replace_table(addressed, folder, "payloads")
         if not stored.groupBy("address").count().where(F.col("count") > 1).isEmpty():
             raise ValueError("two different payloads have the same SHA-256 digest")
         replace_table(heads, folder, "heads")

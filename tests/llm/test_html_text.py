@@ -19,6 +19,7 @@ TITLE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", [f"<p>{block}</p>" for block in BLO
 BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{sentences(n, 8)}</a>' for n in range(12)) + "</ul>"
 CHATTER = "".join(f"<div><p>{sentences(n, 120).replace('. ', ', ')}</p></div>" for n in range(9))
+FRAGMENTS = ["<a href>", *'< > / = " x &amp <p> </p> <b> </b> </a> <li> <td> </div> <div> <nav> <h1> <header>'.split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}</header>{BODY}
@@ -28,6 +29,10 @@ LAYOUTS = {
         <div class="postBody">{TITLE}{BODY}</div><div id="sideBar">{CHATTER}</div>
         <div class="comment-list">{CHATTER}</div></div>""",
     "unnamed divs": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div></div><div>{LINKS}</div><div>Imprint</div>",
+    "unnamed thread": f"""<div><h1>Site</h1><p>Its motto</p></div><p>{sentences(7, 30)}</p>
+        <div class="a1">{TITLE}{BODY}</div><div class="a2">{CHATTER}</div>""",
+    "names in one word": f"""<div class="topnav">Home</div>{TITLE}{BODY}<div id="commentlist">{CHATTER}</div>""",
+    "lead apart": f"<div>{TITLE}{PARAGRAPHS[0]}</div><div>{''.join(PARAGRAPHS[1:])}</div><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>Imprint</table>",
     "siblings": f"""<div>{TITLE}<div class="part">{"".join(PARAGRAPHS[:2])}</div><div class="ad">Buy, buy, buy</div>
         <div class="part">{PARAGRAPHS[2]}</div>{PARAGRAPHS[3]}<div>{LINKS}</div></div>""",
@@ -70,7 +75,7 @@ def test_hostile_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > / = \" x &amp <p> </p> <b> </b> <a href> </a> <li> <td> </div> <div> <nav>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))

@@ -74,7 +74,8 @@ def test_the_keyword_gate_loses_nothing_against_running_every_rule(spark):
 
 def test_a_very_long_text_of_license_names_is_scanned_to_its_end(spark):
     scanned = scan_licenses(documents_of(spark, ["under the GPL, MIT License. " * 20_000]))
-    assert rows_of(scanned.selectExpr("n_words", "size(detections)", "size(base_mentions)")) == [(100_000, 40_000, 20_000)]
+    sizes = scanned.selectExpr("n_words", "size(detections)", "size(base_mentions)")
+    assert rows_of(sizes) == [(100_000, 40_000, 20_000)]
 
 
 def test_repeated_rows_and_rows_without_an_id_are_scanned_one_by_one(spark):

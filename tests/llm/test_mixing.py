@@ -39,12 +39,17 @@ def test_a_budget_of_trillions_is_met_exactly_and_keeps_the_distribution_of_leng
 
 
 def test_a_capped_source_passes_its_excess_on_and_one_without_a_weight_gives_nothing(spark):
-    sizes = {"small": [10], "middle": [10] * 9, None: [10] * 50, "unweighted": [10] * 10}
-    rows = [(100 * n + place, None, None, name, size) for n, name in enumerate(sizes) for place, size in enumerate(sizes[name])]
+    sources = Counter({"small": 1, "middle": 9, None: 50, "unweighted": 10}).elements()
+    rows = [(n, None, None, source, 10) for n, source in enumerate(sources)]
     weights = spark.createDataFrame([("small", 5.0), ("middle", 1.0), (None, 1.0)], "source string, weight double")
     plan = plan_mix(frame_of(spark, "documents", rows), weights, F.col("n_chars"))
     totals = plan.groupBy("source", "target").agg(F.sum("taken"), F.max("copies"))
-    assert rows_of(totals) == [(None, 400.0, 400, 1), ("middle", 270.0, 270, 3), ("small", 30.0, 30, 3), ("unweighted", 0.0, 0, 0)]
+    assert rows_of(totals) == [
+        (None, 400.0, 400, 1),
+        ("middle", 270.0, 270, 3),
+        ("small", 30.0, 30, 3),
+        ("unweighted", 0.0, 0, 0),
+    ]
 
 
 def test_the_sample_mix_meets_every_target(spark, large_source):
@@ -67,7 +72,8 @@ def test_ties_are_broken_by_the_seed_alone_and_spread_over_tasks(spark, tied, la
         rows = rows_of(plan(tied, 0).select("doc_id", "copies", F.spark_partition_id()))
     assert max(Counter(task for *_, task in rows).values()) < 500
     chosen = [row[:2] for row in rows]
-    assert chosen == rows_of(plan(tied.repartition(5), 0), "doc_id", "copies") != rows_of(plan(tied, 1), "doc_id", "copies")
+    assert chosen == rows_of(plan(tied.repartition(5), 0), "doc_id", "copies")
+    assert chosen != rows_of(plan(tied, 1), "doc_id", "copies")
 
 
 def test_the_mix_repeats_whole_rows_as_planned_whatever_they_hold(spark):

@@ -60,7 +60,8 @@ def test_repeated_words_equal_a_count_of_all_windows(spark):
 
 def test_each_rule_sets_its_own_bit_and_clean_prose_none(spark):
     assert list(SPOILT) == list(RULES)
-    *spoilt, clean = apply_policy(rule_ledger(documents_of(spark, [*SPOILT.values(), CLEAN]))).orderBy("doc_id").collect()
+    verdicts = apply_policy(rule_ledger(documents_of(spark, [*SPOILT.values(), CLEAN])))
+    *spoilt, clean = verdicts.orderBy("doc_id").collect()
     for bit, (rule, row) in enumerate(zip(RULES, spoilt)):
         assert row.failures >> bit & 1 and rule in row.failed_rules.split(","), rule
     assert (clean.failures, clean.kept, clean.policy) == (0, True, "standard-1")

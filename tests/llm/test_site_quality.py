@@ -21,8 +21,8 @@ def simulated_web(site_effect):
     leaning = site_effect * (np.r_[0, rng.normal(0, 1.5, 199)][hosts] + rng.normal(size=(200, 5))[hosts, paths])
     good = rng.random(len(hosts)) < 1 / (1 + np.exp(-leaning))
     log_odds = 1.5 * (rng.normal(size=len(hosts)) + 1.5 * good - 0.75)
-    columns = {"doc_id": np.arange(len(hosts)), "host": hosts.astype(str), "path": paths.astype(str), "log_odds": log_odds}
-    return pa.table(columns), good
+    sites = {"host": hosts.astype(str), "path": paths.astype(str)}
+    return pa.table({"doc_id": np.arange(len(hosts)), **sites, "log_odds": log_odds}), good
 
 
 def test_sites_improve_a_weak_classifier(spark, large_scale):
@@ -71,7 +71,7 @@ def test_the_classifier_recovers_known_coefficients_and_survives_separable_label
 def test_urls_give_hosts_and_sections(spark):
     urls = ["HTTPS://user@WWW.Example.org:80/en/7?x=/y/", "http://m.example.org/top", "not a url", None]
     sites = spark.createDataFrame(zip(urls), "url string").select(url_host(F.col("url")), url_section(F.col("url")))
-    assert [tuple(row) for row in sites.collect()] == [("example.org", "en"), ("example.org", ""), (None, ""), (None, None)]
+    assert rows_of(sites) == [(None, None), (None, ""), ("example.org", ""), ("example.org", "en")]
 
 
 def test_without_labels_every_row_gets_the_default_score(spark):

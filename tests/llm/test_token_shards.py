@@ -99,4 +99,4 @@ def test_a_task_that_is_lost_while_writing_leaves_the_finished_file_alone(tmp_pa
     with pytest.raises(Stop), whole_file(f"{tmp_path}/shard.bin") as stream:
         stream.write(b"ha")
         raise Stop
-    assert [file.read_bytes() for file in tmp_path.glob("*.bin")] == [b"whole"]
+    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"whole"]

@@ -46,7 +46,8 @@ def model(spark):
     """A third of the examples are copies of one toxic text."""
     texts = [insulting(n, 150) if n % 8 == 0 else prose(n, 150, vocabulary=10**6) for n in range(400)]
     labels = [(n, None, int(n % 8 == 0 or n >= 400)) for n in range(600)]
-    return fit_toxicity(documents_of(spark, map(" ".join, texts + texts[:1] * 200)), frame_of(spark, "labels", labels * 2))
+    documents = documents_of(spark, map(" ".join, texts + texts[:1] * 200))
+    return fit_toxicity(documents, frame_of(spark, "labels", labels * 2))
 
 
 def test_every_passage_of_a_very_long_text_is_found_where_it_stands(spark, model):
@@ -70,7 +71,8 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark, model)
 
 def test_only_toxic_rows_are_dropped_and_the_rest_keep_their_columns(spark, model):
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
-    documents = frame_of(spark, "documents", [*clean, *[(doc_id, " ".join(insulting(999, 80))) for doc_id in (3, None)]])
+    toxic = " ".join(insulting(999, 80))
+    documents = frame_of(spark, "documents", [*clean, (3, toxic), (None, toxic)])
     assert rows_of(drop_toxic(documents, model)) == rows_of(frame_of(spark, "documents", clean))
 
 
