@@ -1,5 +1,6 @@
 """Tables that are kept from the raw decision log. Any range of log days can be loaded again safely."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import day_of
 from duebook.operators.decisions import unpack_features
-from duebook.operators.joins import count_copies, fits_broadcast
-from duebook.sources.merged import MergedTable
+from duebook.operators.joins import count_copies, hot_keys
 from duebook.sources.scratch import materialize
 from duebook.sources.tables import DailyTable, load_folder, output_folder
 from duebook.sources.warehouse import Source, Warehouse
 
 ACCEPTED = "accepted"
 
+_FILE_ROWS = 500_000
+
 
 def decision_log_ingest(
     spark: SparkSession,
@@ -31,21 +33,19 @@ def decision_log_ingest(
     """
     raw = Warehouse(spark, source).decisions(start, end)
     folder = load_folder(spark, output, source)
-    decisions = count_copies(raw).withColumn("verdict", _verdict()).persist()
-    try:
-        counts = decisions.groupBy("log_date", "verdict").agg(
-            F.count("*").alias("decisions"),
-            F.sum(F.col("copies") - 1).alias("copies_dropped"),
-            F.count_if(day_of("decided_at") < F.col("log_date")).alias("late_decisions"),
-        )
-        is_accepted = F.col("verdict") == ACCEPTED
-        accepted = _by_day(decisions.where(is_accepted).select(*raw.columns))
-        DailyTable(spark, folder, "decision_log", "log_date").replace_days(accepted)
-        quarantine = MergedTable.by_month(spark, folder, "decision_quarantine", "log_date")
-        quarantine.upsert(decisions.where(~is_accepted).drop("copies"), ["decision_id"])
-        return materialize(counts)
-    finally:
-        decisions.unpersist()
+    judged = raw.withColumn("verdict", _verdict())
+    is_accepted, once_by_day = F.col("verdict") == ACCEPTED, day_arranger(raw)
+    accepted = once_by_day(judged.where(is_accepted).drop("verdict"))
+    DailyTable(spark, folder, "decision_log", "log_date").replace_days(accepted)
+    DailyTable(spark, folder, "decision_quarantine", "log_date").replace_days(once_by_day(judged.where(~is_accepted)))
+
+    is_late = (day_of("decided_at") < F.col("log_date")).alias("is_late")
+    decisions = count_copies(judged.select("decision_id", "log_date", "verdict", is_late))
+    return decisions.groupBy("log_date", "verdict").agg(
+        F.count("*").alias("decisions"),
+        F.sum(F.col("copies") - 1).alias("copies_dropped"),
+        F.count_if("is_late").alias("late_decisions"),
+    )
 
 
 def decision_features(
@@ -60,9 +60,9 @@ def decision_features(
 
     A feature that a payload gives twice keeps its first value. Returns the whole saved table.
     """
-    decisions = _by_day(Warehouse(spark, source).decisions(start, end).drop("decided_at").distinct())
+    raw = Warehouse(spark, source).decisions(start, end).drop("decided_at")
     features = (
-        unpack_features(decisions)
+        unpack_features(day_arranger(raw)(raw))
         .select("decision_id", "feature", "user_id", "log_date", "scene", "token")
         .withColumn("int_value", F.when(F.col("token").rlike("^-?[0-9]{1,9}$"), F.col("token").cast("int")))
     )
@@ -71,12 +71,23 @@ def decision_features(
     return table.read(features.schema)
 
 
-def _by_day(decisions: DataFrame) -> DataFrame:
-    """Arrange rows for a write by day: a large day is split over many tasks, and a small one stays in one file."""
-    if fits_broadcast(decisions):
-        # Opening the files is then the whole cost, and rebalancing by size would leave all of it to one task.
-        return decisions.repartition(decisions.sparkSession.sparkContext.defaultParallelism, "log_date")
-    return decisions.hint("rebalance", "log_date")
+def day_arranger(log: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops the copies among rows of ``log`` and arranges the rest for a write by day, in one shuffle.
+
+    A large day is cut into slices by decision id, so the copies of a decision meet in the task that writes it. Only a
+    decision with very many copies, as the id column alone shows, is reduced to one row beforehand.
+    """
+    large_days = F.broadcast(materialize(hot_keys(log, ["log_date"], _FILE_ROWS)))
+    flooded = F.broadcast(materialize(hot_keys(log, ["decision_id"])))
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        tamed = rows.join(flooded, "decision_id", "left_semi").distinct()
+        decisions = rows.join(flooded, "decision_id", "left_anti").unionByName(tamed)
+        own_slice = F.pmod(F.xxhash64("decision_id"), F.coalesce("_slices", F.lit(1))).alias("_slice")
+        sliced = decisions.join(large_days, "log_date", "left").select(*rows.columns, own_slice)
+        return sliced.repartition("log_date", "_slice").distinct().drop("_slice")
+
+    return arrange
 
 
 def _verdict() -> Column:

@@ -21,7 +21,7 @@ def load_snapshot_days(spark: SparkSession, deliveries: Sequence[DataFrame], fol
     """Load deliveries of whole days into the day-partitioned ``loan_snapshots`` of ``folder``; return the table."""
     table = DailyTable(spark, folder, "loan_snapshots", "snapshot_date")
     for delivery in deliveries:
-        table.replace_days(delivery)
+        table.replace_days(delivery.hint("rebalance", "snapshot_date"))
     return table.read(SCHEMAS["loan_snapshots"])
 
 
@@ -52,15 +52,20 @@ def snapshot_daily_load(
     return loans.join(saved.groupBy(day).agg(F.count_distinct("user_id").alias("users"), *sums), "snapshot_date")
 
 
+def loan_state_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = "order_id long, user_id long, first_seen_on date, last_seen_on date, outstanding_cents long, dpd int"
+    return MergedTable(spark, f"{folder}/loan_state", columns, _latest_states)
+
+
 def merge_loan_states(delivery: DataFrame, folder: str) -> DataFrame:
     """Merge any snapshot rows into the ``loan_state`` table of ``folder``; return the table.
 
     The newest row of a loan wins wherever it comes from, so deliveries may be late, repeated or in any order.
     """
     seen = delivery.withColumns({"first_seen_on": F.col("snapshot_date"), "last_seen_on": F.col("snapshot_date")})
-    table = MergedTable.by_hash(delivery.sparkSession, folder, "loan_state", "order_id")
-    table.accumulate(seen, _latest_states)
-    return table.read(_latest_states(seen).schema)
+    table = loan_state_table(delivery.sparkSession, folder)
+    table.merge(seen.select("order_id", "first_seen_on", *_STATE))
+    return table.read()
 
 
 def loan_state_upsert(

@@ -1,98 +1,103 @@
-"""Saved tables that changes are merged into. A table has one writer at a time."""
+"""Saved tables that changes are merged into, at a cost that follows the changes rather than the table."""
 
-import uuid
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.functions.dates import in_period, month_of
 from duebook.sources.files import Location
-from duebook.sources.tables import overwrite_partitions, read_if_saved
-from duebook.sources.warehouse import table_path
+from duebook.sources.tables import no_rows
 
-BUCKETS = "spark.duebook.buckets"
-"""Session setting: the number of hash buckets of a new merged table. The default is one per core."""
+Fold = Callable[[DataFrame], DataFrame]
+"""Reduces rows to what they amount to together. It can be applied to its own results, in any grouping."""
+
+Period = tuple[datetime, datetime]
+
+FAN_IN = 8
+_MARKER = "_merged"
+
+
+def totals_by(*keys: str) -> Fold:
+    """The fold that adds up all other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*keys).columns])
 
 
 class MergedTable:
-    """A Parquet table that takes each change exactly once, rewriting only the partitions that it touches.
+    """A table kept as a few Parquet segments, whose rows are ``fold``-ed on reading. It has one writer at a time.
+
+    A merge writes its changes as one new segment. Segments are counted like the digits of a number in base
+    ``FAN_IN``: the merge that would fill a level instead folds it into one segment of the next. So a row is rewritten
+    once per level, and a million merges leave fewer than fifty segments.
+
+    A merge writes only to the place of a segment that is no longer read, and a marker then publishes it. A stop at any
+    moment therefore leaves the table as it was before the merge or after it.
 
-    The merged partitions are first written beside the table and then copied in. A stop before they are complete
-    leaves the table untouched; after that, the next merge finishes the copy before it does anything else.
+    With a ``time`` column, which is never null, segments are partitioned by its month and sorted by it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, partition_name: str, partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, fold: Fold = lambda rows: rows, time: str | None = None
+    ):
         self._spark = spark
-        self._path = table_path(folder, name)
-        self._incoming = f"{folder}/_merges/{name}/incoming"
-        self._staged = f"{folder}/_merges/{name}/staged"
-        self._applied = f"{folder}/_merges/{name}/applied"
-        self._partition_name = partition_name
-        self._partition = partition
-
-    @classmethod
-    def by_hash(cls, spark: SparkSession, folder: str, name: str, key: str) -> "MergedTable":
-        """Partitioned by a hash of ``key``. A table keeps the number of ``BUCKETS`` that it was created with."""
-        record = f"{folder}/_merges/{name}/buckets"
-        if not Location(spark, record).children():
-            wanted = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
-            Location(spark, f"{record}/{wanted}").touch()
-        (buckets,) = Location(spark, record).children()
-        return cls(spark, folder, name, "bucket", F.pmod(F.xxhash64(key), F.lit(int(buckets))))
-
-    @classmethod
-    def by_month(cls, spark: SparkSession, folder: str, name: str, day_column: str) -> "MergedTable":
-        """Partitioned by the month of a date that is never null, so that recent changes leave old months alone."""
-        return cls(spark, folder, name, "month", F.trunc(day_column, "month"))
-
-    def read(self, schema: StructType) -> DataFrame:
-        return read_if_saved(self._spark, self._path, schema)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their saved rows, changes)``.
-
-        ``changes`` has the table's columns, and ``combine`` must leave a row in every partition that had one.
-        A numbered ``batch`` that was merged before is skipped.
-        """
-        change_id = uuid.uuid4().hex if batch is None else str(batch)
-        # Written first, so that the changes are computed once and in full, as a stateful stream requires.
-        located = changes.withColumn(self._partition_name, self._partition)
-        located.write.mode("overwrite").parquet(self._incoming)
-        incoming = self._spark.read.schema(located.schema).parquet(self._incoming)
-        self._finish_staged_merge(incoming.schema)
-        touched = [row[0] for row in incoming.select(self._partition_name).distinct().collect()]
-        if not touched or self._marker(change_id).exists():
+        self._path = path
+        self._schema = StructType.fromDDL(columns)
+        self._fold = fold
+        self._time = time
+
+    def read(self, periods: Sequence[Period] | None = None) -> DataFrame:
+        """The table, or the fold of its rows with a ``time`` in ``periods``; only their months are listed."""
+        merges, _ = self._progress()
+        segments = self._segments(merges)
+        if periods is None:
+            return self._fold(self._scan(segments))
+        folders = [folder for segment in segments for folder in self._month_folders(segment, periods)]
+        inside = reduce(or_, [in_period(self._time, *period) for period in periods], F.lit(False))
+        return self._fold(self._scan(folders).where(inside))
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Add ``changes``, computing them exactly once. Batches come in order, and a repeated one is skipped."""
+        merges, last_batch = self._progress()
+        if batch is not None and batch <= last_batch:
+            # A stateful stream saves its state only if its batch is computed.
+            changes.write.format("noop").mode("overwrite").save()
             return
-        saved = self.read(incoming.schema).where(F.col(self._partition_name).isin(touched))
-        merged = combine(saved.drop(self._partition_name), incoming.drop(self._partition_name))
-        staged = merged.withColumn(self._partition_name, self._partition).hint("rebalance", self._partition_name)
-        staged.write.mode("overwrite").parquet(self._staged)
-        Location(self._spark, f"{self._staged}/_ready/{change_id}").touch()
-        self._finish_staged_merge(incoming.schema)
-
-    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Merge ``rows`` in by ``fold``, an aggregation to one row per key that can be applied to its own results."""
-        self.merge(fold(rows), lambda saved, new: fold(saved.unionByName(new)), batch)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, each replacing the saved row with its ``keys``. Null keys equal each other."""
-
-        def combine(saved: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.col(f"saved.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            return saved.alias("saved").join(new.alias("new"), same_key, "left_anti").unionByName(new)
-
-        self.merge(changes, combine)
-
-    def _marker(self, change_id: str) -> Location:
-        return Location(self._spark, f"{self._applied}/{change_id}")
-
-    def _finish_staged_merge(self, schema: StructType) -> None:
-        for change_id in Location(self._spark, f"{self._staged}/_ready").children():
-            marker = self._marker(change_id)
-            if not marker.exists():
-                staged = self._spark.read.schema(schema).parquet(self._staged)
-                overwrite_partitions(staged, self._path, self._partition_name)
-                marker.touch()
+        before, after = set(self._segments(merges)), set(self._segments(merges + 1))
+        (target,) = after - before
+        rows = self._fold(changes.to(self._schema).unionByName(self._scan(sorted(before - after))))
+        if self._time is None:
+            writer = rows.write
+        else:
+            by_month = rows.withColumn("month", month_of(self._time)).hint("rebalance", "month")
+            writer = by_month.sortWithinPartitions("month", self._time).write.partitionBy("month")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+        Location(self._spark, f"{target}/{_MARKER}_{merges + 1}_{last_batch if batch is None else batch}").touch()
+
+    def _progress(self) -> tuple[int, int]:
+        """The number of merges so far and the last batch among them."""
+        markers = Location(self._spark, self._path).names_matching(f"*/{_MARKER}_*")
+        return max((tuple(map(int, marker.split("_")[-2:])) for marker in markers), default=(0, -1))
+
+    def _segments(self, merges: int) -> list[str]:
+        segments, level = [], 0
+        while merges:
+            merges, filled = divmod(merges, FAN_IN)
+            segments += [f"{self._path}/segment-{level}-{place}" for place in range(filled)]
+            level += 1
+        return segments
+
+    def _month_folders(self, segment: str, periods: Sequence[Period]) -> list[str]:
+        def is_needed(month: date) -> bool:
+            return any(first.date().replace(day=1) <= month <= last.date() for first, last in periods)
+
+        names = Location(self._spark, segment).names_matching("month=*")
+        return [f"{segment}/{name}" for name in names if is_needed(date.fromisoformat(name.removeprefix("month=")))]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.session import session_settings
 from duebook.sources.files import Location
 from duebook.sources.scratch import new_folder
 from duebook.sources.warehouse import Source, table_path
@@ -55,10 +56,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_edition(rows: DataFrame, table: str, run_date: date) -> None:
+    """Make ``rows``, even none, the partition ``run_date`` of a catalog table, which is created when it is missing."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        layout = no_rows(spark, rows.schema).withColumn("run_date", F.lit(run_date))
+        layout.write.saveAsTable(table, format="parquet", partitionBy="run_date")
+    ordered = rows.select(*spark.table(table).drop("run_date").columns)
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION (run_date = '{run_date}') SELECT * FROM {{rows}}", rows=ordered)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def read_if_saved(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The given columns of a partitioned table, or no rows if nothing has been written to it yet."""
     if not Location(spark, path).exists():
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

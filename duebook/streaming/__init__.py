@@ -1,6 +1,7 @@
 """Saved tables kept up to date by Structured Streaming.
 
-Each table has two functions. ``keep_<table>`` takes streaming DataFrames from any source and starts the query.
+Each table has three functions. ``<table>_table`` opens it for reading, from any session.
+``keep_<table>`` takes streaming DataFrames from any source and starts the query.
 ``stream_<table>`` is the job: it feeds that query from the source tables, waits for it to catch up and returns the
 table. Run again with the same ``output`` folder, either resumes where it stopped and counts every row once.
 

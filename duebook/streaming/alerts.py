@@ -16,6 +16,12 @@ TABLE = "multi_lender_watch_list"
 TOP_BAND = codes.HIT_BANDS[-1]
 
 
+def watch_list_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = """user_id long, alerts long, first_alert_at timestamp_ntz, last_alert_at timestamp_ntz, peak_hits int,
+        latest_hits int, latest_decision_id long"""
+    return MergedTable(spark, f"{folder}/{TABLE}", columns, _one_per_customer)
+
+
 def keep_multi_lender_alerts(
     decisions: DataFrame, folder: str, every: str | None = None, min_hits: int = TOP_BAND
 ) -> LiveTable:
@@ -30,9 +36,9 @@ def keep_multi_lender_alerts(
         F.col("hits_12m").alias("latest_hits"),
         F.col("decision_id").alias("latest_decision_id"),
     )
-    table = MergedTable.by_hash(decisions.sparkSession, folder, TABLE, "user_id")
-    query = start(entries, lambda rows, batch: table.accumulate(rows, _one_per_customer, batch), folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(entries.schema).drop("latest_decision_id"))
+    table = watch_list_table(decisions.sparkSession, folder)
+    query = start(entries, table.merge, folder, TABLE, every)
+    return LiveTable(query, lambda: table.read().drop("latest_decision_id"))
 
 
 def stream_multi_lender_alerts(

@@ -5,7 +5,7 @@ into pieces instead: a customer's applications within one slot as long as the ga
 New pieces are then merged with the saved bursts and with the few earlier pieces that could still join them.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,17 +15,23 @@ from duebook.functions.numbers import floor_div
 from duebook.functions.rules import is_approved
 from duebook.operators.joins import stack
 from duebook.sources.merged import MergedTable
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
-from duebook.streaming.history import BatchHistory
+from duebook.streaming.history import periods_around
 from duebook.streaming.runner import LiveTable, start, state_folder
 
 TABLE = "application_bursts"
 
+_SPAN = "user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, applications long, approvals long"
 _BURST, _EARLIER_PIECE, _NEW_PIECE = range(3)
 
 
+def application_bursts_table(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, f"{folder}/{TABLE}", _SPAN, _latest_bursts, time="ended_at")
+
+
 def keep_application_bursts(
     applications: DataFrame,
     folder: str,
@@ -37,21 +43,20 @@ def keep_application_bursts(
     spark, gap = applications.sparkSession, timedelta(minutes=gap_minutes)
     dated = applications.where(F.isnotnull("user_id") & F.isnotnull("created_at"))
     dated = dated.select("user_id", "created_at", "state")
-    table = MergedTable.by_hash(spark, folder, TABLE, "user_id")
-    # A session that is not yet a burst is short, so all of it lies near any new piece that joins it.
-    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/pieces", "started_at", reach=min_applications * gap)
+    table = application_bursts_table(spark, folder)
+    history = MergedTable(spark, f"{state_folder(folder, TABLE)}/pieces", _SPAN, time="started_at")
 
     def merge(rows: DataFrame, batch: int) -> None:
-        pieces, earlier = history.add(_pieces(rows, gap), batch)
-
-        def combine(bursts: DataFrame, new: DataFrame) -> DataFrame:
-            nearby = earlier.join(new, "user_id", "left_semi")
-            return _sessions(bursts, nearby, new, gap).where(F.col("applications") >= min_applications)
+        with scratch_scope():
+            new = materialize(_pieces(rows, gap))
+            # A session that is not yet a burst is short, so all of it lies near any new piece that joins it.
+            periods = periods_around(new, "started_at", reach=max(min_applications, 2) * gap)
+            saved = table.read([(first, datetime.max) for first, _ in periods[:1]]), history.read(periods)
+            bursts, earlier = [spans.join(new, "user_id", "left_semi") for spans in saved]
+            table.merge(_sessions(bursts, earlier, new, gap).where(F.col("applications") >= min_applications), batch)
+            history.merge(new, batch)
 
-        table.merge(pieces, combine, batch)
-
-    query = start(dated, merge, folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(_pieces(dated, gap).schema))
+    return LiveTable(start(dated, merge, folder, TABLE, every), table.read)
 
 
 def stream_application_bursts(
@@ -81,7 +86,7 @@ def _pieces(applications: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _sessions(bursts: DataFrame, earlier: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge the spans that lie within ``gap`` of each other. An earlier piece inside a burst is already counted."""
+    """The sessions with a new piece: spans within ``gap`` of each other. A burst already counts the pieces in it."""
     kinds = {_BURST: bursts, _EARLIER_PIECE: earlier, _NEW_PIECE: new}
     spans = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
     timeline = Window.partitionBy("user_id").orderBy("started_at", "kind")
@@ -102,6 +107,15 @@ def _sessions(bursts: DataFrame, earlier: DataFrame, new: DataFrame, gap: timede
             F.max("ended_at").alias("ended_at"),
             F.sum("applications").alias("applications"),
             F.sum("approvals").alias("approvals"),
+            F.max("kind").alias("newest"),
         )
     )
-    return sessions.drop("session")
+    return sessions.where(F.col("newest") == _NEW_PIECE).drop("session", "newest")
+
+
+def _latest_bursts(bursts: DataFrame) -> DataFrame:
+    """A burst only ever grows, so each of its earlier versions lies within the latest."""
+    widest_first = Window.partitionBy("user_id").orderBy("started_at", F.desc("ended_at"), F.desc("applications"))
+    covered_until = F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    outdated = (F.col("ended_at") <= covered_until).eqNullSafe(True)
+    return bursts.withColumn("outdated", outdated).where(~F.col("outdated")).drop("outdated")

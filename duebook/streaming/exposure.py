@@ -14,6 +14,11 @@ TABLE = "customer_exposure"
 _LATEST = ("snapshot_date", "loan_rows", "dpd", "outstanding_cents")
 
 
+def customer_exposure_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = "user_id long, snapshot_date date, loan_rows long, dpd int, outstanding_cents long, worst_dpd int"
+    return MergedTable(spark, f"{folder}/{TABLE}", columns, _latest_exposure)
+
+
 def keep_customer_exposure(snapshots: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep ``customer_exposure`` up to date from a stream of snapshot rows.
 
@@ -24,9 +29,8 @@ def keep_customer_exposure(snapshots: DataFrame, folder: str, every: str | None
         .withColumns({"loan_rows": F.lit(1).cast("long"), "worst_dpd": F.col("dpd")})
         .select("user_id", *_LATEST, "worst_dpd")
     )
-    table = MergedTable.by_hash(snapshots.sparkSession, folder, TABLE, "user_id")
-    query = start(loans, lambda rows, batch: table.accumulate(rows, _latest_exposure, batch), folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(loans.schema))
+    table = customer_exposure_table(snapshots.sparkSession, folder)
+    return LiveTable(start(loans, table.merge, folder, TABLE, every), table.read)
 
 
 def stream_customer_exposure(

@@ -1,10 +1,14 @@
 """Source tables read as streams."""
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from duebook.sources.files import Location
+from duebook.sources.files import Location, file_count
+from duebook.sources.footers import check_stored_table
 from duebook.sources.schemas import SCHEMAS
 from duebook.sources.tables import MARK_SUCCESS
 from duebook.sources.warehouse import Source, Warehouse, table_path
@@ -12,35 +16,70 @@ from duebook.sources.warehouse import Source, Warehouse, table_path
 DEFAULT_BATCHES = 3
 
 
+class SourceChanged(ValueError):
+    """A stream was asked to resume from another source than the one that its checkpoint has read."""
+
+
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, with the declared schema of ``table``."""
-    # By default Spark ignores a file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
 
 
 def open_feed(spark: SparkSession, source: Source, table: str, folder: str, batches: int) -> DataFrame:
     """Stream a source table for the job that keeps its state in ``folder``.
 
-    With ``batches`` 0 the table is a folder that is still receiving files, and each run takes the new ones. Otherwise
-    it is finished history, replayed in about that many batches so that no single batch has to hold all of it.
+    A folder or catalog table is streamed where it lies, and every run takes all the files that are new. ``batches``
+    only limits a batch to that share of the files, or with 0 not at all, and may differ from run to run.
+
+    A table that is itself a file, or a batch DataFrame, cannot receive files. It is cut into ``batches`` files once,
+    and must hold the same rows on every later run. A run whose source is not the first run's raises ``SourceChanged``.
     """
-    if not batches:
-        return read_feed(spark, table, table_path(source, table))
+    feed = f"{folder}/feeds/{table}"
+    if isinstance(source, str):
+        path = table_path(source, table)
+        if not Location(spark, path).is_file():
+            files = file_count(spark.read.schema(SCHEMAS[table]).parquet(path))
+            if files:
+                check_stored_table(spark, table, path)
+            _bind(spark, feed, f"the folder {Location(spark, path).qualified()}")
+            return read_feed(spark, table, path, _share(files, batches))
+
     stored = Warehouse(spark, source)[table]
-    files = len(stored.inputFiles()) if isinstance(source, str) else 0
-    if files >= batches:
-        return read_feed(spark, table, table_path(source, table), files // batches)
-    path = f"{folder}/replay/{table}"
-    files = len(_split_into_files(stored, path, batches).inputFiles())
-    return read_feed(spark, table, path, max(files // batches, 1))
-
-
-def _split_into_files(stored: DataFrame, path: str, files: int) -> DataFrame:
-    """A batch is made of whole files, so a table with too few is copied into more, once."""
-    if not Location(stored.sparkSession, f"{path}/_SUCCESS").exists():
-        writer = stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / files))
+    if stored.isStreaming:
+        return stored
+    if isinstance(source, str) or not isinstance(source[table], str):
+        return _replay(stored, table, feed, batches)
+    _bind(spark, feed, f"the catalog table {source[table]}")
+    return _reader(spark, _share(file_count(stored), batches)).table(source[table]).to(SCHEMAS[table])
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _share(files: int, batches: int) -> int | None:
+    return max(files // batches, 1) if batches else None
+
+
+def _bind(spark: SparkSession, feed: str, origin: str) -> None:
+    """Note where a feed comes from, or refuse to go on if it came from elsewhere before."""
+    name = hashlib.sha256(origin.encode()).hexdigest()
+    if Location(spark, f"{feed}/origin").children() not in ([], [name]):
+        raise SourceChanged(
+            f"{feed} was not started from {origin}, so resuming would lose or repeat rows. "
+            "Use a new output folder, and deliver a table that grows as a folder of files."
+        )
+    Location(spark, f"{feed}/origin/{name}").touch()
+
+
+def _replay(stored: DataFrame, table: str, feed: str, batches: int) -> DataFrame:
+    spark, path = stored.sparkSession, f"{feed}/replay"
+    content = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(38,0)")
+    rows, checksum = stored.agg(F.count("*"), F.sum(content)).first()
+    _bind(spark, feed, f"{rows} fixed rows with the checksum {checksum}")
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        writer = stored.write.option("maxRecordsPerFile", math.ceil(rows / max(batches, 1)))
         writer.options(**MARK_SUCCESS).mode("overwrite").parquet(path)
-    return stored.sparkSession.read.schema(stored.schema).parquet(path)
+    return read_feed(spark, table, path, _share(file_count(spark.read.schema(stored.schema).parquet(path)), batches))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import day_of
 from duebook.functions.rules import asks_for_credit, is_approved, is_newly_approved
 from duebook.operators.joins import stack
-from duebook.sources.merged import MergedTable
+from duebook.sources.merged import MergedTable, totals_by
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source
 from duebook.streaming.dedupe import first_arrivals
@@ -18,6 +18,12 @@ TABLE = "application_funnel"
 _KEY = ("apply_date", "product_code", "channel")
 
 
+def application_funnel_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = """apply_date date, product_code int, channel int,
+        applications long, approvals long, credited long, applicants long"""
+    return MergedTable(spark, f"{folder}/{TABLE}", columns, totals_by(*_KEY))
+
+
 def keep_application_funnel(applications: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep ``application_funnel`` up to date from a stream of applications.
 
@@ -34,13 +40,8 @@ def keep_application_funnel(applications: DataFrame, folder: str, every: str | N
         "applicants": F.isnotnull("user_id"),
     }
     parts = events.select(*_KEY, *[test.eqNullSafe(True).cast("long").alias(name) for name, test in counted.items()])
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_KEY).agg(*[F.sum(name).alias(name) for name in counted])
-
-    table = MergedTable.by_month(applications.sparkSession, folder, TABLE, "apply_date")
-    query = start(parts, lambda rows, batch: table.accumulate(rows, add_up, batch), folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(parts.schema))
+    table = application_funnel_table(applications.sparkSession, folder)
+    return LiveTable(start(parts, table.merge, folder, TABLE, every), table.read)
 
 
 def stream_application_funnel(

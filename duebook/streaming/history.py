@@ -1,60 +1,24 @@
-"""What earlier batches brought, for streams that must combine a row with its neighbours in time."""
+"""For streams that must combine a row with its neighbours in time, however much earlier those arrived.
 
-from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import or_
+Such a stream keeps its rows in a ``MergedTable`` with a time column, and reads the ``periods_around`` each batch from
+it. It adds the batch to that history last, after its results, so that a batch that is run again never meets itself.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import in_period, month_of
-from duebook.sources.files import Location
-from duebook.sources.tables import overwrite_partitions
+from duebook.functions.dates import month_of
+from duebook.sources.merged import Period
 
 
-class BatchHistory:
-    """Every row of a stream, partitioned by the month of its ``time`` and by the batch that brought it.
+def periods_around(rows: DataFrame, time: str, reach: timedelta) -> list[Period]:
+    """Ascending periods that hold every moment within ``reach`` of a row, as far as the calendar goes.
 
-    A batch lists and reads only the months around its own rows, so its cost does not grow with the history.
+    There is one per month with rows, so that a single stray time does not pull in everything between it and the rest.
     """
-
-    def __init__(self, spark: SparkSession, path: str, time: str, reach: timedelta):
-        self._spark = spark
-        self._path = path
-        self._time = time
-        self._reach = reach
-
-    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Save a batch, in place of any earlier attempt at it.
-
-        Returns its rows, and rows of earlier batches that include all those within ``reach`` of any of its own.
-        """
-        placed = rows.withColumns({"month": month_of(self._time), "batch": F.lit(batch)})
-        overwrite_partitions(placed, self._path, "month", "batch")
-        months = self._month_folders()
-        candidates = [f"{folder}/batch={batch}" for folder in months.values()]
-        written = [path for path in candidates if Location(self._spark, path).exists()]
-        if not written:
-            return rows, rows
-
-        reader = self._spark.read.schema(rows.schema).option("basePath", self._path)
-        new = reader.parquet(*written)
-        # One period per month, so that a single stray time does not pull in everything between it and the rest.
-        spans = new.groupBy("month").agg(F.min(self._time), F.max(self._time)).collect()
-        periods = [self._widened(first, last) for _, first, last in spans]
-        near = [
-            folder
-            for month, folder in months.items()
-            if any(since.date().replace(day=1) <= month <= until.date() for since, until in periods)
-        ]
-        in_reach = reduce(or_, [in_period(self._time, *period) for period in periods])
-        earlier = reader.parquet(*near).where((F.col("batch") < batch) & in_reach)
-        return new.select(*rows.columns), earlier.select(*rows.columns)
-
-    def _month_folders(self) -> dict[date, str]:
-        names = [name for name in Location(self._spark, self._path).children() if name.startswith("month=")]
-        return {date.fromisoformat(name.removeprefix("month=")): f"{self._path}/{name}" for name in names}
-
-    def _widened(self, first: datetime, last: datetime) -> tuple[datetime, datetime]:
-        """A period with ``reach`` added at both ends, as far as the calendar goes."""
-        return first - min(self._reach, first - datetime.min), last + min(self._reach, datetime.max - last)
+    spans = rows.groupBy(month_of(time)).agg(F.min(time), F.max(time)).collect()
+    return sorted(
+        (first - min(reach, first - datetime.min), last + min(reach, datetime.max - last)) for _, first, last in spans
+    )

@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import epoch_micros, interval, micros
 from duebook.functions.numbers import floor_div
 from duebook.operators.decisions import checks
-from duebook.operators.joins import stack
-from duebook.sources.tables import output_folder, overwrite_partitions, read_if_saved
-from duebook.sources.warehouse import Source, table_path
+from duebook.operators.joins import join_spread, stack
+from duebook.sources.merged import MergedTable
+from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.tables import output_folder
+from duebook.sources.warehouse import Source
 from duebook.streaming.feeds import DEFAULT_BATCHES, open_feed
-from duebook.streaming.history import BatchHistory
+from duebook.streaming.history import periods_around
 from duebook.streaming.runner import LiveTable, start, state_folder
 
 TABLE = "application_decisions"
 
 
+def application_decisions_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = """application_id long, decision_id long, user_id long,
+        created_at timestamp_ntz, decided_at timestamp_ntz, delay_seconds long"""
+    return MergedTable(spark, f"{folder}/{TABLE}", columns)
+
+
 def keep_application_decisions(
     applications: DataFrame, decisions: DataFrame, folder: str, every: str | None = None, within_minutes: int = 10
 ) -> LiveTable:
@@ -33,18 +41,19 @@ def keep_application_decisions(
         checks(decisions).select("user_id", F.col("decided_at").alias("at"), "decision_id"),
     ]
     events = stack(sides).where(F.isnotnull("user_id") & F.isnotnull("at")).withColumn("micros", epoch_micros("at"))
-    history = BatchHistory(spark, f"{state_folder(folder, TABLE)}/events", "at", reach=within)
-    path = table_path(folder, TABLE)
+    table = application_decisions_table(spark, folder)
+    history = MergedTable(spark, f"{state_folder(folder, TABLE)}/events", events.schema.toDDL(), time="at")
 
     def match(rows: DataFrame, batch: int) -> None:
-        new, earlier = history.add(rows, batch)
-        known = _decisions(new.unionByName(earlier))
-        unseen = _decisions(new).join(_decisions(earlier), "decision_id", "left_anti")
-        pairs = _pairs(new, known, within).unionByName(_pairs(earlier, unseen, within))
-        overwrite_partitions(pairs.withColumn("batch", F.lit(batch)), path, "batch")
+        with scratch_scope():
+            new = materialize(rows)
+            earlier = history.read(periods_around(new, "at", reach=within))
+            known = _decisions(new.unionByName(earlier))
+            unseen = _decisions(new).join(_decisions(earlier), "decision_id", "left_anti")
+            table.merge(pairs_within(new, known, within).unionByName(pairs_within(earlier, unseen, within)), batch)
+            history.merge(new, batch)
 
-    schema = _pairs(events, events, within).schema
-    return LiveTable(start(events, match, folder, TABLE, every), lambda: read_if_saved(spark, path, schema))
+    return LiveTable(start(events, match, folder, TABLE, every), table.read)
 
 
 def stream_application_decisions(
@@ -68,10 +77,10 @@ def _decisions(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("decision_id")).distinct()
 
 
-def _pairs(applications: DataFrame, decisions: DataFrame, within: timedelta) -> DataFrame:
+def pairs_within(applications: DataFrame, decisions: DataFrame, within: timedelta) -> DataFrame:
     """Join on the customer and a time slot as long as ``within``, so that a row never meets a whole busy account.
 
-    A matching decision lies in the application's slot or in the next.
+    A matching decision lies in the application's slot or in the next. A crowded slot is spread over many tasks.
     """
     slot = floor_div("micros", micros(within))
     waiting = applications.where(F.isnotnull("application_id")).select(
@@ -80,7 +89,7 @@ def _pairs(applications: DataFrame, decisions: DataFrame, within: timedelta) ->
     answers = decisions.select("decision_id", "user_id", F.col("at").alias("decided_at"), slot.alias("slot"))
     deadline = F.col("created_at") + interval(within)
     return (
-        waiting.join(answers, ["user_id", "slot"])
+        join_spread(waiting, answers, ["user_id", "slot"])
         .where(F.col("decided_at").between(F.col("created_at"), deadline))
         .select("application_id", "decision_id", "user_id", "created_at", "decided_at")
         .withColumn("delay_seconds", (F.col("decided_at") - F.col("created_at")).cast("long"))

@@ -43,11 +43,7 @@ def start(
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # Every state partition is a store of its own, and Spark's default of 200 swamps one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     # A query copies the session's settings when it starts, so they need not outlive this call.
     with session_settings(spark, unset):
         return writer.option("checkpointLocation", f"{state_folder(folder, name)}/checkpoint").start()

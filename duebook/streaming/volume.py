@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import codes
+from duebook.operators.joins import join_skewed
 from duebook.operators.orders import customer_regions, product_orders
-from duebook.sources.merged import MergedTable
+from duebook.sources.merged import MergedTable, totals_by
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source, Warehouse
@@ -20,6 +21,11 @@ TABLE = "order_volume"
 _KEY = ("order_date", "district")
 
 
+def order_volume_table(spark: SparkSession, folder: str) -> MergedTable:
+    columns = "order_date date, district string, orders long, amount_cents long"
+    return MergedTable(spark, f"{folder}/{TABLE}", columns, totals_by(*_KEY))
+
+
 def keep_order_volume(
     orders: DataFrame,
     user_orgs: DataFrame,
@@ -36,20 +42,21 @@ def keep_order_volume(
     identity = ("order_id", "user_id", "created_at", "order_date", "amount_cents")
     placed = product_orders(orders, product_line, since).select(*identity)
     new_orders = first_arrivals(placed).withColumn("orders", F.lit(1))
-    districts = customer_regions(user_orgs).select("user_id", "district").distinct()
-    table = MergedTable.by_month(orders.sparkSession, folder, TABLE, "order_date")
-
-    def volume(customer_days: DataFrame) -> DataFrame:
-        return _add_up(districts.join(customer_days, "user_id"), *_KEY)
+    table = order_volume_table(orders.sparkSession, folder)
 
     def merge(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             # A join may skip an input or read it twice, but a stateful batch must be read exactly once.
-            customer_days = materialize(_add_up(rows, "user_id", "order_date"))
-            table.merge(volume(customer_days), lambda saved, new: _add_up(saved.unionByName(new), *_KEY), batch)
+            customer_days = materialize(totals_by("user_id", "order_date")(rows.drop("order_id", "created_at")))
+            table.merge(customer_days.join(districts_of(customer_days, user_orgs), "user_id"), batch)
+
+    return LiveTable(start(new_orders, merge, folder, TABLE, every), table.read)
 
-    query = start(new_orders, merge, folder, TABLE, every)
-    return LiveTable(query, lambda: table.read(volume(new_orders).schema))
+
+def districts_of(customers: DataFrame, user_orgs: DataFrame) -> DataFrame:
+    """The distinct districts of the given customers. Nobody else's rows reach the step that removes repeats."""
+    regions = customer_regions(user_orgs).select("user_id", "district")
+    return join_skewed(regions, customers.select("user_id"), ["user_id"], "left_semi").distinct()
 
 
 def stream_order_volume(
@@ -66,7 +73,3 @@ def stream_order_volume(
     orders = open_feed(spark, source, "loan_orders", state_folder(folder, TABLE), batches)
     user_orgs = Warehouse(spark, source)["user_orgs"]
     return keep_order_volume(orders, user_orgs, folder, product_line=product_line, since=since).caught_up()
-
-
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("orders").alias("orders"), F.sum("amount_cents").alias("amount_cents"))

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -35,13 +36,20 @@ def large_scale(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def sample_source() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_source() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_source(data_folder: str) -> str:
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_source(data_folder: str) -> str:
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

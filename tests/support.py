@@ -96,6 +96,32 @@ def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> None:
     assert_same_rows(records(actual), records(expected))
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run a plan, and count the rows that its shuffles write with ``column`` among their columns."""
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        counted = kind == "ShuffleExchangeExec" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counted else 0
+        return own + sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+def stored_rows(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
 def auc(labels: Sequence[bool], scores: Sequence[float]) -> float:
     """The share of (positive, negative) pairs in which the positive scores higher, ties counting half."""
     labels, scores = np.asarray(labels, bool), np.asarray(scores, float)

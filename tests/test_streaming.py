@@ -4,17 +4,27 @@ import os
 import random
 import time
 import uuid
+from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook import jobs
-from duebook.streaming.feeds import open_feed, read_feed
+from duebook.functions.dates import epoch_micros
+from duebook.sources import merged
+from duebook.sources.merged import MergedTable
+from duebook.sources.scratch import materialize
+from duebook.sources.warehouse import Warehouse
+from duebook.streaming.feeds import SourceChanged, open_feed, read_feed
 from duebook.streaming.funnel import keep_application_funnel
-from duebook.streaming.history import BatchHistory
+from duebook.streaming.history import periods_around
+from duebook.streaming.matching import pairs_within
+from duebook.streaming.volume import districts_of
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, only_row, rows_of, write_rows, write_source
+from tests.rows import application
+from tests.support import assert_matches_sql, only_row, rows_of, shuffled_rows, write_rows, write_source
 
 FEEDS = {
     jobs.stream_application_funnel: ["credit_applications"],
@@ -37,13 +47,14 @@ def forget_last_commit(output):
 
 @pytest.mark.parametrize("job", FEEDS)
 def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, tmp_path, job):
+    """The source grows from one file to four under the default batches, and then by one more in a single batch."""
     tables = awkward_tables(seed=2)
     landing, output = tmp_path / "landing", tmp_path / "output"
     write_rows(landing / "user_orgs.parquet", "user_orgs", tables["user_orgs"])
-    for delivery in range(3):
+    for delivery in range(5):
         for table in FEEDS[job]:
-            write_rows(landing / f"{table}.parquet" / f"{delivery}.parquet", table, tables[table][delivery::3])
-        result = job(spark, str(landing), output=str(output), batches=0)
+            write_rows(landing / f"{table}.parquet" / f"{delivery}.parquet", table, tables[table][delivery::5])
+        result = job(spark, str(landing), output=str(output), **({"batches": 0} if delivery == 4 else {}))
         if delivery == 1:
             forget_last_commit(output)
     assert_matches_sql(result, job, write_source(tmp_path / "whole", tables))
@@ -100,13 +111,63 @@ def test_a_late_application_finds_its_decision_in_the_next_month(spark, tmp_path
 
 
 def test_a_batch_reads_only_the_months_near_its_rows_even_if_one_has_a_stray_time(spark, tmp_path):
-    history = BatchHistory(spark, str(tmp_path), "at", reach=timedelta(hours=1))
-    month_starts = [datetime(2018, month, 1) for month in range(1, 13)]
-    history.add(spark.createDataFrame(zip(month_starts), "at timestamp_ntz"), batch=0)
+    history = MergedTable(spark, str(tmp_path), "at timestamp_ntz", time="at")
+    history.merge(spark.createDataFrame([(datetime(2018, month, 1),) for month in range(1, 13)], "at timestamp_ntz"))
     times = [datetime(2018, 2, 28, 23), datetime(9999, 12, 31, 23, 59, 59)]
-    new, earlier = history.add(spark.createDataFrame(zip(times), "at timestamp_ntz"), batch=1)
-    assert (rows_of(new), rows_of(earlier)) == (list(zip(times)), [(datetime(2018, 3, 1),)])
-    assert {file.split("month=")[1][:7] for file in earlier.inputFiles()} == {"2018-02", "2018-03", "9999-12"}
+    batch = spark.createDataFrame(zip(times), "at timestamp_ntz")
+    earlier = history.read(periods_around(batch, "at", reach=timedelta(hours=1)))
+    assert rows_of(earlier) == [(datetime(2018, 3, 1),)]
+    assert {file.split("month=")[1][:7] for file in earlier.inputFiles()} == {"2018-02", "2018-03"}
+
+
+def test_the_folders_of_a_stream_stay_few_over_many_batches(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(merged, "FAN_IN", 2)
+    for minute in random.Random(1).sample(range(0, 360, 30), 12):
+        deliver(minute)
+    bursts = jobs.stream_application_bursts(spark, str(tmp_path), output=f"{tmp_path}/output", batches=12)
+    assert rows_of(bursts, "started_at", "ended_at", "applications") == [(after(0), after(330), 12)]
+    assert len(list(tmp_path.glob("output/_streams/*/pieces/*/month=*"))) == 4
+
+
+def test_the_pairs_of_a_busy_account_are_spread_over_tasks(spark, large_scale):
+    moment = F.lit(NOON.isoformat()).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))
+    events = spark.range(60).select(
+        (F.col("id") * 0).alias("user_id"),
+        moment.alias("at"),
+        F.col("id").alias("application_id"),
+        F.col("id").alias("decision_id"),
+    )
+    events = events.withColumn("micros", epoch_micros("at"))
+    tasks = Counter(rows_of(pairs_within(events, events, timedelta(minutes=10)).select(F.spark_partition_id())))
+    assert tasks.total() == 60 * 61 // 2
+    assert max(tasks.values()) < 0.6 * tasks.total()
+
+
+def test_only_the_organizations_of_a_batch_are_shuffled(spark, sample_source):
+    user_orgs = Warehouse(spark, sample_source)["user_orgs"]
+    customers = materialize(user_orgs.limit(3).select(F.col("org_user_id").alias("user_id")))
+    assert 0 < shuffled_rows(districts_of(customers, user_orgs), "district") < 10
+
+
+def test_a_catalog_table_is_followed_in_place_as_it_grows(spark, awkward_source, tmp_path):
+    applications = Warehouse(spark, awkward_source)["credit_applications"]
+    for part, batches in enumerate([3, 0]):
+        applications.where(F.col("application_id") % 2 == part).write.saveAsTable("arriving", mode="append")
+        source = {"credit_applications": "arriving"}
+        funnel = jobs.stream_application_funnel(spark, source, output=str(tmp_path), batches=batches)
+    assert_matches_sql(funnel, jobs.stream_application_funnel, awkward_source)
+    assert not list(tmp_path.rglob("replay"))
+
+
+def test_a_stream_refuses_to_resume_from_another_source(spark, tmp_path, source_of, deliver):
+    source, output = source_of(credit_applications=[application(1)]), f"{tmp_path}/output"
+    for batches in (3, 0):
+        assert jobs.stream_application_funnel(spark, source, output=output, batches=batches).first().applications == 1
+    write_rows(Path(source, "credit_applications.parquet"), "credit_applications", [application(2)])
+    deliver(1)
+    for changed in (source, str(tmp_path)):
+        with pytest.raises(SourceChanged, match="would lose or repeat rows"):
+            jobs.stream_application_funnel(spark, changed, output=output)
 
 
 def test_a_file_that_was_held_up_for_a_year_is_still_read(spark, tmp_path, deliver):
@@ -126,7 +187,7 @@ def test_a_day_partitioned_table_is_replayed_in_place(spark, awkward_source, tmp
     jobs.snapshot_daily_load(spark, awkward_source, output=str(tmp_path))
     exposure = jobs.stream_customer_exposure(spark, str(tmp_path), output=str(tmp_path))
     assert_matches_sql(exposure, jobs.stream_customer_exposure, awkward_source)
-    assert not list(tmp_path.glob("_streams/*/replay"))
+    assert not list(tmp_path.rglob("replay"))
 
 
 def test_orders_of_customers_without_an_organization_give_no_volume(spark, source_of):
