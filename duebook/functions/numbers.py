@@ -35,8 +35,15 @@ def times(cents: ColumnOrName, copies: ColumnOrName) -> Column:
 
 
 def sum_of_products(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The exact sum of ``left * right`` as a long: 0 for no rows, and null, not a wrong number, if it does not fit."""
-    return F.zeroifnull(F.sum(times(left, right))).try_cast("long")
+    """The exact sum of ``left * right`` as a long, 0 for no rows. It fails in any mode if the sum does not fit."""
+    total = F.zeroifnull(F.sum(times(left, right)))
+    overflow = F.raise_error(F.concat(F.lit("a total does not fit in a bigint: "), total.cast("string")))
+    return F.coalesce(total.try_cast("long"), overflow)
+
+
+def exact_sum(units: ColumnOrName) -> Column:
+    """The sum of amounts in units. They go back to whole cents for it, so that every run gives the same last digit."""
+    return to_units(F.sum(F.round(_column(units) * 100).cast("decimal(28,0)")))
 
 
 def sum_where(condition: Column, value: ColumnOrName) -> Column:

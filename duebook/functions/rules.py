@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from duebook import codes
 
 
-def is_real_customer() -> Column:
-    """Whether ``user_id`` is known and is not a test account."""
-    return ~F.col("user_id").between(*codes.TEST_ACCOUNTS)
+def is_real_customer(test_accounts: Sequence[int] = codes.TEST_ACCOUNTS) -> Column:
+    """Whether ``user_id`` is known and lies outside ``test_accounts``, a lowest and a highest id."""
+    return ~F.col("user_id").between(*test_accounts)
 
 
 def is_approved() -> Column:
@@ -41,7 +41,7 @@ def segment_of(user_type: Column, segments: Mapping[str, Sequence[int]] = codes.
     return F.coalesce(*[F.when(user_type.isin(*types), name) for name, types in segments.items()])
 
 
-def reclassified_product(product: Column, gap_days: Column) -> Column:
+def reclassified_product(product: Column, gap_days: Column, max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS) -> Column:
     """The follow-up product counts as the initial one when it was applied for soon after the base grant."""
-    is_early = (product == codes.FOLLOW_UP_PRODUCT) & (gap_days <= codes.FOLLOW_UP_GAP_DAYS)
+    is_early = (product == codes.FOLLOW_UP_PRODUCT) & (gap_days <= max_gap_days)
     return F.when(is_early, codes.INITIAL_PRODUCT).otherwise(product)

@@ -35,9 +35,11 @@ def repayment_totals(
     )
 
 
-def snapshot_totals(snapshots: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def snapshot_totals(
+    snapshots: DataFrame, keys: Sequence[str] = ("user_id",), special_type: int = codes.SPECIAL_ORDER_TYPE
+) -> DataFrame:
     """Worst ``dpd``, first dates and summed amounts, with the principal also split by order type."""
-    is_special = F.col("order_type") == codes.SPECIAL_ORDER_TYPE
+    is_special = F.col("order_type") == special_type
     return snapshots.groupBy(*keys).agg(
         F.count("*").alias("loan_rows"),
         F.max("dpd").alias("dpd"),

@@ -13,12 +13,16 @@ from duebook.operators.joins import join_skewed
 
 
 def approved_applications(
-    applications: DataFrame, products: Sequence[int], since: date, until: date | None = None
+    applications: DataFrame,
+    products: Sequence[int],
+    since: date,
+    until: date | None = None,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """Real customers' approved loan applications for the given products, made in the period."""
     return applications.where(
         is_approved()
-        & is_real_customer()
+        & is_real_customer(test_accounts)
         & F.col("product_code").isin(*products)
         & F.col("credit_type").isin(*codes.LOAN_CREDIT_TYPES)
         & in_period("created_at", since, until)
@@ -32,10 +36,10 @@ def applicants(applications: DataFrame) -> DataFrame:
     )
 
 
-def with_reported_product(cohort: DataFrame) -> DataFrame:
+def with_reported_product(cohort: DataFrame, max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS) -> DataFrame:
     """Add ``gap_days``, from ``base_auth_at`` to ``applied_at``, and the ``product_code`` that follows from it."""
     gap_days = F.datediff(day_of("applied_at"), day_of("base_auth_at"))
-    product = reclassified_product(F.col("applied_product"), gap_days)
+    product = reclassified_product(F.col("applied_product"), gap_days, max_gap_days)
     return cohort.withColumns({"gap_days": gap_days, "product_code": product})
 
 

@@ -1,5 +1,6 @@
 """Loan orders with their product line, organization and repayment state."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,22 @@ from duebook.functions.delinquency import is_active, reached, tier_counts
 from duebook.functions.numbers import sum_where, times
 from duebook.functions.rules import is_loan, is_real_customer
 from duebook.operators.balances import repayment_totals
-from duebook.operators.joins import count_copies, join_skewed
+from duebook.operators.joins import count_copies, join_many_to_many, join_skewed
 from duebook.sources.schemas import REGION_LEVELS
 
 ORDER_COUNTS = ("orders", "active_orders", *[f"dpd{tier}_orders" for tier in codes.OVERDUE_TIERS])
 ORDER_AMOUNTS = ("principal", "outstanding", *[f"dpd{tier}_amount" for tier in codes.OVERDUE_TIERS])
 
 
-def product_orders(orders: DataFrame, product_line: int, since: date, until: date | None = None) -> DataFrame:
+def product_orders(
+    orders: DataFrame,
+    product_line: int,
+    since: date,
+    until: date | None = None,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
+) -> DataFrame:
     """Real customers' loans of one product line placed in the period, with their ``order_date``."""
-    chosen = is_loan() & is_real_customer() & (F.col("product_line") == product_line)
+    chosen = is_loan() & is_real_customer(test_accounts) & (F.col("product_line") == product_line)
     return orders.where(chosen & in_period("created_at", since, until)).withColumn("order_date", day_of("created_at"))
 
 
@@ -45,8 +52,9 @@ def order_facts(
     """
     totals = repayment_totals(repayments, ["user_id", "order_id"], since, until)
     balances = totals.select("order_id", "dpd", "principal_cents", "outstanding_cents")
-    placed = join_skewed(orders.select("order_date", "user_id", "order_id"), customer_regions(user_orgs), ["user_id"])
-    return join_skewed(placed, balances, ["order_id"])
+    placed = orders.select("order_date", "user_id", "order_id")
+    # Both sides are shuffled for the second join alone, so adaptive execution can split an order with very many rows.
+    return join_many_to_many(placed, customer_regions(user_orgs), ["user_id"]).join(balances, "order_id")
 
 
 def delinquency_by_region(orders: DataFrame, repayments: DataFrame, user_orgs: DataFrame, since: date) -> DataFrame:

@@ -24,14 +24,15 @@ def daily_funnel(
     days: int = 7,
     product: int = codes.WHITE_COLLAR_PRODUCT,
     channel: int = codes.OFFLINE_CHANNEL,
+    per_user_day: bool = False,
 ) -> DataFrame:
     """Last week's applications and approvals per day, with the applicants' balances in whole units.
 
     It counts attempts by customers who have a loan, and adds a customer's whole balance once per attempt.
-    ``daily_funnel_by_person`` counts people instead.
+    With ``per_user_day`` it counts people: all of a customer's applications on one day are one attempt.
     """
     return (
-        _borrower_attempts(Warehouse(spark, source), run_date, days, product, channel)
+        _borrower_attempts(Warehouse(spark, source), run_date, days, product, channel, per_user_day)
         .groupBy("apply_date")
         .agg(
             F.sum("applications").alias("applications"),
@@ -99,12 +100,14 @@ def _requests(tables: Warehouse, product: int, channel: int) -> DataFrame:
     return tables["credit_applications"].where(chosen & asks_for_credit())
 
 
-def _borrower_attempts(tables: Warehouse, run_date: date, days: int, product: int, channel: int) -> DataFrame:
+def _borrower_attempts(
+    tables: Warehouse, run_date: date, days: int, product: int, channel: int, per_user_day: bool = False
+) -> DataFrame:
     """Attempts per borrower and day, with today's totals. Rows of one instant are one attempt at its best state."""
     attempts = (
         _requests(tables, product, channel)
         .where(in_trailing_days("created_at", run_date, days, include_today=False))
-        .groupBy("user_id", "created_at")
+        .groupBy("user_id", day_of("created_at").alias("created_at") if per_user_day else "created_at")
         .agg(F.max("state").alias("state"))
     )
     per_day = attempts.groupBy("user_id", day_of("created_at").alias("apply_date")).agg(

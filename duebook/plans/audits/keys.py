@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import sum_of_products, sum_where
-from duebook.operators.joins import any_null, stack
+from duebook.operators.joins import any_null, hot_among, join_skewed, stack
 from duebook.sources.schemas import ASSUMED_KEYS
+from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse
 
 
@@ -51,25 +52,22 @@ def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _audit_key(name: str, table: DataFrame) -> DataFrame:
-    key = ASSUMED_KEYS[name]
-    # Rows of one key are compared by a 64-bit hash, so that only the key is shuffled and not the whole table.
-    # The hash skips nulls; without the flags, (null, 5) and (5, null) would look alike.
-    others = table.drop(*key).columns
-    content = F.xxhash64(*others, *[F.isnull(column) for column in others])
-    keys = (
-        table.select(*key, content.alias("content"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("differs"))
-    )
-    complete = ~any_null(key)
-    return keys.agg(
+    """The key columns alone show which keys repeat. Only the rows of those are then compared whole."""
+    key = list(ASSUMED_KEYS[name])
+    keyed = table.dropna(subset=key)
+    repeated = materialize(keyed.groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1))
+    versions = join_skewed(keyed, repeated, key, "left_semi", hot_among(repeated, key, "rows")).distinct()
+    conflicts = versions.groupBy(*key).count().where(F.col("count") > 1).select(F.lit(1).alias("conflict"))
+    totals = table.agg(F.count("*").alias("all_rows"), F.count_if(~any_null(key)).alias("keyed_rows"))
+    all_rows, keyed_rows = F.sum("all_rows"), F.sum("keyed_rows")
+    return stack([totals, repeated.select("rows"), conflicts]).agg(
         F.lit(name).alias("table_name"),
-        _rows(F.lit(True)).alias("row_count"),
-        _rows(~complete).alias("null_key_rows"),
-        F.count_if(complete).alias("distinct_keys"),
-        F.count_if(complete & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(complete & F.col("differs")).alias("conflicting_keys"),
-        F.zeroifnull(F.max(F.when(complete, F.col("rows")))).alias("max_rows_per_key"),
+        all_rows.alias("row_count"),
+        (all_rows - keyed_rows).alias("null_key_rows"),
+        (keyed_rows - F.zeroifnull(F.sum(F.col("rows") - 1))).alias("distinct_keys"),
+        F.count("rows").alias("repeated_keys"),
+        F.count("conflict").alias("conflicting_keys"),
+        F.coalesce(F.max("rows"), F.least(keyed_rows, F.lit(1))).alias("max_rows_per_key"),
     )
 
 

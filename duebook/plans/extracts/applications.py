@@ -22,9 +22,11 @@ def product_applications(
     return Warehouse(spark, source)["credit_applications"].where(F.col("product_code").isin(*products))
 
 
-def product_reclassifications(spark: SparkSession, source: Source, *, cutoff: date = CUTOFF) -> DataFrame:
+def product_reclassifications(
+    spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS
+) -> DataFrame:
     """How many customers of each applied-for product the portfolio report shows under each product."""
-    cohort = approved_cohort(spark, source, cutoff=cutoff)
+    cohort = approved_cohort(spark, source, cutoff=cutoff, max_gap_days=max_gap_days)
     return cohort.groupBy("applied_product", "product_code").agg(F.count_distinct("user_id").alias("users"))
 
 

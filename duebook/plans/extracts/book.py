@@ -28,9 +28,11 @@ def book_totals(spark: SparkSession, source: Source, *, run_date: date = RUN_DAT
     return today.agg(F.count("*").alias("loan_rows"), *sums, F.max("dpd").alias("max_dpd"))
 
 
-def principal_by_loan_kind(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
+def principal_by_loan_kind(
+    spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, special_type: int = codes.SPECIAL_ORDER_TYPE
+) -> DataFrame:
     """Each customer's principal, split into standard and special-purpose loans; an unknown type is in neither."""
-    totals = snapshot_totals(Warehouse(spark, source).snapshot(run_date))
+    totals = snapshot_totals(Warehouse(spark, source).snapshot(run_date), special_type=special_type)
     return totals.select("user_id", *in_units("principal", "principal_standard", "principal_special"))
 
 

@@ -1,10 +1,12 @@
 """Extracts about customers and their credit lines."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook import codes
 from duebook.clock import RUN_DATE
 from duebook.functions.dates import day_of, in_trailing_days
 from duebook.functions.numbers import in_units, to_units
@@ -15,9 +17,11 @@ from duebook.sources.schemas import ORG_LEVELS
 from duebook.sources.warehouse import Source, Warehouse
 
 
-def real_customers(spark: SparkSession, source: Source) -> DataFrame:
+def real_customers(
+    spark: SparkSession, source: Source, *, test_accounts: Sequence[int] = codes.TEST_ACCOUNTS
+) -> DataFrame:
     """The customer table without test accounts."""
-    return Warehouse(spark, source)["users"].where(is_real_customer())
+    return Warehouse(spark, source)["users"].where(is_real_customer(test_accounts))
 
 
 def segmented_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -47,7 +47,7 @@ def hit_bands_by_scene(spark: SparkSession, source: Source) -> DataFrame:
 
 def understated_hit_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whose greatest twelve-month token in text order is not their greatest number, like 9 against 12."""
-    logged = checks(Warehouse(spark, source)["decision_log"])
+    logged = checks(Warehouse(spark, source)["decision_log"]).where(F.isnotnull("user_id"))
     customers = (
         logged.select("user_id", feature_token(codes.HITS_12M).alias("token"))
         .groupBy("user_id")

@@ -22,9 +22,9 @@ def early_arrears(spark: SparkSession, source: Source, *, min_dpd: int = 1, max_
 def upcoming_reminders(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, notice_days: int = 3
 ) -> DataFrame:
-    """For every coming instalment, the day to remind the customer and the day it would go into default."""
+    """For every coming due date of an order, the day to remind the customer and the day it would go into default."""
     coming = Warehouse(spark, source)["repayments"].where(is_active() & (F.col("due_on") >= run_date))
-    return coming.select("user_id", "order_id", "due_on").withColumns(
+    return coming.select("user_id", "order_id", "due_on").distinct().withColumns(
         {"remind_on": F.date_sub("due_on", notice_days), "defaults_on": F.date_add("due_on", codes.DEFAULT_DPD)}
     )
 

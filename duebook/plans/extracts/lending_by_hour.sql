@@ -1,4 +1,3 @@
 SELECT hour(created_at)::INT AS hour, count(*) AS loans, sum(amount_cents)::BIGINT AS amount_cents
-FROM loan_orders
-WHERE state >= 350 AND amount_cents > 0
+FROM (${distinct_loans})
 GROUP BY ALL

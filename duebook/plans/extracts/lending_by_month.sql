@@ -1,5 +1,4 @@
 SELECT year(created_at)::INT AS year, month(created_at)::INT AS month,
        count(*) AS loans, sum(amount_cents)::BIGINT AS amount_cents
-FROM loan_orders
-WHERE state >= 350 AND amount_cents > 0
+FROM (${distinct_loans})
 GROUP BY ALL

@@ -11,8 +11,8 @@ from duebook.functions.delinquency import is_active, reached
 from duebook.functions.numbers import in_units, percent_text, ratio, rounded_ratio, to_whole_units
 from duebook.functions.rules import is_approved, is_loan
 from duebook.operators.balances import standings
-from duebook.operators.customers import manager_books, with_managers
-from duebook.operators.joins import join_skewed
+from duebook.operators.customers import manager_books
+from duebook.operators.joins import hot_keys, hot_pairs, join_many_to_many, join_skewed
 from duebook.operators.orders import customer_regions, order_facts, product_orders, with_product_line
 from duebook.operators.ranking import sort_evenly
 from duebook.sources.schemas import REGION_LEVELS
@@ -65,8 +65,12 @@ def overdue_loan_owners(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse(spark, source)
     overdue = standings(tables["repayments"], ["user_id", "order_id"]).where(reached(1))
     lines = tables["loan_orders"].select("order_id", "product_line").distinct()
-    owned = join_skewed(overdue, manager_books(tables["user_managers"]), ["user_id"])
-    named = with_managers(join_skewed(owned, lines, ["order_id"], "left"), tables["managers"], ["manager_name"])
+    books, names = manager_books(tables["user_managers"]), tables["managers"].select("manager_id", "manager_name")
+    # Hot keys are counted in the source tables, so that no join has to run twice for the next one's sake.
+    busy_customers = hot_pairs(tables["repayments"].where(reached(1)), tables["user_managers"], ["user_id"])
+    busy_managers = hot_keys(tables["user_managers"], ["manager_id"])
+    owned = join_many_to_many(overdue.join(lines, "order_id", "left"), books, ["user_id"], busy_customers)
+    named = join_skewed(owned, names.distinct(), ["manager_id"], "left", busy_managers)
     return named.select("order_id", "product_line", "user_id", "manager_id", "manager_name", "dpd", "outstanding_cents")
 
 
@@ -77,9 +81,8 @@ def order_journal(spark: SparkSession, source: Source) -> DataFrame:
 
 def disbursement_entries(spark: SparkSession, source: Source, *, account: str = "loans_receivable") -> DataFrame:
     """Each loan as a debit entry for the general ledger."""
-    loans = Warehouse(spark, source)["loan_orders"].where(is_loan())
     entry = [F.lit(account).alias("account"), F.lit("debit").alias("side")]
-    return loans.select("order_id", day_of("created_at").alias("posted_on"), *entry, "amount_cents").distinct()
+    return _loans(Warehouse(spark, source)).select("order_id", "posted_on", *entry, "amount_cents")
 
 
 def order_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,6 +117,13 @@ def order_approval_rates(spark: SparkSession, source: Source) -> DataFrame:
     return Warehouse(spark, source)["loan_orders"].groupBy("product_line").agg(percent)
 
 
+def _loans(tables: Warehouse) -> DataFrame:
+    """Each loan once, as the ledger knows it: an order's amount on a day, at its earliest time and highest line."""
+    rows = tables["loan_orders"].where(is_loan())
+    return rows.groupBy("order_id", day_of("created_at").alias("posted_on"), "amount_cents").agg(
+        F.min("created_at").alias("created_at"), F.max("product_line").alias("product_line")
+    )
+
+
 def _lending_by(tables: Warehouse, *keys: Column) -> DataFrame:
-    loans = tables["loan_orders"].where(is_loan())
-    return loans.groupBy(*keys).agg(F.count("*").alias("loans"), F.sum("amount_cents").alias("amount_cents"))
+    return _loans(tables).groupBy(*keys).agg(F.count("*").alias("loans"), F.sum("amount_cents").alias("amount_cents"))

@@ -6,5 +6,5 @@ WITH totals AS (
 SELECT order_id, product_line, user_id, manager_id, manager_name, dpd, outstanding_cents
 FROM totals JOIN (SELECT DISTINCT * FROM user_managers) USING (user_id)
      LEFT JOIN (SELECT DISTINCT order_id, product_line FROM loan_orders) USING (order_id)
-     LEFT JOIN managers USING (manager_id)
+     LEFT JOIN (SELECT DISTINCT manager_id, manager_name FROM managers) USING (manager_id)
 WHERE dpd >= 1 AND manager_id > 0

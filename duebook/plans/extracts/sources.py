@@ -26,11 +26,17 @@ def source_table(spark: SparkSession, source: Source, *, table: str = "loan_orde
 
 
 def source_freshness(spark: SparkSession, source: Source, *, run_time: datetime = RUN_TIME) -> DataFrame:
-    """How far each growing table's newest row lies behind the run time, to catch a feed that has stalled."""
-    tables = Warehouse(spark, source)
+    """How far each growing table's newest row lies behind the run time, to catch a feed that has stalled.
+
+    Rows dated after the run time would hide a stall, so they are only counted, as ``future_rows``.
+    """
+    tables, now = Warehouse(spark, source), wall_clock(run_time)
     latest = stack(
-        tables[name].agg(F.lit(name).alias("table_name"), F.max(column).alias("latest_at"))
+        tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.max(F.when(F.col(column) <= now, F.col(column))).alias("latest_at"),
+            F.count_if(F.col(column) > now).alias("future_rows"),
+        )
         for name, column in EVENT_TIMES.items()
     )
-    now = wall_clock(run_time)
     return latest.withColumns({"checked_at": now, "seconds_behind": (now - F.col("latest_at")).cast("long")})

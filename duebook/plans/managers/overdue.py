@@ -30,10 +30,13 @@ _DETAILS = ("manager_name", "manager_department", "manager_district", "manager_c
 
 
 def overdue_account_rows(
-    tables: Warehouse, since: date = OVERDUE_SINCE, products: Sequence[int] = TABLE_PRODUCTS
+    tables: Warehouse,
+    since: date = OVERDUE_SINCE,
+    products: Sequence[int] = TABLE_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """The rows of ``overdue_accounts``, unsaved."""
-    return _overdue_workers(tables, since, products).drop("manager_department", "product_code")
+    return _overdue_workers(tables, since, products, test_accounts).drop("manager_department", "product_code")
 
 
 def overdue_accounts(
@@ -44,9 +47,10 @@ def overdue_accounts(
     database: str | None = None,
     since: date = OVERDUE_SINCE,
     products: Sequence[int] = TABLE_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """Save ``overdue_accounts``: overdue offline working customers with their manager and whole balance."""
-    rows = overdue_account_rows(Warehouse(spark, source), since, products)
+    rows = overdue_account_rows(Warehouse(spark, source), since, products, test_accounts)
     return replace_table(rows, output_folder(spark, output), OVERDUE_TABLE, database)
 
 
@@ -57,16 +61,19 @@ def overdue_accounts_export(
     run_time: datetime = RUN_TIME,
     since: date = OVERDUE_SINCE,
     products: Sequence[int] = EXPORT_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """Overdue offline working customers for the reporting system, with their product and the manager's department."""
-    return export_envelope(_overdue_workers(Warehouse(spark, source), since, products), run_time)
+    return export_envelope(_overdue_workers(Warehouse(spark, source), since, products, test_accounts), run_time)
 
 
-def _overdue_workers(tables: Warehouse, since: date, products: Sequence[int]) -> DataFrame:
+def _overdue_workers(
+    tables: Warehouse, since: date, products: Sequence[int], test_accounts: Sequence[int]
+) -> DataFrame:
     offline = tables["credit_applications"].where(F.col("channel") == codes.OFFLINE_CHANNEL)
     overdue = repayment_totals(tables["repayments"], ["user_id"], since).where(reached(1))
     accounts = (
-        applicants(approved_applications(offline, products, since))
+        applicants(approved_applications(offline, products, since, test_accounts=test_accounts))
         .join(overdue, "user_id")
         .withColumnRenamed("applied_product", "product_code")
         .select("user_id", "product_code", "first_created_at", "dpd", *in_units("principal", "outstanding"))

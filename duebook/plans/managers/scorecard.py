@@ -95,14 +95,19 @@ def manager_scorecard_export(
     source: Source,
     *,
     output: str | None = None,
+    database: str | None = None,
     run_time: datetime = RUN_TIME,
     refresh: bool = True,
 ) -> DataFrame:
-    """The saved scorecard in the reporting system's layout. With ``refresh`` the scorecard is saved anew first."""
+    """The saved scorecard in the reporting system's layout. With ``refresh`` the scorecard is saved anew first.
+
+    With a ``database`` it is read from the catalog by name, and otherwise from ``output``.
+    """
     folder = output_folder(spark, output)
     if refresh:
-        manager_scorecard(spark, source, output=folder)
-    saved = read_table(spark, folder, SCORECARD_TABLE).withColumnRenamed("segment", "user_segment")
+        manager_scorecard(spark, source, output=folder, database=database)
+    saved = spark.table(f"{database}.{SCORECARD_TABLE}") if database else read_table(spark, folder, SCORECARD_TABLE)
+    saved = saved.withColumnRenamed("segment", "user_segment")
     layout = [*ORG_LEVELS, "manager_id", *_IDENTITY, *_MAIN_MEASURES, "cohort_date", *_UNIT, "user_segment"]
     return export_envelope(saved.select(*layout, *_FURTHER_MEASURES), run_time)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.numbers import to_units
+from duebook.functions.numbers import exact_sum
 from duebook.plans.managers.overdue import OVERDUE_TABLE, overdue_account_rows
 from duebook.plans.managers.scorecard import SCORECARD_TABLE, scorecard_rows
 from duebook.sources.tables import output_folder, replace_table
@@ -29,12 +29,10 @@ def weekly_risk_refresh(
 
 
 def _control_totals(saved: DataFrame, name: str, dpd_column: str) -> DataFrame:
-    # Amounts go back to whole cents for the sum, so that a rerun gives the same total to the last digit.
-    cents = {amount: F.round(F.col(amount) * 100).cast("decimal(28,0)") for amount in ("principal", "outstanding")}
     return saved.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.count_distinct("manager_id").alias("managers"),
-        *[to_units(F.sum(value)).alias(amount) for amount, value in cents.items()],
+        *[exact_sum(amount).alias(amount) for amount in ("principal", "outstanding")],
         F.max(dpd_column).alias("max_dpd"),
     )

@@ -39,6 +39,9 @@ def portfolio_summary(
     run_time: datetime = RUN_TIME,
     since: date = VEHICLE_LOANS_SINCE,
     products: Sequence[int] = codes.VEHICLE_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
+    max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS,
+    special_type: int = codes.SPECIAL_ORDER_TYPE,
 ) -> DataFrame:
     """Approved, borrowing, matured and overdue vehicle-loan customers and their balances, per product.
 
@@ -46,9 +49,10 @@ def portfolio_summary(
     run day's snapshot. Amounts are whole units, and count once for each of a customer's credit limit rows.
     """
     tables = Warehouse(spark, source)
-    cohort = applicants(approved_applications(tables["credit_applications"], products, since, cutoff))
-    customers = _by_reported_product(cohort.join(_limit_days(tables), "user_id"), ["user_id"])
-    exposure = snapshot_totals(tables.snapshot(run_time.date()).where(F.col("booked_on") <= cutoff))
+    cohort = applicants(approved_applications(tables["credit_applications"], products, since, cutoff, test_accounts))
+    customers = _by_reported_product(cohort.join(_limit_days(tables), "user_id"), ["user_id"], max_gap_days)
+    loans = tables.snapshot(run_time.date()).where(F.col("booked_on") <= cutoff)
+    exposure = snapshot_totals(loans, special_type=special_type)
     summary = (
         customers.join(exposure, "user_id", "left")
         .groupBy("product_code")
@@ -72,20 +76,27 @@ def approved_cohort(
     cutoff: date = CUTOFF,
     since: date = VEHICLE_LOANS_SINCE,
     products: Sequence[int] = codes.VEHICLE_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
+    max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS,
 ) -> DataFrame:
     """The customers behind the portfolio report, once per credit limit row, with the product they count under."""
     tables = Warehouse(spark, source)
-    cohort = applicants(approved_applications(tables["credit_applications"], products, since, cutoff))
-    customers = with_reported_product(join_skewed(tables["credit_limits"], cohort, ["user_id"]))
+    cohort = applicants(approved_applications(tables["credit_applications"], products, since, cutoff, test_accounts))
+    customers = with_reported_product(join_skewed(tables["credit_limits"], cohort, ["user_id"]), max_gap_days)
     return customers.select("user_id", "applied_product", "applied_at", "base_auth_at", "gap_days", "product_code")
 
 
 def snapshot_exposure(
-    spark: SparkSession, source: Source, *, cutoff: date = CUTOFF, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = CUTOFF,
+    run_date: date = RUN_DATE,
+    special_type: int = codes.SPECIAL_ORDER_TYPE,
 ) -> DataFrame:
     """Each customer's worst overdue days, balances and maturity today, over the loans booked by the cutoff."""
     loans = Warehouse(spark, source).snapshot(run_date).where(F.col("booked_on") <= cutoff)
-    return snapshot_totals(loans).select(
+    return snapshot_totals(loans, special_type=special_type).select(
         "user_id", "dpd", "next_due_on", *in_units(*_AMOUNTS), matured_tier(cutoff).alias("matured_tier")
     )
 
@@ -98,6 +109,8 @@ def portfolio_summary_backfill(
     cutoffs: Sequence[date] | None = None,
     since: date = VEHICLE_LOANS_SINCE,
     products: Sequence[int] = codes.VEHICLE_PRODUCTS,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
+    max_gap_days: int = codes.FOLLOW_UP_GAP_DAYS,
 ) -> DataFrame:
     """Save the portfolio report for many cutoffs in one pass, each judged by its own day's snapshot.
 
@@ -111,7 +124,7 @@ def portfolio_summary_backfill(
     # The first application for each product is all it takes to know a customer's product at any cutoff.
     highest_first = sorted(set(products), reverse=True)
     firsts = (
-        approved_applications(tables["credit_applications"], products, since)
+        approved_applications(tables["credit_applications"], products, since, test_accounts=test_accounts)
         .groupBy("user_id")
         .agg(
             F.min("created_at").alias("applied_at"),
@@ -119,17 +132,17 @@ def portfolio_summary_backfill(
         )
     )
     product_at_cutoff = F.coalesce(*[F.when(F.col(f"at_{p}") <= F.col("cutoff_date"), p) for p in highest_first])
+    later_cutoffs = F.filter(F.lit(days).cast("array<date>"), lambda day: F.col("applied_at") <= day)
     cohorts = (
         firsts.join(_limit_days(tables), "user_id")
-        .withColumn("cutoff_date", F.explode(F.lit(days).cast("array<date>")))
-        .where(F.col("applied_at") <= F.col("cutoff_date"))
+        .withColumn("cutoff_date", F.explode(later_cutoffs))
         .withColumn("applied_product", product_at_cutoff)
     )
 
     keys = ["user_id", "cutoff_date"]
     loans = snapshots.where(F.col("cutoff_date").isin(days) & (F.col("booked_on") <= F.col("cutoff_date")))
     history = (
-        _by_reported_product(cohorts, keys)
+        _by_reported_product(cohorts, keys, max_gap_days)
         .join(snapshot_totals(loans, keys), keys, "left")
         .groupBy("cutoff_date", "product_code")
         .agg(
@@ -156,8 +169,9 @@ def _limit_days(tables: Warehouse) -> DataFrame:
     return count_copies(tables["credit_limits"].select("user_id", day_of("base_auth_at").alias("base_auth_at")))
 
 
-def _by_reported_product(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_reported_product(cohort).groupBy(*keys, "product_code").agg(F.sum("copies").alias("copies"))
+def _by_reported_product(cohort: DataFrame, keys: Sequence[str], max_gap_days: int) -> DataFrame:
+    reported = with_reported_product(cohort, max_gap_days)
+    return reported.groupBy(*keys, "product_code").agg(F.sum("copies").alias("copies"))
 
 
 def _total(name: str, condition: Column | None = None) -> Column:

@@ -4,6 +4,7 @@ All four reports cover the same facts: real customers' approved orders that have
 an organization. A customer in two organizations counts in both.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,10 @@ def product_delinquency_rates(
     *,
     product_line: int = codes.TRACKED_PRODUCT_LINE,
     since: date = codes.TRACKED_PRODUCT_SINCE,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """One row of the product's 1, 7 and 30 day overdue rates, by number of open orders and by amount."""
-    regions = _by_region(Warehouse(spark, source), product_line, since)
+    regions = _by_region(Warehouse(spark, source), product_line, since, test_accounts)
     measures = [*ORDER_COUNTS, *[f"{name}_cents" for name in ORDER_AMOUNTS]]
     by_count, by_amount = [], []
     for tier in codes.OVERDUE_TIERS:
@@ -60,9 +62,10 @@ def product_delinquency_by_org(
     *,
     product_line: int = codes.TRACKED_PRODUCT_LINE,
     since: date = codes.TRACKED_PRODUCT_SINCE,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """The product's overdue orders and amounts per order day and organization; they add up to its headline rates."""
-    regions = _by_region(Warehouse(spark, source), product_line, since)
+    regions = _by_region(Warehouse(spark, source), product_line, since, test_accounts)
     return regions.select("order_date", *REGION_LEVELS, *ORDER_COUNTS, *in_units(*ORDER_AMOUNTS))
 
 
@@ -73,13 +76,14 @@ def product_orders_by_region(
     product_line: int = codes.TRACKED_PRODUCT_LINE,
     start: datetime = datetime(2018, 7, 1),
     end: datetime = datetime(2018, 7, 31),
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """A period's orders in date order, each with its overdue days, balances and the customer's organization.
 
     The period runs from the instant ``start`` through the instant ``end``, for orders and instalments alike.
     """
     tables = Warehouse(spark, source)
-    orders = product_orders(tables["loan_orders"], product_line, start, end)
+    orders = product_orders(tables["loan_orders"], product_line, start, end, test_accounts)
     facts = order_facts(orders, tables["repayments"], tables["user_orgs"], start, end).select(
         "order_date", *REGION_LEVELS, "user_id", "order_id", "dpd", *in_units("principal", "outstanding")
     )
@@ -93,14 +97,15 @@ def product_monthly_volume(
     product_line: int = codes.TRACKED_PRODUCT_LINE,
     since: date = codes.TRACKED_PRODUCT_SINCE,
     pad_month: bool = False,
+    test_accounts: Sequence[int] = codes.TEST_ACCOUNTS,
 ) -> DataFrame:
     """Principal lent per month, in text order of the month label. ``pad_month`` makes that calendar order."""
     tables = Warehouse(spark, source)
-    orders = product_orders(tables["loan_orders"], product_line, since).select("order_id", "user_id", "order_date")
+    orders = product_orders(tables["loan_orders"], product_line, since, test_accounts=test_accounts)
     principal = repayment_totals(tables["repayments"], ["order_id"], since).select("order_id", "principal_cents")
     memberships = count_copies(customer_regions(tables["user_orgs"]).select("user_id"))
     return (
-        join_skewed(orders, principal, ["order_id"])
+        join_skewed(orders.select("order_id", "user_id", "order_date"), principal, ["order_id"])
         .groupBy("user_id", month_of("order_date").alias("month"))
         .agg(F.sum("principal_cents").alias("principal_cents"))
         .join(memberships, "user_id")
@@ -111,6 +116,6 @@ def product_monthly_volume(
     )
 
 
-def _by_region(tables: Warehouse, product_line: int, since: date) -> DataFrame:
-    orders = product_orders(tables["loan_orders"], product_line, since)
+def _by_region(tables: Warehouse, product_line: int, since: date, test_accounts: Sequence[int]) -> DataFrame:
+    orders = product_orders(tables["loan_orders"], product_line, since, test_accounts=test_accounts)
     return delinquency_by_region(orders, tables["repayments"], tables["user_orgs"], since)

@@ -73,11 +73,16 @@ def test_weighted_amounts_do_not_overflow(evaluate):
     assert evaluate(numbers.times("c", "n"), "c long, n long", [(10**18, 10**9)]) == [10**27]
 
 
-@pytest.mark.parametrize(("rows", "total"), [([], 0), ([(2**62, 4), (2**62, -3)], 2**62), ([(2**62, 4)], None)])
-def test_a_sum_of_products_is_exact_or_null(evaluate, rows, total):
+@pytest.mark.parametrize(("rows", "total"), [([], 0), ([(2**62, 4), (2**62, -3)], 2**62)])
+def test_a_sum_of_products_is_exact(evaluate, rows, total):
     assert evaluate(numbers.sum_of_products("a", "b"), "a long, b long", rows) == [total]
 
 
+def test_a_sum_of_products_that_does_not_fit_is_an_error(evaluate):
+    with pytest.raises(Exception, match=f"does not fit in a bigint: {2**64}"):
+        evaluate(numbers.sum_of_products("a", "b"), "a long, b long", [(2**62, 4)])
+
+
 def test_floor_division_rounds_down(evaluate):
     values = [7, 6, -1, -6, 2**62 + 1]
     assert evaluate(numbers.floor_div("n", 3), "n long", values) == [n // 3 for n in values]

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import jobs
 from duebook.jobs import SUBJECTS
+from duebook.plans.loads.decisions import day_arranger
+from duebook.sources.warehouse import Warehouse
+from tests.support import rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -67,6 +71,23 @@ def test_payloads_are_neither_shuffled_nor_sorted(spark, sample_source, plan_of,
     assert not any("payload" in columns for columns in inputs)
 
 
+@pytest.mark.parametrize(
+    ("job", "joins"),
+    [(jobs.product_orders_by_region, 2), (jobs.product_order_ledger, 2), (jobs.overdue_loan_owners, 3)],
+)
+def test_no_join_of_a_chain_runs_twice(spark, sample_source, large_scale, plan_of, job, joins):
+    assert len(re.findall(r"\) (?:SortMerge|ShuffledHash)Join", plan_of(job(spark, sample_source)))) == joins
+
+
+def test_a_load_shuffles_each_payload_once_and_a_flood_of_copies_hardly_at_all(spark, awkward_source, large_scale):
+    usual = Warehouse(spark, awkward_source)["decision_log"]
+    flood = usual.where(F.col("decision_id") == usual.first().decision_id)
+    log = usual.union(flood.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy"))
+    arranged = day_arranger(log)(log)
+    assert shuffled_rows(arranged, "payload") <= usual.count() + 2
+    assert rows_of(arranged) == rows_of(usual.distinct())
+
+
 def test_tables_are_broadcast_only_while_they_are_small(spark, sample_source, request, plan_of):
     assert "_slice" not in plan_of(jobs.customer_contacts(spark, sample_source))
     request.getfixturevalue("large_scale")

@@ -5,37 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from duebook import codes, jobs
-from tests.support import only_row, payload, rows_of
-
-
-def application(application_id, **changes):
-    usual = {"user_id": 1, "business_type": 40, "product_code": 4040, "state": 350, "credit_type": 10, "channel": 300}
-    return {"application_id": application_id, **usual, "created_at": "2018-01-01", **changes}
-
-
-def loan(order_id, **changes):
-    usual = {"user_id": 1, "snapshot_date": "2018-08-01", "booked_on": "2018-02-01", "order_type": 100, "dpd": 0}
-    return {"order_id": order_id, **usual, "principal_cents": 10_000, "outstanding_cents": 10_000, **changes}
-
-
-def order(order_id, **changes):
-    usual = {"user_id": 1, "created_at": "2018-07-10", "amount_cents": 100, "state": 350, "product_line": 202013}
-    return {"order_id": order_id, **usual, **changes}
-
-
-def instalment(order_id, **changes):
-    usual = {"user_id": 1, "created_at": "2018-07-10", "principal_cents": 10_000, "outstanding_cents": 100, "dpd": 0}
-    return {"order_id": order_id, **usual, **changes}
-
-
-def customer(user_id, **changes):
-    return {"user_id": user_id, "manager_id": 7, "user_type": 220, "base_auth_at": "2018-01-01", **changes}
-
-
-def check(decision_id, user_id, hits, log_date="2018-05-01"):
-    text = payload(**{codes.HITS_3M: hits, codes.HITS_12M: hits})
-    return {"decision_id": decision_id, "user_id": user_id, "log_date": log_date, "scene": 231050, "payload": text}
+from duebook import jobs
+from tests.rows import application, check, customer, instalment, loan, order
+from tests.support import only_row, rows_of
 
 
 LIMIT = [{"user_id": 1, "base_auth_at": "2017-01-01"}]
@@ -192,3 +164,58 @@ def test_monthly_volumes_add_up_to_the_headline_principal(spark, sample_source):
 def test_the_overdue_export_covers_the_overdue_table(spark, sample_source):
     table = set(rows_of(jobs.overdue_accounts(spark, sample_source), "user_id"))
     assert set() < table < set(rows_of(jobs.overdue_accounts_export(spark, sample_source), "user_id"))
+
+
+def test_the_funnel_can_count_people_instead_of_attempts(spark, source_of):
+    times = {1: "2018-07-30 09:00", 2: "2018-07-30 15:00"}
+    applied = [application(n, product_code=4010, created_at=at, state=150 + 100 * n) for n, at in times.items()]
+    source = source_of(credit_applications=applied, loan_snapshots=[loan(1)])
+    assert rows_of(jobs.daily_funnel(spark, source)) == [(date(2018, 7, 30), 2, 1, 200.0, 200.0)]
+    assert rows_of(jobs.daily_funnel(spark, source, per_user_day=True)) == [(date(2018, 7, 30), 1, 1, 100.0, 100.0)]
+
+
+def test_business_codes_are_parameters(spark, source_of):
+    source = source_of(
+        credit_applications=[application(1, product_code=4043), application(2, user_id=3_000_000)],
+        credit_limits=[{"user_id": user, "base_auth_at": "2017-12-12"} for user in (1, 3_000_000)],
+        loan_snapshots=[loan(1)],
+    )
+
+    def products(**options):
+        return rows_of(jobs.portfolio_summary(spark, source, **options), "product_code", "principal_special")
+
+    assert products() == [(4043, None)]
+    assert products(max_gap_days=20, special_type=100) == [(4041, 100.0)]
+    assert products(test_accounts=(0, 9)) == [(4040, None)]
+
+
+def test_a_rehired_manager_owns_an_overdue_loan_once(spark, source_of):
+    source = source_of(
+        repayments=[instalment(1, dpd=5)],
+        user_managers=[{"user_id": 1, "manager_id": 7}],
+        managers=[{"manager_id": 7, "manager_name": "Lin", "hired_on": day} for day in ("2016-01-01", "2018-01-01")],
+    )
+    assert rows_of(jobs.overdue_loan_owners(spark, source)) == [(1, None, 1, 7, "Lin", 5, 100)]
+
+
+def test_lending_totals_add_up_to_the_ledger_despite_copies(spark, awkward_source):
+    ledger = rows_of(jobs.disbursement_entries(spark, awkward_source).agg(F.count("*"), F.sum("amount_cents")))
+    for job in (jobs.lending_by_month, jobs.lending_by_hour):
+        assert rows_of(job(spark, awkward_source).agg(F.sum("loans"), F.sum("amount_cents"))) == ledger
+    assert rows_of(jobs.average_loan_size(spark, awkward_source).agg(F.sum("loans"))) == [ledger[0][:1]]
+
+
+def test_a_copied_instalment_gives_one_reminder(spark, source_of):
+    reminders = jobs.upcoming_reminders(spark, source_of(repayments=[instalment(1, due_on="2018-08-10")] * 2))
+    assert rows_of(reminders) == [(1, 1, date(2018, 8, 10), date(2018, 8, 7), date(2018, 9, 9))]
+
+
+def test_decisions_without_a_customer_understate_nobody(spark, source_of):
+    log = [check(1, None, 9), check(2, None, 12), check(3, 5, 9), check(4, 5, 12)]
+    assert rows_of(jobs.understated_hit_counts(spark, source_of(decision_log=log))) == [(5, "9", 12.0)]
+
+
+def test_a_row_from_the_future_does_not_hide_a_stalled_feed(spark, source_of):
+    source = source_of(loan_orders=[order(1, created_at="2018-08-01 09:00"), order(2, created_at="2099-01-01")])
+    orders = jobs.source_freshness(spark, source).where("table_name = 'loan_orders'")
+    assert rows_of(orders, "latest_at", "future_rows", "seconds_behind") == [(datetime(2018, 8, 1, 9), 1, 3600)]

@@ -6,25 +6,21 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duebook import jobs
 from duebook.plans.loads.snapshots import load_snapshot_days, merge_loan_states
 from duebook.plans.managers import weekly
-from duebook.session import session_settings
 from duebook.sources import merged, tables
 from duebook.sources.files import Location
-from duebook.sources.merged import MergedTable
+from duebook.sources.merged import FAN_IN, MergedTable, totals_by
 from duebook.sources.schemas import SCHEMAS, SchemaError
 from duebook.sources.scratch import materialize, scratch_scope, shared_folder
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of, write_rows
-
-
-class Stop(Exception):
-    """Stands in for a job that is killed."""
+from tests.support import Stop, assert_matches_sql, rows_of, stored_rows, write_rows
 
 
 def frames_of(spark, source):
@@ -168,47 +164,114 @@ def test_loan_states_do_not_depend_on_the_order_or_repetition_of_deliveries(spar
     assert_matches_sql(states, jobs.loan_state_upsert, awkward_source)
 
 
-def add_up(saved, new):
-    return saved.union(new).groupBy("id").agg(F.sum("n").alias("n"))
-
-
 @pytest.fixture
-def ones(spark):
-    with session_settings(spark, {merged.BUCKETS: "4"}):
-        yield spark.range(40).withColumn("n", F.lit(1).cast("long"))
+def counts(spark, tmp_path):
+    return MergedTable(spark, str(tmp_path), "id long, n long", totals_by("id"))
+
 
+def ones(spark, count):
+    return spark.range(count).withColumn("n", F.lit(1))
 
-def test_a_merge_that_stops_halfway_through_the_copy_loses_and_doubles_nothing(spark, ones, tmp_path, monkeypatch):
-    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
-    table.merge(ones, add_up, batch=0)
-    overwrite = tables.overwrite_partitions
 
-    def stop_with_a_partition_gone(rows, path, column):
-        overwrite(rows.where(F.col(column) == 0), path, column)
-        shutil.rmtree(tmp_path / "counts.parquet" / "bucket=1")
+@pytest.mark.parametrize("stopped", [1, FAN_IN - 1], ids=["adding a segment", "folding a level"])
+def test_a_merge_that_stops_before_it_is_published_loses_and_doubles_nothing(spark, counts, monkeypatch, stopped):
+    def stop(location):
         raise Stop
 
+    for batch in range(stopped):
+        counts.merge(ones(spark, 40), batch)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(merged, "overwrite_partitions", stop_with_a_partition_gone)
-        table.merge(ones, add_up, batch=1)
-    for batch in (2, 1, 0):
-        table.merge(ones, add_up, batch)
-    assert rows_of(table.read(ones.schema)) == list(zip(range(40), itertools.repeat(3)))
-
-
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, ones, tmp_path):
-    table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
-    table.upsert(ones, ["id"])
-    before = set(table.read(ones.schema).inputFiles())
-    table.upsert(ones.where(F.col("id") == 7), ["id"])
-    assert len({Path(file).parent for file in before - set(table.read(ones.schema).inputFiles())}) == 1
-    assert table.read(ones.schema).count() == 40
-
-
-def test_a_table_keeps_its_buckets_when_the_setting_changes(spark, ones, tmp_path):
-    MergedTable.by_hash(spark, str(tmp_path), "counts", "id").upsert(ones, ["id"])
-    with session_settings(spark, {merged.BUCKETS: "7"}):
-        table = MergedTable.by_hash(spark, str(tmp_path), "counts", "id")
-        table.upsert(ones, ["id"])
-    assert rows_of(table.read(ones.schema)) == rows_of(ones)
-    assert len(list(tmp_path.glob("counts.parquet/bucket=*"))) == 4
+        patch.setattr(Location, "touch", stop)
+        counts.merge(ones(spark, 40), stopped)
+    assert rows_of(counts.read()) == list(zip(range(40), itertools.repeat(stopped)))
+    for batch in (stopped, stopped + 1, stopped + 1, stopped, 0):
+        counts.merge(ones(spark, 40), batch)
+    assert rows_of(counts.read()) == list(zip(range(40), itertools.repeat(stopped + 2)))
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, counts, tmp_path):
+    counts.merge(ones(spark, 10_000))
+    before = stored_rows(tmp_path)
+    counts.merge(ones(spark, 20))
+    after = stored_rows(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(after.values()) == 10_020
+    assert rows_of(counts.read().groupBy("n").count()) == [(1, 9_980), (2, 20)]
+
+
+def test_many_merges_leave_few_segments(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "FAN_IN", 3)
+    for batch in range(20):
+        counts.merge(ones(spark, batch), batch)
+    assert rows_of(counts.read()) == [(key, 19 - key) for key in range(19)]
+    assert len(list(tmp_path.iterdir())) == 6
+
+
+def without_dpd(rows):
+    return rows.drop("dpd")
+
+
+def with_dpd_as_text(rows):
+    return rows.withColumn("dpd", F.col("dpd").cast("string"))
+
+
+@pytest.mark.parametrize("damage", [without_dpd, with_dpd_as_text])
+@pytest.mark.parametrize(
+    ("job", "table", "partition"),
+    [
+        (jobs.snapshot_daily_load, "loan_snapshots", "snapshot_date"),
+        (jobs.weekly_risk_refresh, "repayments", "instalment_no"),
+        (jobs.source_key_audit, "repayments", "instalment_no"),
+        (jobs.source_table, "loan_snapshots", "snapshot_date"),
+    ],
+)
+def test_a_later_broken_file_in_a_partition_is_refused(spark, awkward_source, tmp_path, job, table, partition, damage):
+    source, output = tmp_path / "source", tmp_path / "output"
+    shutil.copytree(awkward_source, source, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows = Warehouse(spark, awkward_source)[table]
+    rows.write.partitionBy(partition).parquet(f"{source}/{table}.parquet")
+    options = {jobs.source_key_audit: {}, jobs.source_table: {"table": table}}.get(job, {"output": str(output)})
+    job(spark, str(source), **options)
+    saved = stored_rows(output)
+
+    last_partition = max((source / f"{table}.parquet").glob("*=*"))
+    pq.write_table(damage(rows.drop(partition).limit(3)).toArrow(), last_partition / "zz.parquet")
+    with pytest.raises(SchemaError, match=f"{table}: (dpd is missing in .*zz.parquet|.*different types)"):
+        job(spark, str(source), **options)
+    assert stored_rows(output) == saved
+
+
+@pytest.mark.parametrize("column", SCHEMAS["decision_log"].names)
+def test_a_missing_column_of_any_type_is_told_from_one_that_is_all_null(spark, tmp_path, column):
+    folder = tmp_path / "decision_log.parquet"
+    write_rows(folder / "a.parquet", "decision_log", [{}])
+    assert Warehouse(spark, str(tmp_path))["decision_log"].count() == 1
+    pq.write_table(pq.read_table(folder / "a.parquet").drop_columns(column), folder / "b.parquet")
+    with pytest.raises(SchemaError, match=f"{column} is missing in .*b.parquet"):
+        Warehouse(spark, str(tmp_path))["decision_log"]
+
+
+def test_the_scorecard_export_reads_the_catalog_table_by_name(spark, awkward_source):
+    spark.sql("CREATE DATABASE weekly")
+    saved = jobs.manager_scorecard(spark, awkward_source, database="weekly")
+    assert jobs.manager_scorecard_export(spark, {}, database="weekly", refresh=False).count() == saved.count() > 0
+
+
+@pytest.mark.parametrize("job", [jobs.collection_worklists, jobs.loan_status_history])
+def test_a_second_run_replaces_the_saved_table(spark, sample_source, awkward_source, tmp_path, job):
+    for source in (sample_source, awkward_source):
+        job(spark, source, output=str(tmp_path))
+    assert_matches_sql(read_table(spark, str(tmp_path), job.__name__), job, awkward_source)
+
+
+def test_features_are_saved_by_day_and_once_however_often_the_job_runs(spark, awkward_source, tmp_path):
+    columns = [jobs.decision_features(spark, awkward_source, output=str(tmp_path)).columns for _ in range(2)][0]
+    saved = spark.read.parquet(f"{tmp_path}/decision_features.parquet").select(columns)
+    assert_matches_sql(saved, jobs.decision_features, awkward_source)
+    assert all("/log_date=" in file for file in saved.inputFiles())
+
+
+def test_a_load_of_mixed_days_writes_one_file_for_a_small_day(spark, awkward_source, tmp_path):
+    mixed = Warehouse(spark, awkward_source)["loan_snapshots"].repartition(6)
+    files = load_snapshot_days(spark, [mixed], str(tmp_path)).inputFiles()
+    assert len(files) == len({Path(file).parent for file in files})
