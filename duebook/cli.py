@@ -6,14 +6,15 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+from duebook import clock
 from duebook.jobs import JOBS, SUBJECTS
 from duebook.session import build_session
 from duebook.sources.schemas import SCHEMAS
 from duebook.sources.scratch import scratch_scope
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_DAYS_AGO = {"today": 0, "yesterday": 1}
 
 # Names that differ only in padding are different names, so CSV must not trim them as it does by default.
 _WRITE_OPTIONS = {
@@ -45,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Run dates and times default to the present. A date is ISO text, ``today`` or ``yesterday``."""
+    now = clock.now()
     parser = argparse.ArgumentParser(prog="duebook", description="Consumer-credit risk analytics on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB", help="a job, or 'list' to see them")
     commands.add_parser("list")
@@ -61,8 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         own = command.add_argument_group("job parameters")
         for parameter in _keywords(job):
-            flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            own.add_argument(flag, default=default, help=f"default: {default}", **_parsing(parameter.annotation))
+            flag, default = f"--{parameter.name.replace('_', '-')}", _for_the_present(parameter.default, now)
+            own.add_argument(flag, default=default, help=f"default: {default}", **_parsing(parameter.annotation, now))
     return parser
 
 
@@ -74,13 +77,23 @@ def _keywords(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is inspect.Parameter.KEYWORD_ONLY]
 
 
-def _parsing(annotation: object) -> dict:
+def _for_the_present(default: object, now: datetime) -> object:
+    if default is clock.RUN_TIME:
+        return now
+    return now.date() if default is clock.RUN_DATE else default
+
+
+def _parsing(annotation: object, now: datetime) -> dict:
     """The ``argparse`` settings that read a value of the annotated type."""
     origin, inner = typing.get_origin(annotation), typing.get_args(annotation)
     if origin in (types.UnionType, typing.Union):
-        return _parsing(inner[0])
+        return _parsing(inner[0], now)
     if origin is Sequence:
-        return {"nargs": "+", **_parsing(inner[0])}
+        return {"nargs": "+", **_parsing(inner[0], now)}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": _PARSERS.get(annotation, annotation)}
+
+    def day(text: str) -> date:
+        return now.date() - timedelta(days=_DAYS_AGO[text]) if text in _DAYS_AGO else date.fromisoformat(text)
+
+    return {"type": {date: day, datetime: datetime.fromisoformat}.get(annotation, annotation)}

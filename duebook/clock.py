@@ -1,7 +1,7 @@
-"""The reporting period that jobs run for unless they are given another.
+"""The time that a job runs for.
 
-No job reads the system clock. The run time is always a parameter, so a rerun or a backfill gives the figures that
-the original run gave.
+It is always a parameter, so a rerun or a backfill gives the figures that the original run gave. The command line and
+``daily_report_run`` default to ``now``. Called from Python, the other jobs default to the fixed period below.
 """
 
 from datetime import date, datetime
@@ -11,3 +11,8 @@ RUN_DATE = RUN_TIME.date()
 
 # The portfolio reports cover customers and loans up to this day.
 CUTOFF = date(2018, 7, 15)
+
+
+def now() -> datetime:
+    """The local wall-clock time, to the second."""
+    return datetime.now().replace(microsecond=0)

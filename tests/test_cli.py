@@ -1,10 +1,11 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, datetime
 
-from duebook import jobs
+from duebook import clock, jobs
 from duebook.cli import build_parser, main
 from duebook.sources.warehouse import Warehouse
+from tests.rows import loan
 from tests.support import rows_of
 
 
@@ -23,6 +24,23 @@ def test_options_are_read_with_the_types_of_the_parameters():
     assert parse("manager_scorecard_export --source in --no-refresh".split()).refresh is False
 
 
+def test_a_job_runs_for_the_present_unless_it_is_given_another_time(spark, source_of, monkeypatch, capsys):
+    monkeypatch.setattr(clock, "now", lambda: datetime(2031, 3, 1, 6, 30))
+    days = {1111: "2031-03-01", 2222: "2031-02-28", 3333: "2018-08-01"}
+    source = source_of(loan_snapshots=[loan(order_id, snapshot_date=day) for order_id, day in days.items()])
+
+    def loans_shown(*options):
+        main(["loans_on_day", "--source", source, *options])
+        shown = capsys.readouterr().out
+        return [order_id for order_id in days if str(order_id) in shown]
+
+    assert loans_shown() == [1111]
+    assert loans_shown("--run-date", "yesterday") == [2222]
+    assert loans_shown("--run-date", "2018-08-01") == [3333]
+    summary = build_parser().parse_args("portfolio_summary --source in".split())
+    assert (summary.run_time, summary.cutoff) == (datetime(2031, 3, 1, 6, 30), clock.CUTOFF)
+
+
 def test_a_result_survives_the_round_trip_through_csv(spark, sample_source, tmp_path):
     main(["organization_chart", "--source", sample_source, "--result", f"{tmp_path}/chart", "--format", "csv"])
     written = spark.read.csv(f"{tmp_path}/chart", header=True, escape='"')
