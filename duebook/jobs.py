@@ -3,7 +3,7 @@
 from duebook.models.clusters import borrower_clusters
 from duebook.models.cure_propensity import cure_propensity_model
 from duebook.models.default_risk import default_risk_model, default_score_gains
-from duebook.models.reject_inference import reject_inference_model
+from duebook.models.reject_inference import reject_inference_check, reject_inference_model
 from duebook.plans.applications.conversion import approval_to_first_loan
 from duebook.plans.applications.funnel import daily_funnel, daily_funnel_by_person, daily_funnel_outcomes
 from duebook.plans.applications.velocity import application_velocity
@@ -88,7 +88,9 @@ from duebook.plans.extracts.orders import (
 from duebook.plans.extracts.sources import source_freshness, source_table
 from duebook.plans.fraud.devices import approx_frequent_devices, default_proximity, shared_device_rings
 from duebook.plans.fraud.manager_anomalies import manager_anomaly_scores
+from duebook.plans.loads.daily import daily_report_catch_up, daily_report_run
 from duebook.plans.loads.decisions import decision_features, decision_log_ingest
+from duebook.plans.loads.erasure import customer_erasure
 from duebook.plans.loads.snapshots import loan_state_upsert, loan_status_history, snapshot_daily_load
 from duebook.plans.managers.books import (
     customer_manager_lookup,
@@ -98,6 +100,7 @@ from duebook.plans.managers.books import (
     manager_recent_approvals,
 )
 from duebook.plans.managers.comparison import manager_risk_ranking, manager_tenure_risk
+from duebook.plans.managers.handover import manager_book_handover
 from duebook.plans.managers.overdue import overdue_accounts, overdue_accounts_export
 from duebook.plans.managers.scorecard import (
     manager_borrower_roster,
@@ -109,6 +112,7 @@ from duebook.plans.managers.weekly import weekly_risk_refresh
 from duebook.plans.portfolio.dashboards import approx_active_borrowers, approx_balance_quantiles
 from duebook.plans.portfolio.exposure import exposure_concentration, portfolio_history, principal_runoff
 from duebook.plans.portfolio.migration import lifetime_loss_projection, roll_rate_matrix, vintage_curves
+from duebook.plans.portfolio.rollforward import loan_book_rollforward
 from duebook.plans.portfolio.sampling import loan_review_sample
 from duebook.plans.portfolio.summary import (
     approved_cohort,
@@ -116,6 +120,7 @@ from duebook.plans.portfolio.summary import (
     portfolio_summary_backfill,
     snapshot_exposure,
 )
+from duebook.plans.portfolio.tail_risk import portfolio_loss_distribution
 from duebook.plans.products.performance import first_payment_default, time_to_default
 from duebook.plans.products.tracked import (
     product_delinquency_by_org,
@@ -145,8 +150,10 @@ SUBJECTS = {
         approx_balance_quantiles,
         exposure_concentration,
         lifetime_loss_projection,
+        loan_book_rollforward,
         loan_review_sample,
         portfolio_history,
+        portfolio_loss_distribution,
         portfolio_summary,
         portfolio_summary_backfill,
         principal_runoff,
@@ -171,6 +178,7 @@ SUBJECTS = {
     ),
     "managers": (
         customer_manager_lookup,
+        manager_book_handover,
         manager_borrower_roster,
         manager_customer_book,
         manager_overdue_customers,
@@ -220,6 +228,9 @@ SUBJECTS = {
         shared_device_rings,
     ),
     "loads": (
+        customer_erasure,
+        daily_report_catch_up,
+        daily_report_run,
         decision_features,
         decision_log_ingest,
         loan_state_upsert,
@@ -306,6 +317,7 @@ SUBJECTS = {
         cure_propensity_model,
         default_risk_model,
         default_score_gains,
+        reject_inference_check,
         reject_inference_model,
     ),
 }

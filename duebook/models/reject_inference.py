@@ -2,10 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook import codes
 from duebook.functions.dates import interval, wall_clock
+from duebook.functions.delinquency import reached
+from duebook.functions.numbers import ratio
 from duebook.functions.rules import asks_for_credit, is_approved, is_real_customer
 from duebook.models.applicant_features import applicant_features, early_outcomes, with_applicant_features
 from duebook.models.classifier import SCORE, TEST, TRAIN, fit_classifier, fold_by_time, save_model, with_probability
@@ -14,7 +17,7 @@ from duebook.sources.scratch import materialize
 from duebook.sources.tables import output_folder
 from duebook.sources.warehouse import Source, Warehouse
 
-BORROWER, APPROVED, REFUSED = "borrower", "approved", "refused"
+BORROWER, APPROVED, REFUSED, UNDECIDED = "borrower", "approved", "refused", "undecided"
 
 # The risk engine answers an application within this time.
 _ANSWER_TIME = timedelta(hours=1)
@@ -33,11 +36,12 @@ def reject_inference_model(
 
     A first model learns from borrowers alone and gives ``borrowers_only_probability``. Applicants were also refused
     for reasons that the features do not show, so a refused applicant's odds are multiplied by ``refusal_odds``, which
-    gives ``inferred_probability``. That factor is a judgement: no data on approved customers can test it. Each
+    gives ``inferred_probability``. ``reject_inference_check`` measures that factor from bureau reports. Each
     refused applicant then joins the training data as a bad and a good example, weighted by that probability, and a
     second model gives everyone's ``probability``.
 
-    ``population`` is ``borrower``, ``approved`` (but never borrowed) or ``refused`` (never approved).
+    ``population`` is ``borrower``, ``approved`` (but never borrowed), ``refused`` (never approved) or
+    ``undecided`` (no application has a state). Only borrowers and the refused are learnt from.
     """
     tables = Warehouse(spark, source)
     applicants = (
@@ -71,6 +75,31 @@ def reject_inference_model(
     return scored
 
 
+def reject_inference_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Per population, how applicants paid other lenders, and the ``refusal_odds`` that this implies for the model.
+
+    The bureau reports on a random sample of each population, and the applicants who borrowed elsewhere count.
+    ``odds_ratio`` compares their odds of a default there with those that the borrowers-only model expects of them.
+    ``implied_odds_factor`` is that ratio over the borrowers' own, which cancels what differs between lenders.
+    """
+    reports = Warehouse(spark, source)["bureau_outcomes"].groupBy("user_id").agg(F.max("worst_dpd").alias("dpd"))
+    populations = (
+        reject_inference_model(spark, source)
+        .join(reports.dropna(), "user_id")
+        .groupBy("population")
+        .agg(
+            F.count("*").alias("reported_users"),
+            F.avg(reached(codes.DEFAULT_DPD).cast("double")).alias("bad_rate_elsewhere"),
+            F.avg("borrowers_only_probability").alias("expected_rate"),
+        )
+    )
+    observed, expected = F.col("bad_rate_elsewhere"), F.col("expected_rate")
+    odds_ratio = ratio(observed * (1 - expected), expected * (1 - observed))
+    # One row per population is left, so the window needs no partition.
+    of_borrowers = F.max(F.when(F.col("population") == BORROWER, odds_ratio)).over(Window.partitionBy())
+    return populations.withColumns({"odds_ratio": odds_ratio, "implied_odds_factor": ratio(odds_ratio, of_borrowers)})
+
+
 def _applicants(tables: Warehouse) -> DataFrame:
     """One row per applicant. ``known_at`` is their first loan, or else the answer to their first application."""
     people = (
@@ -79,7 +108,8 @@ def _applicants(tables: Warehouse) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("created_at").alias("applied_at"), F.max("state").alias("state"))
     )
-    population = F.when(F.isnotnull("start"), BORROWER).when(is_approved(), APPROVED).otherwise(REFUSED)
+    decided = F.when(is_approved(), APPROVED).when(~is_approved(), REFUSED).otherwise(UNDECIDED)
+    population = F.when(F.isnotnull("start"), BORROWER).otherwise(decided)
     answered_at = F.col("applied_at") + interval(_ANSWER_TIME)
     return people.join(early_outcomes(tables["repayments"]), "user_id", "left").select(
         "user_id", population.alias("population"), F.coalesce("start", answered_at).alias("known_at"), "is_bad"

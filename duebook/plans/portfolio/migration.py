@@ -78,11 +78,7 @@ def vintage_curves(spark: SparkSession, source: Source) -> DataFrame:
 def lifetime_loss_projection(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
     """Expected loss of today's book per tier, if loans keep moving as they have until they settle or are lost."""
     tables = Warehouse(spark, source)
-    moves = month_end_moves(tables["loan_snapshots"]).where(F.isnotnull("next_tier"))
-    # Only one count per pair of tiers leaves the cluster.
-    counts = moves.groupBy("tier", "next_tier").count().collect()
-    chances = loss_probabilities({(tier, next_tier): loans for tier, next_tier, loans in counts})
-
+    chances = observed_loss_probabilities(tables["loan_snapshots"])
     tiers = [
         F.struct(
             F.lit(tier).alias("tier"),
@@ -96,6 +92,12 @@ def lifetime_loss_projection(spark: SparkSession, source: Source, *, run_date: d
     return book.withColumn("expected_loss_cents", F.col("outstanding_cents") * F.col("loss_probability"))
 
 
+def observed_loss_probabilities(snapshots: DataFrame) -> dict[int, float]:
+    """The ``loss_probabilities`` under all month-end moves. Only one count per pair of tiers leaves the cluster."""
+    counts = month_end_moves(snapshots).where(F.isnotnull("next_tier")).groupBy("tier", "next_tier").count().collect()
+    return loss_probabilities({(tier, next_tier): loans for tier, next_tier, loans in counts})
+
+
 def loss_probabilities(moves: Mapping[tuple[int, int], int]) -> dict[int, float]:
     """The chance of ever reaching the loss tier, from the number of loans per (tier, next tier).
 

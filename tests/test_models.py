@@ -12,6 +12,7 @@ from duebook import jobs
 from duebook.models.clusters import FEATURES
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
+from tests.rows import application, instalment
 from tests.support import assert_same_rows, auc, only_row, payload, query, records, rows_of
 
 BORROWER_LABELS = """
@@ -178,6 +179,25 @@ def test_reject_inference_comes_closer_to_the_hidden_risk_of_refused_applicants(
         assert error[estimate] < 0.6 * error["borrowers_only_probability"]
 
 
+def test_an_applicant_without_any_state_is_not_taken_for_refused(spark, source_of):
+    applied = [application(1, state=None), application(2, user_id=2, state=200)]
+    scored = jobs.reject_inference_model(spark, source_of(credit_applications=applied))
+    inferred = scored.select("user_id", "population", F.isnotnull("inferred_probability"))
+    assert rows_of(inferred) == [(1, "undecided", False), (2, "refused", True)]
+
+
+def test_bureau_reports_give_the_odds_of_refused_applicants_against_borrowers(spark, source_of):
+    worst_dpd = {1: 30, 2: 29, 3: 0, 4: 0, 5: 90, 6: 0, 7: None}
+    source = source_of(
+        credit_applications=[application(user, user_id=user, state=350 if user < 5 else 200) for user in worst_dpd],
+        repayments=[instalment(user, user_id=user) for user in range(1, 5)],
+        bureau_outcomes=[{"user_id": user, "worst_dpd": dpd} for user, dpd in [*worst_dpd.items(), (5, 3)]],
+    )
+    checked = jobs.reject_inference_check(spark, source)
+    figures = rows_of(checked, "population", "reported_users", "bad_rate_elsewhere", "implied_odds_factor")
+    assert figures == [("borrower", 4, 0.25, 1.0), ("refused", 2, 0.5, pytest.approx(3.0))]
+
+
 def test_reject_inference_scores_every_real_applicant_once(spark, awkward_source):
     applicants = """
         SELECT DISTINCT user_id FROM credit_applications

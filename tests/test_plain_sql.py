@@ -33,7 +33,7 @@ def test_job_matches_its_plain_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_and_models_lack_plain_sql():
+def test_only_estimates_models_open_choices_and_the_daily_run_lack_plain_sql():
     assert JOBS.keys() - set(STATED) == {
         "approx_active_borrowers",
         "approx_balance_quantiles",
@@ -45,5 +45,10 @@ def test_only_estimates_and_models_lack_plain_sql():
         "cure_propensity_model",
         "default_risk_model",
         "default_score_gains",
+        "reject_inference_check",
         "reject_inference_model",
+        "portfolio_loss_distribution",
+        "manager_book_handover",
+        "daily_report_catch_up",
+        "daily_report_run",
     }
