@@ -26,7 +26,7 @@ _STAND_INS = {
 
 
 def check_stored_table(spark: SparkSession, table: str, path: str) -> None:
-    """Raise ``SchemaError`` if any file at ``path`` lacks a declared column of ``table`` or has it with another type."""
+    """Raise ``SchemaError`` if any file at ``path`` lacks or mistypes a declared column of ``table``."""
     location = Location(spark, path)
     if location.is_file():
         _check_file(spark, table, path, location.version())
