@@ -12,6 +12,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The text with any bytes that are not UTF-8 replaced, as it must be before it goes to Python."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def matches_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -19,6 +19,7 @@ from duebook.operators.joins import stack
 _PASSAGES = "array<struct<item_id: long, edits: int, first_word: long, end_word: long>>"
 _MAX_EMBEDDINGS = 64
 _RECALL_TRIALS = 2_000
+_TRIAL_WORDS = 1_000_000
 
 
 def benchmark_passages(
@@ -42,6 +43,8 @@ def benchmark_passages(
     empty texts match nothing. Repeated rows on either side give one row, and among equally close passages the earliest
     wins. Other columns are ignored.
     """
+    if not 0 <= edit_rate < 0.5:
+        raise ValueError("edit_rate must lie in [0, 0.5)")
     scans = []
     for items in _benchmark_parts(benchmark, index_bytes):
         passages = _passage_finder(items, edit_rate, recall, max(min_words, 1), seed)
@@ -102,10 +105,10 @@ def calibrated_index(
     random = np.random.default_rng(seed)
     embeddings = 1
     index = EditIndex(items, rarest, edit_rate, embeddings, seed)
-    drawn = random.integers(len(items), size=_RECALL_TRIALS).tolist()
+    drawn = random.integers(len(items), size=_RECALL_TRIALS)
+    drawn = drawn[: 1 + np.searchsorted(np.cumsum([len(items[item]) for item in drawn]), _TRIAL_WORDS)]
     trials = [_edited(items[item], index.max_edits[item], random) for item in drawn]
-    hashes, counts = np.concatenate(trials), np.array([len(trial) for trial in trials])
-    while np.mean([item in found for item, found in zip(drawn, index.search(hashes, counts))]) < recall:
+    while index.recall(trials, drawn) < recall:
         embeddings += 1 + embeddings // 6
         if embeddings > _MAX_EMBEDDINGS:
             raise ValueError(f"a recall of {recall} is out of reach at an edit rate of {edit_rate}; lower either")
@@ -114,8 +117,9 @@ def calibrated_index(
 
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    words = item.tolist()
-    for _ in range(edits):
-        place, new_word = random.integers(len(words)), int(random.integers(1, 2**64, dtype=np.uint64))
-        words[place : place + 1] = ([], [new_word], [new_word, words[place]])[random.integers(3)]
-    return np.array(words, np.uint64)
+    """The item with ``edits`` of its words deleted, replaced or preceded by a new one."""
+    places, copies = random.choice(len(item), edits, replace=False), np.ones(len(item), np.int64)
+    copies[places] = random.integers(3, size=edits)
+    words, new = np.repeat(item, copies), (np.cumsum(copies) - copies)[places[copies[places] > 0]]
+    words[new] = random.integers(1, 2**64, len(new), np.uint64)
+    return words

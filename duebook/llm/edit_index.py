@@ -7,7 +7,8 @@ distance between the written sequences. Sampling a few steps of them gives a loc
 
 An item is walked from its first word to its end. A text is walked from every word, and the first steps of such a walk
 are the embedding of the item-sized window that starts there, whatever the size of the item. Walks that meet stay
-together, so they are merged, and the cost per word grows only with the square root of the longest item.
+together, so they are merged, and the cost per word grows only with the square root of a walk's length. A long item is
+walked in parts, one of which has no more than its share of the edits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,7 @@ _KEY_STEPS = 4
 _KEYS_PER_BLOCK = 4
 _MIN_KEY_WORDS = 3
 _MIN_EMBEDDED_WORDS = 12
+_PART_WORDS = 96
 _WALKS_AT_ONCE = 1 << 15
 _CELLS_AT_ONCE = 1 << 18
 
@@ -40,12 +42,13 @@ class EditIndex:
         self._lengths = np.array([len(item) for item in items])
         self.max_edits = np.floor(self._lengths * edit_rate + 1e-9).astype(np.int64)
         self._symbols, self._starts = _close_texts(np.concatenate(items), self._lengths)
-        blocks = -(-2 * int(self._lengths.max()) // _BLOCK_STEPS)
+        blocks = -(-2 * min(int(self._lengths.max()), _PART_WORDS) // _BLOCK_STEPS)
         self._walks = [_Walk(blocks, seed, number) for number in range(embeddings)]
 
+        parts = np.concatenate([start + np.arange(0, n, _PART_WORDS) for start, n in zip(self._starts, self._lengths)])
         keys, places = [], []
         for walk in self._walks:
-            for sampled_keys, steps, trail in walk.keys(self._symbols, self._starts):
+            for sampled_keys, steps, trail in walk.keys(self._symbols, parts):
                 moves = (np.diff(trail[steps], axis=0) > 0).sum(axis=0)
                 telling = (moves + 1 >= _MIN_KEY_WORDS) & (self._symbols[trail[steps[-1]]] != _END)
                 keys.append(sampled_keys[telling])
@@ -62,15 +65,26 @@ class EditIndex:
         """Per text, by item number, the closest passage found as (edits, first word, word after the last)."""
         symbols, starts = _close_texts(hashes, counts)
         found = [{} for _ in counts]
+        for windows in self._windows(symbols, starts):
+            for text, item, *passage in self._confirm(windows, symbols, starts, counts):
+                found[text][item] = min(tuple(passage), found[text].get(item, tuple(passage)))
+        return found
+
+    def recall(self, variants: Sequence[np.ndarray], of_items: np.ndarray) -> float:
+        """The share of ``variants`` that the keys align with the item that each was made from."""
+        counts = np.array([len(variant) for variant in variants])
+        texts, items, origins = np.concatenate(list(self._windows(*_close_texts(np.concatenate(variants), counts)))).T
+        aligned = (items == of_items[texts]) & (np.abs(origins) <= self.max_edits[items] + 1)
+        return len(np.unique(texts[aligned])) / len(variants)
+
+    def _windows(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, item and where the item would begin, rounded down so that neighbouring hits give one row."""
         for low in range(0, len(symbols), 8 * _WALKS_AT_ONCE):
             hits = list(self._hits(symbols, low, min(low + 8 * _WALKS_AT_ONCE, len(symbols))))
             places, item_places = (np.concatenate(side) for side in zip(*hits))
             texts, items = np.searchsorted(starts, places, "right") - 1, self._item_at(item_places)
             origins = places - starts[texts] - (item_places - self._starts[items])
-            windows = np.unique(np.c_[texts, items, origins], axis=0)
-            for text, item, *passage in self._confirm(windows, symbols, starts, counts):
-                found[text][item] = min(tuple(passage), found[text].get(item, tuple(passage)))
-        return found
+            yield np.unique(np.c_[texts, items, origins - origins % (self.max_edits[items] + 1)], axis=0)
 
     def _item_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._starts, places, "right") - 1
@@ -88,19 +102,30 @@ class EditIndex:
 
     def _confirm(self, windows: np.ndarray, symbols: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator:
         """Align each window's item with the text around it, and give those that are within the item's edits."""
+        windows = windows[counts[windows[:, 0]] >= (self._lengths - self.max_edits)[windows[:, 1]]]
         lengths = self._lengths[windows[:, 1]]
         for length in np.unique(lengths):
             alike = windows[lengths == length]
             slack = self.max_edits[alike[0, 1]]
             for part in np.array_split(alike, min(len(alike), 1 + len(alike) * length // _CELLS_AT_ONCE)):
                 texts, items, origins = part.T
-                around = origins[:, None] + np.arange(-slack, length + slack)
+                around = origins[:, None] + np.arange(-slack, length + 2 * slack)
                 ends = counts[texts, None]
-                region = symbols[starts[texts, None] + np.where((around < 0) | (around > ends), ends, around)]
+                regions = symbols[starts[texts, None] + np.where((around < 0) | (around > ends), ends, around)]
                 wanted = self._symbols[self._starts[items, None] + np.arange(length)]
-                edits, first, last = closest_passages(wanted, region)
-                span = np.clip((origins - slack)[:, None] + np.c_[first, last], 0, ends)
-                yield from np.c_[texts, items, edits, span][edits <= slack].tolist()
+                # An edit breaks at most three triples of words, which rules out most windows at little cost.
+                edited = []
+                for row in np.flatnonzero(_missing_triples(wanted, regions) <= 3 * slack):
+                    text, item, start = int(texts[row]), int(items[row]), starts[texts[row]]
+                    first = _verbatim_place(wanted[row], symbols[start : start + counts[text]])
+                    if first is None:
+                        edited.append(row)
+                    else:
+                        yield text, item, 0, first, first + int(length)
+                if edited:
+                    edits, first, last = closest_passages(wanted[edited], regions[edited])
+                    span = np.clip(around[edited, :1] + np.c_[first, last], 0, ends[edited])
+                    yield from np.c_[texts[edited], items[edited], edits, span][edits <= slack].tolist()
 
 
 class _Walk:
@@ -136,6 +161,23 @@ def _close_texts(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return np.insert(hashes, ends, _END), ends - counts + np.arange(len(counts))
 
 
+def _missing_triples(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Row by row, a lower bound on how many of an item's runs of three words its region lacks."""
+    bins = 6 * regions.shape[1]
+
+    def tally(rows: np.ndarray) -> np.ndarray:
+        triples = ((5 * rows[:, :-2] + 3 * rows[:, 1:-1] + rows[:, 2:]) % bins).astype(np.int64)
+        placed = triples + bins * np.arange(len(rows))[:, None]
+        return np.bincount(placed.ravel(), minlength=bins * len(rows)).reshape(len(rows), bins)
+
+    return np.maximum(tally(items) - tally(regions), 0).sum(axis=1)
+
+
+def _verbatim_place(item: np.ndarray, text: np.ndarray) -> int | None:
+    place, misaligned = divmod(text.tobytes().find(item.tobytes()), text.itemsize)
+    return None if misaligned else place
+
+
 def closest_passages(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row by row, the exact smallest edit distance from an item to a part of a region, and that part's bounds."""
     edit = 1 << 32

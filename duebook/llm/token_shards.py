@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import floor_div
+from duebook.llm.columns import valid_text
 from duebook.llm.corpus import compact_writes
 from duebook.llm.shared_files import open_file, unused_folder, whole_file
 from duebook.llm.tokenizer import Vocabulary
@@ -156,7 +157,7 @@ def _pack(documents: DataFrame, vocabulary: Vocabulary, length: int, dtype: str)
         for _, rows in groupby(numbered, lambda row: row[1] * length >> 20):
             yield pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(kinds)))
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(pack, f"part long, number long, tokens binary, {_CONTENTS}")
 
 

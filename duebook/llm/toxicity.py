@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.columns import valid_text
 from duebook.llm.corpus import labelled_sample, staged
 from duebook.llm.logistic import Logistic, fit_logistic
 from duebook.llm.words import HashIndex, Words, per_text, pieces, run_starts
@@ -219,7 +220,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_lexicon(examples: DataFrame, max_forms: int, prior: float) -> Lexicon:
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    partial = examples.select("text", "label").mapInArrow(_count_forms, "form long, toxic long, clean long")
+    partial = examples.select(valid_text(), "label").mapInArrow(_count_forms, "form long, toxic long, clean long")
     counts = staged(partial.groupBy("form").agg(*sums))
     toxic_total, clean_total = ((total or 0) + 1 for total in counts.agg(*sums).first())
     arguments = (F.col("toxic"), F.col("clean"), toxic_total / (toxic_total + clean_total))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from duebook.llm.columns import valid_text
+
 _PIECE_BYTES = 1 << 20
 _LONG_WORD_BYTES = 48
 _SPACE = ord(" ")
@@ -158,8 +160,8 @@ def pieces(texts: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def per_text(function: Callable[..., Sequence], result_type: str, *columns: str) -> Column:
-    """A column made by ``function``, which takes ``pieces`` of ``columns``, texts first, and gives a value per row."""
+def per_text(function: Callable[..., Sequence], result_type: str, text: str, *others: str) -> Column:
+    """A column made by ``function``, which takes ``pieces`` of the named columns and gives a value per row."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -168,4 +170,4 @@ def per_text(function: Callable[..., Sequence], result_type: str, *columns: str)
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The function is deterministic. The flag stops Spark from running it once for a filter and again for the output.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()(*columns)
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(valid_text(text), *others)

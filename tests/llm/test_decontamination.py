@@ -85,6 +85,13 @@ def test_case_and_punctuation_do_not_hide_an_item_and_a_passage_never_spans_docu
     assert rows_of(found) == [(0, 0, 0, 400_000, 400_030), (1, 0, 0, 0, 30), (4, 0, 0, 0, 30)]
 
 
+def test_long_items_are_found_whole_even_if_all_edits_lie_at_their_start(spark):
+    book, chapter = prose("book", 100_000), prose("chapter", 2_000)
+    texts = [prose(1, 50) + book, prose(2, 120_000), ["changed"] * 300 + chapter[300:], chapter[301:]]
+    found = benchmark_passages(documents_of(spark, map(" ".join, texts)), benchmark_of(spark, [book, chapter]))
+    assert rows_of(found, "doc_id", "item_id", "edits", "end_word") == [(0, 0, 0, 100_050), (2, 1, 300, 2_000)]
+
+
 def test_odd_and_repeated_rows_keep_their_columns_and_too_short_items_flag_nothing(spark):
     item = prose("item", 30)
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebook.llm.words import HashIndex, Words, pieces
+from duebook.llm.words import HashIndex, Words, per_text, pieces
 
 WORDS = st.sampled_from(["a", "A", "b", "é", "É", "\x00", "a\x00", "x" * 8, "x" * 9, "x" * 60, "x" * 60 + "y"])
 TEXTS = st.none() | st.lists(WORDS | st.sampled_from(" \t\n "), max_size=40).map("".join)
@@ -41,6 +41,12 @@ def test_an_index_finds_every_place_of_a_repeated_hash():
     assert list(zip(places.tolist(), entries.tolist())) == [(1, 0), (1, 2), (2, 1)]
 
 
+def test_bytes_that_are_not_utf8_only_part_words(spark):
+    """The text is damaged on purpose."""
+    damaged = spark.sql("SELECT CAST(X'61FF62C3' AS STRING) AS text")
+    assert damaged.select(per_text(lambda texts: Words.plain(texts).counts, "long", "text")).first()[0] == 2
+
+
 def test_pieces_cover_a_batch_and_keep_long_texts_whole():
     cuts = pieces(pa.array(["x" * 3_000_000, None, "", "y" * 600_000, "z"]))
     assert [(piece.start, piece.stop) for piece in cuts] == [(0, 1), (1, 4), (4, 5)]
