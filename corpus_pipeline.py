@@ -4,6 +4,8 @@
 documents that go on, with the columns they came with.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm.columns import word_count
@@ -14,6 +16,7 @@ from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.llm.queries import training_labels
 from duebook.llm.token_shards import write_token_shards
 from duebook.llm.toxicity import drop_toxic, fit_toxicity
+from duebook.session import build_session
 from duebook.sources.scratch import ScratchTable
 from duebook.sources.tables import output_folder
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     index = last_stage(spark, docs, sf_dir, output)
     previous.discard()
     return index
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled token shards.")
+    parser.add_argument("source", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new shared folder for the shards")
+    arguments = parser.parse_args()
+    index = run(build_session(), arguments.source, arguments.output)
+    print(f"{index.count()} sequences written to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
