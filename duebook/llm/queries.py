@@ -11,7 +11,7 @@ from duebook.llm.html_text import extract_main_text
 from duebook.llm.licenses import scan_licenses
 from duebook.llm.mixing import cycling_weights, plan_mix
 from duebook.llm.near_duplicates import near_duplicate_groups
-from duebook.llm.site_quality import score_quality
+from duebook.llm.site_quality import fit_quality, score_quality
 from duebook.llm.token_shards import write_token_shards
 from duebook.sources.tables import output_folder
 
@@ -81,7 +81,8 @@ def page_archive(spark: SparkSession, source: str, output: str | None = None) ->
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's probability of being good. Documents have no URL: a source is a host, its languages are paths."""
     documents = read_table(spark, source, "documents")
-    scores = score_quality(documents, training_labels(spark, source), host=F.col("source"), path=F.col("lang"))
+    classifier = fit_quality(documents, training_labels(spark, source))
+    scores = score_quality(documents, classifier, host=F.col("source"), path=F.col("lang"))
     return scores.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"), "text_score", "site_prior")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import labelled_sample, staged
-from duebook.llm.logistic import fit_logistic, probability
+from duebook.llm.logistic import Logistic, fit_logistic, probability
 from duebook.llm.words import Words, per_text, run_starts
 from duebook.operators.joins import hot_among, join_skewed
 
@@ -55,26 +55,30 @@ def url_section(url: Column) -> Column:
     return F.regexp_extract(url, r"://[^/?#]*/([^/?#]+)/", 1)
 
 
-def score_quality(
-    documents: DataFrame, labels: DataFrame, host: Column, path: Column, max_labelled: int = 50_000
-) -> DataFrame:
+def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> Logistic:
+    """Learn from the whole texts of at most ``max_labelled`` documents that ``labels.quality`` marks 0 or 1.
+
+    Null labels are ignored and a repeated id counts once. Without any label, the classifier gives every text 0.9.
+    """
+    drawn = labelled_sample(documents.select("doc_id", "text"), labels, "quality", max_labelled)
+    measured = drawn.withColumn("shape", per_text(text_shapes, "array<float>", "text"))
+    sample = measured.groupBy("doc_id", "label").agg(F.min("shape").alias("shape")).toArrow().sort_by("doc_id")
+    shapes = sample["shape"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, _FEATURES)
+    return fit_logistic(shapes, sample["label"].to_numpy(), _PRIOR_GOOD_RATE, ridge=1.0)
+
+
+def score_quality(documents: DataFrame, classifier: Logistic, host: Column, path: Column) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (the probability that it is good), ``text_score`` and ``site_prior``.
 
-    The classifier learns from at most ``max_labelled`` documents that ``labels.quality`` marks 0 or 1. Site shares
-    come from all documents. For web pages, ``url_host`` and ``url_section`` give ``host`` and ``path``.
+    Site shares come from all documents. For web pages, ``url_host`` and ``url_section`` give ``host`` and ``path``.
 
-    A null text is empty, a null path is the top of its host, and a null host gets the prior of the corpus. Null
-    labels are ignored; without any, every document scores 0.9. Repeated rows each count and are each returned. Other
-    columns are ignored.
+    A null text is empty, a null path is the top of its host, and a null host gets the prior of the corpus. Repeated
+    rows each count and are each returned. Other columns are ignored.
     """
     sites = [host.cast("string").alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path")]
-    measured = staged(documents.select("doc_id", *sites, per_text(text_shapes, "array<float>", "text").alias("shape")))
-    drawn = labelled_sample(measured.select("doc_id", "shape"), labels, "quality", max_labelled)
-    sample = drawn.groupBy("doc_id", "label").agg(F.min("shape").alias("shape")).toArrow().sort_by("doc_id")
-    shapes = sample["shape"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, _FEATURES)
-    classifier = fit_logistic(shapes, sample["label"].to_numpy(), _PRIOR_GOOD_RATE, ridge=1.0)
+    measured = documents.select("doc_id", *sites, per_text(text_shapes, "array<float>", "text").alias("shape"))
     log_odds = classifier.log_odds([F.col("shape")[place] for place in range(_FEATURES)])
-    return combine_with_sites(measured.select("doc_id", "host", "path", log_odds.alias("log_odds")))
+    return combine_with_sites(staged(measured.select("doc_id", "host", "path", log_odds.alias("log_odds"))))
 
 
 def combine_with_sites(evidence: DataFrame) -> DataFrame:
@@ -97,13 +101,14 @@ def combine_with_sites(evidence: DataFrame) -> DataFrame:
     # However large a path is, it tells no more about its host than ``path_strength`` documents would.
     discount = path_strength / (n + path_strength)
     hosts = paths.groupBy("host").agg(F.sum(discount * n).alias("host_n"), F.sum(discount * good).alias("host_good"))
-    host_prior = (host_strength * mean + F.col("host_good") - discount * good) / (
-        host_strength + F.col("host_n") - discount * n
-    )
-    priors = staged(join_skewed(paths, hosts, ["host"]).select("host", "path", n, good, host_prior.alias("host_prior")))
+    host_weight = host_strength + F.col("host_n") - discount * n
+    host_prior = (host_strength * mean + F.col("host_good") - discount * good) / host_weight
+    # A path's prior is as uncertain as its host's share and the spread of paths around that share together.
+    prior = [host_prior.alias("prior"), (1 / (1 / host_weight + 1 / path_strength)).alias("weight")]
+    priors = staged(join_skewed(paths, hosts, ["host"]).select("host", "path", n, good, *prior))
 
     placed = join_skewed(judged, priors, ["host", "path"], "left", hot=hot_among(priors, ["host", "path"], "n"))
-    path_prior = (path_strength * F.col("host_prior") + good - text_score) / (path_strength + n - 1)
+    path_prior = (F.col("weight") * F.col("prior") + good - text_score) / (F.col("weight") + n - 1)
     site_prior = F.coalesce(path_prior, F.lit(mean))
     score = probability(F.col("log_odds") + _log_odds(site_prior) - _log_odds(F.lit(mean)))
     return placed.select("doc_id", score.alias("score"), "text_score", site_prior.alias("site_prior"))

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from duebook.llm import queries
 from duebook.llm.corpus import is_held_out, read_table
+from duebook.llm.html_text import extract_main_text
 from duebook.llm.logistic import fit_logistic
-from duebook.llm.site_quality import combine_with_sites, estimate_shrinkage, score_quality, url_host, url_section
-from tests.llm.corpus import ODD_TEXTS, frame_of
+from duebook.llm.site_quality import (
+    combine_with_sites,
+    estimate_shrinkage,
+    fit_quality,
+    score_quality,
+    url_host,
+    url_section,
+)
+from tests.llm.corpus import ODD_TEXTS, frame_of, sentences
 from tests.support import auc, rows_of
 
 
@@ -77,10 +85,23 @@ def test_urls_give_hosts_and_sections(spark):
 def test_without_labels_every_row_gets_the_default_score(spark):
     rows = [(n or None, text, None, [None, "a"][n % 2]) for n, text in enumerate(ODD_TEXTS)] * 2
     documents, labels = frame_of(spark, "documents", rows), frame_of(spark, "labels", [(1, None, 1)])
-    scores = score_quality(documents, labels, F.col("source"), F.col("lang"))
+    scores = score_quality(documents, fit_quality(documents, labels), F.col("source"), F.col("lang"))
     assert rows_of(scores, "score") == [(pytest.approx(0.9),)] * len(rows)
 
 
+def test_a_classifier_learnt_on_documents_rates_web_pages_by_their_site(spark):
+    texts = [sentences(n, 60) if n % 2 else sentences(n, 60).upper().replace(" ", "!! ") for n in range(40)]
+    documents, labels = frame_of(spark, "documents", enumerate(texts)), [(n, n % 2) for n in range(40)]
+    classifier = fit_quality(documents, frame_of(spark, "labels", labels))
+    doubtful = f"{texts[0]} {texts[1]}"
+    pages = [(n, f"http://site{n % 4}.example/a/{n}", text) for n, text in enumerate([*texts, doubtful, doubtful])]
+    articles = extract_main_text(frame_of(spark, "pages", pages)).withColumnRenamed("page_id", "doc_id")
+    scored = score_quality(articles, classifier, url_host(F.col("url")), url_section(F.col("url")))
+    among_junk, among_prose = scored.where("doc_id >= 40").orderBy("doc_id").collect()
+    assert among_junk.text_score == among_prose.text_score
+    assert among_junk.score < 0.5 < among_prose.score
+
+
 def test_held_out_documents_are_classified_well(spark, large_source):
     scored = queries.quality_scores(spark, large_source).join(read_table(spark, large_source, "labels"), "doc_id")
     labels, scores, kept = zip(*rows_of(scored.where(is_held_out()), "quality", "score", "kept"))
