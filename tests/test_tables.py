@@ -2,8 +2,11 @@
 
 import itertools
 import shutil
+import subprocess
+import sys
 from datetime import date, datetime
 from pathlib import Path
+from textwrap import dedent
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -58,6 +61,18 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_intermediate_tables_are_removed_when_the_application_ends_and_saved_ones_stay(tmp_path):
+    script = f"""
+        from duebook.session import build_session
+        from duebook.sources import scratch, tables
+        spark = build_session("local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}})
+        tables.replace_table(scratch.materialize(spark.range(3)), tables.output_folder(spark, None), "numbers")
+    """
+    command = [sys.executable, "-c", dedent(script)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert [file.parent.name for file in stored_rows(tmp_path)] == ["numbers.parquet"]
+
+
 def test_a_table_is_checked_again_after_it_changes(spark, source_of):
     source = source_of()
     assert jobs.recent_grants(spark, source).isEmpty()
