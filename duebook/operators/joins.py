@@ -64,7 +64,7 @@ def hot_among(sizes: DataFrame, keys: Sequence[str], size: str, slice_rows: int
 
 def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``hot_keys`` of a join, by the pairs that they make or the rows that they bring, and their larger side."""
-    sides = [side.select(*keys, F.lit(side is left).alias("_is_left")) for side in (left, right)]
+    sides = [side.select(*keys, F.lit(place == 0).alias("_is_left")) for place, side in enumerate((left, right))]
     lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     work = F.greatest(lefts.cast("double") * rights, lefts + rights)
     sizes = stack(sides).dropna().groupBy(*keys).agg(work.alias("_work"), (lefts >= rights).alias("_left_is_larger"))

@@ -4,13 +4,14 @@ Spark takes a table's schema from one file and fills a column that another file
 would pass for one with unknown values.
 """
 
+from collections.abc import Mapping
 from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from duebook.sources.files import Location
 from duebook.sources.schemas import SCHEMAS, SchemaError, require_schema
@@ -25,14 +26,42 @@ _STAND_INS = {
 }
 
 
-def check_stored_table(spark: SparkSession, table: str, path: str) -> None:
-    """Raise ``SchemaError`` if any file at ``path`` lacks or mistypes a declared column of ``table``."""
+def check_stored_table(spark: SparkSession, table: str, path: str, wanted: Mapping[str, Column] | None = None) -> None:
+    """Raise ``SchemaError`` if any file at ``path`` lacks or mistypes a declared column of ``table``.
+
+    ``wanted`` has the job's conditions by column. Partitions that they rule out are not searched for missing ones.
+    """
     location = Location(spark, path)
     if location.is_file():
         _check_file(spark, table, path, location.version())
         return
     require_schema(table, _merged_schema(spark, table, path))
-    _require_columns_in_every_file(spark, table, path)
+    (first,) = missing_columns(spark, table, path, wanted or {}).agg(F.min("report")).first()
+    if first is not None:
+        raise SchemaError(f"{table}: {first}")
+
+
+def missing_columns(spark: SparkSession, table: str, path: str, wanted: Mapping[str, Column]) -> DataFrame:
+    """A ``report`` for each row of a file that lacks a column, found by letting such a column default to a stand-in.
+
+    The statistics in a complete file's footer rule out the stand-ins, so the executors read no more of it than that.
+    Spark cannot use them for wall-clock times, so those columns alone are really read, in a scan of their own.
+    """
+    types = {field.name: field.dataType for field in SCHEMAS[table]}
+    stand_ins = {name: _STAND_INS[kind.simpleString()] for name, kind in types.items()}
+    fields = [StructField(name, kind, metadata={"EXISTS_DEFAULT": stand_ins[name]}) for name, kind in types.items()]
+    rows, partitions = spark.read.schema(StructType(fields)).parquet(path), _partition_columns(spark, path)
+    for name in wanted.keys() & set(partitions):
+        rows = rows.where(wanted[name])
+
+    def reports(names: list[str]) -> DataFrame:
+        missing = {name: f"{name} = {stand_ins[name]}" for name in names if name not in partitions}
+        problems = F.concat_ws("; ", *[F.when(F.expr(test), f"{name} is missing") for name, test in missing.items()])
+        report = F.concat_ws(" in ", problems, "_metadata.file_path").alias("report")
+        return rows.where(" OR ".join(["false", *missing.values()])).select(report)
+
+    times = [name for name, kind in types.items() if kind == TimestampNTZType()]
+    return reports(times).union(reports([name for name in types if name not in times]))
 
 
 @lru_cache(maxsize=256)
@@ -46,32 +75,14 @@ def _merged_schema(spark: SparkSession, table: str, path: str) -> StructType:
     try:
         return spark.read.option("mergeSchema", True).parquet(path).schema
     except (Py4JJavaError, PySparkException) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error) and Location(spark, f"{path}/_SUCCESS").exists():
+            # A partitioned write of no rows leaves no file.
+            return SCHEMAS[table]
         if "CANNOT_MERGE" not in str(error):
             raise
         raise SchemaError(f"{table}: its files hold a column with different types") from error
 
 
-def _require_columns_in_every_file(spark: SparkSession, table: str, path: str) -> None:
-    """Let a missing column default to a stand-in, and ask for the rows that have one.
-
-    The statistics in a complete file's footer rule such rows out, so the executors read no more of it than that.
-    """
-    stand_ins = {field.name: _STAND_INS[field.dataType.simpleString()] for field in SCHEMAS[table]}
-    fields = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": stand_ins[field.name]})
-        for field in SCHEMAS[table]
-    ]
-    rows = spark.read.schema(StructType(fields)).parquet(path)
-    # A partition column is in no file, and a condition that named one could not be settled from the footers.
-    partitions = _partition_columns(spark, path)
-    missing = {name: f"{name} = {value}" for name, value in stand_ins.items() if name not in partitions}
-    problems = F.concat_ws("; ", *[F.when(F.expr(test), f"{name} is missing") for name, test in missing.items()])
-    broken = rows.where(" OR ".join(missing.values())).select(F.concat_ws(" in ", problems, "_metadata.file_path"))
-    (first,) = broken.toDF("report").agg(F.min("report")).first()
-    if first is not None:
-        raise SchemaError(f"{table}: {first}")
-
-
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     folders = Location(spark, path).names_matching("*=*")
     return [folders[0].partition("=")[0].lower(), *_partition_columns(spark, f"{path}/{folders[0]}")] if folders else []

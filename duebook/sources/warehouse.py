@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.sources.footers import check_stored_table
@@ -33,18 +33,21 @@ class Warehouse:
 
     def snapshot(self, day: date) -> DataFrame:
         """The loan snapshots of one day; a day-partitioned table is pruned to that partition."""
-        return self["loan_snapshots"].where(F.col("snapshot_date") == day)
+        return self._part("loan_snapshots", "snapshot_date", F.col("snapshot_date") == day)
 
     def decisions(self, start: date | None, end: date | None) -> DataFrame:
         """The decisions logged from ``start`` through ``end``, if given; a partitioned log is pruned to those days."""
-        logged = self["decision_log"]
+        logged = F.lit(True)
         if start is not None:
-            logged = logged.where(F.col("log_date") >= start)
+            logged &= F.col("log_date") >= start
         if end is not None:
-            logged = logged.where(F.col("log_date") <= end)
-        return logged
+            logged &= F.col("log_date") <= end
+        return self._part("decision_log", "log_date", logged)
 
-    def _open(self, table: str) -> DataFrame:
+    def _part(self, table: str, column: str, condition: Column) -> DataFrame:
+        return self._open(table, {column: condition}).where(condition)
+
+    def _open(self, table: str, wanted: Mapping[str, Column] | None = None) -> DataFrame:
         declared = SCHEMAS[table]
         if isinstance(self._source, Mapping):
             given = self._source[table]
@@ -53,6 +56,6 @@ class Warehouse:
             return rows.to(declared)
         path = table_path(self._source, table)
         rows = self._spark.read.schema(declared).parquet(path)
-        check_stored_table(self._spark, table, path)
+        check_stored_table(self._spark, table, path, wanted)
         # A partition column comes last, wherever it was declared.
         return rows if rows.columns == declared.names else rows.select(*declared.names)

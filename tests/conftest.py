@@ -11,10 +11,20 @@ from tests.support import LARGE_SCALE_SETTINGS, write_source
 # Thousands of tiny queries gain nothing from the optimizing compiler or from a large young generation.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
+QUICK_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        **QUICK_LOCAL_FILES,
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",

@@ -98,19 +98,27 @@ def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> None:
 
 def shuffled_rows(frame: DataFrame, column: str) -> int:
     """Run a plan, and count the rows that its shuffles write with ``column`` among their columns."""
+    return _measured(frame, "ShuffleExchangeExec", column, "shuffleRecordsWritten")
 
-    def count(node) -> int:
+
+def scanned_rows(frame: DataFrame, column: str) -> int:
+    """Run a plan, and count the rows that its scans of ``column`` could not skip."""
+    return _measured(frame, "FileSourceScanExec", column, "numOutputRows")
+
+
+def _measured(frame: DataFrame, operator: str, column: str, metric: str) -> int:
+    def total(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return count(node.executedPlan())
+            return total(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return count(node.plan())
-        counted = kind == "ShuffleExchangeExec" and column in node.schema().fieldNames()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if counted else 0
-        return own + sum(count(node.children().apply(place)) for place in range(node.children().size()))
+            return total(node.plan())
+        counted = kind == operator and column in node.schema().fieldNames()
+        own = node.metrics().apply(metric).value() if counted else 0
+        return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
 
     frame.collect()
-    return count(frame._jdf.queryExecution().executedPlan())
+    return total(frame._jdf.queryExecution().executedPlan())
 
 
 def stored_rows(folder: Path) -> dict[Path, int]:

@@ -18,12 +18,13 @@ from duebook.plans.loads.snapshots import load_snapshot_days, merge_loan_states
 from duebook.plans.managers import weekly
 from duebook.sources import merged, tables
 from duebook.sources.files import Location
+from duebook.sources.footers import missing_columns
 from duebook.sources.merged import FAN_IN, MergedTable, totals_by
 from duebook.sources.schemas import SCHEMAS, SchemaError
 from duebook.sources.scratch import materialize, scratch_scope, shared_folder
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
-from tests.support import Stop, assert_matches_sql, rows_of, stored_rows, write_rows
+from tests.support import Stop, assert_matches_sql, rows_of, scanned_rows, stored_rows, write_rows
 
 
 def frames_of(spark, source):
@@ -266,6 +267,23 @@ def test_a_missing_column_of_any_type_is_told_from_one_that_is_all_null(spark, t
         Warehouse(spark, str(tmp_path))["decision_log"]
 
 
+def test_the_column_check_reads_only_footers_and_the_times_of_wanted_days(spark, awkward_source, tmp_path):
+    log = Warehouse(spark, awkward_source)["decision_log"]
+    log.write.partitionBy("log_date").parquet(f"{tmp_path}/log")
+    wanted = {"log_date": F.col("log_date") == date(2018, 7, 25)}
+    scanned = {
+        column: scanned_rows(missing_columns(spark, "decision_log", f"{tmp_path}/log", wanted), column)
+        for column in ("payload", "decided_at")
+    }
+    assert scanned == {"payload": 0, "decided_at": log.where(wanted["log_date"]).count()}
+
+
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_the_footers_of_usual_files_rule_out_all_stand_ins(spark, sample_source, table):
+    search = missing_columns(spark, table, f"{sample_source}/{table}.parquet", {})
+    assert scanned_rows(search, SCHEMAS[table].names[0]) == 0
+
+
 def test_the_scorecard_export_reads_the_catalog_table_by_name(spark, awkward_source):
     spark.sql("CREATE DATABASE weekly")
     saved = jobs.manager_scorecard(spark, awkward_source, database="weekly")
