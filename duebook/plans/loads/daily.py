@@ -56,7 +56,7 @@ def daily_report_run(
         manager_scorecard_export(spark, source, output=home, database=database, run_time=run_time),
     ]
     for report, rows in zip(REPORTS, editions, strict=True):
-        save_edition(rows, f"{database}.{report}", run_date)
+        save_edition(rows, home, report, database, run_date)
     return control_totals(spark, database, run_date)
 
 

@@ -56,12 +56,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_edition(rows: DataFrame, table: str, run_date: date) -> None:
-    """Make ``rows``, even none, the partition ``run_date`` of a catalog table, which is created when it is missing."""
-    spark = rows.sparkSession
+def save_edition(rows: DataFrame, folder: str, name: str, database: str, run_date: date) -> None:
+    """Make ``rows``, even none, the partition ``run_date`` of a catalog table that is kept in ``folder``.
+
+    A table that the catalog lacks is entered there, with any editions that the folder already holds.
+    """
+    spark, table = rows.sparkSession, f"{database}.{name}"
     if not spark.catalog.tableExists(table):
-        layout = no_rows(spark, rows.schema).withColumn("run_date", F.lit(run_date))
-        layout.write.saveAsTable(table, format="parquet", partitionBy="run_date")
+        place = Location(spark, table_path(folder, name))
+        columns = ", ".join(f"{column} {kind}" for column, kind in [*rows.dtypes, ("run_date", "date")])
+        definition = f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (run_date) LOCATION {{path}}"
+        spark.sql(definition, path=place.qualified())
+        if place.exists():
+            spark.catalog.recoverPartitions(table)
     ordered = rows.select(*spark.table(table).drop("run_date").columns)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         spark.sql(f"INSERT OVERWRITE {table} PARTITION (run_date = '{run_date}') SELECT * FROM {{rows}}", rows=ordered)

@@ -28,6 +28,7 @@ def test_each_edition_holds_the_reports_of_its_own_day(spark, awkward_source):
 
 
 def test_a_run_is_for_the_present_and_a_rerun_replaces_its_day_even_with_nothing(spark, source_of, monkeypatch):
+    """In between the catalog forgets a table, as one that lasts only for a session does."""
     monkeypatch.setattr(clock, "now", lambda: datetime(2031, 3, 2, 6))
     source = source_of(
         credit_applications=[application(n, product_code=4010, created_at=f"2031-03-01 0{n}:00") for n in (1, 2)],
@@ -42,6 +43,7 @@ def test_a_run_is_for_the_present_and_a_rerun_replaces_its_day_even_with_nothing
         (date(2031, 3, 2), "weekly_funnel", 1, 1, 100.0, 100.0, None),
     ]
     jobs.daily_report_run(spark, source, database="present", run_time=datetime(2031, 3, 3))
+    spark.sql("DROP TABLE present.weekly_funnel")
     jobs.daily_report_run(spark, source_of(), database="present")
     assert rows_of(spark.table("present.weekly_funnel"), "run_date") == [(date(2031, 3, 3),)]
 
