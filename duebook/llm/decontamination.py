@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.corpus import join_by_id, staged
+from duebook.llm.corpus import staged
 from duebook.llm.edit_index import EditIndex
 from duebook.llm.words import Words, per_text
 from duebook.operators.joins import stack
@@ -22,34 +22,38 @@ _RECALL_TRIALS = 2_000
 _TRIAL_WORDS = 1_000_000
 
 
-def benchmark_passages(
-    documents: DataFrame,
+def passage_finders(
     benchmark: DataFrame,
     edit_rate: float = 0.15,
     recall: float = 0.95,
     min_words: int = 5,
     index_bytes: int = 8 << 20,
     seed: int = 0,
-) -> DataFrame:
-    """Per ``doc_id`` and ``item_id`` found in it: the ``edits``, ``first_word`` and ``end_word`` of the best fit.
+) -> Iterator[Column]:
+    """For each part of the benchmark of about ``index_bytes``, a column of its items' passages in ``text``.
 
     A passage counts if inserting, deleting or replacing at most ``edit_rate`` of the item's words gives it; case and
     punctuation are ignored. Every reported passage is verified exactly, and verbatim ones are never missed. Embeddings
     are added until items with the most edits allowed are found at the rate ``recall``.
 
-    The benchmark is indexed in parts of about ``index_bytes`` of text, with one scan of the documents for each part.
-
-    Items with fewer than ``min_words`` words identify nothing and are ignored, as are items without an id. Null and
-    empty texts match nothing. Repeated rows on either side give one row, and among equally close passages the earliest
-    wins. Other columns are ignored.
+    Items with fewer than ``min_words`` words identify nothing and are ignored, as are items without an id or a text.
+    Null and empty texts match nothing, and among equally close passages the earliest wins.
     """
     if not 0 <= edit_rate < 0.5:
         raise ValueError("edit_rate must lie in [0, 0.5)")
-    scans = []
     for items in _benchmark_parts(benchmark, index_bytes):
-        passages = _passage_finder(items, edit_rate, recall, max(min_words, 1), seed)
-        scanned = documents.select("doc_id", passages.alias("passages"))
-        scans.append(staged(scanned.select("doc_id", F.inline("passages"))))
+        yield _passage_finder(items, edit_rate, recall, max(min_words, 1), seed)
+
+
+def benchmark_passages(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """Per ``doc_id`` and ``item_id`` found in it: the ``edits``, ``first_word`` and ``end_word`` of the best fit.
+
+    ``options`` are those of ``passage_finders``. Repeated rows on either side give one row; other columns are ignored.
+    """
+    scans = [
+        staged(documents.select("doc_id", passages.alias("passages")).select("doc_id", F.inline("passages")))
+        for passages in passage_finders(benchmark, **options)
+    ]
     best = F.min(F.struct("edits", "first_word", "end_word")).alias("best")
     return stack(scans).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
@@ -66,9 +70,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options: float)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows whose id has no ``benchmark_passages``, with all their columns. Rows without an id stay."""
-    dropped = staged(benchmark_passages(documents, benchmark, **options).select("doc_id"))
-    return join_by_id(documents, dropped, "left_anti").select(documents["*"])
+    """The rows in which the ``passage_finders`` find nothing, each judged by its own text, with all their columns."""
+    for part, passages in enumerate(passage_finders(benchmark, **options)):
+        # Saved between parts, so that a task never holds more than one index.
+        documents = (staged(documents) if part else documents).where(F.size(passages) == 0)
+    return documents
 
 
 def _benchmark_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:

@@ -97,7 +97,10 @@ def test_odd_and_repeated_rows_keep_their_columns_and_too_short_items_flag_nothi
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
     documents = frame_of(spark, "documents", [*clean, *[(99, " ".join(item))] * 2])
     benchmark = benchmark_of(spark, [item, ["one"], [], item])
-    assert rows_of(drop_contaminated(documents, benchmark)) == rows_of(frame_of(spark, "documents", clean))
+    with_unnumbered = documents.union(frame_of(spark, "documents", [(None, " ".join(item))]))
+    for index_bytes in (1 << 20, 200):
+        kept = drop_contaminated(with_unnumbered, benchmark, index_bytes=index_bytes)
+        assert rows_of(kept) == rows_of(frame_of(spark, "documents", clean))
     flagged = contamination(documents, benchmark).where("contaminated")
     assert rows_of(flagged, "doc_id", "n_items", "item_id") == [(99, 2, 0)] * 2
 
