@@ -1,12 +1,14 @@
 """Reading corpus tables, and the DataFrame steps that several operators share."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.session import session_settings
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import table_path
 
 BROADCAST_IDS = "spark.duebook.llm.broadcastIds"
@@ -36,6 +38,13 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def staged_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The ``staged`` result of ``compute``. The intermediate tables that it wrote on the way are removed."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(staged, compute())
+
+
 def join_by_id(documents: DataFrame, listed: DataFrame, how: str = "inner") -> DataFrame:
     """Join texts to a ``staged`` list of narrow rows on ``doc_id``: by broadcast if it is short, else by shuffle."""
     limit = int(documents.sparkSession.conf.get(BROADCAST_IDS, str(_DEFAULT_BROADCAST_IDS)))

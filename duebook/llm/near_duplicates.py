@@ -10,6 +10,7 @@ the full shingle sets and returns one link per document, so pairs are never list
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.corpus import join_by_id, staged
+from duebook.llm.corpus import join_by_id, staged, staged_alone
 from duebook.llm.words import Words, odd_constants, per_text, run_starts, scramble
 from duebook.operators.graph import connected_groups
 from duebook.operators.joins import hot_among, join_skewed
@@ -75,24 +76,13 @@ def near_duplicate_groups(
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = staged(_sketches(texts, MinMaxHasher(percent / 100, miss_rate, seed), shingle_words))
+    sketches = _sketches(texts, MinMaxHasher(percent / 100, miss_rate, seed), shingle_words)
 
-    # Documents with equal sets go on as one, so a group of copies of any size costs one row from here on.
-    linkable = sketches.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
-    by_set = linkable.groupBy("set_key", "n_shingles", "buckets")
-    sets = staged(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    copied = sets.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("hub"))
-    copies = join_skewed(
-        linkable.select("doc_id", "set_key"), copied, ["set_key"], hot=hot_among(sets, ["set_key"], "copies")
-    )
+    def links_among(members: DataFrame) -> DataFrame:
+        candidates = staged(join_by_id(texts, members.select("doc_id"), "left_semi"))
+        return _Linker(candidates, percent, shingle_words, block_documents).links(members)
 
-    links = _Linker(texts, percent, shingle_words, block_documents).links(_neighbourhoods(sets))
-    groups = connected_groups(staged(links.unionByName(copies.drop("set_key"))), "doc_id", "hub")
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    component = F.coalesce("group_id", "doc_id")
-    return sizes.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    return staged_alone(lambda: _groups(staged(sketches), links_among))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
@@ -112,6 +102,25 @@ def _sketches(texts: DataFrame, hasher: MinMaxHasher, shingle_words: int) -> Dat
     return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
 
 
+def _groups(sketches: DataFrame, links_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    # Documents with equal sets go on as one, so a group of copies of any size costs one row from here on.
+    linkable = sketches.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
+    by_set = linkable.groupBy("set_key", "n_shingles", "buckets")
+    sets = staged(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    copied = sets.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("hub"))
+    copies = join_skewed(
+        linkable.select("doc_id", "set_key"), copied, ["set_key"], hot=hot_among(sets, ["set_key"], "copies")
+    )
+
+    links = links_among(_neighbourhoods(sets))
+    groups = connected_groups(staged(links.unionByName(copies.drop("set_key"))), "doc_id", "hub")
+    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    component = F.coalesce("group_id", "doc_id")
+    return sizes.join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
+
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """The distinct (``anchor``, ``doc_id``) of all buckets that hold more than one set."""
     entries = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -134,14 +143,15 @@ class _Linker:
     def links(self, members: DataFrame) -> DataFrame:
         """Compare within blocks first. That settles small neighbourhoods and most of a large one, in linear time."""
         sizes = members.groupBy("anchor").agg(F.ceil(F.sum(self._load)).alias("blocks"))
-        members = staged(join_skewed(members, sizes, ["anchor"]))
+        large = staged(sizes.where(F.col("blocks") > 1))
+        members = join_skewed(members, large, ["anchor"], "left").fillna(1, ["blocks"])
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         tiles = F.when(F.col("doc_id") == F.col("anchor"), every_block).otherwise(F.array(_block_among("blocks")))
         links = self._compare(members.select("anchor", "doc_id", F.explode(tiles).alias("tile")))
 
-        crowded = members.where(F.col("blocks") > 1).drop("blocks")
-        if crowded.isEmpty():
+        if large.isEmpty():
             return links
+        crowded = members.where(F.col("blocks") > 1).drop("blocks")
         groups = connected_groups(links, "doc_id", "hub").withColumnRenamed("group_id", "hub")
         open_members = crowded.join(self._loners(crowded), "doc_id", "left_anti").join(groups, "doc_id", "left")
         across = self._tiles_across_blocks(staged(open_members.withColumn("hub", F.coalesce("hub", "doc_id"))))

@@ -19,6 +19,7 @@ from duebook.llm.columns import valid_text
 from duebook.llm.corpus import labelled_sample, staged
 from duebook.llm.logistic import Logistic, fit_logistic
 from duebook.llm.words import HashIndex, Words, per_text, pieces, run_starts
+from duebook.sources.scratch import scratch_scope
 
 THRESHOLD = 0.3
 
@@ -120,27 +121,10 @@ def fit_toxicity(
     size. The lexicon holds the ``max_forms`` most significant forms. Copies and near copies count once. Null labels are
     ignored; without any toxic example the model finds nothing and gives every text a score near zero.
     """
-    sample = staged(labelled_sample(documents.select("doc_id", "text"), labels, "toxic", max_labelled).distinct())
-    examples = sample.join(F.broadcast(staged(_originals(sample))), "doc_id", "left_semi")
-    lexicon = _fit_lexicon(examples, max_forms, prior)
-
-    def unseen_segments(texts: pa.Array, own_labels: pa.Array) -> list[tuple]:
-        words = Words.plain(texts)
-        segments = lexicon.segments(words, own_labels.to_numpy(zero_copy_only=False))
-        return [(count, [score for *_, score in own]) for count, own in zip(words.counts.tolist(), segments)]
-
-    scan = per_text(unseen_segments, "n_words long, scores array<double>", "text", "label")
-    scanned = staged(examples.select("doc_id", "label", scan.alias("scan")).select("doc_id", "label", "scan.*"))
-
-    # The maximum-likelihood K of a Gumbel law with unit scale, from the best score of each clean document.
-    exposure = F.col("n_words") * F.exp(-F.zeroifnull(F.array_max("scores")))
-    rate = 1 / max(round(scanned.where(~F.col("label")).agg(F.avg(exposure)).first()[0] or 1, 6), 1e-6)
-    surprises = F.transform("scores", lambda score: score - F.log(rate * F.col("n_words")))
-    significant = F.filter(surprises, lambda surprise: surprise >= -math.log(max_e_value))
-    evidence = F.log1p(F.aggregate(significant, F.lit(0.0), lambda total, surprise: total + surprise))
-    fitted = scanned.select("doc_id", "label", evidence.alias("evidence")).toArrow().sort_by("doc_id")
-    calibration = fit_logistic(fitted["evidence"].to_numpy()[:, None], fitted["label"].to_numpy(), _PRIOR_TOXIC_RATE)
-    return ToxicityModel(lexicon, rate, max_e_value, calibration)
+    with scratch_scope():
+        sample = staged(labelled_sample(documents.select("doc_id", "text"), labels, "toxic", max_labelled).distinct())
+        examples = sample.join(F.broadcast(staged(_originals(sample))), "doc_id", "left_semi")
+        return _calibrate(_fit_lexicon(examples, max_forms, prior), examples, max_e_value)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -226,3 +210,25 @@ def _fit_lexicon(examples: DataFrame, max_forms: int, prior: float) -> Lexicon:
     arguments = (F.col("toxic"), F.col("clean"), toxic_total / (toxic_total + clean_total))
     telling = counts.where(_tells(*arguments, prior, F.log)).orderBy(_significance(*arguments, F.log).desc(), "form")
     return Lexicon(telling.limit(max_forms).toArrow(), toxic_total, clean_total, prior)
+
+
+def _calibrate(lexicon: Lexicon, examples: DataFrame, max_e_value: float) -> ToxicityModel:
+    """Fit the extreme-value law and the calibration on scores that leave each example out of the lexicon."""
+
+    def unseen_segments(texts: pa.Array, own_labels: pa.Array) -> list[tuple]:
+        words = Words.plain(texts)
+        segments = lexicon.segments(words, own_labels.to_numpy(zero_copy_only=False))
+        return [(count, [score for *_, score in own]) for count, own in zip(words.counts.tolist(), segments)]
+
+    scan = per_text(unseen_segments, "n_words long, scores array<double>", "text", "label")
+    scanned = staged(examples.select("doc_id", "label", scan.alias("scan")).select("doc_id", "label", "scan.*"))
+
+    # The maximum-likelihood K of a Gumbel law with unit scale, from the best score of each clean document.
+    exposure = F.col("n_words") * F.exp(-F.zeroifnull(F.array_max("scores")))
+    rate = 1 / max(round(scanned.where(~F.col("label")).agg(F.avg(exposure)).first()[0] or 1, 6), 1e-6)
+    surprises = F.transform("scores", lambda score: score - F.log(rate * F.col("n_words")))
+    significant = F.filter(surprises, lambda surprise: surprise >= -math.log(max_e_value))
+    evidence = F.log1p(F.aggregate(significant, F.lit(0.0), lambda total, surprise: total + surprise))
+    fitted = scanned.select("doc_id", "label", evidence.alias("evidence")).toArrow().sort_by("doc_id")
+    calibration = fit_logistic(fitted["evidence"].to_numpy()[:, None], fitted["label"].to_numpy(), _PRIOR_TOXIC_RATE)
+    return ToxicityModel(lexicon, rate, max_e_value, calibration)
