@@ -96,10 +96,11 @@ def nearest_origins(links: DataFrame, origins: DataFrame, member: str, hub: str)
         else:
             arriving = join_skewed(paths.rows, crossed, [hub], hot=hot[hub])
         # Links run both ways, so whoever was reached before is in the frontier or one hop behind it.
-        seen = stack([arriving.drop(hub).withColumn("hops", F.lit(hops)), frontier, behind])
+        seen = stack([arriving.drop(hub), frontier, behind])
         earliest = seen.groupBy(member).agg(*[F.min(name).alias(name) for name in ("origin", "degree", "hops")])
-        size = Observation()
-        reached = earliest.where(F.col("hops") == hops).observe(size, F.sum("degree").alias("links"))
+        # The hop's number comes last, so that all earlier stages reuse the code that was generated for the first hop.
+        size, new = Observation(), earliest.where(F.isnull("hops")).withColumn("hops", F.lit(hops))
+        reached = new.observe(size, F.sum("degree").alias("links"))
         behind, frontier = frontier, levels.append(reached)
         passed_links, frontier_links = passed_links + frontier_links, size.get["links"]
 
