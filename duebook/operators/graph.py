@@ -1,18 +1,15 @@
-"""Exact connectivity and distances among members (customers) who are linked through hubs (devices).
+"""Exact connectivity among members (customers) who are linked through hubs (devices).
 
 The input is the list of distinct (member, hub) pairs. The pairs of members behind a hub are never listed, so a hub
 with millions of members costs as many rows. Each step is written to the shared folder, which keeps plans short and
 limits the cost of a lost executor to the current step.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import broadcast_limit, hot_among, hot_keys, join_skewed, stack
-from duebook.sources.scratch import ScratchTable, materialize
-
-# Room for a hub's name and an id in a broadcast.
-_HUB_ROW_BYTES = 100
+from duebook.operators.joins import hot_among, join_skewed
+from duebook.sources.scratch import ScratchTable
 
 
 def shared_links(links: DataFrame, hub: str) -> DataFrame:
@@ -67,47 +64,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         moves.alias("moved"),
     )
     return rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-
-
-def nearest_origins(links: DataFrame, origins: DataFrame, member: str, hub: str) -> DataFrame:
-    """One row per member connected to one of ``origins``, with the fewest ``hops`` and the smallest such ``origin``.
-
-    ``origins`` lists distinct members; they come back with 0 hops. The search is breadth-first from all of them at
-    once and runs until nobody new is reached. Each hop is one write, appended to one table. Whenever half of the links
-    belong to members who have been passed, those links are dropped.
-    """
-    shared = ScratchTable(shared_links(links, hub))
-    hot = {key: F.broadcast(materialize(hot_keys(shared.rows, [key]))) for key in (member, hub)}
-    degrees = shared.rows.groupBy(member).agg(F.count("*").alias("degree"))
-    paths = ScratchTable(join_skewed(shared.rows, degrees, [member], hot=hot[member]))
-    starts = origins.select(member).join(degrees, member, "left")
-    levels = ScratchTable(starts.select(member, F.col(member).alias("origin"), "degree", F.lit(0).alias("hops")))
-    shared.discard()
-
-    behind = frontier = levels.rows
-    open_links, passed_links, frontier_links = paths.rows.count(), 0, frontier.agg(F.sum("degree")).first()[0]
-    hops = 0
-    while frontier_links:
-        hops += 1
-        leaving = join_skewed(paths.rows, frontier.select(member, "origin"), [member], hot=hot[member])
-        crossed = leaving.groupBy(hub).agg(F.min("origin").alias("origin"))
-        if frontier_links * _HUB_ROW_BYTES <= broadcast_limit(links.sparkSession):
-            arriving = paths.rows.join(F.broadcast(crossed), hub)
-        else:
-            arriving = join_skewed(paths.rows, crossed, [hub], hot=hot[hub])
-        # Links run both ways, so whoever was reached before is in the frontier or one hop behind it.
-        seen = stack([arriving.drop(hub), frontier, behind])
-        earliest = seen.groupBy(member).agg(*[F.min(name).alias(name) for name in ("origin", "degree", "hops")])
-        # The hop's number comes last, so that all earlier stages reuse the code that was generated for the first hop.
-        size, new = Observation(), earliest.where(F.isnull("hops")).withColumn("hops", F.lit(hops))
-        reached = new.observe(size, F.sum("degree").alias("links"))
-        behind, frontier = frontier, levels.append(reached)
-        passed_links, frontier_links = passed_links + frontier_links, size.get["links"]
-
-        if frontier_links and 2 * passed_links > open_links:
-            passed, outdated = levels.with_appended().where(F.col("hops") < hops).select(member), paths
-            paths = ScratchTable(join_skewed(paths.rows, passed, [member], "left_anti", hot[member]))
-            outdated.discard()
-            open_links, passed_links = open_links - passed_links, 0
-    paths.discard()
-    return levels.with_appended().drop("degree")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from duebook.functions.payload import device_key
 from duebook.operators.balances import defaulters
 from duebook.operators.decisions import device_links
-from duebook.operators.graph import connected_groups, nearest_origins
+from duebook.operators.distances import nearest_origins
+from duebook.operators.graph import connected_groups
 from duebook.operators.joins import join_skewed
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Source, Warehouse

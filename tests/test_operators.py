@@ -3,17 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import islice
+from itertools import count, islice, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duebook.operators.graph import connected_groups, nearest_origins
+from duebook.operators.distances import nearest_origins
+from duebook.operators.graph import connected_groups
 from duebook.operators.joins import fits_broadcast, hot_keys, join_many_to_many, join_skewed
 from duebook.operators.ranking import first_rows, rank_within, sort_evenly
 from duebook.operators.running import join_as_of, running_before
 from duebook.session import session_settings
+from duebook.sources.scratch import ScratchTable
 from tests.support import rows_of
 
 
@@ -150,10 +153,8 @@ def test_connected_groups_equal_a_search_from_every_member(spark):
     assert rows_of(connected_groups(spark.createDataFrame(links, "m long, h string"), "m", "h")) == expected
 
 
-def test_nearest_origins_equal_a_search_from_every_origin(spark):
-    links, chain = tangled_links(chain_length=25)
-    neighbours, origins = neighbours_of(links), [chain[0], -7, 3, 40, 200, 201, 99_999]
-    best = {}
+def assert_nearest_origins(spark, links, origins):
+    neighbours, best = neighbours_of(links), {}
     for origin in origins:
         for member, hops in distances_from(origin, neighbours).items():
             best[member] = min(best.get(member, (hops, origin)), (hops, origin))
@@ -161,3 +162,32 @@ def test_nearest_origins_equal_a_search_from_every_origin(spark):
         spark.createDataFrame(links, "m long, h string"), spark.createDataFrame(zip(origins), "m long"), "m", "h"
     )
     assert rows_of(found, "m", "hops", "origin") == sorted((member, *nearest) for member, nearest in best.items())
+
+
+def chained_links(*chains):
+    """For each (member, member, hops), a chain of new members between the two."""
+    unused, links = count(10_000), []
+    for first, last, hops in chains:
+        for pair in pairwise([first, *islice(unused, hops - 1), last]):
+            links += [(member, f"c{len(links)}") for member in pair]
+    return links
+
+
+def test_nearest_origins_equal_a_search_from_every_origin(spark):
+    links, chain = tangled_links(chain_length=25)
+    assert_nearest_origins(spark, links, [chain[0], -7, 3, 40, 200, 201, 99_999])
+
+
+def test_folded_chains_keep_distances_and_ties_exact(spark, large_scale):
+    overtaken = [(1, 4, 7), (1, 2, 1), (2, 3, 1), (3, 4, 1), (2, 5, 1), (3, 6, 1), (4, 7, 2)]
+    tied_later = [(21, 22, 4), (20, 23, 2), (23, 22, 2), (23, 24, 1), (22, 25, 3)]
+    parallel_and_looped = [(30, 31, 5), (30, 31, 2), (31, 31, 6), (31, 32, 1), (31, 32, 1)]
+    rings = [(40, 40, 7), (50, 50, 8), (60, 60, 3)]
+    links = chained_links(*overtaken, *tied_later, *parallel_and_looped, *rings)
+    assert_nearest_origins(spark, links + [(member, "kiosk") for member in range(32, 39)], [1, 20, 21, 30, 40])
+
+
+def test_a_chain_of_150_hops_takes_few_steps(spark):
+    with patch.object(ScratchTable, "append", autospec=True, side_effect=ScratchTable.append) as writes:
+        assert_nearest_origins(spark, chained_links((1, 2, 150)), [1])
+    assert writes.call_count < 25
