@@ -51,6 +51,19 @@ def join_by_id(documents: DataFrame, listed: DataFrame, how: str = "inner") -> D
     return documents.join(F.broadcast(listed) if listed.count() <= limit else listed, "doc_id", how)
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """One row of those with the same ``doc_id`` and ``text``; rows without an id all stay.
+
+    Repeats are found from the ids alone, so only their texts are compared.
+    """
+    counts = documents.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = staged(counts.where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    once, again = (join_by_id(documents, repeated, how).select(documents["*"]) for how in ("left_anti", "left_semi"))
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
+
+
 def is_held_out() -> Column:
     """Marks the fixed quarter of the ids whose labels no model learns from, so that it can be tested on them."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.corpus import join_by_id, staged, staged_alone
+from duebook.llm.corpus import join_by_id, staged, staged_alone, without_repeats
 from duebook.llm.words import Words, odd_constants, per_text, run_starts, scramble
 from duebook.operators.graph import connected_groups
 from duebook.operators.joins import hot_among, join_skewed
@@ -79,16 +79,19 @@ def near_duplicate_groups(
     sketches = _sketches(texts, MinMaxHasher(percent / 100, miss_rate, seed), shingle_words)
 
     def links_among(members: DataFrame) -> DataFrame:
-        candidates = staged(join_by_id(texts, members.select("doc_id"), "left_semi"))
+        candidates = staged(without_repeats(join_by_id(texts, members.select("doc_id"), "left_semi")))
         return _Linker(candidates, percent, shingle_words, block_documents).links(members)
 
     return staged_alone(lambda: _groups(staged(sketches), links_among))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
-    """The rows of the smallest id in each of the ``near_duplicate_groups``, with all their columns."""
+    """The rows of the smallest id in each of the ``near_duplicate_groups``, with all their columns.
+
+    A row that was delivered several times, with the same id and text, stays once.
+    """
     dropped = staged(near_duplicate_groups(documents, **options).where(~F.col("kept")).select("doc_id"))
-    return join_by_id(documents, dropped, "left_anti").select(documents["*"])
+    return without_repeats(join_by_id(documents, dropped, "left_anti").select(documents["*"]))
 
 
 def _sketches(texts: DataFrame, hasher: MinMaxHasher, shingle_words: int) -> DataFrame:

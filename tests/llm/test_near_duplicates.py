@@ -72,7 +72,14 @@ def test_the_threshold_itself_links_and_long_texts_are_compared_to_their_ends(sp
     assert [group for _, group in rows_of(groups, "doc_id", "component_id")] == [0, 0, 2, 3, 3, 5]
 
 
-def test_the_smallest_id_stays_with_all_its_rows_and_columns(spark):
-    staying = [(1, "a b"), (1, "a b"), (None, "a b"), (3, None), (4, None), (5, " "), (6, "a b c")]
-    kept = drop_near_duplicates(frame_of(spark, "documents", [(2, "A  b"), (2, "A  b"), *staying]))
+def test_the_smallest_id_stays_with_each_of_its_texts_once_and_all_columns(spark):
+    staying = [(1, "a b"), (1, "c"), (None, "a b"), (None, "a b"), (3, None), (4, None), (5, " "), (6, "a b c")]
+    going = [(2, "A  b"), (2, "A  b"), (1, "a b"), (3, None)]
+    kept = drop_near_duplicates(frame_of(spark, "documents", going + staying))
     assert rows_of(kept) == rows_of(frame_of(spark, "documents", staying))
+
+
+def test_a_row_that_repeats_very_often_is_compared_once(spark):
+    text = " ".join(f"w{n}" for n in range(14))
+    rows = spark.range(200_000).selectExpr("least(id, 1) AS doc_id", f"concat('{text}', if(id = 0, ' x', '')) AS text")
+    assert rows_of(near_duplicate_groups(rows), "doc_id", "component_id") == [(0, 0), (1, 0)]

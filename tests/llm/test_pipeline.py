@@ -36,7 +36,7 @@ def test_planted_documents_go_at_their_stage_and_the_mix_reaches_the_shards(spar
 
     docs = original = frame_of(spark, "documents", rows)
     stages = [stage for _, stage in corpus_pipeline.STAGES]
-    for stage, planted in zip(stages, [toxic, copies, leaks]):
+    for stage, planted in zip(stages, [toxic, copies | {0: texts[0]}, leaks]):
         before, docs = ids_of(docs), materialize(stage(spark, docs, source))
         assert docs.dtypes == original.dtypes
         assert ids_of(docs) == before - Counter(planted.keys())
