@@ -117,7 +117,7 @@ class EditIndex:
                 edited = []
                 for row in np.flatnonzero(_missing_triples(wanted, regions) <= 3 * slack):
                     text, item, start = int(texts[row]), int(items[row]), starts[texts[row]]
-                    first = _verbatim_place(wanted[row], symbols[start : start + counts[text]])
+                    first = _verbatim_near(wanted[row], symbols[start : start + counts[text]], int(origins[row]))
                     if first is None:
                         edited.append(row)
                     else:
@@ -173,9 +173,11 @@ def _missing_triples(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return np.maximum(tally(items) - tally(regions), 0).sum(axis=1)
 
 
-def _verbatim_place(item: np.ndarray, text: np.ndarray) -> int | None:
-    place, misaligned = divmod(text.tobytes().find(item.tobytes()), text.itemsize)
-    return None if misaligned else place
+def _verbatim_near(item: np.ndarray, text: np.ndarray, origin: int) -> int | None:
+    """The first place of the item that is within its own length of ``origin``. The text's length costs nothing."""
+    low = max(origin - len(item), 0)
+    place, misaligned = divmod(text[low : origin + 2 * len(item)].tobytes().find(item.tobytes()), text.itemsize)
+    return None if misaligned else low + place
 
 
 def closest_passages(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import pytest
 
 from duebook.llm import queries
 from duebook.llm.decontamination import benchmark_passages, contamination, drop_contaminated
-from duebook.llm.edit_index import closest_passages
+from duebook.llm.edit_index import EditIndex, closest_passages
 from tests.llm.corpus import ODD_TEXTS, documents_of, frame_of, prose
 from tests.support import rows_of
 
@@ -92,6 +92,13 @@ def test_long_items_are_found_whole_even_if_all_edits_lie_at_their_start(spark):
     assert rows_of(found, "doc_id", "item_id", "edits", "end_word") == [(0, 0, 0, 100_050), (2, 1, 300, 2_000)]
 
 
+def test_a_text_that_holds_the_whole_benchmark_twice_gives_the_first_place_of_every_item():
+    items = list(np.random.default_rng(0).integers(1, 2**63, (2_000, 40), np.uint64))
+    index = EditIndex(items, [np.arange(40)] * len(items), edit_rate=0.15, embeddings=2, seed=0)
+    text = np.concatenate(items * 2)
+    assert index.search(text, np.array([len(text)])) == [{n: (0, 40 * n, 40 * n + 40) for n in range(len(items))}]
+
+
 def test_odd_and_repeated_rows_keep_their_columns_and_too_short_items_flag_nothing(spark):
     item = prose("item", 30)
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]
