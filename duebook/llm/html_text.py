@@ -7,7 +7,8 @@ siblings that look like more of the same article.
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+# A heading that opens a thread of reader comments, in English, French, Spanish or German.
+_THREAD_HEADING = re.compile(
+    r"(\d+ |reader )?(comments|replies|commentaires|comentarios|kommentare)( \(\d+\))?"
+    r"|(1|leave a) (comment|reply)",
+    re.IGNORECASE,
+)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,7 +47,8 @@ _BLOCKS = _PROSE | frozenset(
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 _CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg template video".split()
+    """aside audio button canvas dialog footer form iframe label menu nav noscript object select svg template
+    video""".split()
 )
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _CLUTTER_WORDS = frozenset(
@@ -53,7 +62,10 @@ _CLUTTER_STEMS = re.compile(
       | newsletter | notice | popup | promo | related | sidebar | social | sponsor | subscribe | widget""",
     re.VERBOSE,
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
+# Beside one of these, a clutter word may only describe the layout, as in "content-sidebar-wrap".
+_WRAPPER_WORDS = _CONTENT_WORDS | frozenset("container layout page wrap wrapper".split())
 
 _TAG_POINTS = {"article": 25, "main": 15, "div": 5, "section": 5, "td": 3, "blockquote": 3, "ol": -3, "ul": -3}
 _CONTENT_POINTS = 25
@@ -63,6 +75,7 @@ _WHOLE_ARTICLE_FACTOR = 10
 _LEVEL_DIVISORS = (1, 2, 6, 9, 12)
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
+_PROSE_LINK_DENSITY = 0.35
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -97,29 +110,62 @@ def main_text(source: str) -> str:
     return "\n".join(text for block, text, _ in page.paragraphs if block in chosen and not block.clutter)
 
 
+def _name_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The words by which attributes say what an element is. A heading's id only repeats its text."""
+    keys = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    return {
+        word.lower()
+        for key in keys
+        for name in values.get(key, "").split()
+        if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
+        for word in _NAME_WORD.findall(name)
+    }
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    styled = "style" in values and _HIDING_STYLE.search(values["style"]) is not None
+    return styled or "hidden" in values or values.get("aria-hidden") == "true"
+
+
+def _is_long_paragraph(block: "_Element", text: str) -> bool:
+    return block.tag == "p" and len(text) >= _LONG_PARAGRAPH_CHARS
+
+
 class _Element:
+    """An element is ``suspect`` by its own tag and names. The page decides what is ``clutter``, once it is read."""
+
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split() if values else ()
-        words = {
-            word.lower()
-            for name in names
-            if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
-            for word in _NAME_WORD.findall(name)
-        }
+        # Within code, names such as "comment" come from a syntax highlighter.
+        highlighted = parent is not None and parent.in_code
+        words = _name_words(tag, values) if values and not (highlighted and tag == "span") else set()
+        self.in_code = highlighted or tag in ("pre", "code")
         self.tag, self.parent, self.style_class = tag, parent, values.get("class")
         self.block = self if parent is None or tag in _BLOCKS else parent.block
         self.named_content = not words.isdisjoint(_CONTENT_WORDS)
         self.in_article = parent is not None and (parent.in_article or tag in ("article", "main"))
         self.in_link = parent is not None and (parent.in_link or (tag == "a" and "href" in values))
-        site_header = (tag == "header" or "header" in words) and not self.in_article and tag not in _HEADINGS
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        named_clutter = any(word in _CLUTTER_WORDS or _CLUTTER_STEMS.search(word) for word in words)
-        self.clutter = tag in _CLUTTER_TAGS or site_header or hidden or named_clutter
-        self.muted = self.block is not self and (self.clutter or parent.muted)
+        self.named_article = not words.isdisjoint(_ARTICLE_WORDS)
+        header = (tag == "header" or "header" in words) and tag not in _HEADINGS
+        site_header = header and not (self.in_article or self.named_article or parent.named_article)
+        in_thread = parent is not None and parent.thread_heading is not None
+        marked = tag in _CLUTTER_TAGS or site_header or in_thread or _is_hidden(values)
+        self.suspect = marked or any(word in _CLUTTER_WORDS or _CLUTTER_STEMS.search(word) for word in words)
+        doubtful = not self.suspect or tag == "form" or not (marked or words.isdisjoint(_WRAPPER_WORDS))
+        self.may_hold_article = parent is None or (parent.may_hold_article and doubtful)
+        self.muted = self.block is not self and (self.suspect or parent.muted)
+        self.clutter = self.holds_title = False
+        self.thread_heading = self.opening_tag = None
         self.links = int(tag == "a")
         self.chars = self.link_chars = self.points = self.titles = self.long_paragraphs = 0
 
+    def lineage(self) -> Iterator["_Element"]:
+        """This element and its ancestors, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
 
@@ -158,7 +204,19 @@ class _Page:
         self._end_paragraph()
 
     def mark_clutter(self) -> None:
-        """Extend clutter to all that is inside it. A wrapper of the title and most of the prose is not clutter."""
+        """Suspect elements and all that is inside them are clutter, unless they turn out to wrap the article."""
+        wrappers = self._wrappers_of_most_prose()
+        self._spread_clutter(wrappers)
+        left = ((block, text) for block, text, _ in self.paragraphs if not block.clutter)
+        if not any(block.in_article or _is_long_paragraph(block, text) for block, text in left):
+            self._spread_clutter(wrappers | self._wrappers_of_lost_article())
+
+    def _spread_clutter(self, wrappers: set[_Element]) -> None:
+        for element in self.elements[1:]:
+            element.clutter = element.parent.clutter or (element.suspect and element not in wrappers)
+
+    def _wrappers_of_most_prose(self) -> set[_Element]:
+        """The elements that hold a title and more than half of the text outside links."""
         prose, titled = defaultdict(int), set()
         for block, text, link_chars in self.paragraphs:
             prose[block] += len(text) - link_chars
@@ -166,9 +224,16 @@ class _Page:
             prose[element.parent] += prose[element]
             if element.tag in ("h1", "main") or element in titled:
                 titled.update((element, element.parent))
-        for element in self.elements[1:]:
-            wraps_article = element in titled and element.tag != "header" and 2 * prose[element] > prose[None]
-            element.clutter = element.parent.clutter or (element.clutter and not wraps_article)
+        return {element for element in titled - {None} if element.tag != "header" and 2 * prose[element] > prose[None]}
+
+    def _wrappers_of_lost_article(self) -> set[_Element]:
+        """The elements around the first heading with paragraphs that only a form or an ambiguous name hides."""
+        headed = {block.parent for block, _, _ in self.paragraphs if block.tag in ("h1", "h2") and not block.suspect}
+        paragraphs = Counter(block.parent for block, text, _ in self.paragraphs if _is_long_paragraph(block, text))
+        for element in self.elements:
+            if element.may_hold_article and element in headed and paragraphs[element] > 1:
+                return set(element.lineage())
+        return set()
 
     def score(self) -> None:
         for block, text, link_chars in self.paragraphs:
@@ -176,12 +241,17 @@ class _Page:
                 continue
             block.chars += len(text)
             block.link_chars += link_chars
+            for element in block.lineage():
+                if element.opening_tag:
+                    break
+                element.opening_tag = block.tag
             commas = text.count(",") + text.count("，")
             points = (1 + commas + min(len(text) / 100, 3)) * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
             ancestor = block.parent.block if block.tag in _PARAGRAPHS else block
             if block.tag == "h1":
                 (ancestor.parent.block if ancestor.tag == "header" else ancestor).titles += 1
-            ancestor.long_paragraphs += block.tag == "p" and len(text) >= _LONG_PARAGRAPH_CHARS
+                block.holds_title = not link_chars
+            ancestor.long_paragraphs += _is_long_paragraph(block, text)
             for divisor in _LEVEL_DIVISORS:
                 ancestor.points += points / divisor
                 if ancestor.parent is None:
@@ -191,6 +261,7 @@ class _Page:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
+            element.parent.holds_title |= element.holds_title
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._open.muted:
@@ -201,7 +272,10 @@ class _Page:
 
     def _end_paragraph(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.paragraphs.append((self._open.block, text, min(self._link_chars, len(text))))
+            block = self._open.block
+            self.paragraphs.append((block, text, min(self._link_chars, len(text))))
+            if block.tag in _HEADINGS and block.tag != "h1" and _THREAD_HEADING.fullmatch(text):
+                block.suspect, block.parent.thread_heading = True, block.tag
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -209,6 +283,12 @@ class _Page:
             self._end_paragraph()
             while self._open.block.tag == "p" or self._open.block.tag in _ENDED_BY.get(tag, ()):
                 self._close(self._open.block)
+            # A thread runs up to the next heading of its own rank or a higher one.
+            if tag in _HEADINGS and tag <= (self._open.thread_heading or ""):
+                self._open.thread_heading = None
+        elif tag == "a":
+            if self._open_by_tag["a"] and self._open_by_tag["a"][-1].block is self._open.block:
+                self._end("a")
         elif tag == "br":
             # One line break is white space; two in a row part paragraphs.
             if self._after_break:
@@ -239,22 +319,32 @@ class _Page:
 def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
     """The best container, widened to the article that it is a part of, and the siblings that continue it."""
     needed, whole = max(10, best.score() / 5), best.is_whole_article()
-    ancestor = best
-    while ancestor is not None and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    marked_as_article = ancestor is not None
-    best = ancestor or best
-    while not marked_as_article and best.parent is not None and best.parent.chars == best.chars:
+    article = next((element for element in best.lineage() if element.tag == "article"), None)
+    best = article or best
+    while not article and best.parent is not None and best.parent.chars == best.chars:
         best = best.parent
+    siblings = [element for element in elements if element.parent is best.parent and element.chars]
+    # At the top of a page, a title apart from the text is more likely the site's than the article's.
+    opening = _title_and_lead(best, siblings) if best.parent not in (None, elements[0]) else []
 
     def continues(sibling: _Element) -> bool:
         alike = sibling.tag == best.tag and sibling.style_class == best.style_class
-        if marked_as_article:
+        if article:
             return alike and sibling.points * (1 - sibling.link_density()) >= needed
+        same_series = alike and (bool(best.style_class) or (best.tag == "section" and best.in_article))
         if whole:
-            return sibling.link_density() < 0.35 and (sibling.named_content or (alike and bool(best.style_class)))
-        if sibling.tag in _PROSE or (alike and best.style_class):
-            return sibling.link_density() < 0.35
+            return sibling.link_density() < _PROSE_LINK_DENSITY and (sibling.named_content or same_series)
+        if sibling.tag in _PROSE or same_series or (alike and opening and sibling.long_paragraphs):
+            return sibling.link_density() < _PROSE_LINK_DENSITY
         return sibling.score() >= needed or (sibling.titles > 0 and sibling.long_paragraphs > 0)
 
-    return [best, *(other for other in elements if other.parent is best.parent and other.chars and continues(other))]
+    return [*opening, best, *filter(continues, siblings)]
+
+
+def _title_and_lead(body: _Element, siblings: list[_Element]) -> list[_Element]:
+    """For a ``body`` without a heading to open it, the siblings from the nearest title before it up to it."""
+    earlier = siblings[: siblings.index(body)]
+    titles = [place for place, sibling in enumerate(earlier) if sibling.holds_title]
+    if not titles or body.holds_title or body.opening_tag in _HEADINGS:
+        return []
+    return [sibling for sibling in earlier[titles[-1] :] if sibling.link_density() < _PROSE_LINK_DENSITY]

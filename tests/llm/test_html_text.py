@@ -16,7 +16,7 @@ from tests.support import rows_of
 
 BLOCKS = ["A title", sentences(1, 60).replace(". ", ", ", 3), "Short.", sentences(2, 90), sentences(3, 40)]
 TITLE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", [f"<p>{block}</p>" for block in BLOCKS[1:]]
-BODY = "".join(PARAGRAPHS)
+SUBTITLE, BODY = f"<h2>{BLOCKS[0]}</h2>", "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{sentences(n, 8)}</a>' for n in range(12)) + "</ul>"
 CHATTER = "".join(f"<div><p>{sentences(n, 120).replace('. ', ', ')}</p></div>" for n in range(9))
 FRAGMENTS = ["<a href>", *'< > / = " x &amp <p> </p> <b> </b> </a> <li> <td> </div> <div> <nav> <h1> <header>'.split()]
@@ -42,6 +42,23 @@ LAYOUTS = {
     "form around everything": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "unclosed": f"<title>Tab</title><BODY><DIV>{TITLE}{BODY.replace('</p>', '<br>').replace('<p>', '<P><b>')}<!-- cut",
     "bare": TITLE + BODY,
+    "header of a post": f"""<header><h1>Site</h1></header><div class="post"><header>{TITLE}</header>
+        <div class="entry-content">{BODY}</div></div>""",
+    "named header": f'<div id="content"><div class="post-header">{TITLE}</div>{BODY}</div>',
+    "title before the article": f"<main>{TITLE}<div>{LINKS}</div><article>{BODY}</article></main>",
+    "site title before a heading": f"<div><div><h1>Site</h1></div><div>{SUBTITLE}{BODY}</div></div>",
+    "unnamed parts": f"""<div>{TITLE}{"".join(f'<div>{one}</div><div class="ad">Buy</div>' for one in PARAGRAPHS)}
+        </div><div>Imprint</div>""",
+    "wrapper named after its sidebar": f"""<div class="content-sidebar-wrap"><article>{SUBTITLE}{BODY}</article>
+        <aside>{CHATTER}</aside></div>""",
+    "wrapper beside a long thread": f"""<div class="layout sidebar-right"><article>{TITLE}{BODY}</article></div>
+        <div id="comments">{CHATTER}</div>""",
+    "article with flags": f"""<article class="post comments-open">{TITLE}{BODY}</article>
+        <div class="comments">{CHATTER}</div>""",
+    "form without a title": f"<form><div>{SUBTITLE}{BODY}</div></form>",
+    "thread inside": f"<article>{TITLE}{BODY}<h2>9 Comments</h2><h3>First</h3>{CHATTER}</article>",
+    "thread under a heading": f"<div>{SUBTITLE}{BODY}</div><div><h3>Kommentare (9)</h3>{CHATTER}</div>",
+    "unclosed link": f'<div><div><a href="/a">One<a href="/b">Two</a></div><a href="/"><a href="/"></a>{TITLE}{BODY}',
 }
 
 
@@ -60,6 +77,10 @@ def test_exactly_the_article_is_kept(layout):
         ('<article><p>Text.</p><p><a href="/">A link alone</a></p></article>', "Text.\nA link alone"),
         ("<article>first</article><article>equal</article>", "first"),
         ("<nav>menu</nav><footer>footer</footer>", ""),
+        ('<p>a<i aria-hidden="true">b</i><i style="VISIBILITY: hidden">c</i><label>d</label>', "a"),
+        ('<pre>x = 1 <span class="token comment"># set x</span></pre>', "x = 1 # set x"),
+        ('<article><h2 id="related-work">Related work</h2><p>Text.</article>', "Related work\nText."),
+        ("<article><p>a<h2>Comments</h2><p>b<h2>Sources</h2><p>c</article>", "a\nSources\nc"),
         ("&#" + "9" * 5_000 + ";", "�"),
     ],
 )
@@ -67,6 +88,21 @@ def test_blocks_references_and_white_space(source, text):
     assert main_text(source) == text
 
 
+def test_a_short_lead_between_the_title_and_the_body_is_kept():
+    page = f'<div>{TITLE}<div><p>Lead.</p></div><div class="ad">Buy</div><div>{BODY * 3}</div></div>'
+    assert main_text(page).split("\n") == [BLOCKS[0], "Lead.", *BLOCKS[1:] * 3]
+
+
+def test_all_sections_of_the_main_part_are_kept():
+    page = f"<main><section>{TITLE}{BODY}</section><section><h2>More</h2>{PARAGRAPHS[0]}</section></main>"
+    assert main_text(page).split("\n") == [*BLOCKS, "More", BLOCKS[1]]
+
+
+@pytest.mark.parametrize("start", ["<aside>", '<div class="sidebar">', '<div id="comments"><div class="comment-body">'])
+def test_a_page_without_an_article_gives_none_of_its_clutter(start):
+    assert main_text(f"<header><h1>Site</h1></header>{start}{SUBTITLE}{BODY}") == ""
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<b>x", "<p>x</i></div>", '<a href="x', "<!--x", "<", "<li><ul>x", "<a ="])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
