@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duebook.llm.corpus import staged
 from duebook.llm.edit_index import EditIndex
 from duebook.llm.words import Words, per_text
-from duebook.operators.joins import stack
+from duebook.operators.joins import join_skewed, stack
 
 _PASSAGES = "array<struct<item_id: long, edits: int, first_word: long, end_word: long>>"
 _MAX_EMBEDDINGS = 64
@@ -59,14 +59,20 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, **options: fl
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the closest of its ``benchmark_passages`` or nulls."""
-    closest = F.min(F.struct("edits", "item_id", "first_word", "end_word")).alias("closest")
-    found = benchmark_passages(documents, benchmark, **options).groupBy("doc_id").agg(F.count("*").alias("n"), closest)
-    return (
-        documents.select("doc_id")
-        .join(found, "doc_id", "left")
-        .select("doc_id", F.isnotnull("n").alias("contaminated"), F.zeroifnull("n").alias("n_items"), "closest.*")
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the closest passage in its text or nulls.
+
+    Every row is judged by its own text, also if its id is null or repeats. Among equally close passages the smallest
+    ``item_id`` wins. ``options`` are those of ``passage_finders``; other columns are ignored.
+    """
+
+    def closest_first(passage: Column) -> Column:
+        return F.struct(*[passage[field].alias(field) for field in ("edits", "item_id", "first_word", "end_word")])
+
+    n_items = F.size(F.array_distinct(F.col("passages")["item_id"])).cast("long")
+    judged = _passages_per_row(documents, passage_finders(benchmark, **options)).select(
+        "row.doc_id", n_items.alias("n_items"), F.array_min(F.transform("passages", closest_first)).alias("closest")
     )
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -77,6 +83,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
     return documents
 
 
+def _passages_per_row(documents: DataFrame, finders: Iterator[Column]) -> DataFrame:
+    """Each ``row`` with the ``passages`` of all finders. The first scan lists every row, the others only their hits."""
+    # Unlike a bare id, a struct is equal to itself even if the id in it is null.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row")
+    rows = staged(documents.select(row, next(finders).alias("passages")))
+    for finder in finders:
+        hits = staged(documents.select(row, finder.alias("more")).where(F.size("more") > 0).dropDuplicates(["row"]))
+        passages = F.coalesce(F.concat("passages", "more"), "passages").alias("passages")
+        rows = staged(join_skewed(rows, hits, ["row"], "left").select("row", passages))
+    return rows
+
+
 def _benchmark_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)

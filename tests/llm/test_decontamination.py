@@ -1,6 +1,7 @@
 """Benchmark passages against an exhaustive edit-distance search."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -112,6 +113,21 @@ def test_odd_and_repeated_rows_keep_their_columns_and_too_short_items_flag_nothi
     assert rows_of(flagged, "doc_id", "n_items", "item_id") == [(99, 2, 0)] * 2
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 200])
+def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_text(spark, large_scale, index_bytes):
+    items = [prose(("item", n), 20) for n in range(4)]
+    last, every = " ".join(items[-1]), " ".join(word for item in reversed(items) for word in item)
+    rows = [(None, last), (None, "clean"), (1, "clean"), (1, None), (1, every), (1, every)]
+    found = contamination(frame_of(spark, "documents", rows), benchmark_of(spark, items), index_bytes=index_bytes)
+    clean = (False, 0, None, None, None, None)
+    assert Counter(rows_of(found)) == {
+        (None, True, 1, 0, 3, 0, 20): 1,
+        (None, *clean): 1,
+        (1, *clean): 2,
+        (1, True, 4, 0, 0, 60, 80): 2,
+    }
+
+
 def test_every_document_that_quotes_an_item_is_flagged(spark, sample_source):
     items = [text.upper() for text in pq.read_table(f"{sample_source}/benchmark.parquet")["text"].to_pylist()]
     documents = pq.read_table(f"{sample_source}/documents.parquet").to_pylist()
